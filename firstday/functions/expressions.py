@@ -36,6 +36,21 @@ def all_present(names: Iterable[str]) -> str:
     return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) + ")"
 
 
+def is_one_of(value: str, numbers: Iterable[int]) -> str:
+    """True where the value is one of some integers."""
+    return f"({value} IN ({', '.join(map(str, sorted(numbers)))}))"
+
+
+def looked_up(value: str, results: Mapping[object, object]) -> str:
+    """The result that a small table of SQL literals holds for the value, or null."""
+    return f"(CASE {value} {' '.join(f'WHEN {key} THEN {result}' for key, result in results.items())} END)"
+
+
+def as_doubles(names: Iterable[str]) -> str:
+    """Numeric columns as one array of doubles."""
+    return f"array({', '.join(f'CAST({quoted(name)} AS DOUBLE)' for name in names)})"
+
+
 def stacked(names: Iterable[str]) -> str:
     """A generator of one `(column_name, value)` row per column, with the values as doubles."""
     pairs = [f"{text(name)}, CAST({quoted(name)} AS DOUBLE)" for name in names]

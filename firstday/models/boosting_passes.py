@@ -1,0 +1,76 @@
+"""The three passes over the rows that make up a stage of boosting.
+
+Blocks hold `(bins, labels, held_out, row hashes)` and are keyed by training set. Labels and leaf
+values are whole multiples of a tiny unit, so all sums are exact and no tree depends on how the rows
+are partitioned. Residuals are recomputed from the trees, which leaves a task no state to lose.
+"""
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from firstday.models.predictors import Trees
+from firstday.operators.partials import Arrays
+
+# Each stage deals the rows into this many random lots, and a bag is a choice of lots.
+N_LOTS = 10
+HELD_OUT = N_LOTS
+
+
+@dataclass(frozen=True, eq=False)
+class Stage:
+    """What the tasks must know of one training set at the start of a stage."""
+
+    trees: Trees
+    n_bins: int
+    multiplier: np.uint64
+    lots_in_use: np.ndarray
+
+    def _lots(self, held_out: np.ndarray, row_hashes: np.ndarray) -> np.ndarray:
+        """Multiply-shift hashing gives a fresh deal for every odd multiplier."""
+        dealt = (((row_hashes * self.multiplier) >> 32) * N_LOTS) >> 32
+        return np.where(held_out, HELD_OUT, dealt.astype(np.int64))
+
+    def _bagged(self, block: Arrays) -> Arrays:
+        bins, labels, *others = block
+        used = self.lots_in_use[self._lots(*others)]
+        if not used.all():
+            bins, labels = bins.compress(used, axis=1), labels[used]
+        return bins, labels - self.trees(bins)
+
+    def _histograms(self, bins: np.ndarray, residuals: np.ndarray) -> Arrays:
+        size = len(bins) * self.n_bins
+        slots = (bins + np.arange(0, size, self.n_bins)[:, None]).ravel()
+        sums = np.bincount(slots, np.tile(residuals, len(bins)), size).astype(np.int64)
+        return np.bincount(slots, minlength=size).reshape(len(bins), -1), sums.reshape(len(bins), -1)
+
+    def root_histograms(self, block: Arrays) -> Arrays:
+        """Row counts and residual sums by feature and bin."""
+        return self._histograms(*self._bagged(block))
+
+    def child_histograms(self, block: Arrays, roots: np.ndarray, subsets: np.ndarray) -> Arrays:
+        """The same for the rows on one side of each `(feature, threshold, side)`, over its subset of features."""
+        bins, residuals = self._bagged(block)
+        per_root = []
+        for (feature, threshold, side), subset in zip(roots.tolist(), subsets):
+            chosen = np.flatnonzero((bins[feature] > threshold) == bool(side))
+            per_root.append(self._histograms(bins[subset].take(chosen, axis=1), residuals[chosen]))
+        return tuple(map(np.stack, zip(*per_root)))
+
+    def overlaps(self, block: Arrays, branches: np.ndarray, tips: np.ndarray) -> Arrays:
+        """Per lot: how many rows any two regions share, each region's residual sum, and the squared residuals.
+
+        The regions are all rows, then the `(feature, threshold, side)` branches, then the
+        `(branch, feature, threshold)` tips.
+        """
+        bins, labels, *others = block
+        lots, residuals = self._lots(*others), labels - self.trees(bins)
+        per_lot = []
+        for lot in range(N_LOTS + 1):
+            own_bins, own_residuals = bins.compress(lots == lot, axis=1), residuals[lots == lot]
+            in_branch = (own_bins[branches[:, 0]] > branches[:, 1:2].astype(np.uint8)) == (branches[:, 2:] == 1)
+            in_tip = in_branch[tips[:, 0]] & (own_bins[tips[:, 1]] > tips[:, 2:].astype(np.uint8))
+            members = np.vstack([np.ones(len(own_residuals), bool), in_branch, in_tip]).astype(np.float32)
+            shared, sums = members @ members.T, members @ own_residuals
+            per_lot.append((shared.astype(np.int64), sums.astype(np.int64), own_residuals @ own_residuals))
+        return tuple(map(np.stack, zip(*per_lot)))

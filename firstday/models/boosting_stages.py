@@ -1,0 +1,194 @@
+"""What happens between the passes of a boosting stage: proposing splits, and playing the rounds."""
+
+from collections.abc import Callable
+from dataclasses import dataclass, replace
+from functools import partial
+
+import numpy as np
+
+from firstday.models.boosting_passes import HELD_OUT, N_LOTS, Stage
+from firstday.models.predictors import Trees
+from firstday.operators.partials import Arrays
+
+Pass = Callable[[Arrays], Arrays]
+
+
+@dataclass(frozen=True)
+class Settings:
+    """The checked parameters of a fit."""
+
+    n_rounds: int
+    stage_rounds: int
+    rate: float
+    min_rows: int
+    n_bins: int
+    bag_lots: int
+    bag_rounds: int
+    feature_share: float
+    seed: int
+    patience: int | None
+
+    def bag(self, round_no: int) -> tuple[np.uint64, np.ndarray]:
+        """A multiplier to deal the rows into lots with, and which lots make up this round's bag."""
+        random = np.random.default_rng([self.seed, 0, round_no // self.bag_rounds])
+        return random.integers(1 << 63, dtype=np.uint64) * 2 + 1, random.permutation(N_LOTS) < self.bag_lots
+
+    def gain(self, count, total, other_count, other_total) -> np.ndarray:
+        """The fall in squared error from parting two groups of rows, or 0 if either is too small."""
+        allowed = np.minimum(count, other_count) >= self.min_rows
+        contrast, weight = total * other_count - other_total * count, count * other_count * (count + other_count)
+        return np.divide(contrast * contrast, weight, out=np.zeros(allowed.shape), where=allowed)
+
+    def threshold_gains(self, counts: np.ndarray, sums: np.ndarray) -> np.ndarray:
+        """The gain of a split after each bin of some histograms."""
+        count, total = counts.cumsum(axis=-1).astype(np.float64), sums.cumsum(axis=-1).astype(np.float64)
+        return self.gain(count, total, count[..., -1:] - count, total[..., -1:] - total)
+
+
+@dataclass(frozen=True, eq=False)
+class Encoding:
+    """How one set's rows become integers: features by bin edges, labels as units above a base value."""
+
+    edges: np.ndarray
+    base: float
+    unit: float
+
+    def __call__(self, features: np.ndarray, labels: np.ndarray) -> Arrays:
+        bins = np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.edges, features)])
+        return bins, np.rint((labels - self.base) / self.unit)
+
+    def decoded(self, trees: Trees) -> Trees:
+        """Trees over bins and units as trees over feature and label values."""
+        edges = np.pad(self.edges, ((0, 0), (0, 1)), constant_values=np.finfo(np.float64).max)
+        threshold, unit = edges[trees.feature, trees.threshold], self.unit
+        return replace(trees, base=self.base, threshold=threshold, steps=trees.steps * unit, gain=trees.gain * unit**2)
+
+
+@dataclass(frozen=True)
+class BoostingFit:
+    """The trees up to the best round, and the mean squared errors after each round that was run."""
+
+    trees: Trees
+    train_l2: np.ndarray
+    valid_l2: np.ndarray
+
+    @property
+    def best_round(self) -> int:
+        return len(self.trees.side)
+
+
+class Proposals:
+    """The trees that one set may choose from during a stage. Each step returns the pass that the next needs."""
+
+    def __init__(self, booster: "Booster"):
+        self.settings = settings = booster.settings
+        first = booster.rounds_run
+        rounds = range(first, min(first + settings.stage_rounds, settings.n_rounds))
+        self.random = np.random.default_rng([settings.seed, 1, first])
+        n_features = len(booster.encoding.edges)
+        n_usable = max(1, round(settings.feature_share * n_features))
+        self.subsets = np.sort(self.random.random((len(rounds), n_features)).argsort()[:, :n_usable])
+        multipliers, self.bags = map(np.array, zip(*map(settings.bag, rounds)))
+        self.stage = Stage(booster.trees(), settings.n_bins, multipliers[0], np.append(self.bags.any(axis=0), False))
+
+    def _near_best(self, gains: np.ndarray, wait: int) -> int:
+        """A random split among those that may be the best once `wait` more rounds have been played.
+
+        Those rounds wear the leading gains down, so any split within (1 - rate)^wait of the best
+        qualifies. Without this spread, a stage would repeat the same few thresholds.
+        """
+        options = np.flatnonzero(gains >= gains.max() * (1 - self.settings.rate) ** wait)
+        return options[self.random.integers(len(options)) if wait else 0]
+
+    def propose_roots(self, counts: np.ndarray, sums: np.ndarray) -> Pass:
+        """Pick a first split per round, and ask for the histograms of its smaller side."""
+        self.counts, self.sums = counts, sums
+        gains, rows_up_to = self.settings.threshold_gains(counts, sums), counts.cumsum(axis=1)
+        roots = []
+        for wait, subset in enumerate(self.subsets):
+            place, threshold = divmod(self._near_best(gains[subset], wait), self.settings.n_bins)
+            upper_is_smaller = 2 * rows_up_to[subset[place], threshold] > rows_up_to[0, -1]
+            roots.append((subset[place], threshold, upper_is_smaller))
+        self.roots = np.array(roots)
+        return partial(self.stage.child_histograms, roots=self.roots, subsets=self.subsets)
+
+    def propose_tips(self, counts: np.ndarray, sums: np.ndarray) -> Pass:
+        """Complete each first split with its best and a near-best second one, and ask for the overlaps."""
+        trees = []
+        for wait, (subset, (feature, threshold, side)) in enumerate(zip(self.subsets, self.roots)):
+            gains = self.settings.threshold_gains(
+                np.array([counts[wait], self.counts[subset] - counts[wait]]),
+                np.array([sums[wait], self.sums[subset] - sums[wait]]),
+            )
+            for choice in (gains.argmax(), self._near_best(gains, wait)):
+                other_side, place, tip_threshold = np.unravel_index(choice, gains.shape)
+                trees.append((feature, threshold, side ^ other_side, subset[place], tip_threshold))
+        distinct = np.unique(trees, axis=0)
+        self.branches, branch_no = np.unique(distinct[:, :3], axis=0, return_inverse=True)
+        self.tips = np.column_stack([branch_no, distinct[:, 3:]])
+        return partial(self.stage.overlaps, branches=self.branches, tips=self.tips)
+
+
+class Booster:
+    """The trees and losses of one training set so far, in its encoding."""
+
+    def __init__(self, settings: Settings, encoding: Encoding, n_fitted: int, n_held_out: int):
+        self.settings, self.encoding = settings, encoding
+        self.sizes = np.array([n_fitted, n_held_out])
+        self.grown = np.zeros((settings.n_rounds, 10))
+        self.losses = np.zeros((settings.n_rounds, 2))
+        self.rounds_run = self.best_round = 0
+
+    @property
+    def is_done(self) -> bool:
+        waited = self.rounds_run - self.best_round
+        return self.rounds_run == self.settings.n_rounds or waited == self.settings.patience
+
+    def trees(self, n_trees: int | None = None) -> Trees:
+        feature, threshold, side, steps, gain = np.split(self.grown[: n_trees or self.rounds_run], [2, 4, 5, 8], axis=1)
+        return Trees(0.0, feature.astype(np.int32), threshold.astype(np.uint8), side[:, 0] == 1, steps, gain)
+
+    def play(self, plan: Proposals, shared: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> None:
+        """Run the stage's rounds on the overlaps and residual sums of its regions, which are given per lot."""
+        branch_no, n_tips = plan.tips[:, 0], len(plan.tips)
+        roots = plan.branches[branch_no]
+        regions = np.stack([np.zeros(n_tips, int), 1 + branch_no, 1 + len(plan.branches) + np.arange(n_tips)])
+        usable = np.zeros((len(plan.subsets), len(self.encoding.edges)), bool)
+        np.put_along_axis(usable, plan.subsets, True, axis=1)
+        loss = self.losses[self.rounds_run - 1] if self.rounds_run else _fitted_and_held_out(squares)
+        for bag, allowed in zip(plan.bags, usable[:, roots[:, 0]] & usable[:, plan.tips[:, 1]]):
+            count, total = ((bag @ per_lot[:N_LOTS])[regions].astype(np.float64) for per_lot in (shared[:, 0], sums))
+            gains = self.settings.gain(count[1:], total[1:], count[:2] - count[1:], total[:2] - total[1:])
+            gains *= allowed & (gains[0] > 0)
+            pick = gains.sum(axis=0).argmax()
+            steps, own = self._steps(count[:, pick], total[:, pick], np.count_nonzero(gains[:, pick])), regions[:, pick]
+            removed = steps @ shared[:, own]
+            loss = loss + _fitted_and_held_out((removed[:, own] - 2.0 * sums[:, own]) @ steps)
+            sums = sums - removed
+            (feature, threshold, side), (_, tip_feature, tip_threshold) = roots[pick], plan.tips[pick]
+            self._record((feature, tip_feature, threshold, tip_threshold, side, *steps, *gains[:, pick]), loss)
+            if self.is_done:
+                return
+
+    def _steps(self, count: np.ndarray, total: np.ndarray, n_splits: int) -> np.ndarray:
+        """What a tree adds to all rows, its branch and its tip, given the rows and residual sums of these."""
+        steps = np.zeros(3, np.int64)
+        if n_splits:
+            count, total = (np.append(nested[: n_splits + 1], 0.0) for nested in (count, total))
+            leaf_values = np.rint(self.settings.rate * (total[:-1] - total[1:]) / (count[:-1] - count[1:]))
+            steps[: n_splits + 1] = leaf_values - np.append(0.0, leaf_values[:-1])
+        return steps
+
+    def _record(self, tree: tuple, loss: np.ndarray) -> None:
+        self.grown[self.rounds_run], self.losses[self.rounds_run] = tree, loss
+        self.rounds_run += 1
+        if self.settings.patience is None or self.rounds_run == 1 or loss[1] < self.losses[self.best_round - 1, 1]:
+            self.best_round = self.rounds_run
+
+    def result(self) -> BoostingFit:
+        errors = np.maximum(self.losses[: self.rounds_run], 0) * self.encoding.unit**2 / np.maximum(self.sizes, 1)
+        return BoostingFit(self.encoding.decoded(self.trees(self.best_round)), *errors.T)
+
+
+def _fitted_and_held_out(per_lot: np.ndarray) -> np.ndarray:
+    return np.array([per_lot[:N_LOTS].sum(), per_lot[HELD_OUT]])

@@ -14,12 +14,15 @@ SHUFFLE_SEED = 156
 _MIN_SLICE_ROWS = 2_048
 
 
-def with_contiguous_folds(rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS) -> DataFrame:
+def with_contiguous_folds(
+    rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS, n_rows: int | None = None
+) -> DataFrame:
     """Add `row_no`, the place in the given unique order, and `fold`, consecutive blocks of that order.
 
-    The first n mod `n_folds` folds hold one row more. The rows are read several times, so pass a stored table.
+    The first n mod `n_folds` folds hold one row more. The rows are read several times, so pass a
+    stored table, and `n_rows` if their number is known.
     """
-    size, n_larger = divmod(rows.count(), n_folds)
+    size, n_larger = divmod(rows.count() if n_rows is None else n_rows, n_folds)
     starts = [fold * size + min(fold, n_larger) for fold in range(1, n_folds)]
     fold = " + ".join(["0", *(f"CAST(row_no >= {start} AS INT)" for start in starts)])
     return with_expressions(_numbered(rows, order, None), {"fold": fold})

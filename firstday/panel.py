@@ -9,7 +9,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from firstday.functions.expressions import all_present, listed, with_expressions
+from firstday.functions.expressions import all_present, as_doubles, is_one_of, with_expressions
 from firstday.functions.scalars import ratio
 from firstday.operators.columns import MONTH_COLUMNS, nullify_non_finite, with_logs, with_month_indicators
 from firstday.operators.combine import union_files
@@ -110,8 +110,7 @@ def with_derived_columns(lagged: DataFrame) -> DataFrame:
 
 def pick_events(lagged: DataFrame, job_types: Sequence[int] = (FORECAST_JOB_TYPE,), cutoff: date = CUTOFF) -> DataFrame:
     """Keep the first days after maintenance that have a previous target, and `split` them by date."""
-    wanted = ", ".join(map(str, job_types))
-    events = lagged.where(f"{EVENT_FLAG} = 1 AND {JOB_TYPE} IN ({wanted}) AND target_1 IS NOT NULL")
+    events = lagged.where(f"{EVENT_FLAG} = 1 AND {is_one_of(JOB_TYPE, job_types)} AND target_1 IS NOT NULL")
     return with_expressions(events, {"split": f"IF({DAY} < DATE '{cutoff}', 'train', 'test')"})
 
 
@@ -128,6 +127,13 @@ def with_label(events: DataFrame) -> DataFrame:
     return with_expressions(events, {"label": "IF(split = 'train', log_target, NULL)", "is_complete": complete})
 
 
+def missing_inputs(labelled: DataFrame) -> DataFrame:
+    """Name, in `missing`, each event's null features and the label if a train event lacks it."""
+    gaps = [f"IF({name} IS NULL, '{name}', NULL)" for name in FEATURES]
+    gaps.append("IF(split = 'train' AND label IS NULL, 'label', NULL)")
+    return labelled.selectExpr(*EVENT_ID, "split", f"concat_ws(',', {', '.join(gaps)}) AS missing")
+
+
 def with_feature_vector(rows: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add `features`, the given columns as one ordered array of doubles."""
-    return with_expressions(rows, {"features": f"CAST(array({listed(features)}) AS ARRAY<DOUBLE>)"})
+    return with_expressions(rows, {"features": as_doubles(features)})

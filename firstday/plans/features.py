@@ -1,9 +1,6 @@
 """The feature families one by one, and together as the event table and the model matrix."""
 
-import logging
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from firstday import panel
 from firstday.functions.expressions import all_present, named, with_expressions
@@ -18,12 +15,11 @@ from firstday.operators.columns import (
 from firstday.operators.combine import union_files
 from firstday.operators.lags import lag_names, next_lag_cascade, with_lag_cascade, with_row_statistics
 from firstday.operators.series import Series, with_previous
+from firstday.plans.matrix import ModelMatrix
 from firstday.schema import ASSET, ASSET_DAY, DAY, JOB_TYPE, ROW_KEY, TEST_FILE, TRAIN_FILE, VALUE_COLUMNS
 from firstday.sources.sinks import write_table
 from firstday.sources.tables import Inputs, read_table, read_test, read_train
-from firstday.sources.workspace import materialize, output_folder
-
-log = logging.getLogger(__name__)
+from firstday.sources.workspace import output_folder
 
 _TRAIN_SERIES = Series(ASSET, (DAY, "line_no"))
 _TRAIN_ID = ("line_no", *ASSET_DAY)
@@ -130,28 +126,11 @@ def event_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select(*panel.EVENT_ID, "split", *VALUE_COLUMNS, *panel.DERIVED_COLUMNS)
 
 
-def complete_events(events: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Store the events with the given columns, count those that no model can use, and return the others."""
-    counts = Observation()
-    kept = panel.with_label(events).select(*panel.EVENT_ID, "split", "target", "label", *columns, "is_complete")
-    stored = materialize(kept.observe(counts, *named({"events": "count(*)", "set_aside": "count_if(NOT is_complete)"})))
-    log.info("set aside %(set_aside)d of %(events)d events for a missing feature or label", counts.get)
-    return stored.where("is_complete").drop("is_complete")
-
-
 def model_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that models can use, with their 42 features and, for train events, the log label."""
-    return complete_events(event_feature_table(spark, data_dir), panel.FEATURES)
+    return ModelMatrix.read(spark, data_dir).rows.drop("features")
 
 
 def incomplete_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that the model matrix sets aside, each with the names of what it lacks."""
-    return lacking_inputs(event_feature_table(spark, data_dir))
-
-
-def lacking_inputs(events: DataFrame) -> DataFrame:
-    """The events that no model can use, with `missing`: their null features, and the label of a train event."""
-    gaps = [f"IF({name} IS NULL, '{name}', NULL)" for name in panel.FEATURES]
-    gaps.append("IF(split = 'train' AND label IS NULL, 'label', NULL)")
-    incomplete = panel.with_label(events).where("NOT is_complete")
-    return incomplete.selectExpr(*panel.EVENT_ID, "split", f"concat_ws(',', {', '.join(gaps)}) AS missing")
+    return panel.missing_inputs(ModelMatrix.read(spark, data_dir).incomplete)

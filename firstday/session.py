@@ -1,10 +1,17 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Starting a Spark session that suits these jobs, and keeping it busy."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+T = TypeVar("T")
+
+# How many independent steps submit their Spark jobs at the same time.
+CONCURRENT_STEPS = 8
+
 DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -22,3 +29,10 @@ def build_session(name: str = "firstday", settings: Mapping[str, str] | None = N
     """Start or reuse a session. The jobs give the same results on any other session."""
     conf = SparkConf().setAppName(name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
+    """Run independent steps at once and return their results in order. They keep the caller's job group."""
+    with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        return [step.result() for step in running]

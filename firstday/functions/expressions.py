@@ -31,6 +31,15 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def with_unpushable(rows: DataFrame, name: str, sql: str) -> DataFrame:
+    """Add a column that later filters test as it is.
+
+    Spark moves a filter below the projections it depends on by copying their expressions into it, which
+    repeats costly work many times over. It does not move one below the generator that made its column.
+    """
+    return rows.selectExpr("*", f"explode(array({sql})) AS {quoted(name)}")
+
+
 def all_present(names: Iterable[str]) -> str:
     """True where none of the columns is null."""
     return "(" + " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) + ")"

@@ -106,9 +106,14 @@ class Regressor(Estimator, HasFeatures, HasLabelCol):
     def _undefined(self) -> RegressionModel:
         return FunctionModel(Undefined())
 
+    def parts(self) -> list[Estimator]:
+        """The estimators that this one is made of."""
+        return []
+
     def _carried_columns(self) -> list[str]:
         """The columns that a fit needs beside features and label."""
-        return self.getOrDefault("keyCols")
+        of_parts = (name for part in self.parts() if isinstance(part, Regressor) for name in part._carried_columns())
+        return list(dict.fromkeys([*self.getOrDefault("keyCols"), *of_parts]))
 
     def _fit(self, dataset: DataFrame) -> RegressionModel:
         label = F.expr(f"CAST({quoted(self.getLabelCol())} AS DOUBLE) AS label")
@@ -140,6 +145,9 @@ class _ExternalRegressor(Regressor):
         super().__init__()
         self.estimator = estimator
 
+    def parts(self) -> list[Estimator]:
+        return [self.estimator]
+
     def _fit_sets(self, training: TrainingSets) -> list[RegressionModel]:
         features = array_to_vector(F.col("features")).alias(_column_of(self.estimator, "features"))
         label = F.col("label").alias(_column_of(self.estimator, "label"))
@@ -176,8 +184,8 @@ class LogTarget(Regressor):
         super().__init__(**params)
         self.estimator = as_regressor(estimator)
 
-    def _carried_columns(self) -> list[str]:
-        return list(dict.fromkeys(super()._carried_columns() + self.estimator._carried_columns()))
+    def parts(self) -> list[Estimator]:
+        return [self.estimator]
 
     def _fit_sets(self, training: TrainingSets) -> list[RegressionModel]:
         logged = with_expressions(training.rows, {"label": to_log_scale("label")})

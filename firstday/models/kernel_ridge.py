@@ -40,6 +40,10 @@ class Gram:
         matrix[upper] = matrix.T[upper] = triangle
         return cls(scaling, matrix)
 
+    @property
+    def triangle(self) -> np.ndarray:
+        return self.matrix[_upper(len(self.matrix))]
+
     @property
     def n_rows(self) -> int:
         return round(self.matrix[0, 0])

@@ -9,13 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from firstday.functions.expressions import all_present, as_doubles, is_one_of, with_expressions
+from firstday.functions.expressions import all_present, as_doubles, is_one_of, with_expressions, with_unpushable
 from firstday.functions.scalars import ratio
 from firstday.operators.columns import MONTH_COLUMNS, nullify_non_finite, with_logs, with_month_indicators
 from firstday.operators.combine import union_files
 from firstday.operators.lags import STATISTICS, lag_names, with_lag_cascade, with_row_statistics
 from firstday.operators.repair import relocate_flags
-from firstday.operators.series import Series
+from firstday.operators.series import Series, with_previous
 from firstday.schema import (
     ASSET,
     ASSET_DAY,
@@ -114,6 +114,11 @@ def pick_events(lagged: DataFrame, job_types: Sequence[int] = (FORECAST_JOB_TYPE
     return with_expressions(events, {"split": f"IF({DAY} < DATE '{cutoff}', 'train', 'test')"})
 
 
+def events_with_previous(active: DataFrame) -> DataFrame:
+    """The events with only the date and target of the reading before, which is cheaper than all features."""
+    return pick_events(with_previous(active, ASSET_SERIES, {"previous_date": (DAY, 1), "target_1": ("target", 1)}))
+
+
 def event_features(
     active: DataFrame, job_types: Sequence[int] = (FORECAST_JOB_TYPE,), cutoff: date = CUTOFF
 ) -> DataFrame:
@@ -124,7 +129,8 @@ def event_features(
 def with_label(events: DataFrame) -> DataFrame:
     """Add `label`, the log target of train events, and `is_complete`: whether a model can use the event."""
     complete = f"{all_present(FEATURES)} AND (split = 'test' OR log_target IS NOT NULL)"
-    return with_expressions(events, {"label": "IF(split = 'train', log_target, NULL)", "is_complete": complete})
+    labelled = with_expressions(events, {"label": "IF(split = 'train', log_target, NULL)"})
+    return with_unpushable(labelled, "is_complete", complete)
 
 
 def missing_inputs(labelled: DataFrame) -> DataFrame:

@@ -8,11 +8,9 @@ from firstday.functions.scalars import is_finite
 from firstday.operators.columns import nullify_non_finite
 from firstday.operators.combine import union_all, union_files, with_share_of_total
 from firstday.operators.repair import patch_cells, relocate_flags
-from firstday.operators.series import with_previous
 from firstday.schema import (
     ASSET,
     ASSET_DAY,
-    DAY,
     EVENT_FLAG,
     IS_FLAGGED,
     JOB_TYPE,
@@ -46,16 +44,10 @@ def active_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return panel.active_readings(Inputs.read(spark, data_dir))
 
 
-def events_with_previous(inputs: Inputs) -> DataFrame:
-    """The events with only the reading before each, which is much cheaper than all their features."""
-    previous = {"previous_date": (DAY, 1), "target_1": ("target", 1)}
-    events = panel.pick_events(with_previous(panel.active_readings(inputs), panel.ASSET_SERIES, previous))
-    return events.select(*panel.EVENT_ID, "split", "target", *previous)
-
-
 def select_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first days after type-6 maintenance that have history, split into train and test by date."""
-    return events_with_previous(Inputs.read(spark, data_dir))
+    events = panel.events_with_previous(active_panel(spark, data_dir))
+    return events.select(*panel.EVENT_ID, "split", "target", "previous_date", "target_1")
 
 
 def awaiting_forecast(test: DataFrame, events: DataFrame) -> DataFrame:
@@ -69,7 +61,7 @@ def awaiting_forecast(test: DataFrame, events: DataFrame) -> DataFrame:
 def unlabelled_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events that await a forecast by either of two definitions, showing where those disagree."""
     inputs = Inputs.read(spark, data_dir)
-    return awaiting_forecast(inputs.test, events_with_previous(inputs))
+    return awaiting_forecast(inputs.test, panel.events_with_previous(panel.active_readings(inputs)))
 
 
 def share_of_total(spark: SparkSession, data_dir: str) -> DataFrame:

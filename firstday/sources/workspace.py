@@ -4,9 +4,12 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from firstday.sources.files import child
 
+MAX_BROADCAST_ROWS = 500_000
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's shared folder. Only a session on one machine may fall back on a temporary one."""
@@ -30,3 +33,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def as_lookup(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Store the narrow side of a join, and broadcast it only if a count shows that it is small."""
+    stored = materialize(rows)
+    return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored

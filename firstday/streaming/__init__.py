@@ -1 +1,6 @@
-"""Streaming jobs."""
+"""Streaming jobs over the message feed and over arriving CSV files.
+
+Each keeps its tables and its checkpoint in `output_dir`, works through what has arrived, and returns
+its main table. Started again with the same folder, it goes on where it stopped. No job has a watermark:
+nothing is dropped for being late, and no result depends on arrival order or batch boundaries.
+"""

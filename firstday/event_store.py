@@ -60,10 +60,8 @@ class EventStore:
         self.history.append(version, _unseen(messages, known))
         fresh = with_expressions(self.history.added_by(version), {"is_fresh": "true"})
         context = materialize(_around_fresh(union_all([known, fresh])))
-        flagged = panel.with_history(context).where(f"{IS_FLAGGED} AND {DAY} >= since")
-        if self.feed_only:
-            flagged = flagged.where(f"file_no = {FEED_FILE}")
-        self.events.merge(version, panel.with_derived_columns(flagged), delete_where="target_1 IS NULL")
+        affected = f"{IS_FLAGGED} AND {DAY} >= since" + (f" AND file_no = {FEED_FILE}" if self.feed_only else "")
+        self.events.merge(version, panel.features_where(context, affected), delete_where="target_1 IS NULL")
 
 
 def _unseen(messages: DataFrame, known: DataFrame) -> DataFrame:

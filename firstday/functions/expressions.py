@@ -31,6 +31,16 @@ def with_expressions(rows: DataFrame, expressions: Mapping[str, str]) -> DataFra
     return rows.withColumns({name: F.expr(sql) for name, sql in expressions.items()})
 
 
+def with_long_projection(rows: DataFrame, expressions: Mapping[str, str]) -> DataFrame:
+    """The same for a long projection, which runs several times faster when it is compiled apart.
+
+    Whole-stage code generation would put it into one method, and the JVM only interprets methods over
+    8,000 bytes. A higher-order function in the projection makes Spark split it into small methods.
+    """
+    name, sql = next(iter(expressions.items()))
+    return with_expressions(rows, {**expressions, name: f"IF(exists(array(true), always -> always), {sql}, NULL)"})
+
+
 def with_unpushable(rows: DataFrame, name: str, sql: str) -> DataFrame:
     """Add a column that later filters test as it is.
 

@@ -12,7 +12,7 @@ from pyspark.ml.param.shared import HasFeaturesCol, HasLabelCol, HasPredictionCo
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstday.functions.expressions import as_doubles, quoted, with_expressions
+from firstday.functions.expressions import as_doubles, quoted, with_expressions, with_long_projection
 from firstday.functions.scalars import from_log_scale, to_log_scale
 from firstday.models.persistence import StoredModel
 from firstday.models.predictors import Linear, Predictor, Undefined, from_plain, to_plain
@@ -72,7 +72,7 @@ class FunctionModel(RegressionModel):
 
     def score(self, rows: DataFrame, features: str, name: str) -> DataFrame:
         if isinstance(self.predictor, Linear | Undefined):
-            return with_expressions(rows, {name: self.predictor.sql(quoted(features))})
+            return with_long_projection(rows, {name: self.predictor.sql(quoted(features))})
         return apply_predictors(rows, {name: {0: self.predictor}}, features)
 
     def _state(self, path: str) -> dict:

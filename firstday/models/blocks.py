@@ -11,7 +11,17 @@ from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstday.operators.partials import ENCODED_SCHEMA, Arrays, Keyed, Merge, add, aggregate_arrays, decode, encode
+from firstday.operators.partials import (
+    ENCODED_SCHEMA,
+    Arrays,
+    Keyed,
+    Merge,
+    Steps,
+    add,
+    aggregate_arrays,
+    decode,
+    encode,
+)
 
 BLOCK_ROWS = 32_768
 
@@ -86,13 +96,19 @@ class Blocks:
 
         return cls(placed.mapInArrow(fill_blocks, ENCODED_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK), n_partitions)
 
-    def aggregate(self, summarise: Callable[[int, Arrays], Keyed], merge: Merge = add) -> dict[int, Arrays]:
+    def aggregate(
+        self, summarise: Callable[[int, Arrays], Keyed], merge: Merge = add, finish: Steps | None = None
+    ) -> dict[int, Arrays]:
         """One pass: merge, per key that it yields, what `summarise` makes of each block."""
 
         def summarise_batch(batch: pa.RecordBatch) -> Keyed:
             return (partial for block in decode(batch) for partial in summarise(*block))
 
-        return aggregate_arrays(self.encoded, self.n_partitions, summarise_batch, merge)
+        return aggregate_arrays(self.encoded, self.n_partitions, summarise_batch, merge, finish)
+
+    def sum_per_key(self, summarise: Steps, finish: Steps | None = None) -> dict[int, Arrays]:
+        """One pass that adds up, for each key that has a step, what the step makes of that key's blocks."""
+        return self.aggregate(lambda key, block: [(key, summarise[key](block))] if key in summarise else [], add, finish)
 
     def release(self) -> None:
         self.encoded.unpersist()

@@ -14,16 +14,18 @@ the start of the stage. With `roundsPerStage=1` this is the usual greedy algorit
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
 
 import numpy as np
 from pyspark.ml.param import TypeConverters
 
 from firstday.models.base import FunctionModel, RegressionModel, Regressor, param
 from firstday.models.blocks import Blocks
-from firstday.models.boosting_passes import N_LOTS
-from firstday.models.boosting_stages import Booster, BoostingFit, Encoding, Pass, Proposals, Settings
+from firstday.models.boosting_stages import N_LOTS, Settings, Stage
 from firstday.models.order_statistics import values_at_ranks
+from firstday.models.predictors import Trees
 from firstday.models.training import TrainingSets
 from firstday.operators.partials import Arrays, Keyed
 
@@ -34,6 +36,19 @@ MAX_STAGE_ROUNDS = 100
 _RESIDUAL_BITS = 34
 
 
+@dataclass(frozen=True)
+class BoostingFit:
+    """The trees up to the best round, and the mean squared errors after each round that was run."""
+
+    trees: Trees
+    train_l2: np.ndarray
+    valid_l2: np.ndarray
+
+    @property
+    def best_round(self) -> int:
+        return len(self.trees.side)
+
+
 class BoostedTrees(Regressor):
     """Boosted trees that start from the mean label. Features are used as they are, unscaled."""
 
@@ -70,19 +85,24 @@ class BoostedTrees(Regressor):
 
         With `patience`, a set stops once that many trees in a row have not lowered that error.
         """
-        settings = self._settings(patience)
+        settings = self._settings()
         watched = training.with_sets(held_out or [()] * len(training.sets))
         encodings = _encodings(training, watched, settings.n_bins)
-        boosters = [Booster(settings, *per_set) for per_set in zip(encodings, training.sizes, watched.sizes)]
+        runs = [_Run(settings.n_rounds, patience) for _ in encodings]
         blocks = _encoded_blocks(training, watched, encodings)
         try:
-            while running := {set_no: booster for set_no, booster in enumerate(boosters) if not booster.is_done}:
-                _run_stage(blocks, running)
+            while stages := {
+                set_no: Stage.after(Trees.from_table(run.table), settings, len(encodings[set_no].edges))
+                for set_no, run in enumerate(runs)
+                if not run.is_done
+            }:
+                for set_no, played in _run_stages(blocks, stages).items():
+                    runs[set_no].extend(*played)
         finally:
             blocks.release()
-        return [booster.result() for booster in boosters]
+        return [run.result(*per_set) for run, *per_set in zip(runs, encodings, training.sizes, watched.sizes)]
 
-    def _settings(self, patience: int | None) -> Settings:
+    def _settings(self) -> Settings:
         get = self.getOrDefault
         bag_lots = round(get("rowShare") * N_LOTS)
         if not (1 <= bag_lots <= N_LOTS and math.isclose(bag_lots, get("rowShare") * N_LOTS)):
@@ -102,11 +122,58 @@ class BoostedTrees(Regressor):
             bag_rounds=get("bagRounds"),
             feature_share=get("featureShare"),
             seed=get("seed"),
-            patience=patience or None,
         )
 
 
-def _encodings(training: TrainingSets, watched: TrainingSets, n_bins: int) -> list[Encoding]:
+@dataclass(frozen=True, eq=False)
+class _Encoding:
+    """How one set's rows become integers: features by bin edges, labels as units above a base value."""
+
+    edges: np.ndarray
+    base: float
+    unit: float
+
+    def __call__(self, features: np.ndarray, labels: np.ndarray) -> Arrays:
+        bins = np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.edges, features)])
+        return bins, np.rint((labels - self.base) / self.unit)
+
+    def decoded(self, trees: Trees) -> Trees:
+        """Trees over bins and units as trees over feature and label values."""
+        edges = np.pad(self.edges, ((0, 0), (0, 1)), constant_values=np.finfo(np.float64).max)
+        threshold, unit = edges[trees.feature, trees.threshold], self.unit
+        return replace(trees, base=self.base, threshold=threshold, steps=trees.steps * unit, gain=trees.gain * unit**2)
+
+
+class _Run:
+    """The trees of one set so far, with the summed squared errors of its fitted and its held-out rows."""
+
+    def __init__(self, n_rounds: int, patience: int | None):
+        self.n_rounds, self.patience = n_rounds, patience
+        self.table: list[np.ndarray] = []
+        self.losses: list[np.ndarray] = []
+        self.best_round = 0
+
+    @property
+    def is_done(self) -> bool:
+        return len(self.table) == self.n_rounds or 0 < len(self.table) - self.best_round == self.patience
+
+    def extend(self, table: np.ndarray, initial_loss: np.ndarray, changes: np.ndarray) -> None:
+        """Take over the rounds of a stage, as far as the stopping rule lets them run."""
+        for tree, change in zip(table, changes):
+            loss = (self.losses[-1] if self.losses else initial_loss) + change
+            if not (self.patience and self.losses) or loss[1] < self.losses[self.best_round - 1][1]:
+                self.best_round = len(self.table) + 1
+            self.table.append(tree)
+            self.losses.append(loss)
+            if self.is_done:
+                return
+
+    def result(self, encoding: _Encoding, n_fitted: int, n_held_out: int) -> BoostingFit:
+        errors = np.maximum(self.losses, 0) * encoding.unit**2 / np.maximum([n_fitted, n_held_out], 1)
+        return BoostingFit(encoding.decoded(Trees.from_table(self.table[: self.best_round])), *errors.T)
+
+
+def _encodings(training: TrainingSets, watched: TrainingSets, n_bins: int) -> list[_Encoding]:
     """Bins of about equal counts from each set's own rows, and the finest unit its label sums can bear."""
     ranks = np.outer(training.sizes, np.arange(n_bins - 1)) // (n_bins - 1)
     all_edges = np.sort(values_at_ranks(training, ranks, rank_error=0.5 / n_bins))
@@ -115,11 +182,11 @@ def _encodings(training: TrainingSets, watched: TrainingSets, n_bins: int) -> li
     for edges, fitted, held_out, size in zip(all_edges, training.sets, watched.sets, training.sizes):
         extent = training.extent(fitted | held_out)
         unit = 2.0 ** (math.frexp(extent.label_high - extent.label_low or extent.label_high)[1] - bits)
-        encodings.append(Encoding(edges, unit * round(training.extent(fitted).label_sum / size / unit), unit))
+        encodings.append(_Encoding(edges, unit * round(training.extent(fitted).label_sum / size / unit), unit))
     return encodings
 
 
-def _encoded_blocks(training: TrainingSets, watched: TrainingSets, encodings: list[Encoding]) -> Blocks:
+def _encoded_blocks(training: TrainingSets, watched: TrainingSets, encodings: list[_Encoding]) -> Blocks:
     """Every set's own copy of its rows, at one byte per feature."""
     recipes = list(zip(training.sets, watched.sets, encodings))
 
@@ -132,13 +199,13 @@ def _encoded_blocks(training: TrainingSets, watched: TrainingSets, encodings: li
     return training.blocks.rekey(convert, np.add(training.sizes, watched.sizes).tolist())
 
 
-def _run_stage(blocks: Blocks, boosters: dict[int, Booster]) -> None:
-    def run(passes: dict[int, Pass]) -> dict[int, Arrays]:
-        return blocks.aggregate(lambda set_no, block: [(set_no, passes[set_no](block))] if set_no in passes else [])
+def _run_stages(blocks: Blocks, stages: dict[int, Stage]) -> dict[int, Arrays]:
+    """The three passes, which the stages of all unfinished sets share."""
+
+    def bound(step: Callable, arguments: dict[int, Arrays]) -> dict[int, Callable[[Arrays], Arrays]]:
+        return {set_no: partial(step, stage, *arguments.get(set_no, ())) for set_no, stage in stages.items()}
 
-    plans = {set_no: Proposals(booster) for set_no, booster in boosters.items()}
-    roots = run({set_no: plan.stage.root_histograms for set_no, plan in plans.items()})
-    children = run({set_no: plan.propose_roots(*roots.pop(set_no)) for set_no, plan in plans.items()})
-    overlaps = run({set_no: plan.propose_tips(*children.pop(set_no)) for set_no, plan in plans.items()})
-    for set_no, plan in plans.items():
-        boosters[set_no].play(plan, *overlaps.pop(set_no))
+    histograms = blocks.sum_per_key(bound(Stage.root_histograms, {}))
+    roots = {set_no: (stage.propose_roots(histograms[set_no]),) for set_no, stage in stages.items()}
+    proposals = blocks.sum_per_key(bound(Stage.child_histograms, roots), bound(Stage.propose_tips, roots))
+    return blocks.sum_per_key(bound(Stage.overlaps, proposals), bound(Stage.play, proposals))

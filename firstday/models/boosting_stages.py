@@ -1,16 +1,22 @@
-"""What happens between the passes of a boosting stage: proposing splits, and playing the rounds."""
+"""One stage of boosting for one training set: three passes over its rows, and what is made of each.
 
-from collections.abc import Callable
-from dataclasses import dataclass, replace
-from functools import partial
+Blocks hold `(bins, labels, held_out, row hashes)`. Labels and leaf values are whole multiples of a
+tiny unit, so all sums are exact and no tree depends on how the rows are partitioned. Residuals are
+recomputed from the trees so far, which leaves a task no state to lose.
+"""
+
+from dataclasses import dataclass
 
 import numpy as np
 
-from firstday.models.boosting_passes import HELD_OUT, N_LOTS, Stage
 from firstday.models.predictors import Trees
 from firstday.operators.partials import Arrays
 
-Pass = Callable[[Arrays], Arrays]
+# Each stage deals the rows into this many random lots, and a bag is a choice of lots.
+N_LOTS = 10
+HELD_OUT = N_LOTS
+
+_BAGS, _FEATURES, _ROOTS, _TIPS = range(4)
 
 
 @dataclass(frozen=True)
@@ -26,12 +32,6 @@ class Settings:
     bag_rounds: int
     feature_share: float
     seed: int
-    patience: int | None
-
-    def bag(self, round_no: int) -> tuple[np.uint64, np.ndarray]:
-        """A multiplier to deal the rows into lots with, and which lots make up this round's bag."""
-        random = np.random.default_rng([self.seed, 0, round_no // self.bag_rounds])
-        return random.integers(1 << 63, dtype=np.uint64) * 2 + 1, random.permutation(N_LOTS) < self.bag_lots
 
     def gain(self, count, total, other_count, other_total) -> np.ndarray:
         """The fall in squared error from parting two groups of rows, or 0 if either is too small."""
@@ -46,129 +46,140 @@ class Settings:
 
 
 @dataclass(frozen=True, eq=False)
-class Encoding:
-    """How one set's rows become integers: features by bin edges, labels as units above a base value."""
-
-    edges: np.ndarray
-    base: float
-    unit: float
-
-    def __call__(self, features: np.ndarray, labels: np.ndarray) -> Arrays:
-        bins = np.stack([np.searchsorted(*pair).astype(np.uint8) for pair in zip(self.edges, features)])
-        return bins, np.rint((labels - self.base) / self.unit)
-
-    def decoded(self, trees: Trees) -> Trees:
-        """Trees over bins and units as trees over feature and label values."""
-        edges = np.pad(self.edges, ((0, 0), (0, 1)), constant_values=np.finfo(np.float64).max)
-        threshold, unit = edges[trees.feature, trees.threshold], self.unit
-        return replace(trees, base=self.base, threshold=threshold, steps=trees.steps * unit, gain=trees.gain * unit**2)
-
-
-@dataclass(frozen=True)
-class BoostingFit:
-    """The trees up to the best round, and the mean squared errors after each round that was run."""
+class Stage:
+    """The trees so far, and for each round to come its usable features and the lots of its bag."""
 
+    settings: Settings
     trees: Trees
-    train_l2: np.ndarray
-    valid_l2: np.ndarray
-
-    @property
-    def best_round(self) -> int:
-        return len(self.trees.side)
-
-
-class Proposals:
-    """The trees that one set may choose from during a stage. Each step returns the pass that the next needs."""
-
-    def __init__(self, booster: "Booster"):
-        self.settings = settings = booster.settings
-        first = booster.rounds_run
-        rounds = range(first, min(first + settings.stage_rounds, settings.n_rounds))
-        self.random = np.random.default_rng([settings.seed, 1, first])
-        n_features = len(booster.encoding.edges)
-        n_usable = max(1, round(settings.feature_share * n_features))
-        self.subsets = np.sort(self.random.random((len(rounds), n_features)).argsort()[:, :n_usable])
-        multipliers, self.bags = map(np.array, zip(*map(settings.bag, rounds)))
-        self.stage = Stage(booster.trees(), settings.n_bins, multipliers[0], np.append(self.bags.any(axis=0), False))
-
-    def _near_best(self, gains: np.ndarray, wait: int) -> int:
+    subsets: np.ndarray
+    bags: np.ndarray
+    multiplier: np.uint64
+
+    @classmethod
+    def after(cls, trees: Trees, settings: Settings, n_features: int) -> "Stage":
+        first = len(trees.side)
+        bag_numbers = np.arange(first, min(first + settings.stage_rounds, settings.n_rounds)) // settings.bag_rounds
+        dealer = np.random.default_rng([settings.seed, _BAGS, bag_numbers[0]])
+        multiplier = dealer.integers(1 << 63, dtype=np.uint64) * 2 + 1
+        bags = np.zeros((np.ptp(bag_numbers) + 1, N_LOTS + 1), bool)
+        bags[:, :N_LOTS] = dealer.random((len(bags), N_LOTS)).argsort() < settings.bag_lots
+        shuffled = np.random.default_rng([settings.seed, _FEATURES, first]).random((len(bag_numbers), n_features))
+        subsets = np.sort(shuffled.argsort()[:, : max(1, round(settings.feature_share * n_features))])
+        return cls(settings, trees, subsets, bags[bag_numbers - bag_numbers[0]], multiplier)
+
+    def _lots(self, held_out: np.ndarray, row_hashes: np.ndarray) -> np.ndarray:
+        """Multiply-shift hashing gives a fresh deal for every odd multiplier."""
+        dealt = (((row_hashes * self.multiplier) >> 32) * N_LOTS) >> 32
+        return np.where(held_out, HELD_OUT, dealt.astype(np.int64))
+
+    def _bagged(self, block: Arrays) -> Arrays:
+        """The bins and residuals of the rows that are in any bag of this stage."""
+        bins, labels, *others = block
+        used = self.bags.any(axis=0)[self._lots(*others)]
+        if not used.all():
+            bins, labels = bins.compress(used, axis=1), labels[used]
+        return bins, labels - self.trees(bins)
+
+    def _histograms(self, bins: np.ndarray, residuals: np.ndarray) -> Arrays:
+        size = len(bins) * self.settings.n_bins
+        slots = (bins + np.arange(0, size, self.settings.n_bins)[:, None]).ravel()
+        sums = np.bincount(slots, np.broadcast_to(residuals, bins.shape).ravel(), size).astype(np.int64)
+        return np.bincount(slots, minlength=size).reshape(len(bins), -1), sums.reshape(len(bins), -1)
+
+    def _draws(self, purpose: int) -> np.ndarray:
+        return np.random.default_rng([self.settings.seed, purpose, len(self.trees.side)]).random(len(self.subsets))
+
+    def _near_best(self, gains: np.ndarray, wait: int, draw: float) -> int:
         """A random split among those that may be the best once `wait` more rounds have been played.
 
         Those rounds wear the leading gains down, so any split within (1 - rate)^wait of the best
         qualifies. Without this spread, a stage would repeat the same few thresholds.
         """
         options = np.flatnonzero(gains >= gains.max() * (1 - self.settings.rate) ** wait)
-        return options[self.random.integers(len(options)) if wait else 0]
+        return int(options[int(draw * len(options)) if wait else 0])
 
-    def propose_roots(self, counts: np.ndarray, sums: np.ndarray) -> Pass:
-        """Pick a first split per round, and ask for the histograms of its smaller side."""
-        self.counts, self.sums = counts, sums
-        gains, rows_up_to = self.settings.threshold_gains(counts, sums), counts.cumsum(axis=1)
+    def root_histograms(self, block: Arrays) -> Arrays:
+        """The first pass: row counts and residual sums by feature and bin."""
+        return self._histograms(*self._bagged(block))
+
+    def propose_roots(self, histograms: Arrays) -> np.ndarray:
+        """A first split per round, as `(feature, threshold, side)` with the side that has fewer rows."""
+        gains, rows_up_to = self.settings.threshold_gains(*histograms), histograms[0].cumsum(axis=1)
         roots = []
-        for wait, subset in enumerate(self.subsets):
-            place, threshold = divmod(self._near_best(gains[subset], wait), self.settings.n_bins)
-            upper_is_smaller = 2 * rows_up_to[subset[place], threshold] > rows_up_to[0, -1]
-            roots.append((subset[place], threshold, upper_is_smaller))
-        self.roots = np.array(roots)
-        return partial(self.stage.child_histograms, roots=self.roots, subsets=self.subsets)
-
-    def propose_tips(self, counts: np.ndarray, sums: np.ndarray) -> Pass:
-        """Complete each first split with its best and a near-best second one, and ask for the overlaps."""
+        for wait, (subset, draw) in enumerate(zip(self.subsets, self._draws(_ROOTS))):
+            place, threshold = divmod(self._near_best(gains[subset], wait, draw), self.settings.n_bins)
+            roots.append((subset[place], threshold, 2 * rows_up_to[subset[place], threshold] > rows_up_to[0, -1]))
+        return np.array(roots)
+
+    def child_histograms(self, roots: np.ndarray, block: Arrays) -> Arrays:
+        """The second pass: histograms of all rows, and per root of its side over its round's features."""
+        bins, residuals = self._bagged(block)
+        per_root = []
+        for (feature, threshold, side), subset in zip(roots.tolist(), self.subsets):
+            chosen = np.flatnonzero((bins[feature] > threshold) == bool(side))
+            per_root.append(self._histograms(bins[subset].take(chosen, axis=1), residuals[chosen]))
+        return *self._histograms(bins, residuals), *map(np.stack, zip(*per_root))
+
+    def propose_tips(self, roots: np.ndarray, histograms: Arrays) -> Arrays:
+        """Complete each first split with its best and a near-best second one.
+
+        Returns the distinct `(feature, threshold, side)` branches and `(branch, feature, threshold)` tips.
+        """
+        all_counts, all_sums, counts, sums = histograms
         trees = []
-        for wait, (subset, (feature, threshold, side)) in enumerate(zip(self.subsets, self.roots)):
+        for wait, (subset, root, draw) in enumerate(zip(self.subsets, roots.tolist(), self._draws(_TIPS))):
             gains = self.settings.threshold_gains(
-                np.array([counts[wait], self.counts[subset] - counts[wait]]),
-                np.array([sums[wait], self.sums[subset] - sums[wait]]),
+                np.array([counts[wait], all_counts[subset] - counts[wait]]),
+                np.array([sums[wait], all_sums[subset] - sums[wait]]),
             )
-            for choice in (gains.argmax(), self._near_best(gains, wait)):
-                other_side, place, tip_threshold = np.unravel_index(choice, gains.shape)
-                trees.append((feature, threshold, side ^ other_side, subset[place], tip_threshold))
+            for choice in (gains.argmax(), self._near_best(gains, wait, draw)):
+                other_side, place, threshold = np.unravel_index(choice, gains.shape)
+                trees.append((*root[:2], root[2] ^ other_side, subset[place], threshold))
         distinct = np.unique(trees, axis=0)
-        self.branches, branch_no = np.unique(distinct[:, :3], axis=0, return_inverse=True)
-        self.tips = np.column_stack([branch_no, distinct[:, 3:]])
-        return partial(self.stage.overlaps, branches=self.branches, tips=self.tips)
-
-
-class Booster:
-    """The trees and losses of one training set so far, in its encoding."""
-
-    def __init__(self, settings: Settings, encoding: Encoding, n_fitted: int, n_held_out: int):
-        self.settings, self.encoding = settings, encoding
-        self.sizes = np.array([n_fitted, n_held_out])
-        self.grown = np.zeros((settings.n_rounds, 10))
-        self.losses = np.zeros((settings.n_rounds, 2))
-        self.rounds_run = self.best_round = 0
-
-    @property
-    def is_done(self) -> bool:
-        waited = self.rounds_run - self.best_round
-        return self.rounds_run == self.settings.n_rounds or waited == self.settings.patience
-
-    def trees(self, n_trees: int | None = None) -> Trees:
-        feature, threshold, side, steps, gain = np.split(self.grown[: n_trees or self.rounds_run], [2, 4, 5, 8], axis=1)
-        return Trees(0.0, feature.astype(np.int32), threshold.astype(np.uint8), side[:, 0] == 1, steps, gain)
-
-    def play(self, plan: Proposals, shared: np.ndarray, sums: np.ndarray, squares: np.ndarray) -> None:
-        """Run the stage's rounds on the overlaps and residual sums of its regions, which are given per lot."""
-        branch_no, n_tips = plan.tips[:, 0], len(plan.tips)
-        roots = plan.branches[branch_no]
-        regions = np.stack([np.zeros(n_tips, int), 1 + branch_no, 1 + len(plan.branches) + np.arange(n_tips)])
-        usable = np.zeros((len(plan.subsets), len(self.encoding.edges)), bool)
-        np.put_along_axis(usable, plan.subsets, True, axis=1)
-        loss = self.losses[self.rounds_run - 1] if self.rounds_run else _fitted_and_held_out(squares)
-        for bag, allowed in zip(plan.bags, usable[:, roots[:, 0]] & usable[:, plan.tips[:, 1]]):
-            count, total = ((bag @ per_lot[:N_LOTS])[regions].astype(np.float64) for per_lot in (shared[:, 0], sums))
+        branches, branch_no = np.unique(distinct[:, :3], axis=0, return_inverse=True)
+        return branches, np.column_stack([branch_no, distinct[:, 3:]])
+
+    def overlaps(self, branches: np.ndarray, tips: np.ndarray, block: Arrays) -> Arrays:
+        """The third pass, per lot: the rows that any two regions share, their residual sums, and the squared error.
+
+        The regions are all rows, then the branches, then the tips.
+        """
+        bins, labels, *others = block
+        lots, residuals = self._lots(*others), labels - self.trees(bins)
+        per_lot = []
+        for lot in range(N_LOTS + 1):
+            own_bins, own_residuals = bins.compress(lots == lot, axis=1), residuals[lots == lot]
+            in_branch = (own_bins[branches[:, 0]] > branches[:, 1:2].astype(np.uint8)) == (branches[:, 2:] == 1)
+            in_tip = in_branch[tips[:, 0]] & (own_bins[tips[:, 1]] > tips[:, 2:].astype(np.uint8))
+            members = np.vstack([np.ones(len(own_residuals), bool), in_branch, in_tip]).astype(np.float32)
+            per_lot.append((members @ members.T, members @ own_residuals, own_residuals @ own_residuals))
+        shared, sums, squares = map(np.stack, zip(*per_lot))
+        return shared.astype(np.int64), sums.astype(np.int64), squares
+
+    def play(self, branches: np.ndarray, tips: np.ndarray, overlaps: Arrays) -> Arrays:
+        """Run the stage's rounds, each taking the proposal with the highest gain on its bag and features.
+
+        Returns a `Trees.from_table` row per round, the summed squared error of the fitted and of the
+        held-out rows at the start, and how each round changed these two.
+        """
+        shared, sums, squares = overlaps
+        roots = branches[tips[:, 0]]
+        regions = np.stack([np.zeros(len(tips), int), 1 + tips[:, 0], 1 + len(branches) + np.arange(len(tips))])
+        has_root, has_tip = ((self.subsets[..., None] == used).any(axis=1) for used in (roots[:, 0], tips[:, 1]))
+        table, changes = [], []
+        for bag, allowed in zip(self.bags, has_root & has_tip):
+            options = np.flatnonzero(allowed)
+            count, total = (lots[bag].sum(axis=0)[regions[:, options]].astype(float) for lots in (shared[:, 0], sums))
             gains = self.settings.gain(count[1:], total[1:], count[:2] - count[1:], total[:2] - total[1:])
-            gains *= allowed & (gains[0] > 0)
-            pick = gains.sum(axis=0).argmax()
-            steps, own = self._steps(count[:, pick], total[:, pick], np.count_nonzero(gains[:, pick])), regions[:, pick]
-            removed = steps @ shared[:, own]
-            loss = loss + _fitted_and_held_out((removed[:, own] - 2.0 * sums[:, own]) @ steps)
+            gains *= gains[0] > 0
+            best = gains.sum(axis=0).argmax()
+            steps = self._steps(count[:, best], total[:, best], np.count_nonzero(gains[:, best]))
+            root, tip, own = roots[options[best]], tips[options[best]], regions[:, options[best]]
+            removed = np.einsum("r,lrm->lm", steps, shared[:, own])
+            changes.append((removed[:, own] - 2.0 * sums[:, own]) @ steps)
             sums = sums - removed
-            (feature, threshold, side), (_, tip_feature, tip_threshold) = roots[pick], plan.tips[pick]
-            self._record((feature, tip_feature, threshold, tip_threshold, side, *steps, *gains[:, pick]), loss)
-            if self.is_done:
-                return
+            table.append((root[0], tip[1], root[1], tip[2], root[2], *steps, *gains[:, best]))
+        return np.array(table), _fitted_and_held_out(squares), _fitted_and_held_out(np.array(changes))
 
     def _steps(self, count: np.ndarray, total: np.ndarray, n_splits: int) -> np.ndarray:
         """What a tree adds to all rows, its branch and its tip, given the rows and residual sums of these."""
@@ -179,16 +190,6 @@ class Booster:
             steps[: n_splits + 1] = leaf_values - np.append(0.0, leaf_values[:-1])
         return steps
 
-    def _record(self, tree: tuple, loss: np.ndarray) -> None:
-        self.grown[self.rounds_run], self.losses[self.rounds_run] = tree, loss
-        self.rounds_run += 1
-        if self.settings.patience is None or self.rounds_run == 1 or loss[1] < self.losses[self.best_round - 1, 1]:
-            self.best_round = self.rounds_run
-
-    def result(self) -> BoostingFit:
-        errors = np.maximum(self.losses[: self.rounds_run], 0) * self.encoding.unit**2 / np.maximum(self.sizes, 1)
-        return BoostingFit(self.encoding.decoded(self.trees(self.best_round)), *errors.T)
-
 
 def _fitted_and_held_out(per_lot: np.ndarray) -> np.ndarray:
-    return np.array([per_lot[:N_LOTS].sum(), per_lot[HELD_OUT]])
+    return np.stack([per_lot[..., :N_LOTS].sum(axis=-1), per_lot[..., HELD_OUT]], axis=-1)

@@ -57,8 +57,9 @@ class Linear:
 
     def sql(self, features: str) -> str:
         """The same function of an array column. Zero weights stay in, so that any null feature gives null."""
-        scaled = (self.scaling.sql(index, f"{features}[{index}]") for index in range(len(self.weights)))
-        return " + ".join([double(self.intercept), *(f"{double(w)} * {x}" for w, x in zip(self.weights, scaled))])
+        slopes = self.weights / self.scaling.divisor
+        terms = (f"{double(slope)} * {features}[{index}]" for index, slope in enumerate(slopes))
+        return " + ".join([double(self.intercept - slopes @ self.scaling.center), *terms])
 
 
 @dataclass(frozen=True, eq=False)
@@ -89,6 +90,12 @@ class Trees:
     steps: np.ndarray
     gain: np.ndarray
 
+    @classmethod
+    def from_table(cls, rows: list[np.ndarray]) -> "Trees":
+        """Trees over one-byte bins, from rows that hold the fields above side by side."""
+        feature, threshold, side, steps, gain = np.split(np.array(rows).reshape(-1, 10), [2, 4, 5, 8], axis=1)
+        return cls(0.0, feature.astype(np.int32), threshold.astype(np.uint8), side[:, 0] == 1, steps, gain)
+
     def __call__(self, features: np.ndarray) -> np.ndarray:
         # Steps are whole multiples of one small unit, so these sums are exact in any order.
         total = np.full(features.shape[1], self.steps[:, 0].sum())

@@ -1,45 +1,63 @@
-"""Balanced folds for cross-validation. They depend on the row keys alone, never on partitioning."""
+"""Balanced folds for cross-validation. They depend on the row keys alone, never on partitioning.
+
+Only the keys are ranked, to find where each fold ends. The rows themselves are not shuffled; they
+are read several times, so pass a stored table.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from firstday.functions.expressions import listed, with_expressions
+from firstday.functions.expressions import is_one_of, listed, looked_up, quoted, with_expressions
+from firstday.operators.bounds import count_bounds_below, spelled
 from firstday.operators.series import Series, with_position
 
 N_FOLDS = 5
 SHUFFLE_SEED = 156
 
 # The whole table is one series here, so it is cut early to keep every core busy.
-_MIN_SLICE_ROWS = 2_048
+_SLICE_ROWS = 2_048
+
+
+def with_row_numbers(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add `row_no`, each row's place in a unique order over the whole table, counted from 0."""
+    return _numbered(with_expressions(rows, {"_deck": "0"}), order).drop("_deck")
+
+
+def fold_starts(n_rows: int, n_folds: int = N_FOLDS) -> list[int]:
+    """The place of the first row of each fold but the first. The first n mod `n_folds` folds hold a row more."""
+    size, n_larger = divmod(n_rows, n_folds)
+    return [fold * size + min(fold, n_larger) for fold in range(1, n_folds)]
 
 
 def with_contiguous_folds(
-    rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS, n_rows: int | None = None
+    rows: DataFrame, order: Sequence[str], n_folds: int = N_FOLDS, within: str | None = None
 ) -> DataFrame:
-    """Add `row_no`, the place in the given unique order, and `fold`, consecutive blocks of that order.
+    """Add `fold`, consecutive blocks of a unique order.
 
-    The first n mod `n_folds` folds hold one row more. The rows are read several times, so pass a
-    stored table, and `n_rows` if their number is known.
+    With `within`, an integer column with a handful of values, each value's rows are cut on their own.
     """
-    size, n_larger = divmod(rows.count() if n_rows is None else n_rows, n_folds)
-    starts = [fold * size + min(fold, n_larger) for fold in range(1, n_folds)]
-    fold = " + ".join(["0", *(f"CAST(row_no >= {start} AS INT)" for start in starts)])
-    return with_expressions(_numbered(rows, order, None), {"fold": fold})
+    decked = with_expressions(rows, {"_deck": quoted(within) if within else "0"})
+    key = ("_deck", *order)
+    keys = decked.select(*map(quoted, key))
+    sizes = dict(sorted(keys.groupBy("_deck").count().collect()))
+    if not sizes:
+        return with_expressions(rows, {"fold": "0"})
+    last_places = {deck: {start - 1 for start in fold_starts(size, n_folds)} for deck, size in sizes.items()}
+    is_last = looked_up("_deck", {deck: is_one_of("row_no", places) for deck, places in last_places.items()})
+    (bounds,) = _numbered(keys, order).where(is_last).selectExpr(spelled(f"collect_list(struct({listed(key)}))")).first()
+    before = {deck: sum(len(places) for other, places in last_places.items() if other < deck) for deck in sizes}
+    counted = count_bounds_below(decked, key, bounds, "fold")
+    return with_expressions(counted, {"fold": f"fold - {looked_up('_deck', before)}"}).drop("_deck")
 
 
 def with_shuffled_folds(
     rows: DataFrame, keys: Sequence[str], n_folds: int = N_FOLDS, seed: int = SHUFFLE_SEED, within: str | None = None
 ) -> DataFrame:
-    """Add `fold` by dealing the rows like cards, in the order of a seeded hash of their unique keys.
-
-    With `within`, every value of that column is dealt on its own.
-    """
+    """Add `fold`, consecutive blocks in the order of a seeded hash of the unique keys."""
     drawn = with_expressions(rows, {"_draw": f"xxhash64({seed}L, {listed(keys)})"})
-    numbered = _numbered(drawn, ("_draw", *keys), within)
-    return with_expressions(numbered, {"fold": f"CAST(pmod(row_no, {n_folds}) AS INT)"}).drop("_draw", "row_no")
+    return with_contiguous_folds(drawn, ("_draw", *keys), n_folds, within).drop("_draw")
 
 
-def _numbered(rows: DataFrame, order: Sequence[str], within: str | None) -> DataFrame:
-    grouped = with_expressions(rows, {"_deck": listed([within]) if within else "0"})
-    return with_position(grouped, Series("_deck", tuple(order)), "row_no", _MIN_SLICE_ROWS).drop("_deck")
+def _numbered(decked: DataFrame, order: Sequence[str]) -> DataFrame:
+    return with_position(decked, Series("_deck", tuple(order)), "row_no", _SLICE_ROWS)

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from firstday.functions import rowwise
-from firstday.functions.expressions import listed, named, quoted, with_expressions
+from firstday.functions.expressions import listed, named, quoted, with_expressions, with_long_projection
 from firstday.operators.series import Series, last_rows, with_previous
 
 STATISTICS = ("max", "min", "median", "std", "mean", "var")
@@ -22,14 +22,19 @@ def with_lag_cascade(rows: DataFrame, series: Series, depths: Mapping[str, int])
     Lag k is the value k rows back, or lag k - 1 where that is null or does not exist. A short
     history is thus padded with its oldest value: after 10, 20, 30 the lags are 30, 20, 10, 10, ...
     """
-    return _padded(with_previous(rows, series, _offsets(depths)), depths)
+    return padded(with_plain_lags(rows, series, depths), depths)
+
+
+def with_plain_lags(rows: DataFrame, series: Series, depths: Mapping[str, int]) -> DataFrame:
+    """The same columns before the padding, for callers who keep few rows and pad only those."""
+    return with_previous(rows, series, _offsets(depths))
 
 
 def next_lag_cascade(rows: DataFrame, series: Series, depths: Mapping[str, int]) -> DataFrame:
     """One row per series, with the lags that a row placed after its last would get."""
     picks = {name: f"max({quoted(column)}) FILTER (WHERE steps_back = {k})" for name, (column, k) in _offsets(depths).items()}
     recent = last_rows(rows, series, max(depths.values()))
-    return _padded(recent.groupBy(quoted(series.entity)).agg(*named(picks)), depths)
+    return padded(recent.groupBy(quoted(series.entity)).agg(*named(picks)), depths)
 
 
 def _offsets(depths: Mapping[str, int]) -> dict[str, tuple[str, int]]:
@@ -38,29 +43,26 @@ def _offsets(depths: Mapping[str, int]) -> dict[str, tuple[str, int]]:
     }
 
 
-def _padded(rows: DataFrame, depths: Mapping[str, int]) -> DataFrame:
+def padded(rows: DataFrame, depths: Mapping[str, int]) -> DataFrame:
+    """Let every plain lag fall back on the one before it."""
     fallbacks = {
         name: f"coalesce({listed(reversed(lag_names(column, k)))})" for name, (column, k) in _offsets(depths).items()
     }
-    return with_expressions(rows, fallbacks)
+    return with_long_projection(rows, fallbacks)
 
 
 def with_row_statistics(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add `prefix_max` and the other STATISTICS over each `prefix: columns` group of the same row."""
     first, second, third, fourth = {}, {}, {}, {}
-    helpers = []
     for prefix, columns in groups.items():
-        values = [quoted(column) for column in columns]
-        count, ordered = f"_{prefix}_count", f"_{prefix}_sorted"
-        helpers += [count, ordered]
-        first[count] = rowwise.row_count(values)
-        first[ordered] = rowwise.row_sorted(values)
+        values, ordered = [quoted(column) for column in columns], quoted(f"_{prefix}_sorted")
+        first[f"_{prefix}_sorted"] = rowwise.row_sorted(values)
         first[f"{prefix}_max"] = rowwise.row_max(values)
         first[f"{prefix}_min"] = rowwise.row_min(values)
-        second[f"{prefix}_median"] = rowwise.row_median(quoted(ordered), quoted(count))
-        second[f"{prefix}_mean"] = rowwise.row_mean(values, quoted(count), quoted(f"{prefix}_min"))
-        third[f"{prefix}_var"] = rowwise.row_variance(values, quoted(count), quoted(f"{prefix}_mean"))
+        second[f"{prefix}_median"] = rowwise.row_median(ordered)
+        second[f"{prefix}_mean"] = rowwise.row_mean(values, ordered)
+        third[f"{prefix}_var"] = rowwise.row_variance(values, ordered, quoted(f"{prefix}_mean"))
         fourth[f"{prefix}_std"] = f"sqrt({quoted(f'{prefix}_var')})"
-    for step in (first, second, third, fourth):
-        rows = with_expressions(rows, step)
-    return rows.drop(*helpers)
+    rows = with_expressions(with_expressions(rows, first), second)
+    rows = with_expressions(with_long_projection(rows, third), fourth)
+    return rows.drop(*(f"_{prefix}_sorted" for prefix in groups))

@@ -6,20 +6,27 @@ groups, so neither a task nor the application ever holds more than FAN_IN of the
 
 import math
 import pickle
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
+
+from firstday.functions.expressions import looked_up
 
 Arrays = tuple[np.ndarray, ...]
 Keyed = Iterable[tuple[int, Arrays]]
 Merge = Callable[[Arrays, Arrays], Arrays]
+Steps = Mapping[int, Callable[[Arrays], Arrays]]
 
 FAN_IN = 16
 
-ENCODED_SCHEMA = "key int, origin int, part int, arrays binary"
+ENCODED_SCHEMA = StructType(
+    [*(StructField(name, IntegerType()) for name in ("key", "origin", "part")), StructField("arrays", BinaryType())]
+)
 
 
 def add(left: Arrays, right: Arrays) -> Arrays:
@@ -28,9 +35,17 @@ def add(left: Arrays, right: Arrays) -> Arrays:
 
 
 def aggregate_arrays(
-    rows: DataFrame, n_partitions: int, summarise: Callable[[pa.RecordBatch], Keyed], merge: Merge = add
+    rows: DataFrame,
+    n_partitions: int,
+    summarise: Callable[[pa.RecordBatch], Keyed],
+    merge: Merge = add,
+    finish: Steps | None = None,
 ) -> dict[int, Arrays]:
-    """Merge, per key, what `summarise` yields for the Arrow batches of a table with that many partitions."""
+    """Merge, per key, what `summarise` yields for the Arrow batches of a table with that many partitions.
+
+    With `finish`, each key's total goes through that key's step. Several keys take their steps side by
+    side on the executors, and their totals never reach the application.
+    """
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         origin = TaskContext.get().partitionId()
@@ -43,12 +58,22 @@ def aggregate_arrays(
         [(key, arrays)] = _merged(_in_order(group), merge).items()
         return pa.Table.from_batches([encode(key, arrays, origin, origin // FAN_IN)])
 
+    def finish_key(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if arrived := list(batches):
+            [(key, arrays)] = _merged(_in_order(pa.Table.from_batches(arrived)), merge).items()
+            yield encode(key, finish[key](arrays), 0, 0)
+
     partials = rows.mapInArrow(reduce_partition, ENCODED_SCHEMA)
     if n_partitions > FAN_IN:
-        while n_partitions > 1:
+        while n_partitions > (FAN_IN if finish else 1):
             partials = partials.groupBy("key", "part").applyInArrow(reduce_group, ENCODED_SCHEMA)
             n_partitions = math.ceil(n_partitions / FAN_IN)
-    return _merged(_in_order(partials.toArrow()), merge)
+    if finish and len(finish) > 1:
+        own_task = F.expr(looked_up("key", {key: place for place, key in enumerate(finish)}))
+        finished = partials.repartitionById(len(finish), own_task).mapInArrow(finish_key, ENCODED_SCHEMA)
+        return dict(decode(finished.toArrow()))
+    totals = _merged(_in_order(partials.toArrow()), merge)
+    return {key: finish[key](arrays) for key, arrays in totals.items()} if finish else totals
 
 
 def _merged(partials: Keyed, merge: Merge) -> dict[int, Arrays]:

@@ -4,16 +4,18 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from firstday.functions.expressions import named, quoted, stacked, text
+from firstday.functions.expressions import listed, named, quoted, stacked, text, with_expressions
 from firstday.functions.scalars import finite, is_finite
 from firstday.operators.series import Series, with_previous
 
-# Quantile estimates are off by 1 / QUANTILE_ACCURACY of the rows at most.
-QUANTILE_ACCURACY = 4_000
+# KLL sketches of this size are exact up to that many rows, and beyond it off by about 0.02% of the ranks.
+QUANTILE_SKETCH_SIZE = 16_384
 
 # Distinct counts use 2^14 registers, for a standard error under 1%.
 DISTINCT_PRECISION = 14
 
+_SERIES_COUNTS = ("n_series", "n_varying_series")
+
 
 def one_row_each(rows: DataFrame, label: str, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
     """One row per name with that name's aggregates over all rows, from one aggregation; also for no rows."""
@@ -43,29 +45,29 @@ def fault_counts(rows: DataFrame, columns: Sequence[str], ranges: Mapping[str, s
 
 def change_counts(rows: DataFrame, series: Series, columns: Sequence[str]) -> DataFrame:
     """How often each column differs between neighbouring rows of a series, and in how many series it varies."""
-    lagged = with_previous(rows, series, {f"_before_{i}": (name, 1) for i, name in enumerate(columns)})
-    per_series, overall = {}, {}
-    for i, name in enumerate(columns):
-        differs = f"{quoted(name)} != _before_{i}"
-        per_series |= {
-            f"pairs_{i}": f"count({differs})",
-            f"changes_{i}": f"count_if({differs})",
-            f"varies_{i}": f"min({quoted(name)}) < max({quoted(name)})",
-        }
-        overall[name] = {
-            "n_pairs": f"coalesce(sum(pairs_{i}), 0)",
-            "n_changes": f"coalesce(sum(changes_{i}), 0)",
-            "change_pct": f"try_divide(100D * sum(changes_{i}), sum(pairs_{i}))",
-            "n_series": f"count(varies_{i})",
-            "n_varying_series": f"count_if(varies_{i})",
-        }
-    return one_row_each(lagged.groupBy(quoted(series.entity)).agg(*named(per_series)), "column_name", overall)
+    row = with_expressions(rows, {"_now": f"struct({listed(columns)})"}).select(*map(quoted, series.key), "_now")
+    neighbours = with_previous(row, series, {"_before": ("_now", 1)})
+    differences = {name: f"_now.{quoted(name)} != _before.{quoted(name)}" for name in columns}
+    spreads = {name: f"min({quoted(name)}) < max({quoted(name)})" for name in columns}
+    changes = _tally(neighbours.select(*named(differences)), "n_pairs", "n_changes")
+    varying = _tally(rows.groupBy(quoted(series.entity)).agg(*named(spreads)).drop(series.entity), *_SERIES_COUNTS)
+    share = "try_divide(100D * n_changes, n_pairs) AS change_pct"
+    return changes.join(varying, "column_name").selectExpr(*changes.columns, share, *_SERIES_COUNTS)
+
+
+def _tally(flags: DataFrame, defined: str, true: str) -> DataFrame:
+    counts = {name: {defined: f"count({quoted(name)})", true: f"count_if({quoted(name)})"} for name in flags.columns}
+    return one_row_each(flags, "column_name", counts)
+
+
+def _sketched_quantiles(value: str, wanted: Mapping[str, float]) -> dict[str, str]:
+    sketch = f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})"
+    return {name: f"IF(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {p}D), NULL)" for name, p in wanted.items()}
 
 
 def sketched_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_rows` and estimates of `q1`, `median` and `q3` per column, in one pass and bounded memory."""
-    quartiles = f"percentile_approx(value, array(0.25D, 0.5D, 0.75D), {QUANTILE_ACCURACY})"
-    figures = {"n_rows": "count(value)", "q1": f"{quartiles}[0]", "median": f"{quartiles}[1]", "q3": f"{quartiles}[2]"}
+    figures = {"n_rows": "count(value)"} | _sketched_quantiles("value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
     return rows.selectExpr(stacked(columns)).groupBy("column_name").agg(*named(figures))
 
 
@@ -74,15 +76,12 @@ def sketched_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     figures = {}
     for name in columns:
         value = quoted(name)
-        percentiles = f"percentile_approx({value}, array(0.01D, 0.5D, 0.99D), {QUANTILE_ACCURACY})"
         fingerprint = f"IF({value} IS NULL, NULL, xxhash64({value}))"
         figures[name] = {
             "n_values": f"count({value})",
             "n_distinct": f"hll_sketch_estimate(hll_sketch_agg({fingerprint}, {DISTINCT_PRECISION}))",
             "min_value": f"min({value})",
-            "p01": f"{percentiles}[0]",
-            "p50": f"{percentiles}[1]",
-            "p99": f"{percentiles}[2]",
+            **_sketched_quantiles(value, {"p01": 0.01, "p50": 0.5, "p99": 0.99}),
             "max_value": f"max({value})",
         }
     values = rows.select(*named({name: finite(f"CAST({quoted(name)} AS DOUBLE)") for name in columns}))

@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from firstday.functions.expressions import all_present, named, quoted, text, with_expressions
+from firstday.functions.expressions import all_present, named, quoted, text, with_expressions, with_long_projection
 from firstday.functions.scalars import finite
 from firstday.schema import ASSET_DAY, EVENT_FLAG, FORECAST_JOB_TYPE, JOB_TYPE
 
@@ -59,9 +59,8 @@ def patch_cells(rows: DataFrame, patches: DataFrame, keys: Sequence[str], column
     per_cell = usable.groupBy(*keys, "column_name").agg(*named({"new_value": "max_by(new_value, patch_no)"}))
     # A key has one entry per column at most.
     per_key = per_cell.groupBy(*keys).agg(*named({"_patch": "map_from_entries(collect_list((column_name, new_value)))"}))
-    patched = {
+    patched = {"n_patched": "IF(_patch IS NULL, 0, size(_patch))"} | {
         name: f"IF(map_contains_key(_patch, {text(name)}), CAST(_patch[{text(name)}] AS {types[name]}), {quoted(name)})"
         for name in columns
     }
-    patched["n_patched"] = "IF(_patch IS NULL, 0, size(_patch))"
-    return with_expressions(rows.join(per_key, list(keys), "left"), patched).drop("_patch")
+    return with_long_projection(rows.join(per_key, list(keys), "left"), patched).drop("_patch")

@@ -6,30 +6,32 @@ slice must know about its predecessors is handed to it. Where the cuts fall neve
 """
 
 import math
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from firstday.functions.expressions import listed, quoted, text, with_expressions
+from firstday.functions.expressions import listed, quoted, with_expressions
+from firstday.operators.bounds import count_bounds_below, spelled
+from firstday.sources.files import source_bytes
 
 # A session setting: series up to this many rows are not worth cutting.
 MIN_SLICE_ROWS_SETTING = "spark.firstday.minSliceRows"
 MIN_SLICE_ROWS = 50_000
 
+# Unless that is set, sources up to this size are not searched for long series: one task can take them whole.
+SMALL_SOURCE_BYTES = 8 << 20
+
 # Slices per shuffle partition, and the most cuts that are ever shipped to the tasks.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 65_536
 
-# Lengths are estimated from marks, rows picked by the hash of their key, about this many per slice.
-MARKS_PER_SLICE = 64
+# Cuts are chosen among marks, rows picked by the hash of their key, about this many per slice.
+MARKS_PER_SLICE = 256
 
 SLICE = "_slice"
 
-# The cuts enter the plan as one JSON literal, in which timestamps must keep their microseconds.
-_EXACT_JSON = "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-
 
 @dataclass(frozen=True)
 class Series:
@@ -42,85 +44,90 @@ class Series:
     def key(self) -> tuple[str, ...]:
         return (self.entity, *self.order)
 
-    def window(self, *, sliced: bool = True, descending: bool = False, frame: str = "") -> str:
-        """The OVER clause for a slice, or for the whole series."""
+    def window(self, *, sliced: bool = False, descending: bool = False, frame: str = "") -> str:
+        """The OVER clause for the whole series, or for a slice."""
         partition = listed([self.entity, SLICE] if sliced else [self.entity])
         order = ", ".join(quoted(name) + (" DESC" if descending else "") for name in self.order)
         return f"OVER (PARTITION BY {partition} ORDER BY {order} {frame})"
 
 
 @dataclass(frozen=True)
-class Slices:
-    """Rows with a slice number that rises along each series, and the entities that were cut."""
+class Cuts:
+    """The entities whose series are cut, and the sorted keys that end their slices. False if there are none."""
 
-    rows: DataFrame
     series: Series
-    cut_entities: list
+    entities: Sequence = field(default=())
+    bounds: Sequence[str] = field(default=())
+
+    def __bool__(self) -> bool:
+        return bool(self.entities)
 
     @property
-    def of_cut_series(self) -> DataFrame:
-        return self.rows.where(F.col(quoted(self.series.entity)).isin(self.cut_entities))
+    def is_cut(self) -> Column:
+        return F.col(quoted(self.series.entity)).isin(list(self.entities))
 
+    def numbered(self, rows: DataFrame) -> DataFrame:
+        """Add SLICE, which rises by one at every bound along a series."""
+        return count_bounds_below(rows, self.series.key, self.bounds, SLICE, only=self.is_cut)
 
-def cut_series(rows: DataFrame, series: Series, *, at_least: int = 1, min_slice_rows: int | None = None) -> Slices:
+
+def find_cuts(rows: DataFrame, series: Series, *, overlap: int = 0, slice_rows: int | None = None) -> Cuts:
     """Cut every series that is longer than a task's fair share.
 
-    Slices of one series have consecutive numbers, and all but its last hold `at_least` rows or more.
+    With an `overlap`, each cut comes with a second bound that lies at least that many rows before it.
     """
-    spark = rows.sparkSession
-    slice_rows = min_slice_rows or int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
-    most_slices = min(SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
-    marks_per_slice = max(MARKS_PER_SLICE, at_least)
-
-    spacing = math.ceil(slice_rows / marks_per_slice)
-    lengths = _marks(rows, series, spacing).groupBy(quoted(series.entity)).count()
-    total, longest = lengths.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
-    stretch = max(1, math.ceil(total / (marks_per_slice * most_slices)))
-    if longest <= 2 * marks_per_slice * stretch:
-        return Slices(with_expressions(rows, {SLICE: "0"}), series, [])
-
-    # A cut is the last row of a slice. The spacing grows with the table, which bounds their number.
-    cuts = (
-        _marks(rows, series, spacing * stretch)
-        .distinct()
-        .selectExpr("*", f"row_number() {series.window(sliced=False)} AS _mark_no")
-        .where(f"pmod(_mark_no, {marks_per_slice}) = 0")
-        .drop("_mark_no")
-    )
-    key = f"struct({listed(series.key)})"
-    cut_entities, n_cuts, spelled = cuts.selectExpr(
-        f"collect_set({quoted(series.entity)})", "count(*)", f"to_json(sort_array(collect_list({key})), {_EXACT_JSON})"
-    ).first()
-    ordered = f"from_json({text(spelled)}, {text(f'ARRAY<STRUCT<{cuts.schema.toNullable().toDDL()}>>')}, {_EXACT_JSON})"
-    is_cut = F.col(quoted(series.entity)).isin(cut_entities)
-    number = F.when(is_cut, F.expr(_count_below(key, ordered, n_cuts))).otherwise(0)
-    return Slices(rows.withColumn(SLICE, number), series, cut_entities)
+    conf = rows.sparkSession.conf
+    slice_rows = slice_rows or int(conf.get(MIN_SLICE_ROWS_SETTING, "0"))
+    if not slice_rows and source_bytes(rows) <= SMALL_SOURCE_BYTES:
+        return Cuts(series)
+    slice_rows = slice_rows or MIN_SLICE_ROWS
+    most_slices = min(SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    per_slice = max(min(MARKS_PER_SLICE, slice_rows), 2 * overlap)
+
+    spacing = math.ceil(slice_rows / per_slice)
+    marks = _marks(rows, series, spacing).persist()
+    try:
+        lengths = marks.groupBy(quoted(series.entity)).count()
+        total, longest = lengths.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        # The spacing grows with the table, which bounds the number of cuts and of marks to sort.
+        stretch = max(1, math.ceil(total / (per_slice * most_slices)))
+        if longest <= 2 * per_slice * stretch:
+            return Cuts(series)
+        return _every_nth(_marks(marks, series, spacing * stretch), series, per_slice, overlap)
+    finally:
+        marks.unpersist()
 
 
 def _marks(rows: DataFrame, series: Series, spacing: int) -> DataFrame:
-    keys = rows.select(*map(quoted, series.key))
-    return keys.where(f"pmod(xxhash64({listed(series.key)}), {spacing}) = 0")
+    return rows.select(*map(quoted, series.key)).where(f"pmod(xxhash64({listed(series.key)}), {spacing}) = 0")
 
 
-def _count_below(key: str, ordered: str, size: int) -> str:
-    """How many entries of a sorted array lie below the key, by binary search."""
-    steps = ", ".join(str(1 << bit) for bit in reversed(range(max(size, 1).bit_length())))
-    advance = f"IF(get({ordered}, _below + _step - 1) < {key}, _below + _step, _below)"
-    return f"aggregate(array({steps}), 0, (_below, _step) -> {advance})"
+def _every_nth(marks: DataFrame, series: Series, n: int, overlap: int) -> Cuts:
+    key = f"struct({listed(series.key)})"
+    own_bounds = f"array(lag({key}, {overlap}) {series.window()}, {key})" if overlap else f"array({key})"
+    entities, bounds = (
+        marks.selectExpr(quoted(series.entity), f"row_number() {series.window()} AS _n", f"{own_bounds} AS _bounds")
+        .where(f"pmod(_n, {n}) = 0")
+        .selectExpr(f"collect_set({quoted(series.entity)})", spelled("flatten(collect_list(_bounds))"))
+        .first()
+    )
+    return Cuts(series, entities, bounds)
 
 
 def with_previous(rows: DataFrame, series: Series, lags: Mapping[str, tuple[str, int]]) -> DataFrame:
-    """Add, for each `name: (column, k)`, the value of the column k rows earlier in the same series."""
-    depth = max(k for _, k in lags.values())
-    slices = cut_series(rows, series, at_least=depth)
-    expressions = {name: f"lag({quoted(column)}, {k}) {series.window()}" for name, (column, k) in lags.items()}
-    if not slices.cut_entities:
-        return with_expressions(slices.rows, expressions).drop(SLICE)
+    """Add, for each `name: (column, k)`, the value of the column k rows earlier in the same series.
 
-    tails = _last(slices.of_cut_series, series.window(descending=True), depth)
-    lent = with_expressions(tails, {SLICE: f"{SLICE} + 1"})
-    lagged = with_expressions(slices.rows.unionByName(lent, allowMissingColumns=True), expressions)
-    return lagged.where("steps_back IS NULL").drop(SLICE, "steps_back")
+    This takes one shuffle. The last rows of a slice are also sent to the next one, as its history.
+    """
+    cuts = find_cuts(rows, series, overlap=max(k for _, k in lags.values()))
+    window = series.window(sliced=bool(cuts))
+    expressions = {name: f"lag({quoted(column)}, {k}) {window}" for name, (column, k) in lags.items()}
+    if not cuts:
+        return with_expressions(rows, expressions)
+    # Bounds come in pairs, so the rows between the two of a pair have an odd number.
+    copies = cuts.numbered(rows).selectExpr("*", f"explode(IF(pmod({SLICE}, 2) = 0, array(0), array(0, 1))) AS _lent")
+    placed = with_expressions(copies, {SLICE: f"shiftright({SLICE}, 1) + _lent"})
+    return with_expressions(placed, expressions).where("_lent = 0").drop(SLICE, "_lent")
 
 
 def last_rows(rows: DataFrame, series: Series, depth: int) -> DataFrame:
@@ -128,42 +135,40 @@ def last_rows(rows: DataFrame, series: Series, depth: int) -> DataFrame:
 
     Spark applies the limit before the shuffle as well, so a long series needs no cuts here.
     """
-    return _last(rows, series.window(sliced=False, descending=True), depth)
-
-
-def _last(rows: DataFrame, backwards: str, depth: int) -> DataFrame:
-    return with_expressions(rows, {"steps_back": f"row_number() {backwards}"}).where(f"steps_back <= {depth}")
+    numbered = with_expressions(rows, {"steps_back": f"row_number() {series.window(descending=True)}"})
+    return numbered.where(f"steps_back <= {depth}")
 
 
 def with_running_max(rows: DataFrame, series: Series, column: str, name: str) -> DataFrame:
     """Add the largest value of the column from the start of the series up to each row."""
-    slices = cut_series(rows, series)
+    cuts = find_cuts(rows, series)
     largest = f"max({quoted(column)})"
-    running = with_expressions(slices.rows, {name: f"{largest} {series.window(frame='ROWS UNBOUNDED PRECEDING')}"})
-    if slices.cut_entities:
-        running = _with_carry(running, slices, largest, "max")
-        running = with_expressions(running, {name: f"greatest({quoted(name)}, _carry)"})
-    return running.drop(SLICE, "_carry")
+    running = {name: f"{largest} {series.window(sliced=bool(cuts), frame='ROWS UNBOUNDED PRECEDING')}"}
+    return _across_slices(rows, cuts, running, largest, "max", {name: f"greatest({quoted(name)}, _carry)"})
 
 
-def with_position(rows: DataFrame, series: Series, name: str, min_slice_rows: int | None = None) -> DataFrame:
+def with_position(rows: DataFrame, series: Series, name: str, slice_rows: int | None = None) -> DataFrame:
     """Add each row's place in its series, counted from 0."""
-    slices = cut_series(rows, series, min_slice_rows=min_slice_rows)
-    placed = with_expressions(slices.rows, {name: f"CAST(row_number() {series.window()} AS BIGINT) - 1"})
-    if slices.cut_entities:
-        placed = _with_carry(placed, slices, "count(*)", "sum")
-        placed = with_expressions(placed, {name: f"{quoted(name)} + coalesce(_carry, 0)"})
-    return placed.drop(SLICE, "_carry")
-
-
-def _with_carry(rows: DataFrame, slices: Slices, per_slice: str, across_slices: str) -> DataFrame:
-    """Add `_carry`, an aggregate over the earlier slices of the row's series."""
-    entity = slices.series.entity
-    earlier = f"PARTITION BY {quoted(entity)} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    cuts = find_cuts(rows, series, slice_rows=slice_rows)
+    place = {name: f"CAST(row_number() {series.window(sliced=bool(cuts))} AS BIGINT) - 1"}
+    return _across_slices(rows, cuts, place, "count(*)", "sum", {name: f"{quoted(name)} + coalesce(_carry, 0)"})
+
+
+def _across_slices(
+    rows: DataFrame, cuts: Cuts, within: Mapping[str, str], per_slice: str, combine: str, carried: Mapping[str, str]
+) -> DataFrame:
+    """Compute windows `within` each slice, then correct them by `_carry`, an aggregate over the earlier slices."""
+    if not cuts:
+        return with_expressions(rows, within)
+    entity = quoted(cuts.series.entity)
+    earlier = f"PARTITION BY {entity} ORDER BY {SLICE} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    sliced = cuts.numbered(rows)
     carries = (
-        slices.of_cut_series.groupBy(quoted(entity), SLICE)
+        sliced.where(cuts.is_cut)
+        .groupBy(entity, SLICE)
         .agg(F.expr(f"{per_slice} AS _own"))
-        .selectExpr(quoted(entity), SLICE, f"{across_slices}(_own) OVER ({earlier}) AS _carry")
+        .selectExpr(entity, SLICE, f"{combine}(_own) OVER ({earlier}) AS _carry")
     )
     # A cut yields two slices at most, so this side is bounded by MAX_SLICES and not by the data.
-    return rows.join(F.broadcast(carries), [entity, SLICE], "left")
+    joined = with_expressions(sliced, within).join(F.broadcast(carries), [cuts.series.entity, SLICE], "left")
+    return with_expressions(joined, carried).drop(SLICE, "_carry")

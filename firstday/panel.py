@@ -13,7 +13,14 @@ from firstday.functions.expressions import all_present, as_doubles, is_one_of, w
 from firstday.functions.scalars import ratio
 from firstday.operators.columns import MONTH_COLUMNS, nullify_non_finite, with_logs, with_month_indicators
 from firstday.operators.combine import union_files
-from firstday.operators.lags import STATISTICS, lag_names, with_lag_cascade, with_row_statistics
+from firstday.operators.lags import (
+    STATISTICS,
+    lag_names,
+    padded,
+    with_lag_cascade,
+    with_plain_lags,
+    with_row_statistics,
+)
 from firstday.operators.repair import relocate_flags
 from firstday.operators.series import Series, with_previous
 from firstday.schema import (
@@ -23,6 +30,7 @@ from firstday.schema import (
     DAY,
     EVENT_FLAG,
     FORECAST_JOB_TYPE,
+    IS_FLAGGED,
     JOB_TYPE,
     READING_COLUMNS,
     ROW_KEY,
@@ -108,22 +116,43 @@ def with_derived_columns(lagged: DataFrame) -> DataFrame:
     return with_month_indicators(with_logs(rows, [column for column in OTHER_LOGS if column in present]), DAY)
 
 
-def pick_events(lagged: DataFrame, job_types: Sequence[int] = (FORECAST_JOB_TYPE,), cutoff: date = CUTOFF) -> DataFrame:
-    """Keep the first days after maintenance that have a previous target, and `split` them by date."""
-    events = lagged.where(f"{EVENT_FLAG} = 1 AND {is_one_of(JOB_TYPE, job_types)} AND target_1 IS NOT NULL")
+def _is_event(job_types: Sequence[int]) -> str:
+    return f"({EVENT_FLAG} = 1 AND {is_one_of(JOB_TYPE, job_types)})"
+
+
+def _with_history_and_split(flagged: DataFrame, cutoff: date) -> DataFrame:
+    """Keep the flagged readings that have a previous target, and `split` them by date."""
+    events = flagged.where("target_1 IS NOT NULL")
     return with_expressions(events, {"split": f"IF({DAY} < DATE '{cutoff}', 'train', 'test')"})
 
 
-def events_with_previous(active: DataFrame) -> DataFrame:
+def _lightened(active: DataFrame, is_wanted: str) -> DataFrame:
+    """Blank out, on the readings that only serve as history, whatever need not cross the shuffle."""
+    others = [name for name in active.columns if name not in (*EVENT_ID, *LAGGED_LOGS)]
+    return with_expressions(active, {name: f"IF({is_wanted}, {name}, NULL)" for name in others})
+
+
+def events_with_previous(active: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The events with only the date and target of the reading before, which is cheaper than all features."""
-    return pick_events(with_previous(active, ASSET_SERIES, {"previous_date": (DAY, 1), "target_1": ("target", 1)}))
+    previous = {"previous_date": (DAY, 1), "target_1": ("target", 1)}
+    lagged = with_previous(_lightened(active, IS_FLAGGED), ASSET_SERIES, previous)
+    return _with_history_and_split(lagged.where(IS_FLAGGED), cutoff)
+
+
+def features_where(active: DataFrame, is_wanted: str) -> DataFrame:
+    """Every derived column for a few of the active readings. Logs and padding are computed for those alone."""
+    depths = {name: max(LAG_DEPTHS[name], LAG_DEPTHS[f"log_{name}"]) for name in LAGGED_LOGS}
+    wanted = with_plain_lags(_lightened(active, is_wanted), ASSET_SERIES, depths).where(is_wanted)
+    plain = [lag for name, depth in depths.items() for lag in lag_names(name, depth)]
+    logged = with_logs(wanted, [*depths, *plain]).drop(*(lag for lag in plain if lag not in LAG_COLUMNS))
+    return with_derived_columns(padded(logged, LAG_DEPTHS))
 
 
 def event_features(
     active: DataFrame, job_types: Sequence[int] = (FORECAST_JOB_TYPE,), cutoff: date = CUTOFF
 ) -> DataFrame:
-    """The events among active readings, with every derived column."""
-    return with_derived_columns(pick_events(with_history(active), job_types, cutoff))
+    """The first days after maintenance that have history, with every derived column."""
+    return _with_history_and_split(features_where(active, _is_event(job_types)), cutoff)
 
 
 def with_label(events: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from firstday.functions.expressions import named
 from firstday.functions.metrics import mape
 from firstday.models import presets
 from firstday.models.base import FunctionModel
-from firstday.models.boosting_stages import BoostingFit
+from firstday.models.boosting import BoostingFit
 from firstday.models.predictors import Trees
 from firstday.models.scoring import with_values
 from firstday.models.training import TrainingSets
@@ -18,7 +18,7 @@ from firstday.plans.matrix import ModelMatrix
 from firstday.schema import ROW_KEY
 from firstday.sources.reports import report_table
 from firstday.sources.sinks import write_table
-from firstday.sources.workspace import materialize, output_folder
+from firstday.sources.workspace import output_folder
 
 TOP_FEATURES = 100
 
@@ -49,7 +49,7 @@ def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def _boost_folds(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[BoostingFit]]:
     """The train events with shuffled folds, and per fold a fit on the others that stopped early on it."""
     matrix = ModelMatrix.read(spark, data_dir).if_foldable()
-    folded = materialize(with_shuffled_folds(matrix.train.select(*ROW_KEY, "target", "label", "features"), ROW_KEY))
+    folded = with_shuffled_folds(matrix.train, ROW_KEY)
     if not matrix.n_train:
         return folded, []
     with TrainingSets.leaving_out(folded, ROW_KEY, N_FOLDS) as training:

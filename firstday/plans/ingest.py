@@ -4,11 +4,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstday.schema import UPLOAD_TYPES
+from firstday.schema import CORRECTION_TYPES, FILE_TYPES, UPLOAD_TYPES, ddl
 from firstday.session import side_by_side
 from firstday.sources import csv_files
+from firstday.sources.reports import report_table
 from firstday.sources.sinks import write_table
-from firstday.sources.tables import read_table
+from firstday.sources.tables import Inputs, read_table, require_columns
 from firstday.sources.workspace import materialize, output_folder
 
 
@@ -43,3 +44,31 @@ def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each upload's column types as its values imply them, to spot files that drift from the declared ones."""
     return csv_files.infer_types(_uploads(spark, data_dir))
+
+
+def load_inputs(spark: SparkSession, train: str, test: str, corrections: str | None, output_dir: str) -> Inputs:
+    """The inputs of a forecast, checked against their schemas. Paths ending in `.parquet` are tables, others CSV.
+
+    CSV lines that cannot be loaded go to `train_quarantine` and `test_quarantine` below `output_dir`.
+    """
+
+    def readings(path: str, name: str) -> DataFrame:
+        if _is_table(path):
+            return require_columns(spark.read.parquet(path), FILE_TYPES, path)
+        accepted, rejected = csv_files.read_csv_readings(spark, path)
+        write_table(rejected, output_dir, f"{name}_quarantine")
+        return accepted
+
+    return Inputs(readings(train, "train"), readings(test, "test"), _corrections(spark, corrections))
+
+
+def _is_table(path: str) -> bool:
+    return path.rstrip("/").endswith(".parquet")
+
+
+def _corrections(spark: SparkSession, path: str | None) -> DataFrame:
+    if path is None:
+        return report_table(spark, [], ddl(CORRECTION_TYPES))
+    if _is_table(path):
+        return require_columns(spark.read.parquet(path), CORRECTION_TYPES, path)
+    return spark.read.csv(path, ddl(CORRECTION_TYPES), header=True, enforceSchema=False, mode="FAILFAST")

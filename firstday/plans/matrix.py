@@ -60,10 +60,9 @@ class ModelMatrix:
     def test(self) -> DataFrame:
         return self.rows.where("split = 'test'")
 
-    def folded(self, *extra_columns: str) -> DataFrame:
-        """The train rows, stored with their contiguous folds in file order."""
-        rows = self.train.select(*panel.EVENT_ID, "target", "label", "features", *extra_columns)
-        return materialize(with_contiguous_folds(rows, ROW_KEY, n_rows=self.n_train).drop("row_no"))
+    def folded(self) -> DataFrame:
+        """The train rows with their contiguous folds in file order."""
+        return with_contiguous_folds(self.train, ROW_KEY)
 
     def fit(self, estimators: Mapping[str, Estimator]) -> dict[str, RegressionModel]:
         """Fit estimators to the log label on all train rows."""

@@ -4,7 +4,7 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, inheritable_thread_target
+from pyspark import SparkConf, SparkContext, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -14,7 +14,6 @@ CONCURRENT_STEPS = 8
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,6 +21,7 @@ DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -29,9 +29,17 @@ DEFAULTS = {
 
 
 def build_session(name: str = "firstday", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. The jobs give the same results on any other session."""
-    conf = SparkConf().setAppName(name).setAll(list({**DEFAULTS, **(settings or {})}.items()))
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or reuse a session. The given settings, and those of `spark-submit`, beat the DEFAULTS.
+
+    The defaults only affect speed and housekeeping; the jobs give the same results on any session.
+    """
+    conf = SparkConf().setAll(list((settings or {}).items()))
+    # What spark-submit has set only shows in a SparkConf that is made once the JVM is attached.
+    SparkContext._ensure_initialized(conf=conf)
+    conf = SparkConf().setAll(conf.getAll())
+    for key, value in DEFAULTS.items():
+        conf.setIfMissing(key, value)
+    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 
 
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

@@ -7,7 +7,7 @@ A file of any size is spread over many tasks before its lines are parsed.
 from pyspark.sql import DataFrame, SparkSession
 
 from firstday.functions.csv_fields import field_value, narrowest_type, parsed, split_fields
-from firstday.functions.expressions import named, text, with_expressions, with_unpushable
+from firstday.functions.expressions import named, text, with_expressions, with_long_projection, with_unpushable
 from firstday.operators.combine import union_all
 from firstday.schema import CSV_NAMES, DAY, READING_COLUMNS, READING_TYPES
 from firstday.sources.tables import SchemaError
@@ -111,7 +111,7 @@ def parse_lines(lines: DataFrame) -> DataFrame:
         f"IF({name} IS NULL AND _{name} IS NOT NULL, layout.places[{i}], NULL)" for i, name in enumerate(READING_COLUMNS)
     ]
     whole = "size(fields) = layout.n_fields"
-    typed = with_expressions(with_expressions(fields, texts), values)
+    typed = with_long_projection(with_long_projection(fields, texts), values)
     leftmost = f"CAST(array_position(layout.places, least({', '.join(failures)})) - 1 AS INT)"
     judged = with_expressions(typed, {"bad_column": f"IF({whole}, get({_NAME_ARRAY}, {leftmost}), NULL)"})
     reason = f"CASE WHEN NOT {whole} THEN 'field_count' WHEN bad_column IS NOT NULL THEN 'bad_value' END"

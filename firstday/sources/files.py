@@ -1,6 +1,6 @@
 """Looking at folders on whatever file system the cluster's Hadoop settings name."""
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -31,6 +31,12 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or [])
 
 
+def source_bytes(rows: DataFrame) -> int:
+    """The size of everything that a DataFrame reads, as far as Spark knows it without running a job."""
+    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
+
+
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -2,10 +2,12 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from firstday.schema import CORRECTION_TYPES, FILE_TYPES
+from firstday.session import side_by_side
 from firstday.sources.files import child
 
 
@@ -61,4 +63,5 @@ class Inputs:
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> "Inputs":
-        return cls(read_train(spark, data_dir), read_test(spark, data_dir), read_corrections(spark, data_dir))
+        readers = (read_train, read_test, read_corrections)
+        return cls(*side_by_side(spark, [partial(reader, spark, data_dir) for reader in readers]))

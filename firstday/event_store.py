@@ -7,36 +7,40 @@ from pyspark.sql import DataFrame, SparkSession
 from firstday import panel
 from firstday.functions.expressions import named, with_expressions
 from firstday.operators.columns import MONTH_COLUMNS, nullify_non_finite
-from firstday.operators.combine import union_all
+from firstday.operators.combine import from_earliest_on, union_all
 from firstday.schema import ASSET, DAY, FEED_FILE, FILE_TYPES, IS_FLAGGED
 from firstday.session import side_by_side
 from firstday.sources.files import child
 from firstday.sources.versioned import AppendTable, KeyedTable
-from firstday.sources.workspace import as_lookup, materialize
+from firstday.sources.workspace import broadcast_if_small, materialize
 
 HISTORY_TYPES = {name: ({"file_no": "int"} | FILE_TYPES)[name] for name in panel.FEATURE_SOURCES}
 EVENT_ID_TYPES = {name: HISTORY_TYPES[name] for name in panel.EVENT_ID}
 EVENT_VALUES = ("target", "target_1", *panel.FEATURES)
 EVENT_TYPES = EVENT_ID_TYPES | {name: "int" if name in MONTH_COLUMNS else "double" for name in EVENT_VALUES}
 
+_MONTH_TYPES = {ASSET: "bigint", "month": "date", "n_rows": "bigint", "first_day": "date"}
+_MONTH = {"month": f"trunc({DAY}, 'month')"}
 _DEPTH = max(panel.LAG_DEPTHS.values())
 
 
 class EventStore:
     """The tables `history`, of active readings, and `events`, of the features that follow from them.
 
-    The history is a table and not streaming state, so a reading can be any amount late and a busy
-    asset is no single task's burden. With `feed_only`, only events that came by the feed are kept.
+    The history is a table and not streaming state, so a reading can be any amount late and a busy asset
+    is no single task's burden. A third table counts it by asset and month, which tells a refresh how far
+    back to read. With `feed_only`, only events that came by the feed are kept.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, feed_only: bool = False):
         self.spark, self.feed_only = spark, feed_only
         self.history = AppendTable(spark, child(folder, "history"), HISTORY_TYPES)
         self.events = KeyedTable(spark, child(folder, "events"), EVENT_TYPES, panel.EVENT_ID)
+        self._months = AppendTable(spark, child(folder, "history_months"), _MONTH_TYPES)
 
     def start_from(self, active: DataFrame) -> None:
         """Store the files' active readings and their events as version 0, unless that has been done."""
-        steps = [partial(self.history.append, 0, active)]
+        steps = [partial(self._extend_history, 0, active)]
         if not (self.feed_only or self.events.has(0)):
             steps.append(lambda: self.events.create(panel.event_features(active.select(*panel.FEATURE_SOURCES))))
         side_by_side(self.spark, steps)
@@ -56,35 +60,35 @@ class EventStore:
         """
         if self.events.has(version):
             return
-        known = self.history.read(before=version)
-        self.history.append(version, _unseen(messages, known))
-        fresh = with_expressions(self.history.added_by(version), {"is_fresh": "true"})
-        context = materialize(_around_fresh(union_all([known, fresh])))
+        self._extend_history(version, _unseen(messages, self.history.read(before=version)))
         affected = f"{IS_FLAGGED} AND {DAY} >= since" + (f" AND file_no = {FEED_FILE}" if self.feed_only else "")
-        self.events.merge(version, panel.features_where(context, affected), delete_where="target_1 IS NULL")
+        revised = panel.features_where(self._readings_around(version), affected)
+        self.events.merge(version, revised, delete_where="target_1 IS NULL")
+
+    def _extend_history(self, version: int, readings: DataFrame) -> None:
+        self.history.append(version, readings)
+        by_month = self.history.added_by(version).groupBy(ASSET, *named(_MONTH))
+        self._months.append(version, by_month.agg(*named({"n_rows": "count(*)", "first_day": f"min({DAY})"})))
+
+    def _readings_around(self, version: int) -> DataFrame:
+        """For assets with readings in this version: those `since` the earliest, and enough before for the lags."""
+        counts = union_all([self._months.read(before=version).drop("first_day"), self._months.added_by(version)])
+        later = f"PARTITION BY {ASSET} ORDER BY month DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        needed = materialize(
+            counts.groupBy(ASSET, "month")
+            .agg(*named({"n_rows": "sum(n_rows)", "first_day": "min(first_day)"}))
+            .selectExpr("*", f"min(first_day) OVER (PARTITION BY {ASSET}) AS since")
+            .selectExpr("*", f"sum(IF(month < trunc(since, 'month'), n_rows, 0)) OVER ({later}) AS rows_between")
+            .where(f"since IS NOT NULL AND coalesce(rows_between, 0) < {_DEPTH}")
+            .select(ASSET, "month", "since")
+        )
+        recent = from_earliest_on(self.history.read(before=version + 1), needed.selectExpr(f"month AS {DAY}"), DAY)
+        return with_expressions(recent, _MONTH).join(broadcast_if_small(needed), [ASSET, "month"]).drop("month")
 
 
 def _unseen(messages: DataFrame, known: DataFrame) -> DataFrame:
     """The active readings among the messages, once each, that the history does not hold yet."""
     numbered = with_expressions(messages, {"file_no": str(FEED_FILE), "line_no": "message_no"})
     readings = panel.drop_downtime(nullify_non_finite(numbered.select(*panel.FEATURE_SOURCES)))
-    delivered = known.where(f"file_no = {FEED_FILE}")
+    delivered = from_earliest_on(known.where(f"file_no = {FEED_FILE}"), readings, DAY)
     return readings.dropDuplicates(["line_no"]).join(delivered, "line_no", "left_anti")
-
-
-def _around_fresh(readings: DataFrame) -> DataFrame:
-    """For assets with fresh readings: the readings `since` the earliest, and enough before for the lags.
-
-    Months are chosen from per-month counts, so the rest of the history is never sorted.
-    """
-    monthly = with_expressions(readings, {"month": f"trunc({DAY}, 'month')"})
-    counts = {"n": "count(*)", "first_fresh": f"min(IF(is_fresh, {DAY}, NULL))"}
-    later = f"PARTITION BY {ASSET} ORDER BY month DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    months = (
-        monthly.groupBy(ASSET, "month")
-        .agg(*named(counts))
-        .selectExpr("*", f"min(first_fresh) OVER (PARTITION BY {ASSET}) AS since")
-        .selectExpr("*", f"sum(IF(month < trunc(since, 'month'), n, 0)) OVER ({later}) AS rows_between")
-    )
-    needed = months.where(f"since IS NOT NULL AND coalesce(rows_between, 0) < {_DEPTH}").select(ASSET, "month", "since")
-    return monthly.join(as_lookup(needed), [ASSET, "month"]).drop("month", "is_fresh")

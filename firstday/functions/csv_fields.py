@@ -10,7 +10,7 @@ from firstday.functions.scalars import is_finite
 # How files spell a missing value.
 MISSING_SPELLINGS = ("", "NA", "NaN", "nan", "null", "inf", "-inf")
 
-_WHOLE_NUMBER = r"[+-]?[0-9]++"
+_WHOLE_NUMBER = r"[+-]?[0-9]++(?:\.0)?"
 _DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _FIELD_AND_COMMA = r'( *+"(?:[^"]++|"")*+" *+|[^,]*+),'
@@ -33,17 +33,22 @@ def field_value(field: str) -> str:
     return f"IF(trim({field}) IN ({', '.join(map(text, MISSING_SPELLINGS))}), NULL, trim({field}))"
 
 
-def parsed(value: str, kind: str) -> str:
+def is_plain(line: str) -> str:
+    """Whether a line is too short and too simple to hold anything that a cast would wrongly accept."""
+    return f"(length({line}) < 300 AND {_matches(line, r'[-.0-9]*+(?:,(?:NaN|[-.0-9]*+))*+')})"
+
+
+def parsed(value: str, kind: str, on_plain_line: str = "false") -> str:
     """The value as a date, a finite double, or an integer (which may end in `.0`); null if it is none."""
     if kind == "date":
         return f"IF({_matches(value, _DATE)}, try_cast({value} AS DATE), NULL)"
     if kind == "double":
-        # Only an exponent or some 300 digits can overflow, so ordinary numbers are converted just once.
         number = f"try_cast({value} AS DOUBLE)"
-        short = _matches(value, r"-?[0-9]{1,300}+(?:\.[0-9]++)?")
-        return f"IF({short} OR ({_matches(value, _DECIMAL_NUMBER)} AND {is_finite(number)}), {number}, NULL)"
-    digits = f"substring_index({value}, '.', 1)"
-    return f"IF({_matches(value, _WHOLE_NUMBER + r'(?:\.0)?')}, try_cast({digits} AS {kind}), NULL)"
+        return f"IF({on_plain_line} OR ({_matches(value, _DECIMAL_NUMBER)} AND {is_finite(number)}), {number}, NULL)"
+    return (
+        f"try_cast(CASE WHEN {on_plain_line} AND NOT contains({value}, '.') THEN {value} "
+        f"WHEN {_matches(value, _WHOLE_NUMBER)} THEN substring_index({value}, '.', 1) END AS {kind})"
+    )
 
 
 def narrowest_type(value: str) -> str:

@@ -3,6 +3,11 @@
 from collections.abc import Sequence
 
 
+def row_count(values: Sequence[str]) -> str:
+    """The number of values that are not null."""
+    return "(" + " + ".join(f"CAST({value} IS NOT NULL AS INT)" for value in values) + ")"
+
+
 def row_max(values: Sequence[str]) -> str:
     """The largest value."""
     return f"greatest({', '.join(values)})" if len(values) > 1 else values[0]
@@ -14,24 +19,23 @@ def row_min(values: Sequence[str]) -> str:
 
 
 def row_sorted(values: Sequence[str]) -> str:
-    """The values that are not null, as a sorted array. The statistics below take it as `ordered`."""
-    return f"sort_array(array_compact(array({', '.join(values)})))"
+    """The values as a sorted array that ends in an infinity for each null."""
+    filled = (f"coalesce({value}, double('inf'))" for value in values)
+    return f"sort_array(array({', '.join(filled)}))"
 
 
-def row_median(ordered: str) -> str:
-    """The median; an even count averages the middle two."""
-    lower, upper = (f"get({ordered}, shiftright(size({ordered}) - {back}, 1))" for back in (1, 0))
-    return f"(({lower} + {upper}) / 2)"
+def row_median(ordered: str, count: str) -> str:
+    """The median of a `row_sorted` array; an even count averages the middle two."""
+    return f"((get({ordered}, shiftright({count} - 1, 1)) + get({ordered}, shiftright({count}, 1))) * 0.5D)"
 
 
-def row_mean(values: Sequence[str], ordered: str) -> str:
+def row_mean(values: Sequence[str], count: str, smallest: str) -> str:
     """The mean, summed as distances from the smallest value so that equal values give it exactly."""
-    smallest = f"get({ordered}, 0)"
     distances = " + ".join(f"coalesce({value} - {smallest}, 0D)" for value in values)
-    return f"({smallest} + try_divide({distances}, size({ordered})))"
+    return f"({smallest} + try_divide({distances}, {count}))"
 
 
-def row_variance(values: Sequence[str], ordered: str, mean: str) -> str:
+def row_variance(values: Sequence[str], count: str, mean: str) -> str:
     """The sample variance, null below two values."""
-    squares = " + ".join(f"coalesce(pow({value} - {mean}, 2), 0D)" for value in values)
-    return f"IF(size({ordered}) > 1, ({squares}) / (size({ordered}) - 1), NULL)"
+    squares = " + ".join(f"coalesce(({value} - {mean}) * ({value} - {mean}), 0D)" for value in values)
+    return f"IF({count} > 1, ({squares}) / ({count} - 1), NULL)"

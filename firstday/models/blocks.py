@@ -104,11 +104,15 @@ class Blocks:
         def summarise_batch(batch: pa.RecordBatch) -> Keyed:
             return (partial for block in decode(batch) for partial in summarise(*block))
 
-        return aggregate_arrays(self.encoded, self.n_partitions, summarise_batch, merge, finish)
+        return aggregate_arrays(self.encoded, summarise_batch, merge, finish, self.n_partitions)
 
     def sum_per_key(self, summarise: Steps, finish: Steps | None = None) -> dict[int, Arrays]:
         """One pass that adds up, for each key that has a step, what the step makes of that key's blocks."""
-        return self.aggregate(lambda key, block: [(key, summarise[key](block))] if key in summarise else [], add, finish)
+
+        def summarise_own(key: int, block: Arrays) -> Keyed:
+            return [(key, summarise[key](block))] if key in summarise else []
+
+        return self.aggregate(summarise_own, add, finish)
 
     def release(self) -> None:
         self.encoded.unpersist()

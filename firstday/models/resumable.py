@@ -27,7 +27,12 @@ class ResumableValidation:
     """
 
     def __init__(
-        self, folded: DataFrame, estimators: Mapping[str, Estimator], keys: Sequence[str], folder: str, n_folds: int = N_FOLDS
+        self,
+        folded: DataFrame,
+        estimators: Mapping[str, Estimator],
+        keys: Sequence[str],
+        folder: str,
+        n_folds: int = N_FOLDS,
     ):
         self.folded, self.estimators, self.keys, self.folder, self.n_folds = folded, estimators, keys, folder, n_folds
         checksum = folded.selectExpr("count(*)", "CAST(sum(CAST(xxhash64(*) AS DECIMAL(20))) AS STRING)").first()

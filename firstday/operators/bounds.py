@@ -11,28 +11,36 @@ from pyspark.sql.types import StructType
 
 from firstday.functions.expressions import listed, text, with_expressions, with_unpushable
 
+BELOW = "_below"
+
 _EXACT_JSON = (
     "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXXXX', 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
 )
 
 
 def spelled(keys: str) -> str:
-    """An array of key structs as the sorted array of texts that `count_bounds_below` takes."""
+    """An array of key structs as the sorted array of texts that the searches below take."""
     return f"transform(sort_array({keys}), _bound -> to_json(_bound, {_EXACT_JSON}))"
 
 
-def count_bounds_below(
-    rows: DataFrame, key: Sequence[str], bounds: Sequence[str], name: str, only: Column | None = None
-) -> DataFrame:
-    """Add the number of bounds that lie strictly below each row's key, or 0 for rows outside `only`.
+def search_bounds(rows: DataFrame, key: Sequence[str], bounds: Sequence[str], only: Column | None = None) -> DataFrame:
+    """Add BELOW, the number of bounds that lie strictly below each row's key, or 0 for rows outside `only`.
 
-    It is a binary search with one projection per level, which stays inside generated code.
+    It is a binary search with one projection per level, which stays inside generated code. A filter on
+    BELOW would be pushed through all levels and double in size at each, so pass it through a generator.
     """
     own_key = F.expr(f"struct({listed(key)})")
     kind = text(f"ARRAY<STRUCT<{StructType([rows.schema[column] for column in key]).toNullable().toDDL()}>>")
-    searched = rows.withColumns({"_key": own_key if only is None else F.when(only, own_key), "_below": F.lit(0)})
+    searched = rows.withColumns({"_key": own_key if only is None else F.when(only, own_key), BELOW: F.lit(0)})
     for level in reversed(range(len(bounds).bit_length())):
         middles = ",".join(bounds[2**level - 1 :: 2 * 2**level])
-        middle = f"get(from_json({text(f'[{middles}]')}, {kind}, {_EXACT_JSON}), _below)"
-        searched = with_expressions(searched, {"_below": f"2 * _below + IF(_key > {middle}, 1, 0)"})
-    return with_unpushable(searched.drop(name), name, "_below").drop("_key", "_below")
+        middle = f"get(from_json({text(f'[{middles}]')}, {kind}, {_EXACT_JSON}), {BELOW})"
+        searched = with_expressions(searched, {BELOW: f"2 * {BELOW} + IF(_key > {middle}, 1, 0)"})
+    return searched.drop("_key")
+
+
+def count_bounds_below(
+    rows: DataFrame, key: Sequence[str], bounds: Sequence[str], name: str, only: Column | None = None
+) -> DataFrame:
+    """The same number as a column that is safe to filter and join on."""
+    return with_unpushable(search_bounds(rows, key, bounds, only).drop(name), name, BELOW).drop(BELOW)

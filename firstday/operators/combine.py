@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstday.functions.expressions import listed, named, quoted, text, with_expressions
+from firstday.functions.expressions import listed, named, quoted, text
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -25,10 +25,18 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     Spark keeps one row per key and task before the shuffle, so a key that repeats very often is no burden.
     """
     newest_first = ", ".join(f"{quoted(name)} DESC" for name in version)
-    ranked = with_expressions(rows, {"_age": f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {newest_first})"})
+    ranked = rows.selectExpr("*", f"row_number() OVER (PARTITION BY {listed(keys)} ORDER BY {newest_first}) AS _age")
     return ranked.where("_age = 1").drop("_age")
 
 
+def from_earliest_on(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
+    """The rows whose column is at least its smallest value in another table, and none if that is empty.
+
+    The bound reaches the file scan, so a table that grew in time order is only read from there on.
+    """
+    return rows.where(F.col(quoted(column)) >= others.selectExpr(f"min({quoted(column)})").scalar())
+
+
 def align(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """Put the columns of several tables side by side for the keys that all of them hold, in one shuffle.
 

@@ -26,7 +26,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str], *, pairwise: boo
     """
     counts, r = np.zeros((len(columns),) * 2), np.full((len(columns),) * 2, np.nan)
     numbers = rows.selectExpr(*(f"CAST({quoted(name)} AS DOUBLE)" for name in columns))
-    if columns and (totals := aggregate_arrays(numbers, numbers.rdd.getNumPartitions(), _batch_moments, _merge)):
+    if columns and (totals := aggregate_arrays(numbers, _batch_moments, _merge)):
         n_rows, counts, _, squares, products = totals[0]
         defined = (squares > 0) & (squares.T > 0) & (pairwise | (counts == n_rows))
         np.divide((products + products.T) / 2, np.sqrt(squares * squares.T), out=r, where=defined)

@@ -45,7 +45,8 @@ def with_contiguous_folds(
         return with_expressions(rows, {"fold": "0"})
     last_places = {deck: {start - 1 for start in fold_starts(size, n_folds)} for deck, size in sizes.items()}
     is_last = looked_up("_deck", {deck: is_one_of("row_no", places) for deck, places in last_places.items()})
-    (bounds,) = _numbered(keys, order).where(is_last).selectExpr(spelled(f"collect_list(struct({listed(key)}))")).first()
+    last_keys = _numbered(keys, order).where(is_last)
+    (bounds,) = last_keys.selectExpr(spelled(f"collect_list(struct({listed(key)}))")).first()
     before = {deck: sum(len(places) for other, places in last_places.items() if other < deck) for deck in sizes}
     counted = count_bounds_below(decked, key, bounds, "fold")
     return with_expressions(counted, {"fold": f"fold - {looked_up('_deck', before)}"}).drop("_deck")

@@ -32,7 +32,9 @@ def with_plain_lags(rows: DataFrame, series: Series, depths: Mapping[str, int])
 
 def next_lag_cascade(rows: DataFrame, series: Series, depths: Mapping[str, int]) -> DataFrame:
     """One row per series, with the lags that a row placed after its last would get."""
-    picks = {name: f"max({quoted(column)}) FILTER (WHERE steps_back = {k})" for name, (column, k) in _offsets(depths).items()}
+    picks = {
+        name: f"max({quoted(column)}) FILTER (WHERE steps_back = {k})" for name, (column, k) in _offsets(depths).items()
+    }
     recent = last_rows(rows, series, max(depths.values()))
     return padded(recent.groupBy(quoted(series.entity)).agg(*named(picks)), depths)
 
@@ -53,16 +55,15 @@ def padded(rows: DataFrame, depths: Mapping[str, int]) -> DataFrame:
 
 def with_row_statistics(rows: DataFrame, groups: Mapping[str, Sequence[str]]) -> DataFrame:
     """Add `prefix_max` and the other STATISTICS over each `prefix: columns` group of the same row."""
-    first, second, third, fourth = {}, {}, {}, {}
+    helpers, extremes, centers, variances, deviations = {}, {}, {}, {}, {}
     for prefix, columns in groups.items():
-        values, ordered = [quoted(column) for column in columns], quoted(f"_{prefix}_sorted")
-        first[f"_{prefix}_sorted"] = rowwise.row_sorted(values)
-        first[f"{prefix}_max"] = rowwise.row_max(values)
-        first[f"{prefix}_min"] = rowwise.row_min(values)
-        second[f"{prefix}_median"] = rowwise.row_median(ordered)
-        second[f"{prefix}_mean"] = rowwise.row_mean(values, ordered)
-        third[f"{prefix}_var"] = rowwise.row_variance(values, ordered, quoted(f"{prefix}_mean"))
-        fourth[f"{prefix}_std"] = f"sqrt({quoted(f'{prefix}_var')})"
-    rows = with_expressions(with_expressions(rows, first), second)
-    rows = with_expressions(with_long_projection(rows, third), fourth)
-    return rows.drop(*(f"_{prefix}_sorted" for prefix in groups))
+        values, count, ordered = [quoted(column) for column in columns], f"_{prefix}_count", f"_{prefix}_sorted"
+        helpers |= {count: rowwise.row_count(values), ordered: rowwise.row_sorted(values)}
+        extremes |= {f"{prefix}_max": rowwise.row_max(values), f"{prefix}_min": rowwise.row_min(values)}
+        centers[f"{prefix}_median"] = rowwise.row_median(quoted(ordered), quoted(count))
+        centers[f"{prefix}_mean"] = rowwise.row_mean(values, quoted(count), quoted(f"{prefix}_min"))
+        variances[f"{prefix}_var"] = rowwise.row_variance(values, quoted(count), quoted(f"{prefix}_mean"))
+        deviations[f"{prefix}_std"] = f"sqrt({quoted(f'{prefix}_var')})"
+    for step in (helpers | extremes, centers, variances):
+        rows = with_long_projection(rows, step)
+    return with_expressions(rows, deviations).drop(*helpers)

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructField, StructType
 
 from firstday.functions.expressions import looked_up
+from firstday.sources.workspace import materialize
 
 Arrays = tuple[np.ndarray, ...]
 Keyed = Iterable[tuple[int, Arrays]]
@@ -36,15 +37,16 @@ def add(left: Arrays, right: Arrays) -> Arrays:
 
 def aggregate_arrays(
     rows: DataFrame,
-    n_partitions: int,
     summarise: Callable[[pa.RecordBatch], Keyed],
     merge: Merge = add,
     finish: Steps | None = None,
+    n_partitions: int | None = None,
 ) -> dict[int, Arrays]:
-    """Merge, per key, what `summarise` yields for the Arrow batches of a table with that many partitions.
+    """Merge, per key, what `summarise` yields for the Arrow batches of a table.
 
     With `finish`, each key's total goes through that key's step. Several keys take their steps side by
-    side on the executors, and their totals never reach the application.
+    side on the executors, and their totals never reach the application. Passing the table's
+    `n_partitions`, where that is known, saves storing the partials in order to count them.
     """
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,10 +66,12 @@ def aggregate_arrays(
             yield encode(key, finish[key](arrays), 0, 0)
 
     partials = rows.mapInArrow(reduce_partition, ENCODED_SCHEMA)
-    if n_partitions > FAN_IN:
-        while n_partitions > (FAN_IN if finish else 1):
-            partials = partials.groupBy("key", "part").applyInArrow(reduce_group, ENCODED_SCHEMA)
-            n_partitions = math.ceil(n_partitions / FAN_IN)
+    if n_partitions is None:
+        partials = materialize(partials)
+        n_partitions = partials.rdd.getNumPartitions()
+    while n_partitions > FAN_IN:
+        partials = partials.groupBy("key", "part").applyInArrow(reduce_group, ENCODED_SCHEMA)
+        n_partitions = math.ceil(n_partitions / FAN_IN)
     if finish and len(finish) > 1:
         own_task = F.expr(looked_up("key", {key: place for place, key in enumerate(finish)}))
         finished = partials.repartitionById(len(finish), own_task).mapInArrow(finish_key, ENCODED_SCHEMA)

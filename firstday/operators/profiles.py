@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from firstday.functions.expressions import listed, named, quoted, stacked, text, with_expressions
+from firstday.functions.expressions import listed, named, quoted, stacked, text, with_expressions, with_long_projection
 from firstday.functions.scalars import finite, is_finite
 from firstday.operators.series import Series, with_previous
 
@@ -60,15 +60,21 @@ def _tally(flags: DataFrame, defined: str, true: str) -> DataFrame:
     return one_row_each(flags, "column_name", counts)
 
 
-def _sketched_quantiles(value: str, wanted: Mapping[str, float]) -> dict[str, str]:
-    sketch = f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})"
-    return {name: f"IF(count({value}) > 0, kll_sketch_get_quantile_double({sketch}, {p}D), NULL)" for name, p in wanted.items()}
+def _sketch(value: str) -> dict[str, str]:
+    return {"n_values": f"count({value})", "sketch": f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})"}
+
+
+def _estimates(**wanted: float) -> list[str]:
+    return [
+        f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch, {probability}D), NULL) AS {name}"
+        for name, probability in wanted.items()
+    ]
 
 
 def sketched_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """`n_rows` and estimates of `q1`, `median` and `q3` per column, in one pass and bounded memory."""
-    figures = {"n_rows": "count(value)"} | _sketched_quantiles("value", {"q1": 0.25, "median": 0.5, "q3": 0.75})
-    return rows.selectExpr(stacked(columns)).groupBy("column_name").agg(*named(figures))
+    """`n_values` and estimates of `q1`, `median` and `q3` per column, in one pass and bounded memory."""
+    sketches = rows.selectExpr(stacked(columns)).groupBy("column_name").agg(*named(_sketch("value")))
+    return sketches.selectExpr("column_name", "n_values", *_estimates(q1=0.25, median=0.5, q3=0.75))
 
 
 def sketched_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -77,12 +83,12 @@ def sketched_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     for name in columns:
         value = quoted(name)
         fingerprint = f"IF({value} IS NULL, NULL, xxhash64({value}))"
-        figures[name] = {
-            "n_values": f"count({value})",
+        figures[name] = _sketch(value) | {
             "n_distinct": f"hll_sketch_estimate(hll_sketch_agg({fingerprint}, {DISTINCT_PRECISION}))",
             "min_value": f"min({value})",
-            **_sketched_quantiles(value, {"p01": 0.01, "p50": 0.5, "p99": 0.99}),
             "max_value": f"max({value})",
         }
-    values = rows.select(*named({name: finite(f"CAST({quoted(name)} AS DOUBLE)") for name in columns}))
-    return one_row_each(values, "column_name", figures)
+    values = with_long_projection(rows, {name: finite(f"CAST({quoted(name)} AS DOUBLE)") for name in columns})
+    return one_row_each(values, "column_name", figures).selectExpr(
+        "column_name", "n_values", "n_distinct", "min_value", *_estimates(p01=0.01, p50=0.5, p99=0.99), "max_value"
+    )

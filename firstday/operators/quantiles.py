@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from firstday.functions.expressions import all_present, listed, named, quoted
-from firstday.sources.workspace import as_lookup
+from firstday.sources.workspace import broadcast_if_small, materialize
 
 # The sketch is off by 1 / _ACCURACY of the rows at most, and a bracket reaches twice as far each way.
 _ACCURACY = 10_000
@@ -26,7 +26,8 @@ def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, wanted: M
     ends = ", ".join(f"{max(p - _MARGIN, 0)}D, {min(p + _MARGIN, 1)}D" for p in wanted.values())
     totals = {"n_values": "count(*)", "min_value": "min(_value)", "max_value": "max(_value)"}
     sketch = {"_ends": f"percentile_approx(_value, array({ends}), {_ACCURACY})"}
-    brackets = as_lookup(values.groupBy(*groups).agg(*named(totals | sketch)))
+    # A sketch depends on the order of its merges, so it is stored: a retried task must see the same brackets.
+    brackets = broadcast_if_small(materialize(values.groupBy(*groups).agg(*named(totals | sketch))))
 
     spots = ", ".join(
         f"{p}D, CASE WHEN _value < _ends[{2 * i}] THEN double('-inf') "

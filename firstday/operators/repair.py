@@ -1,7 +1,7 @@
 """Applying hand-kept lists of fixes to a table.
 
 A list is first reduced to one row per key, so the join never multiplies rows however often a key
-repeats on either side. Lists grow with the data; Spark broadcasts one only if its size allows.
+repeats on either side. Lists grow with the data, so one is broadcast only if its size allows.
 """
 
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from firstday.functions.expressions import all_present, named, quoted, text, with_expressions, with_long_projection
 from firstday.functions.scalars import finite
 from firstday.schema import ASSET_DAY, EVENT_FLAG, FORECAST_JOB_TYPE, JOB_TYPE
+from firstday.sources.workspace import as_lookup
 
 
 def correction_halves(corrections: DataFrame, keys: Sequence[str] = ASSET_DAY) -> DataFrame:
@@ -42,7 +43,7 @@ def relocate_flags(
         type_column: new_type,
         "changed": f"NOT ({new_flag} <=> {old_flag} AND {new_type} <=> {old_type})",
     }
-    return with_expressions(rows.join(per_day, list(keys), "left"), repaired).drop(*outcome)
+    return with_expressions(rows.join(as_lookup(per_day), list(keys), "left"), repaired).drop(*outcome)
 
 
 def patch_cells(rows: DataFrame, patches: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
@@ -58,9 +59,10 @@ def patch_cells(rows: DataFrame, patches: DataFrame, keys: Sequence[str], column
     )
     per_cell = usable.groupBy(*keys, "column_name").agg(*named({"new_value": "max_by(new_value, patch_no)"}))
     # A key has one entry per column at most.
-    per_key = per_cell.groupBy(*keys).agg(*named({"_patch": "map_from_entries(collect_list((column_name, new_value)))"}))
+    as_map = "map_from_entries(collect_list((column_name, new_value)))"
+    per_key = per_cell.groupBy(*keys).agg(*named({"_patch": as_map}))
     patched = {"n_patched": "IF(_patch IS NULL, 0, size(_patch))"} | {
         name: f"IF(map_contains_key(_patch, {text(name)}), CAST(_patch[{text(name)}] AS {types[name]}), {quoted(name)})"
         for name in columns
     }
-    return with_long_projection(rows.join(per_key, list(keys), "left"), patched).drop("_patch")
+    return with_long_projection(rows.join(as_lookup(per_key), list(keys), "left"), patched).drop("_patch")

@@ -7,13 +7,13 @@ slice must know about its predecessors is handed to it. Where the cuts fall neve
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from firstday.functions.expressions import listed, quoted, with_expressions
-from firstday.operators.bounds import count_bounds_below, spelled
+from firstday.operators.bounds import BELOW, count_bounds_below, search_bounds, spelled
 from firstday.sources.files import source_bytes
 
 # A session setting: series up to this many rows are not worth cutting.
@@ -56,8 +56,8 @@ class Cuts:
     """The entities whose series are cut, and the sorted keys that end their slices. False if there are none."""
 
     series: Series
-    entities: Sequence = field(default=())
-    bounds: Sequence[str] = field(default=())
+    entities: Sequence = ()
+    bounds: Sequence[str] = ()
 
     def __bool__(self) -> bool:
         return bool(self.entities)
@@ -124,10 +124,11 @@ def with_previous(rows: DataFrame, series: Series, lags: Mapping[str, tuple[str,
     expressions = {name: f"lag({quoted(column)}, {k}) {window}" for name, (column, k) in lags.items()}
     if not cuts:
         return with_expressions(rows, expressions)
-    # Bounds come in pairs, so the rows between the two of a pair have an odd number.
-    copies = cuts.numbered(rows).selectExpr("*", f"explode(IF(pmod({SLICE}, 2) = 0, array(0), array(0, 1))) AS _lent")
-    placed = with_expressions(copies, {SLICE: f"shiftright({SLICE}, 1) + _lent"})
-    return with_expressions(placed, expressions).where("_lent = 0").drop(SLICE, "_lent")
+    # Bounds come in pairs, so the rows between the two of a pair have an odd number below them.
+    own = f"shiftright({BELOW}, 1)"
+    slices = f"posexplode(IF(({BELOW} & 1) = 0, array({own}), array({own}, {own} + 1))) AS (_lent, {SLICE})"
+    copies = search_bounds(rows, series.key, cuts.bounds, cuts.is_cut).selectExpr("*", slices)
+    return with_expressions(copies, expressions).where("_lent = 0").drop(BELOW, SLICE, "_lent")
 
 
 def last_rows(rows: DataFrame, series: Series, depth: int) -> DataFrame:

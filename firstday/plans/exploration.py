@@ -55,7 +55,7 @@ def _dense(train: DataFrame, top: DataFrame) -> DataFrame:
 
 def correlation_pairwise(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlation of every two numeric columns of the train events, each pair on its own complete rows."""
-    return correlation_matrix(materialize(_train_events(spark, data_dir)), NUMERIC_COLUMNS)
+    return correlation_matrix(_train_events(spark, data_dir), NUMERIC_COLUMNS)
 
 
 def top_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def approx_scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles that scale each feature, estimated in a single pass over the train events."""
     usable = panel.with_label(_train_events(spark, data_dir)).where("is_complete")
     return sketched_quartiles(usable, panel.FEATURES).selectExpr(
-        "column_name AS feature", "n_rows", "q1", "median", "q3", "IF(q3 = q1, 1D, q3 - q1) AS divisor"
+        "column_name AS feature", "n_values AS n_rows", "q1", "median", "q3", "IF(q3 = q1, 1D, q3 - q1) AS divisor"
     )
 
 
@@ -117,7 +117,8 @@ def maintenance_uplift(spark: SparkSession, data_dir: str) -> DataFrame:
         "mean_after": "avg(target)",
     }
     medians = exact_quantiles(jobs, [JOB_TYPE], "ratio", {"median_ratio": 0.5})
-    return jobs.groupBy(JOB_TYPE).agg(*named(figures)).join(medians, JOB_TYPE).select(JOB_TYPE, *figures, "median_ratio")
+    per_type = jobs.groupBy(JOB_TYPE).agg(*named(figures))
+    return per_type.join(medians.select(JOB_TYPE, "median_ratio"), JOB_TYPE)
 
 
 def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

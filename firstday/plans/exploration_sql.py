@@ -21,7 +21,10 @@ def _correlations(pairs: str) -> str:
     FROM {pairs} GROUP BY a.name, b.name"""
 
 
-_NUMERIC_CELLS = f"train AS MATERIALIZED ({_TRAIN_EVENTS}), cells AS MATERIALIZED ({_cells('FROM train', NUMERIC_COLUMNS)})"
+_NUMERIC_CELLS = f"""
+train AS MATERIALIZED ({_TRAIN_EVENTS}),
+cells AS MATERIALIZED ({_cells("FROM train", NUMERIC_COLUMNS)})
+"""
 
 CORRELATION_PAIRWISE = f"""
 WITH {_NUMERIC_CELLS},

@@ -1,9 +1,11 @@
 """The feature families one by one, and together as the event table and the model matrix."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from firstday import panel
-from firstday.functions.expressions import all_present, named, with_expressions
+from firstday.functions.expressions import all_present, named
 from firstday.functions.scalars import from_log_scale
 from firstday.operators.columns import (
     MONTH_COLUMNS,
@@ -88,7 +90,9 @@ def latest_asset_history(spark: SparkSession, data_dir: str, output_dir: str | N
     return write_table(history, output_folder(spark, output_dir), "asset_history")
 
 
-def recent_history_forecast(spark: SparkSession, data_dir: str, depth: int = 3, cutoff: str = "2024-01-25") -> DataFrame:
+def recent_history_forecast(
+    spark: SparkSession, data_dir: str, depth: int = 3, cutoff: date = date(2024, 1, 25)
+) -> DataFrame:
     """The same preparation on another panel: forecast a purchase's value from the user's last few events."""
     visits = (
         nullify_non_finite(read_table(spark, data_dir, "events"))

@@ -18,7 +18,7 @@ _MONTHS = ", ".join(f"CASE WHEN month(reading_date) = {m} THEN 1 ELSE 0 END AS m
 _LAGS = ", ".join(
     f"{_lag(name, k)} AS {name}_{k}" for name, depth in panel.LAG_DEPTHS.items() for k in range(1, depth + 1)
 )
-_LIST_FUNCTIONS = {"max": "max", "min": "min", "median": "median", "std": "stddev_samp", "mean": "avg", "var": "var_samp"}
+_LIST_FUNCTIONS = {"max": "max", "min": "min", "median": "median", "std": "stddev", "mean": "avg", "var": "var_samp"}
 _STATISTICS = ", ".join(
     f"list_aggregate([{', '.join(lags)}], '{function}') AS {name}_{statistic}"
     for name, lags in panel.SUMMARISED_LAGS.items()
@@ -63,7 +63,9 @@ LAG_STATISTICS = f"SELECT line_no, asset_id, reading_date, {', '.join(panel.STAT
 
 CHANGE_FEATURES = f"SELECT line_no, asset_id, reading_date, {', '.join(panel.CHANGES)} FROM ({_DERIVED_TRAIN})"
 
-LOG_COLUMNS = f"SELECT line_no, {_LOGS}, CASE WHEN target > -1 THEN target END AS restored_target FROM ({TRAIN_READINGS})"
+LOG_COLUMNS = f"""
+SELECT line_no, {_LOGS}, CASE WHEN target > -1 THEN target END AS restored_target FROM ({TRAIN_READINGS})
+"""
 
 MONTH_INDICATORS = f"SELECT line_no, CAST(month(reading_date) AS INT) AS month_no, {_MONTHS} FROM readings_train"
 

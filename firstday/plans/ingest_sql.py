@@ -13,13 +13,15 @@ tokenised AS (
     SELECT *, [trim(CASE WHEN trim(f) LIKE '"%"' THEN replace(trim(f)[2:-2], '""', '"') ELSE f END)
                FOR f IN regexp_extract_all(raw_line || ',', '( *"(?:[^"]|"")*" *|[^,]*),', 1)] AS fields
     FROM split_lines WHERE raw_line != ''),
-headers AS (SELECT upload_id, min(line_no) AS header_no, arg_min(fields, line_no) AS header FROM tokenised GROUP BY ALL),
+headers AS (
+    SELECT upload_id, min(line_no) AS header_no, arg_min(fields, line_no) AS header FROM tokenised GROUP BY ALL),
 data_lines AS (FROM tokenised JOIN headers USING (upload_id) WHERE line_no > header_no),
 cells AS (
     SELECT * EXCLUDE (header), list_position(header, name) = field_no AS is_first,
         CASE WHEN field NOT IN ('', 'NA', 'NaN', 'nan', 'null', 'inf', '-inf') THEN field END AS v,
         CASE WHEN regexp_full_match(v, '\d{{4}}-\d\d-\d\d') AND v >= '0001' THEN try_cast(v AS DATE) END AS as_date,
-        CASE WHEN regexp_full_match(v, '[+-]?\d+(\.0)?') THEN try_cast(split_part(v, '.', 1) AS BIGINT) END AS as_bigint,
+        CASE WHEN regexp_full_match(v, '[+-]?\d+(\.0)?')
+             THEN try_cast(split_part(v, '.', 1) AS BIGINT) END AS as_bigint,
         try_cast(as_bigint AS INT) AS as_int,
         CASE WHEN regexp_full_match(v, '[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?') AND isfinite(try_cast(v AS DOUBLE))
              THEN try_cast(v AS DOUBLE) END AS as_double
@@ -34,7 +36,8 @@ failures AS (
     GROUP BY ALL),
 judged AS (
     SELECT upload_id, line_no,
-        CASE WHEN len(fields) != len(header) THEN 'field_count' WHEN bad_column IS NOT NULL THEN 'bad_value' END AS reason,
+        CASE WHEN len(fields) != len(header) THEN 'field_count'
+             WHEN bad_column IS NOT NULL THEN 'bad_value' END AS reason,
         bad_column, raw_line
     FROM data_lines LEFT JOIN failures USING (upload_id, line_no))
 """

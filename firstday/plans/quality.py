@@ -23,6 +23,7 @@ from firstday.schema import (
     VALUE_COLUMNS,
 )
 from firstday.sources.tables import read_corrections, read_test, read_train
+from firstday.sources.workspace import as_lookup
 
 IS_MISLABELLED = f"({IS_FLAGGED} AND target = 0)"
 
@@ -103,4 +104,4 @@ def correction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     # Spark moves the semi join below the count whenever the list is small enough to broadcast.
     days = named_days.join(found.join(named_days, keys, "left_semi"), keys, "left")
-    return halves.join(days, keys, "left").groupBy("correction_no", ASSET).agg(*named(touched))
+    return halves.join(as_lookup(days), keys, "left").groupBy("correction_no", ASSET).agg(*named(touched))

@@ -7,11 +7,11 @@ from firstday.event_store import EVENT_VALUES, EventStore
 from firstday.functions.expressions import all_present, with_expressions
 from firstday.operators.columns import nullify_non_finite
 from firstday.operators.combine import newest_per_key, union_all
-from firstday.schema import ASSET_DAY, FEED_FILE, FEED_TYPES, READING_COLUMNS, READING_TYPES, ROW_KEY
+from firstday.schema import ASSET_DAY, FEED_FILE, READING_COLUMNS, READING_TYPES, ROW_KEY
 from firstday.session import side_by_side
 from firstday.sources.files import child
 from firstday.sources.sinks import write_table
-from firstday.sources.tables import Inputs, read_table, read_test, read_train
+from firstday.sources.tables import Inputs, read_feed, read_test, read_train
 from firstday.sources.versioned import KeyedTable
 from firstday.sources.workspace import output_folder
 
@@ -39,10 +39,12 @@ def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     """
     folder = output_folder(spark, output_dir)
     files = panel.combined_files(read_train(spark, data_dir), read_test(spark, data_dir))
-    feed = nullify_non_finite(read_table(spark, data_dir, "reading_feed", FEED_TYPES))
-    everything = union_all([files, feed.selectExpr(f"{FEED_FILE} AS file_no", "message_no AS line_no", *READING_COLUMNS)])
+    feed = nullify_non_finite(read_feed(spark, data_dir))
+    messages = feed.selectExpr(f"{FEED_FILE} AS file_no", "message_no AS line_no", *READING_COLUMNS)
+    everything = union_all([files, messages])
     keyed = all_present(ASSET_DAY)
-    kept = newest_per_key(files.where(keyed), ASSET_DAY, ROW_KEY).selectExpr("*", "'kept' AS origin", "NULL AS message_no")
+    last_per_day = newest_per_key(files.where(keyed), ASSET_DAY, ROW_KEY)
+    kept = with_expressions(last_per_day, {"origin": "'kept'", "message_no": "NULL"})
     table = daily_panel(spark, folder)
     side_by_side(
         spark, [lambda: table.create(kept), lambda: write_table(everything.where(f"NOT {keyed}"), folder, "quarantine")]
@@ -58,7 +60,7 @@ def incremental_feature_refresh(spark: SparkSession, data_dir: str, output_dir:
     """
     store = EventStore(spark, output_folder(spark, output_dir))
     store.start_from(panel.active_readings(Inputs.read(spark, data_dir)))
-    store.refresh(read_table(spark, data_dir, "reading_feed", FEED_TYPES))
+    store.refresh(read_feed(spark, data_dir))
     original = store.events.read(before=1).selectExpr(*ROW_KEY, "true AS was_stored")
     refreshed = store.events.read().join(original, list(ROW_KEY), "left")
     return refreshed.selectExpr(*panel.EVENT_ID, "was_stored IS NULL AS is_new", *EVENT_VALUES)

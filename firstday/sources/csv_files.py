@@ -6,7 +6,7 @@ A file of any size is spread over many tasks before its lines are parsed.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstday.functions.csv_fields import field_value, narrowest_type, parsed, split_fields
+from firstday.functions.csv_fields import field_value, is_plain, narrowest_type, parsed, split_fields
 from firstday.functions.expressions import named, text, with_expressions, with_long_projection, with_unpushable
 from firstday.operators.combine import union_all
 from firstday.schema import CSV_NAMES, DAY, READING_COLUMNS, READING_TYPES
@@ -50,7 +50,8 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     )
     spark = uploads.sparkSession
     n_partitions = max(spark.sparkContext.defaultParallelism, uploads.rdd.getNumPartitions())
-    lines = runs.repartition(n_partitions, "upload_id", "first_no").selectExpr("*", "posexplode(run) AS (place, raw_line)")
+    spread = runs.repartition(n_partitions, "upload_id", "first_no")
+    lines = spread.selectExpr("*", "posexplode(run) AS (place, raw_line)")
     return lines.where("raw_line != ''").selectExpr(
         "upload_id", "CAST(first_no + place AS BIGINT) AS line_no", "raw_line", "layout"
     )
@@ -104,18 +105,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     That is 'field_count', or 'bad_value' with the leftmost field that fails as `bad_column`.
     """
-    fields = with_expressions(lines, {"fields": split_fields("raw_line")})
+    fields = with_expressions(lines, {"fields": split_fields("raw_line"), "is_plain": is_plain("raw_line")})
     texts = {f"_{name}": field_value(f"get(fields, layout.places[{i}])") for i, name in enumerate(READING_COLUMNS)}
-    values = {name: parsed(f"_{name}", kind) for name, kind in READING_TYPES.items()}
+    values = {name: parsed(f"_{name}", kind, "is_plain") for name, kind in READING_TYPES.items()}
     failures = [
-        f"IF({name} IS NULL AND _{name} IS NOT NULL, layout.places[{i}], NULL)" for i, name in enumerate(READING_COLUMNS)
+        f"IF({name} IS NULL AND _{name} IS NOT NULL, layout.places[{i}], NULL)"
+        for i, name in enumerate(READING_COLUMNS)
     ]
     whole = "size(fields) = layout.n_fields"
     typed = with_long_projection(with_long_projection(fields, texts), values)
     leftmost = f"CAST(array_position(layout.places, least({', '.join(failures)})) - 1 AS INT)"
     judged = with_expressions(typed, {"bad_column": f"IF({whole}, get({_NAME_ARRAY}, {leftmost}), NULL)"})
     reason = f"CASE WHEN NOT {whole} THEN 'field_count' WHEN bad_column IS NOT NULL THEN 'bad_value' END"
-    verdicts = with_unpushable(judged, "reason", reason).drop("fields", "layout", *texts)
+    verdicts = with_unpushable(judged, "reason", reason).drop("fields", "is_plain", "layout", *texts)
     return with_expressions(verdicts, {"raw_line": "IF(reason IS NULL, NULL, raw_line)"})
 
 
@@ -148,8 +150,10 @@ def read_csv_readings(spark: SparkSession, path: str) -> tuple[DataFrame, DataFr
 def infer_types(uploads: DataFrame) -> DataFrame:
     """Per upload and header field, the narrowest type that holds every value on its lines of the right length."""
     fields = with_unpushable(upload_lines(uploads), "fields", split_fields("raw_line"))
-    cells = fields.where("size(fields) = layout.n_fields").selectExpr("upload_id", "posexplode(fields) AS (place, field)")
-    kinds = with_expressions(cells, {"value": field_value("field")}).selectExpr("*", f"{narrowest_type('value')} AS kind")
+    whole = fields.where("size(fields) = layout.n_fields")
+    cells = whole.selectExpr("upload_id", "posexplode(fields) AS (place, field)")
+    values = with_expressions(cells, {"value": field_value("field")})
+    kinds = with_expressions(values, {"kind": narrowest_type("value")})
     tallies = kinds.groupBy("upload_id", "place", "kind").count()
     names = _headed(uploads).selectExpr("upload_id", "posexplode(header) AS (place, name)", "0L AS count")
     inferred = (

@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstday.schema import CORRECTION_TYPES, FILE_TYPES
+from firstday.schema import CORRECTION_TYPES, FILE_TYPES, READING_TYPES
 from firstday.session import side_by_side
 from firstday.sources.files import child
 
@@ -53,6 +53,11 @@ def read_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "flag_corrections", CORRECTION_TYPES)
 
 
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All messages that the reading feed has delivered so far."""
+    return read_table(spark, data_dir, "reading_feed", {"message_no": "bigint"} | READING_TYPES)
+
+
 @dataclass(frozen=True)
 class Inputs:
     """The three raw tables that every forecast starts from."""

@@ -10,15 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from firstday.functions.expressions import with_expressions
-from firstday.operators.combine import newest_per_key
+from firstday.operators.combine import newest_per_key, union_all
 from firstday.schema import ddl
-from firstday.sources.files import child, complete_children, is_complete
+from firstday.sources.files import child, complete_children, is_complete, source_bytes
 from firstday.sources.reports import report_table
 
 DELETED = "_deleted"
 
-# A keyed table writes a fresh snapshot after this many sets of changes, which keeps reading it cheap.
-SNAPSHOT_EVERY = 64
+# A keyed table writes a fresh snapshot once it has this many sets of changes and they make up this share
+# of the last snapshot's size. That keeps reading cheap, at a cost in proportion to what was merged.
+SNAPSHOT_AFTER_MERGES = 16
+SNAPSHOT_AFTER_SHARE = 0.1
 
 
 class _Versions:
@@ -100,8 +102,11 @@ class KeyedTable:
     def merge(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert, replace or delete one row per key, unless this version is already there."""
         self._changes.write(version, with_expressions(rows, {DELETED: delete_where, "_version": str(version)}))
-        if version % SNAPSHOT_EVERY == 0:
-            self._snapshots.write(version, self.read(before=version + 1))
+        base, later = self._current(before=version + 1)
+        if len(later) >= SNAPSHOT_AFTER_MERGES:
+            merged, kept = source_bytes(self._changes.read(later)), source_bytes(self._snapshots.read(base))
+            if merged >= SNAPSHOT_AFTER_SHARE * kept:
+                self._snapshots.write(version, self.read(before=version + 1))
 
     def changed_by(self, version: int) -> DataFrame:
         """The rows of one merge, with DELETED true on those that it removed."""
@@ -109,15 +114,25 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table now, or as it was before a version. Filters on key columns reach the files."""
-        base = self._snapshots.numbers(before)[-1:]
-        snapshot = self._snapshots.read(base)
-        later = [version for version in self._changes.numbers(before) if [version] > base]
+        base, later = self._current(before)
         if not later:
-            return snapshot
+            return self._snapshots.read(base)
         changes = self._changes.read(later)
-        if self.newest_by:
-            contenders, untouched = changes.unionByName(snapshot, allowMissingColumns=True), snapshot.where("false")
-        else:
-            contenders, untouched = changes, snapshot.join(changes, self.keys, "left_anti")
-        winners = newest_per_key(contenders, self.keys, [*filter(None, [self.newest_by]), "_version"])
-        return winners.where(f"{DELETED} IS NOT TRUE").select(*snapshot.columns).unionByName(untouched)
+        if base and self.newest_by:
+            return self._live(self._newest(union_all([changes, self._snapshots.read(base)])))
+        changed = self._live(self._newest(changes) if len(later) > 1 else changes)
+        return changed.union(self._unchanged(base, changes)) if base else changed
+
+    def _current(self, before: int | None) -> tuple[list[int], list[int]]:
+        """The version of the last snapshot, if there is one, and those of the changes after it."""
+        base = self._snapshots.numbers(before)[-1:]
+        return base, [version for version in self._changes.numbers(before) if not base or version > base[0]]
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        return newest_per_key(rows, self.keys, [self.newest_by, "_version"] if self.newest_by else ["_version"])
+
+    def _live(self, rows: DataFrame) -> DataFrame:
+        return rows.where(f"{DELETED} IS NOT TRUE").select(*self._snapshots.types)
+
+    def _unchanged(self, base: list[int], changes: DataFrame) -> DataFrame:
+        return self._snapshots.read(base).join(changes, self.keys, "left_anti").select(*self._snapshots.types)

@@ -6,9 +6,10 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstday.sources.files import child
+from firstday.sources.files import child, source_bytes
 
-MAX_BROADCAST_ROWS = 500_000
+MAX_BROADCAST_ROWS = 1_000_000
+TINY_SOURCE_BYTES = 256 << 10
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -35,7 +36,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def as_lookup(rows: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Store the narrow side of a join, and broadcast it only if a count shows that it is small."""
-    stored = materialize(rows)
-    return F.broadcast(stored) if stored.count() <= max_broadcast_rows else stored
+def broadcast_if_small(stored: DataFrame) -> DataFrame:
+    """Mark a stored table of narrow rows for broadcast, but only if a count shows that it is small."""
+    return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored
+
+
+def as_lookup(rows: DataFrame) -> DataFrame:
+    """Prepare the side of a join that has one narrow row per key, for another side whose keys may be skewed.
+
+    If it is too large to broadcast, both sides are shuffled and Spark splits the other side's hot keys.
+    Spark cannot do that next to an aggregate, which is why this side is stored first.
+    A side with tiny sources is left to Spark's own size check.
+    """
+    return rows if source_bytes(rows) <= TINY_SOURCE_BYTES else broadcast_if_small(materialize(rows))

@@ -82,7 +82,8 @@ def stream_error_monitor(
     forecasts = LiveForecasts(spark, data_dir, folder)
     monthly = KeyedTable(spark, child(folder, "monthly_errors"), _MONTHLY_TYPES, ["month_start"])
     month = {"month_start": f"trunc({DAY}, 'month')"}
-    errors = error_summary() | {"last_value_mape": f"{mape('target', 'target_1')} FILTER (WHERE prediction IS NOT NULL)"}
+    last_value = f"{mape('target', 'target_1')} FILTER (WHERE prediction IS NOT NULL)"
+    errors = error_summary() | {"last_value_mape": last_value}
 
     def recount(version: int, messages: DataFrame) -> None:
         forecasts.advance(version, messages)

@@ -4,10 +4,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstday.functions.expressions import all_present, named
+from firstday.functions.expressions import all_present, named, with_expressions
 from firstday.functions.scalars import finite
 from firstday.operators.columns import nullify_non_finite
-from firstday.operators.combine import newest_per_key
+from firstday.operators.combine import from_earliest_on, newest_per_key
 from firstday.schema import ASSET_DAY, DAY, FEED_TYPES, IS_FLAGGED, READING_TYPES, UPLOAD_TYPES
 from firstday.session import side_by_side
 from firstday.sources import csv_files
@@ -103,23 +103,21 @@ def stream_feed_quality(
 ) -> DataFrame:
     """Count unusable, late and mislabelled messages per day of arrival, each message once.
 
-    A message may be delivered again at any time, so Spark's state keeps every message number. On a
-    cluster, use the RocksDB state store for that, as `build_session` does.
+    A message may be delivered again at any time, so no streaming state could ever forget one. The
+    checked messages are kept in a table instead, and a batch recounts only from its earliest day on.
     """
     folder = output_folder(spark, output_dir)
-    types = {"received_date": "date"} | dict.fromkeys(_FEED_CHECKS, "bigint")
-    daily = KeyedTable(spark, child(folder, "daily_counts"), types, ["received_date"])
-    counts = (
-        stream_feed(spark, data_dir, pace)
-        .select("message_no", *named({"received_date": "CAST(received_at AS DATE)"} | _FEED_CHECKS))
-        .dropDuplicates(["message_no"])
-        .groupBy("received_date")
-        .agg(*named({name: f"count_if({name})" for name in _FEED_CHECKS}))
-    )
-
-    def store(version: int, changed_days: DataFrame) -> None:
-        # The state only advances if the batch is computed, even when its merge was done before a stop.
-        daily.merge(version, materialize(changed_days).coalesce(1))
-
-    run_batches(counts, store, folder, pace, output_mode="update")
+    day = {"received_date": "date"}
+    verdict_types = day | {"message_no": "bigint"} | dict.fromkeys(_FEED_CHECKS, "boolean")
+    verdicts = AppendTable(spark, child(folder, "checked_messages"), verdict_types)
+    daily = KeyedTable(spark, child(folder, "daily_counts"), day | dict.fromkeys(_FEED_CHECKS, "bigint"), list(day))
+
+    def recount(version: int, messages: DataFrame) -> None:
+        checked = with_expressions(messages, {"received_date": "CAST(received_at AS DATE)"} | _FEED_CHECKS)
+        verdicts.append(version, checked)
+        recent = from_earliest_on(verdicts.read(), verdicts.added_by(version), "received_date")
+        counts = {name: f"count_if({name})" for name in _FEED_CHECKS}
+        daily.merge(version, recent.distinct().groupBy(*day).agg(*named(counts)))
+
+    run_batches(stream_feed(spark, data_dir, pace), recount, folder, pace)
     return daily.read()

@@ -16,7 +16,7 @@ from firstday.models.base import RegressionModel
 from firstday.models.kernel_ridge import CellGrams, Gram
 from firstday.models.predictors import Scaling
 from firstday.models.training import TrainingSets
-from firstday.operators.combine import union_all
+from firstday.operators.combine import from_earliest_on, union_all
 from firstday.plans.matrix import ModelMatrix, forecaster, save_model
 from firstday.schema import DAY, ROW_KEY, ddl
 from firstday.sources.files import child
@@ -62,8 +62,7 @@ class LiveKernelRidge:
     def _revisions(self, version: int) -> DataFrame:
         """The labelled events that a version brought, and the earlier forms that it replaced or deleted."""
         changed = self.store.events.changed_by(version)
-        (earliest,) = changed.selectExpr(f"min({DAY})").first()
-        earlier = self.store.events.read(before=version).where(f"{DAY} >= DATE '{earliest}'" if earliest else "false")
+        earlier = from_earliest_on(self.store.events.read(before=version), changed, DAY)
         forms = {
             _ADDED: changed.where(f"NOT {DELETED}").drop(DELETED),
             _WITHDRAWN: earlier.join(changed, list(panel.EVENT_ID), "left_semi"),
@@ -79,7 +78,8 @@ class LiveKernelRidge:
     def _save(self, version: int, gram: Gram) -> None:
         """The Gram matrix is written last, so a version that has one also has its model."""
         save_model(forecaster(presets.kernel_ridge().fit_gram(gram)), self._model_folder(version))
-        self._grams.append(version, report_table(self.spark, [[gram.triangle.astype("<f8").tobytes()]], ddl(_GRAM_TYPES)))
+        triangle = gram.triangle.astype("<f8").tobytes()
+        self._grams.append(version, report_table(self.spark, [[triangle]], ddl(_GRAM_TYPES)))
 
     def _gram(self, version: int) -> Gram:
         stored = self._grams.added_by(version).toArrow()["triangle"][0]

@@ -26,7 +26,9 @@ def stream_table(spark: SparkSession, data_dir: str, name: str, types: dict[str,
     path = table_path(data_dir, name)
     # A file source takes a folder or a pattern, so a single file is given as a pattern that matches only itself.
     source = path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    return spark.readStream.schema(ddl(types)).option("maxFilesPerTrigger", pace.files_per_batch).parquet(source)
+    # By default Spark would pass over a new file whose timestamp is a week older than the newest one's.
+    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
+    return spark.readStream.schema(ddl(types)).options(**options).parquet(source)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

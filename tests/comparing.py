@@ -20,10 +20,9 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 
 def _in_order(table: pa.Table) -> pa.Table:
-    exact = [field.name for field in table.schema if not (pa.types.is_floating(field.type) or pa.types.is_list(field.type))]
-    rounded = {
-        field.name: np.round(table[field.name].to_numpy(), 5) + 0.0 for field in table.schema if pa.types.is_floating(field.type)
-    }
+    floating = [field.name for field in table.schema if pa.types.is_floating(field.type)]
+    exact = [field.name for field in table.schema if field.name not in floating and not pa.types.is_list(field.type)]
+    rounded = {name: np.round(table[name].to_numpy(), 5) + 0.0 for name in floating}
     keys = pa.table({name: table[name] for name in exact} | rounded).append_column("_row", [np.arange(table.num_rows)])
     return table.take(keys.sort_by([(name, "ascending") for name in [*exact, *rounded]])["_row"])
 

@@ -22,7 +22,13 @@ TABLE_TYPES = {
         "column_name": "string",
         "new_value": "double",
     },
-    "events": {"event_id": "bigint", "ts": "timestamp_ntz", "user_id": "bigint", "event_type": "string", "value": "double"},
+    "events": {
+        "event_id": "bigint",
+        "ts": "timestamp_ntz",
+        "user_id": "bigint",
+        "event_type": "string",
+        "value": "double",
+    },
 }
 
 _ARROW_TYPES = {
@@ -88,18 +94,20 @@ def _dirty_readings(rng: random.Random, n_rows: int, first: date, n_days: int) -
 def _dirty_csv(rng: random.Random, rows: list[dict]) -> str:
     columns = rng.sample(list(READING_TYPES), rng.choice([29, 29, 29, 20, 1]))
     names = [CSV_NAMES.get(name, name) for name in columns] + rng.choice([[], ["remark"], ["var1"], ["Target", ""]])
-    spoiled = ["NA", "nan", "inf", "-inf", "null", "NULL", "abc", "1e3", "1E400", "7.0", "7.00", "+7", ".5", "5.", "0x1F"]
-    spoiled += ["2147483648", "9223372036854775808", "2015-02-30", "2015-2-3", "0000-01-01", "1d", "٣", "7\t", "Infinity"]
+    spoiled = ["NA", "nan", "inf", "-inf", "null", "NULL", "NaN", "-NaN", "Infinity", "abc", "1e3", "1E400", "0x1F"]
+    spoiled += ["7.0", "7.00", "+7", "-0", "007", ".5", "5.", ".", "-", "1-2", "1.2.3", "9" * 400, "1d", "٣", "7\t"]
+    spoiled += ["2147483648", "9223372036854775808", "2015-02-30", "2015-2-3", "0000-01-01", "0001-01-01"]
     lines = [",".join(rng.choice([name, f'"{name}"', f" {name} "]) for name in names)]
     for row in rows:
         fields = ["" if row[name] is None else str(row[name]) for name in columns]
         fields += [rng.choice(["", "1", '"a, ""b"" 点検"']) for _ in names[len(columns) :]]
         for _ in range(rng.choice([0, 0, 1, 2])):
             fields[rng.randrange(len(fields))] = rng.choice(spoiled)
-        line = ",".join(field if '"' in field else rng.choice([field] * 30 + [f' "{field}"', f" {field} "]) for field in fields)
+        dressings = ["{}"] * 90 + [' "{}"', " {} "]
+        line = ",".join(field if '"' in field else rng.choice(dressings).format(field) for field in fields)
         lines.append(rng.choice([line] * 20 + ["", " ", line + ",", line.partition(",")[2], lines[0]]))
     end = rng.choice(["\n", "\r\n"])
-    return rng.choice(["", "", "﻿", end]) + end.join(lines) + rng.choice(["", end])
+    return rng.choice(["", "", "\ufeff", end]) + end.join(lines) + rng.choice(["", end])
 
 
 def dirty_tables() -> dict[str, list[dict]]:
@@ -116,7 +124,8 @@ def dirty_tables() -> dict[str, list[dict]]:
 
     def patch(row: dict) -> dict:
         name = rng.choice(["target", "target", "var1", "var16", "var27", " var1", "Target", "asset_id", None])
-        return row | {"column_name": name, "new_value": rng.choice([None, NAN, INF, 1.0, 2.5, -3.0, 2.0**31, -(2.0**31)])}
+        value = rng.choice([None, NAN, INF, 1.0, 2.5, -3.0, 2.0**31, -(2.0**31)])
+        return row | {"column_name": name, "new_value": value}
 
     visits = [
         {
@@ -128,7 +137,7 @@ def dirty_tables() -> dict[str, list[dict]]:
         }
         for _ in range(700)
     ]
-    files = [_dirty_csv(rng, rng.sample(train, rng.randrange(60))) for _ in range(40)] + [None, "", "\n\r\n", "﻿"]
+    files = [_dirty_csv(rng, rng.sample(train, rng.randrange(60))) for _ in range(40)] + [None, "", "\n\r\n", "\ufeff"]
     return {
         "readings_train": numbered(train),
         "readings_test": numbered(_dirty_readings(rng, 600, date(2016, 12, 15), 190)),

@@ -43,7 +43,8 @@ def test_forecast_is_the_optimum(spark, data_dir, name):
     found = by_key(getattr(forecasts, f"{name}_forecast")(spark, data_dir))
     identity = [*KEY, "asset_id", "reading_date", "split"]
     assert found[identity].equals(matrix.rows[identity])
-    assert_allclose(np.log1p(found.prediction), TREE_FREE[name](matrix.x, matrix.y)(features_of(matrix.rows)), atol=1e-6)
+    expected = TREE_FREE[name](matrix.x, matrix.y)(features_of(matrix.rows))
+    assert_allclose(np.log1p(found.prediction), expected, atol=1e-6)
 
 
 def test_robust_scale_uses_the_train_quartiles(spark, data_dir):
@@ -75,7 +76,8 @@ def test_cross_val_predictions_never_see_their_fold(spark, data_dir):
 def test_scaled_kernel_ridge_cv(spark, data_dir):
     matrix = matrix_of(data_dir)
     expected = held_out(brute_force.scaled_kernel_ridge, matrix.x, matrix.y, matrix.folds)
-    assert_allclose(np.log1p(by_key(validation.scaled_kernel_ridge_cv(spark, data_dir)).prediction), expected, atol=1e-6)
+    found = by_key(validation.scaled_kernel_ridge_cv(spark, data_dir))
+    assert_allclose(np.log1p(found.prediction), expected, atol=1e-6)
 
 
 def test_grid_search_scores_and_refits(spark, data_dir, tmp_path):
@@ -110,7 +112,8 @@ def test_in_sample_and_resumable_errors(spark, dirty_dir):
 
 
 def train_events(data_dir):
-    return by_key(run_sql(f"FROM ({EVENT_FEATURE_TABLE}) WHERE split = 'train' AND {IS_COMPLETE}", data_dir).to_pandas())
+    sql = f"FROM ({EVENT_FEATURE_TABLE}) WHERE split = 'train' AND {IS_COMPLETE}"
+    return by_key(run_sql(sql, data_dir).to_pandas())
 
 
 def test_cv_error_by_asset(spark, dirty_dir):
@@ -144,7 +147,8 @@ def test_feature_sets_are_compared_on_the_same_rows(spark, small_dir):
     events = train_events(small_dir).assign(fold=matrix_of(small_dir).folds).dropna(subset=added)
     found = validation.feature_set_comparison(spark, small_dir).toPandas().set_index("feature_set")
     for name, extra in validation.FEATURE_ADDITIONS.items():
-        values = held_out(brute_force.elastic_net, features_of(events, extra), events.log_target.to_numpy(), events.fold)
+        x, y = features_of(events, extra), events.log_target.to_numpy()
+        values = held_out(brute_force.elastic_net, x, y, events.fold)
         counts = [42 + len(extra), (events.target != 0).sum(), (events.target == 0).sum()]
         assert_allclose(found.loc[name], [*counts, mape(events.target, np.expm1(values))], rtol=1e-5)
 
@@ -164,7 +168,8 @@ def test_each_maintenance_type_gets_its_own_model(spark, small_dir):
 def test_a_loaded_model_scores_every_active_reading(spark, dirty_dir):
     matrix, readings = matrix_of(dirty_dir), by_key(run_sql(derived_from(ACTIVE_PANEL), dirty_dir).to_pandas())
     found = by_key(forecasts.saved_model_scoring(spark, dirty_dir))
-    assert_allclose(found.prediction, np.expm1(brute_force.lasso(matrix.x, matrix.y)(features_of(readings))), 1e-5, 1e-6)
+    expected = brute_force.lasso(matrix.x, matrix.y)(features_of(readings))
+    assert_allclose(found.prediction, np.expm1(expected), rtol=1e-5, atol=1e-6)
 
 
 def test_aligned_forecasts_keep_their_events(spark, dirty_dir):
@@ -227,7 +232,7 @@ def test_the_stack_is_the_meta_model_of_its_held_out_values(spark, small_dir, tm
 
     whole_run = by_key(stacking.stacked_forecast(spark, small_dir, str(tmp_path)))
     assert_allclose(whole_run.target, scored.prediction, rtol=1e-12)
-    written = pd.concat(pd.read_csv(part, float_precision="round_trip") for part in (tmp_path / "submission").glob("*.csv"))
+    written = pd.concat(pd.read_csv(part, float_precision="round_trip") for part in tmp_path.glob("submission/*.csv"))
     assert list(written.columns) == ["Id", "target"]
     assert sorted(zip(written.Id, written.target)) == sorted(zip(whole_run.id, whole_run.target))
 
@@ -236,7 +241,8 @@ def test_stack_without_trees(spark, data_dir):
     matrix = matrix_of(data_dir)
     x, y, folds, everything = matrix.x, matrix.y, matrix.folds, features_of(matrix.rows)
     meta = brute_force.kernel_ridge(np.column_stack([held_out(fit, x, y, folds) for fit in TREE_FREE.values()]), y, 0.1)
-    means = [np.mean([fit(x[folds != f], y[folds != f])(everything) for f in range(5)], 0) for fit in TREE_FREE.values()]
+    fold_models = [[fit(x[folds != fold], y[folds != fold]) for fold in range(5)] for fit in TREE_FREE.values()]
+    means = [np.mean([model(everything) for model in models], axis=0) for models in fold_models]
     found = by_key(stacking.stack_without_trees(spark, data_dir))
     assert_allclose(np.log1p(found.prediction), meta(np.column_stack(means)), atol=1e-5)
 

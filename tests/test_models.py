@@ -150,7 +150,9 @@ def test_a_fold_s_labels_never_reach_its_own_values(sample):
     bases = {"huber": Huber(alpha=0.05), "trees": BoostedTrees(numRounds=10, rowShare=0.8)}
     estimators = {"kernel": KernelRidge(scaled=True), "stack": Stacking(bases, KernelRidge(), numFolds=2)}
     spoiled = rows.selectExpr("id", "fold", "features", "IF(fold = 0, -label * 3, label) AS label")
-    before, after = (cross_val_predict(one, estimators, ["id"], 3).toPandas().set_index("id") for one in (rows, spoiled))
+    before, after = (
+        cross_val_predict(labelled, estimators, ["id"], 3).toPandas().set_index("id") for labelled in (rows, spoiled)
+    )
     gaps = (before[list(estimators)] - after[list(estimators)]).abs()
     assert (gaps[before.fold == 0].max() < 1e-9).all() and (gaps[before.fold != 0].mean() > 0.01).all()
 

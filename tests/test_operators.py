@@ -34,7 +34,8 @@ def test_a_moved_flag_makes_the_event_and_downtime_is_skipped(spark, tmp_path):
         fleet.reading(1, day(4), 70.0),
     ]
     corrections = [{"correction_no": 1, "asset_id": 1, "date_from": day(2), "date_to": day(4)}]
-    data_dir = fleet.write_tables(tmp_path, {"readings_train": fleet.numbered(readings), "flag_corrections": corrections})
+    tables = {"readings_train": fleet.numbered(readings), "flag_corrections": corrections}
+    data_dir = fleet.write_tables(tmp_path, tables)
     repaired = sorted(preparation.relocate_event_flags(spark, data_dir).collect())
     assert [row[3:] for row in repaired] == [(1, 6, False), (0, 6, True), (0, 0, False), (1, 6, True)]
     assert preparation.select_events(spark, data_dir).collect() == [(1, 4, 1, day(4), "train", 70, day(1), 50)]
@@ -71,16 +72,18 @@ def test_partials_are_merged_and_finished_at_any_depth(spark, n_partitions):
         return [(parity, (numbers[numbers % 2 == parity].sum(keepdims=True),)) for parity in (0, 1)]
 
     rows, negated = spark.range(0, 1000, 1, n_partitions), dict.fromkeys((0, 1), lambda arrays: (-arrays[0],))
-    assert aggregate_arrays(rows, n_partitions, sums_by_parity) == {0: (249_500,), 1: (250_000,)}
-    assert aggregate_arrays(rows, n_partitions, sums_by_parity, finish=negated) == {0: (-249_500,), 1: (-250_000,)}
+    assert aggregate_arrays(rows, sums_by_parity, n_partitions=n_partitions) == {0: (249_500,), 1: (250_000,)}
+    assert aggregate_arrays(rows, sums_by_parity, finish=negated) == {0: (-249_500,), 1: (-250_000,)}
 
 
 def test_quantiles_are_exact_for_groups_of_every_size(spark):
     rng = np.random.default_rng(0)
-    groups = [rng.normal(size=size) for size in (*range(1, 12), 4999, 5000, 60_001)] + [rng.integers(3, size=30_000) * 1.0]
+    groups = [rng.normal(size=size) for size in (*range(1, 12), 4999, 5000, 60_001)]
+    groups.append(rng.integers(3, size=30_000) * 1.0)
     values = pd.DataFrame({"g": np.repeat(np.arange(len(groups)), list(map(len, groups))), "v": np.concatenate(groups)})
     wanted = {"p0": 0.0, "q1": 0.25, "median": 0.5, "p999": 0.999, "p1": 1.0}
-    found = exact_quantiles(spark.createDataFrame(values).repartition(7), ["g"], "v", wanted).toPandas().sort_values("g")
+    rows = spark.createDataFrame(values).repartition(7)
+    found = exact_quantiles(rows, ["g"], "v", wanted).toPandas().sort_values("g")
     assert_allclose(found[list(wanted)], [np.quantile(group, list(wanted.values())) for group in groups], rtol=1e-12)
 
 
@@ -99,7 +102,7 @@ def test_correlations_survive_offsets_nulls_and_constant_stretches(spark):
         }
     )
     rows = spark.createDataFrame(table).replace(float("nan"), None).repartition(FAN_IN + 2)
-    found = correlation_matrix(rows, table.columns.tolist()).toPandas().pivot(index="col_a", columns="col_b", values="r")
+    found = correlation_matrix(rows, rows.columns).toPandas().pivot(index="col_a", columns="col_b", values="r")
     expected = (table - [0, 1e9, 0, 0, 0, 1e7, 0]).corr()
     assert np.isnan(expected.loc["sparse", "flat_where_sparse"])
     assert_allclose(found.loc[table.columns, table.columns], expected, atol=1e-8)
@@ -120,21 +123,23 @@ def test_columns_without_spread(spark):
         ("spike", 2, 3, 4, 1, 0.1),
     ]
     assert {row.column_name for row in density_curves(rows, rows.columns).collect()} == {"spike"}
-    assert sorted(grid_counts(rows, "flat", "spike").select("x_bin", "y_bin", "n_rows").collect()) == [(0, 0, 9), (0, 49, 1)]
+    cells = grid_counts(rows, "flat", "spike").select("x_bin", "y_bin", "n_rows")
+    assert sorted(cells.collect()) == [(0, 0, 9), (0, 49, 1)]
 
 
 def test_the_approximate_density_is_close_even_with_far_outliers(spark):
     rows = spark.range(40_000).selectExpr("exp(randn(1)) AS tailed", "IF(id = 5, 1e5, randn(2)) AS stray").cache()
     exact, estimated = (
-        density_curves(rows, rows.columns, exact=choice).toPandas().pivot(index="point_no", columns="column_name").density
+        density_curves(rows, rows.columns, exact=choice).toPandas().pivot_table("density", "point_no", "column_name")
         for choice in (True, False)
     )
     assert ((estimated - exact).abs().max() < 0.001 * exact.max()).all()
 
 
 def test_sketches_stay_within_their_errors(spark):
-    rows = spark.range(200_000).selectExpr("id AS even", "CASE WHEN id < 9 THEN -0D WHEN id < 20 THEN 0D ELSE double('nan') END AS zero")
-    profile = {row.column_name: row for row in sketched_profile(rows.selectExpr("*", "int(NULL) AS void"), [*rows.columns, "void"]).collect()}
+    zeros = "CASE WHEN id < 9 THEN -0D WHEN id < 20 THEN 0D ELSE double('nan') END AS zero"
+    rows = spark.range(200_000).selectExpr("id AS even", zeros, "int(NULL) AS void")
+    profile = {row.column_name: row for row in sketched_profile(rows, rows.columns).collect()}
     even, quartiles = profile["even"], sketched_quartiles(rows, ["even"]).first()
     assert (even.n_values, even.min_value, even.max_value) == (200_000, 0, 199_999)
     assert even.n_distinct == pytest.approx(200_000, rel=0.04)

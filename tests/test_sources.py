@@ -47,7 +47,8 @@ def test_a_folder_is_judged_like_the_same_files_uploaded(spark, dirty_dir, short
     readings = ingest.ingest_folder(spark, str(tmp_path / "csv"), str(tmp_path / "output"))
     assert_same_rows(readings.drop("upload_id"), run_sql(ingest_sql.CSV_INGEST, dirty_dir).drop_columns("upload_id"))
     quarantine = spark.read.parquet(str(tmp_path / "output" / "quarantine"))
-    by_name = quarantine.selectExpr("bigint(regexp_extract(file_name, '([0-9]+).csv$')) AS upload_id", *quarantine.columns[2:])
+    number_in_name = "bigint(regexp_extract(file_name, '([0-9]+).csv$')) AS upload_id"
+    by_name = quarantine.selectExpr(number_in_name, *quarantine.columns[2:])
     assert_same_rows(by_name, run_sql(ingest_sql.CSV_QUARANTINE, dirty_dir))
 
 
@@ -75,7 +76,7 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_merges(spark, tmp_path, m
     def rows(*pairs):
         return spark.createDataFrame(pairs, "id int, value string")
 
-    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(versioned, "SNAPSHOT_AFTER_MERGES", 2)
     table = KeyedTable(spark, str(tmp_path), {"id": "int", "value": "string"}, ["id"])
     assert table.read().collect() == [] and table.latest_version() is None
     table.create(rows((1, "a"), (2, "b")))
@@ -141,10 +142,12 @@ def test_the_exploration_report_holds_the_eight_tables(spark, dirty_dir, empty_d
 
 def test_the_command_line_forecasts_from_csv_files(spark, tiny_dir, tmp_path, capsys, monkeypatch):
     monkeypatch.setattr(presets, "base_models", lambda: {"lasso": presets.lasso(), "huber": presets.huber()})
-    train = write_csv(pq.read_table(Path(tiny_dir) / "readings_train.parquet").sort_by("line_no"), tmp_path / "train.csv")
+    readings = pq.read_table(Path(tiny_dir) / "readings_train.parquet").sort_by("line_no")
+    train = write_csv(readings, tmp_path / "train.csv")
     corrections = pq.read_table(Path(tiny_dir) / "flag_corrections.parquet").to_pandas(integer_object_nulls=True)
     corrections.to_csv(tmp_path / "corrections.csv", index=False)
-    inputs = ["--train", train, "--test", f"{tiny_dir}/readings_test.parquet", "--corrections", f"{tmp_path}/corrections.csv"]
+    inputs = ["--train", train, "--test", f"{tiny_dir}/readings_test.parquet"]
+    inputs += ["--corrections", str(tmp_path / "corrections.csv")]
     cli.main(["forecast", *inputs, "--output", str(tmp_path / "output"), "--compare"])
     matrix, printed = matrix_of(tiny_dir), capsys.readouterr().out
     written = pd.concat(pd.read_csv(part) for part in tmp_path.glob("output/submission/*.csv"))

@@ -74,7 +74,7 @@ def test_uploads_are_loaded_exactly_once(spark, run_interrupted, dirty_dir, tmp_
     ids=["panel", "quality", "features"],
 )
 def test_final_table_equals_a_rebuild(run_interrupted, dirty_dir, monkeypatch, job, sql):
-    monkeypatch.setattr(versioned, "SNAPSHOT_EVERY", 2)
+    monkeypatch.setattr(versioned, "SNAPSHOT_AFTER_MERGES", 2)
     assert_same_rows(run_interrupted(job), run_sql(sql, dirty_dir))
 
 
@@ -117,8 +117,9 @@ def test_a_month_whose_only_event_lapses_leaves_the_monitor(spark, tmp_path):
     (tmp_path / "reading_feed.parquet").mkdir()
 
     def arrive_and_run(messages):
-        rows = [reading | {"message_no": number, "received_at": datetime(2017, 8, 1)} for number, reading in messages.items()]
-        pq.write_table(fleet.as_table("reading_feed", rows), tmp_path / "reading_feed.parquet" / f"{min(messages)}.parquet")
+        rows = [row | {"message_no": number, "received_at": datetime(2017, 8, 1)} for number, row in messages.items()]
+        part = tmp_path / "reading_feed.parquet" / f"{min(messages)}.parquet"
+        pq.write_table(fleet.as_table("reading_feed", rows), part)
         return events.stream_error_monitor(spark, str(tmp_path), str(tmp_path / "output")).collect()
 
     before, event = fleet.reading(1, date(2017, 7, 1), 5.0), fleet.reading(1, date(2017, 7, 9), 6.0, event=True)
@@ -126,6 +127,8 @@ def test_a_month_whose_only_event_lapses_leaves_the_monitor(spark, tmp_path):
     assert arrive_and_run({3: fleet.reading(1, date(2017, 7, 5), None, var16=1)}) == []
 
 
-@pytest.mark.parametrize("job", [events.stream_event_scoring, events.stream_error_monitor, refitting.stream_model_refresh])
+@pytest.mark.parametrize(
+    "job", [events.stream_event_scoring, events.stream_error_monitor, refitting.stream_model_refresh]
+)
 def test_empty_tables_give_no_rows(spark, empty_dir, job):
     assert job(spark, empty_dir).collect() == []

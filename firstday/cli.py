@@ -37,7 +37,7 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
         name: function
         for module in _JOB_MODULES
         for name, function in vars(module).items()
-        if inspect.isfunction(function) and not name.startswith("_")
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
         if _parameters(function)[:2] == ["spark", "data_dir"]
     }
 

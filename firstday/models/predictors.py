@@ -1,13 +1,14 @@
 """Fitted functions as plain data. Each maps a matrix with one row per feature to one value per column."""
 
 from dataclasses import dataclass, fields
+from functools import reduce
 
 import numpy as np
 
 from firstday.functions.scalars import double
 
-# Trees are evaluated this many row-tree pairs at a time, which stays within the processor's cache.
-_TREE_CHUNK = 1 << 17
+# The leaves that a row reaches in this many trees fit one byte, so a single lookup gives their sum.
+_TREES_PER_BYTE = 5
 
 
 @dataclass(frozen=True, eq=False)
@@ -98,13 +99,14 @@ class Trees:
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
         # Steps are whole multiples of one small unit, so these sums are exact in any order.
-        total = np.full(features.shape[1], self.steps[:, 0].sum())
-        chunk = max(1, _TREE_CHUNK // max(1, features.shape[1]))
-        for start in range(0, len(self.side), chunk):
-            some = slice(start, start + chunk)
-            branch = (features[self.feature[some, 0]] > self.threshold[some, :1]) == self.side[some, None]
-            tip = branch & (features[self.feature[some, 1]] > self.threshold[some, 1:])
-            total += self.steps[some, 1] @ branch.astype(np.float64) + self.steps[some, 2] @ tip.astype(np.float64)
+        total, leaf_values = np.zeros(features.shape[1]), self.steps.cumsum(axis=1)
+        for start in range(0, len(self.side), _TREES_PER_BYTE):
+            some = slice(start, start + _TREES_PER_BYTE)
+            above = features[self.feature[some]] > self.threshold[some, :, None]
+            branch = above[:, 0] == self.side[some, None]
+            leaves = branch.view(np.uint8) + (branch & above[:, 1]).view(np.uint8)
+            sums = reduce(np.add.outer, leaf_values[some]).ravel()
+            total += sums.take(reduce(lambda code, leaf: 3 * code + leaf, leaves), mode="clip")
         return self.base + total
 
 

@@ -1,10 +1,13 @@
 import os
+from functools import cache
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
+from firstday.plans.matrix import ModelMatrix
 from tests import fleet
+from tests.running import SHORT_SLICES
 
 
 @pytest.fixture(scope="session")
@@ -47,10 +50,17 @@ def empty_dir(tmp_path_factory) -> str:
 
 @pytest.fixture
 def short_slices(spark):
-    """Makes the operators cut series that are only a few hundred rows long."""
-    settings = {"spark.firstday.minSliceRows": "64", "spark.sql.shuffle.partitions": "16"}
-    for name, value in settings.items():
+    for name, value in SHORT_SLICES.items():
         spark.conf.set(name, value)
     yield
     spark.conf.unset("spark.firstday.minSliceRows")
     spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+@pytest.fixture(scope="module")
+def matrices_built_once():
+    """Nearly every job that fits a model starts by building the same matrix."""
+    read = cache(ModelMatrix.read)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ModelMatrix, "read", lambda spark, data_dir, extra=(): read(spark, data_dir, tuple(extra)))
+        yield

@@ -1,31 +1,22 @@
 """The jobs that fit models, against in-memory fits on the matrix that DuckDB builds."""
 
-from datetime import date
-from functools import cache, partial
+from functools import partial
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from firstday.models import RegressionModel, presets
+from firstday.models import RegressionModel
 from firstday.panel import FEATURES
-from firstday.plans import boosting_reports, exploration, forecasts, stacking, validation
+from firstday.plans import boosting_reports, forecasts, stacking, validation
 from firstday.plans.features_sql import EVENT_FEATURE_TABLE, IS_COMPLETE, derived_from
-from firstday.plans.matrix import ModelMatrix
 from firstday.plans.preparation_sql import ACTIVE_PANEL
-from tests import brute_force, fleet
+from tests import brute_force
 from tests.brute_force import KEY, TREE_FREE, by_key, features_of, held_out, mape, matrix_of
 from tests.comparing import run_sql
 
-
-@pytest.fixture(scope="module", autouse=True)
-def matrices_built_once():
-    """Nearly every job here starts by building the same matrix."""
-    read = cache(ModelMatrix.read)
-    with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(ModelMatrix, "read", lambda spark, data_dir, extra=(): read(spark, data_dir, tuple(extra)))
-        yield
+pytestmark = pytest.mark.usefixtures("matrices_built_once")
 
 
 @pytest.fixture(params=["small_dir", "dirty_dir"])
@@ -255,57 +246,3 @@ def test_model_comparison(spark, small_dir):
         expected = mape(matrix.train.target, np.expm1(held_out(fit, matrix.x, matrix.y, matrix.folds)))
         assert found.mape[name] == pytest.approx(expected, rel=1e-6)
     assert found.mape.max() < 0.6 * last_value_mape(matrix) and found.mape["stack"] < 1.2 * found.mape["lasso"]
-
-
-NEEDS_ONE_TRAIN_EVENT = [
-    forecasts.lasso_forecast,
-    forecasts.average_ensemble,
-    forecasts.align_forecasts,
-    forecasts.robust_scale,
-    forecasts.lasso_coefficients,
-    exploration.approx_scaler_statistics,
-    boosting_reports.feature_importance,
-]
-NEEDS_FIVE_TRAIN_EVENTS = [
-    boosting_reports.learning_curve,
-    boosting_reports.early_stopping_study,
-    validation.cross_val_predictions,
-    validation.scaled_kernel_ridge_cv,
-    validation.resumable_cross_validation,
-    validation.model_comparison,
-    validation.in_sample_mape,
-    validation.cv_error_by_asset,
-    validation.kernel_ridge_grid_search,
-    stacking.out_of_fold_matrix,
-    stacking.stack_training,
-    stacking.stack_scoring,
-    stacking.stack_without_trees,
-    stacking.stacked_forecast,
-]
-FEWEST_TRAIN_EVENTS = (
-    dict.fromkeys(NEEDS_ONE_TRAIN_EVENT, 1)
-    | dict.fromkeys([validation.rolling_backtest, validation.feature_set_comparison], 2)
-    | dict.fromkeys(NEEDS_FIVE_TRAIN_EVENTS, 5)
-)
-
-
-@pytest.fixture(scope="module")
-def fleet_with(tmp_path_factory):
-    @cache
-    def write(n_train_events):
-        days = [date(2016, 1, 1), *(date(2016, 1 + 2 * n, 5) for n in range(1, n_train_events + 1)), date(2017, 2, 1)]
-        rows = [fleet.reading(1, day, 10.0 + 3 * n, event=True, var1=2.0 + n * n) for n, day in enumerate(days)]
-        return fleet.write_tables(tmp_path_factory.mktemp("few"), {"readings_train": fleet.numbered(rows)})
-
-    return write
-
-
-@pytest.mark.parametrize("job", FEWEST_TRAIN_EVENTS, ids=lambda job: job.__name__)
-def test_results_begin_with_the_fewest_events_that_can_be_fitted(spark, fleet_with, monkeypatch, job):
-    # No tree can split so few rows, so a single stage shows all there is to see.
-    monkeypatch.setattr(presets, "boosted_trees", lambda n_trees=None, preset=presets.boosted_trees: preset(10))
-    too_few = job(spark, fleet_with(FEWEST_TRAIN_EVENTS[job] - 1))
-    enough = job(spark, fleet_with(FEWEST_TRAIN_EVENTS[job]))
-    assert too_few.dtypes == enough.dtypes and not too_few.collect()
-    values = enough.drop("center", "divisor", "mean_r2").toPandas().select_dtypes("number")
-    assert len(values) and np.isfinite(values).all(axis=None)

@@ -145,6 +145,21 @@ def test_trees_do_not_depend_on_partitioning(sample, monkeypatch):
     assert_array_equal(predictions(trees.fit(rows.repartition(5)), rows), expected)
 
 
+def test_a_fit_is_unchanged_if_the_cache_is_lost_before_every_pass(spark, sample, monkeypatch):
+    rows, aggregate = sample[0], blocks.Blocks.aggregate
+    estimators = [Huber(alpha=0.05), BoostedTrees(numRounds=20, rowShare=0.8)]
+    expected = [predictions(estimator.fit(rows), rows) for estimator in estimators]
+
+    def lose_cache_then_aggregate(*arguments):
+        block_master = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+        for cached in spark._jsc.getPersistentRDDs():
+            block_master.removeRdd(cached, True)
+        return aggregate(*arguments)
+
+    monkeypatch.setattr(blocks.Blocks, "aggregate", lose_cache_then_aggregate)
+    assert_array_equal([predictions(estimator.fit(rows), rows) for estimator in estimators], expected)
+
+
 def test_a_fold_s_labels_never_reach_its_own_values(sample):
     rows = sample[0]
     bases = {"huber": Huber(alpha=0.05), "trees": BoostedTrees(numRounds=10, rowShare=0.8)}

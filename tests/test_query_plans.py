@@ -6,7 +6,11 @@ import re
 
 import pytest
 
+from firstday.operators.combine import from_earliest_on
+from firstday.operators.repair import relocate_flags
 from firstday.plans import features, preparation, quality, validation
+from firstday.sources import workspace
+from firstday.sources.tables import read_test, read_train
 
 
 def plan_of(rows) -> str:
@@ -40,3 +44,30 @@ def test_lists_that_grow_with_the_data_are_never_forced_into_a_broadcast(spark,
         assert "Broadcast" not in plan_of(job(spark, dirty_dir))
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_a_hot_day_is_split_when_the_corrections_are_too_many_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "TINY_SOURCE_BYTES", 0)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    readings = session.range(0, 50_000, 1, 8).selectExpr(
+        "id",
+        "IF(id < 45000, 1, id) AS asset_id",
+        "date_from_unix_date(int(id DIV 45000)) AS reading_date",
+        "0 AS var16",
+        "0 AS var27",
+    )
+    corrections = session.range(3).selectExpr(
+        "id AS correction_no", "id AS asset_id", "date(NULL) AS date_from", "date_from_unix_date(0) AS date_to"
+    )
+    repaired = relocate_flags(readings, corrections)
+    assert sum(row.changed for row in repaired.collect()) == 45_000
+    assert "skew=true" in plan_of(repaired)
+
+
+def test_a_lower_bound_from_another_table_reaches_the_scan(spark, dirty_dir):
+    recent = from_earliest_on(read_train(spark, dirty_dir), read_test(spark, dirty_dir), "reading_date")
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(reading_date", plan_of(recent))

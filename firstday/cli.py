@@ -58,7 +58,10 @@ def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    print(f"readings loaded: {ingest.ingest_folder(spark, arguments.csv, arguments.output).count()}")
+    if arguments.every:
+        loading.watch_csv_folder(spark, arguments.csv, arguments.output, Pace(interval=arguments.every))
+    else:
+        print(f"readings loaded: {ingest.ingest_folder(spark, arguments.csv, arguments.output).count()}")
 
 
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -84,6 +87,7 @@ def _parser() -> argparse.ArgumentParser:
     load = commands.add_parser("ingest", help="load CSV files into a typed table and a quarantine")
     load.add_argument("--csv", required=True, help="a CSV file or a folder of them")
     load.add_argument("--output", required=True, help="folder for the two tables")
+    load.add_argument("--every", metavar="INTERVAL", help="keep watching the folder, every '1 minute', say")
     load.set_defaults(action=_ingest)
 
     run = commands.add_parser("run", help="run one job on a data folder")

@@ -155,7 +155,8 @@ class _Run:
 
     @property
     def is_done(self) -> bool:
-        return len(self.table) == self.n_rounds or 0 < len(self.table) - self.best_round == self.patience
+        waited = len(self.table) - self.best_round
+        return len(self.table) == self.n_rounds or bool(self.patience and waited >= self.patience)
 
     def extend(self, table: np.ndarray, initial_loss: np.ndarray, changes: np.ndarray) -> None:
         """Take over the rounds of a stage, as far as the stopping rule lets them run."""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstday.functions.expressions import listed, named, quoted, text
+from firstday.session import shuffle_partitions
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -29,6 +30,14 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return ranked.where("_age = 1").drop("_age")
 
 
+def repeated(rows: DataFrame, times: str, run: int = 65_536) -> DataFrame:
+    """Each row as often as its column says, at least once. A row with very many copies is spread in runs."""
+    runs = rows.selectExpr("*", f"explode(sequence(0, {quoted(times)} - 1, {run})) AS _done")
+    spread = runs.repartition(shuffle_partitions(rows.sparkSession), *map(quoted, runs.columns))
+    copies = spread.selectExpr("*", f"explode(sequence(1, least({quoted(times)} - _done, {run}))) AS _copy")
+    return copies.drop(times, "_done", "_copy")
+
+
 def from_earliest_on(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
     """The rows whose column is at least its smallest value in another table, and none if that is empty.
 

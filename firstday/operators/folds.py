@@ -8,7 +8,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from firstday.functions.expressions import is_one_of, listed, looked_up, quoted, with_expressions
+from firstday.functions.expressions import is_one_of, listed, looked_up, quoted, with_expressions, with_unpushable
 from firstday.operators.bounds import count_bounds_below, spelled
 from firstday.operators.series import Series, with_position
 
@@ -21,7 +21,7 @@ _SLICE_ROWS = 2_048
 
 def with_row_numbers(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add `row_no`, each row's place in a unique order over the whole table, counted from 0."""
-    return _numbered(with_expressions(rows, {"_deck": "0"}), order).drop("_deck")
+    return _numbered(_decked(rows, None), order).drop("_deck")
 
 
 def fold_starts(n_rows: int, n_folds: int = N_FOLDS) -> list[int]:
@@ -37,7 +37,7 @@ def with_contiguous_folds(
 
     With `within`, an integer column with a handful of values, each value's rows are cut on their own.
     """
-    decked = with_expressions(rows, {"_deck": quoted(within) if within else "0"})
+    decked = _decked(rows, within)
     key = ("_deck", *order)
     keys = decked.select(*map(quoted, key))
     sizes = dict(sorted(keys.groupBy("_deck").count().collect()))
@@ -60,5 +60,10 @@ def with_shuffled_folds(
     return with_contiguous_folds(drawn, ("_draw", *keys), n_folds, within).drop("_draw")
 
 
+def _decked(rows: DataFrame, within: str | None) -> DataFrame:
+    """Add `_deck`, the series a row is ranked in. A plain constant would make Spark warn about every short table."""
+    return with_unpushable(rows, "_deck", quoted(within) if within else "0")
+
+
 def _numbered(decked: DataFrame, order: Sequence[str]) -> DataFrame:
     return with_position(decked, Series("_deck", tuple(order)), "row_no", _SLICE_ROWS)

@@ -2,28 +2,32 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
-from firstday.functions.expressions import listed, named, quoted, stacked, text, with_expressions, with_long_projection
+from firstday.functions.expressions import listed, named, quoted, stacked, text, with_expressions
 from firstday.functions.scalars import finite, is_finite
 from firstday.operators.series import Series, with_previous
+from firstday.sources.reports import report_table
 
-# KLL sketches of this size are exact up to that many rows, and beyond it off by about 0.02% of the ranks.
-QUANTILE_SKETCH_SIZE = 16_384
+# KLL sketches of this size are exact up to that many rows, and beyond it off by under 0.04% of the ranks.
+QUANTILE_SKETCH_SIZE = 8_192
 
 # Distinct counts use 2^14 registers, for a standard error under 1%.
 DISTINCT_PRECISION = 14
 
+# Sketches are large, so those of all tasks are first merged in this many lanes and not in one task.
+MERGE_LANES = 1_024
+
 _SERIES_COUNTS = ("n_series", "n_varying_series")
 
 
-def one_row_each(rows: DataFrame, label: str, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
-    """One row per name with that name's aggregates over all rows, from one aggregation; also for no rows."""
+def one_row_each(rows: DataFrame | GroupedData, label: str, aggregates: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """One row per name with that name's aggregates, all from one aggregation. Ungrouped, also for no rows."""
     structs = [
         f"struct({text(name)} AS {label}, {', '.join(f'{sql} AS {column}' for column, sql in columns.items())})"
         for name, columns in aggregates.items()
     ]
-    return rows.selectExpr(f"array({', '.join(structs)}) AS results").selectExpr("inline(results)")
+    return rows.agg(*named({"results": f"array({', '.join(structs)})"})).selectExpr("inline(results)")
 
 
 def fault_counts(rows: DataFrame, columns: Sequence[str], ranges: Mapping[str, str]) -> DataFrame:
@@ -64,6 +68,10 @@ def _sketch(value: str) -> dict[str, str]:
     return {"n_values": f"count({value})", "sketch": f"kll_sketch_agg_double({value}, {QUANTILE_SKETCH_SIZE})"}
 
 
+def _merged_sketch() -> dict[str, str]:
+    return {"n_values": "sum(n_values)", "sketch": f"kll_merge_agg_double(sketch, {QUANTILE_SKETCH_SIZE})"}
+
+
 def _estimates(**wanted: float) -> list[str]:
     return [
         f"IF(n_values > 0, kll_sketch_get_quantile_double(sketch, {probability}D), NULL) AS {name}"
@@ -71,10 +79,15 @@ def _estimates(**wanted: float) -> list[str]:
     ]
 
 
+def _by_lane(rows: DataFrame, *keys: str) -> GroupedData:
+    return with_expressions(rows, {"_lane": f"pmod(spark_partition_id(), {MERGE_LANES})"}).groupBy("_lane", *keys)
+
+
 def sketched_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """`n_values` and estimates of `q1`, `median` and `q3` per column, in one pass and bounded memory."""
-    sketches = rows.selectExpr(stacked(columns)).groupBy("column_name").agg(*named(_sketch("value")))
-    return sketches.selectExpr("column_name", "n_values", *_estimates(q1=0.25, median=0.5, q3=0.75))
+    per_lane = _by_lane(rows.selectExpr(stacked(columns)), "column_name").agg(*named(_sketch("value")))
+    merged = per_lane.groupBy("column_name").agg(*named(_merged_sketch()))
+    return merged.selectExpr("column_name", "n_values", *_estimates(q1=0.25, median=0.5, q3=0.75))
 
 
 def sketched_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -82,13 +95,19 @@ def sketched_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     figures = {}
     for name in columns:
         value = quoted(name)
-        fingerprint = f"IF({value} IS NULL, NULL, xxhash64({value}))"
         figures[name] = _sketch(value) | {
-            "n_distinct": f"hll_sketch_estimate(hll_sketch_agg({fingerprint}, {DISTINCT_PRECISION}))",
+            "seen": f"hll_sketch_agg(IF({value} IS NULL, NULL, xxhash64({value})), {DISTINCT_PRECISION})",
             "min_value": f"min({value})",
             "max_value": f"max({value})",
         }
-    values = with_long_projection(rows, {name: finite(f"CAST({quoted(name)} AS DOUBLE)") for name in columns})
-    return one_row_each(values, "column_name", figures).selectExpr(
-        "column_name", "n_values", "n_distinct", "min_value", *_estimates(p01=0.01, p50=0.5, p99=0.99), "max_value"
-    )
+    overall = _merged_sketch() | {
+        "n_distinct": "hll_sketch_estimate(hll_union_agg(seen))",
+        "min_value": "min(min_value)",
+        "max_value": "max(max_value)",
+    }
+    values = rows.select(*named({name: finite(f"CAST({quoted(name)} AS DOUBLE)") for name in columns}))
+    every_column = report_table(rows.sparkSession, [[name] for name in columns], "column_name string")
+    merged = one_row_each(_by_lane(values), "column_name", figures).groupBy("column_name").agg(*named(overall))
+    profile = every_column.join(merged, "column_name", "left").fillna(0, ["n_values", "n_distinct"])
+    percentiles = _estimates(p01=0.01, p50=0.5, p99=0.99)
+    return profile.selectExpr("column_name", "n_values", "n_distinct", "min_value", *percentiles, "max_value")

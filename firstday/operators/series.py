@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from firstday.functions.expressions import listed, quoted, with_expressions
 from firstday.operators.bounds import BELOW, count_bounds_below, search_bounds, spelled
+from firstday.session import shuffle_partitions
 from firstday.sources.files import source_bytes
 
 # A session setting: series up to this many rows are not worth cutting.
@@ -76,12 +77,12 @@ def find_cuts(rows: DataFrame, series: Series, *, overlap: int = 0, slice_rows:
 
     With an `overlap`, each cut comes with a second bound that lies at least that many rows before it.
     """
-    conf = rows.sparkSession.conf
-    slice_rows = slice_rows or int(conf.get(MIN_SLICE_ROWS_SETTING, "0"))
+    spark = rows.sparkSession
+    slice_rows = slice_rows or int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "0"))
     if not slice_rows and source_bytes(rows) <= SMALL_SOURCE_BYTES:
         return Cuts(series)
     slice_rows = slice_rows or MIN_SLICE_ROWS
-    most_slices = min(SLICES_PER_PARTITION * int(conf.get("spark.sql.shuffle.partitions")), MAX_SLICES)
+    most_slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     per_slice = max(min(MARKS_PER_SLICE, slice_rows), 2 * overlap)
 
     spacing = math.ceil(slice_rows / per_slice)

@@ -14,7 +14,7 @@ from firstday.operators.columns import (
     with_month_indicators,
     with_one_hot,
 )
-from firstday.operators.combine import union_files
+from firstday.operators.combine import repeated, union_files
 from firstday.operators.lags import lag_names, next_lag_cascade, with_lag_cascade, with_row_statistics
 from firstday.operators.series import Series, with_previous
 from firstday.plans.matrix import ModelMatrix
@@ -114,14 +114,7 @@ def recent_history_forecast(
         f"{from_log_scale('recent_mean')} AS forecast",
         f"IF(copy_no > {depth}, copies - {depth}, 1) AS times",
     )
-    return _repeated(forecasts, "times")
-
-
-def _repeated(rows: DataFrame, times: str, run: int = 65_536) -> DataFrame:
-    """Each row as often as its column says, in runs so that no single array gets large."""
-    runs = rows.selectExpr("*", f"explode(sequence(0, {times} - 1, {run})) AS _done")
-    copies = runs.selectExpr("*", f"explode(sequence(1, least({times} - _done, {run}))) AS _copy")
-    return copies.drop(times, "_done", "_copy")
+    return repeated(forecasts, "times")
 
 
 def event_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,11 @@ def build_session(name: str = "firstday", settings: Mapping[str, str] | None = N
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's number of shuffle partitions, which says how large its owner expects the data to be."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def side_by_side(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent steps at once and return their results in order. They keep the caller's job group."""
     with ThreadPoolExecutor(CONCURRENT_STEPS) as pool:

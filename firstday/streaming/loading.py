@@ -14,7 +14,7 @@ from firstday.sources import csv_files
 from firstday.sources.files import child
 from firstday.sources.versioned import AppendTable, KeyedTable
 from firstday.sources.workspace import materialize, output_folder
-from firstday.streaming.runner import CATCH_UP, Pace, run_batches, stream_feed, stream_table
+from firstday.streaming.runner import CATCH_UP, Pace, file_stream, run_batches, stream_feed, stream_table
 
 _QUARANTINE_TYPES = {
     "upload_id": "bigint",
@@ -76,6 +76,17 @@ def stream_csv_ingest(
     return tables.load_log.read()
 
 
+def watch_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
+    """The same for files that land in a folder. Each is read whole and identified by a hash of its path."""
+    files = file_stream(spark, pace).text(csv_dir, wholetext=True)
+    uploads = files.selectExpr(
+        "xxhash64(_metadata.file_path) AS upload_id", "_metadata.file_path AS file_name", "value AS content"
+    )
+    tables = UploadTables(spark, output_dir)
+    run_batches(uploads, tables.load, output_dir, pace)
+    return tables.load_log.read()
+
+
 def stream_panel_upsert(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from firstday.schema import FEED_TYPES, ddl
 from firstday.sources.files import child, is_folder
@@ -21,14 +22,17 @@ class Pace:
 CATCH_UP = Pace()
 
 
+def file_stream(spark: SparkSession, pace: Pace) -> DataStreamReader:
+    """A reader of arriving files. By default, Spark would pass over one stamped a week before the newest."""
+    return spark.readStream.options(maxFilesPerTrigger=pace.files_per_batch, maxFileAge="36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, types: dict[str, str], pace: Pace) -> DataFrame:
     """A table of a data folder as a stream of its Parquet files, with the declared columns."""
     path = table_path(data_dir, name)
     # A file source takes a folder or a pattern, so a single file is given as a pattern that matches only itself.
     source = path if is_folder(spark, path) else f"{path[:-1]}[{path[-1]}]"
-    # By default Spark would pass over a new file whose timestamp is a week older than the newest one's.
-    options = {"maxFilesPerTrigger": pace.files_per_batch, "maxFileAge": "36500d"}
-    return spark.readStream.schema(ddl(types)).options(**options).parquet(source)
+    return file_stream(spark, pace).schema(ddl(types)).parquet(source)
 
 
 def stream_feed(spark: SparkSession, data_dir: str, pace: Pace) -> DataFrame:

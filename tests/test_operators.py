@@ -12,7 +12,7 @@ from firstday import panel
 from firstday.functions.expressions import named
 from firstday.functions.metrics import error_summary
 from firstday.operators.columns import with_one_hot
-from firstday.operators.combine import align
+from firstday.operators.combine import align, repeated
 from firstday.operators.correlation import correlation_matrix, most_correlated
 from firstday.operators.distributions import density_curves, grid_counts, histogram
 from firstday.operators.partials import FAN_IN, aggregate_arrays
@@ -60,6 +60,11 @@ def test_align_keeps_shared_keys_and_rejects_repeated_ones(spark):
         align({"left": left, "right": right.union(right.where("id = 4"))}, ["id"]).collect()
 
 
+def test_rows_are_repeated_across_runs(spark):
+    rows = spark.createDataFrame([("a", 1), ("b", 4), ("c", 9)], "name string, times bigint")
+    assert dict(repeated(rows, "times", run=4).groupBy("name").count().collect()) == {"a": 1, "b": 4, "c": 9}
+
+
 def test_one_hot_refuses_a_column_that_is_no_category(spark):
     with pytest.raises(ValueError, match="more than 10 distinct values"):
         with_one_hot(spark.range(11), "id", max_categories=10)

@@ -1,5 +1,6 @@
 """Streams must end in the same state whatever the arrival order, the batch boundaries and the stops."""
 
+import os
 import random
 import shutil
 from datetime import date, datetime
@@ -64,6 +65,17 @@ def test_uploads_are_loaded_exactly_once(spark, run_interrupted, dirty_dir, tmp_
     assert_same_rows(tables.quarantine.read(), run_sql(ingest_sql.CSV_QUARANTINE, dirty_dir))
 
 
+def test_a_watched_folder_loads_each_file_once_however_old_it_is(spark, tmp_path):
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    (landing / "first.csv").write_text("ID,Date\n1,2016-01-02\n2,someday\n")
+    loading.watch_csv_folder(spark, str(landing), str(tmp_path / "output"))
+    (landing / "second.csv").write_text("Date,ID\n2015-03-04,3")
+    os.utime(landing / "second.csv", (1_000_000, 1_000_000))
+    load_log = loading.watch_csv_folder(spark, str(landing), str(tmp_path / "output")).orderBy("file_name")
+    assert [row[2:5] for row in load_log.collect()] == [(1, 1, date(2016, 1, 2)), (1, 0, date(2015, 3, 4))]
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [

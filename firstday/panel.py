@@ -155,6 +155,13 @@ def event_features(
     return _with_history_and_split(features_where(active, _is_event(job_types)), cutoff)
 
 
+def whole_events(active: DataFrame) -> DataFrame:
+    """The same events for callers who use all columns. Most of a reading then goes around the window, not through."""
+    lagged = event_features(active.select(*EVENT_ID, *LAGGED_LOGS, EVENT_FLAG, JOB_TYPE))
+    others = active.where(IS_FLAGGED).drop(*ASSET_DAY, *LAGGED_LOGS, EVENT_FLAG, JOB_TYPE)
+    return with_logs(lagged.join(others, list(ROW_KEY)), OTHER_LOGS)
+
+
 def with_label(events: DataFrame) -> DataFrame:
     """Add `label`, the log target of train events, and `is_complete`: whether a model can use the event."""
     complete = f"{all_present(FEATURES)} AND (split = 'test' OR log_target IS NOT NULL)"

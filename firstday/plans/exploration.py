@@ -36,7 +36,7 @@ def _active(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _train_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return panel.event_features(_active(spark, data_dir)).where("split = 'train'")
+    return panel.whole_events(_active(spark, data_dir)).where("split = 'train'")
 
 
 def _plotted_events(spark: SparkSession, data_dir: str, columns: tuple[str, ...]) -> DataFrame:
@@ -97,7 +97,8 @@ def approx_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_scaler_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles that scale each feature, estimated in a single pass over the train events."""
-    usable = panel.with_label(_train_events(spark, data_dir)).where("is_complete")
+    events = panel.with_label(panel.event_features(_active(spark, data_dir)))
+    usable = events.where("split = 'train' AND is_complete")
     return sketched_quartiles(usable, panel.FEATURES).selectExpr(
         "column_name AS feature", "n_values AS n_rows", "q1", "median", "q3", "IF(q3 = q1, 1D, q3 - q1) AS divisor"
     )
@@ -126,7 +127,7 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir)
     inputs = Inputs.read(spark, data_dir)
     active = panel.active_readings(inputs)
-    events = materialize(panel.event_features(active))
+    events = materialize(panel.whole_events(active))
     train = events.where("split = 'train'")
     plotted, top = side_by_side(
         spark, [lambda: materialize(train.select(*DISTRIBUTION_COLUMNS, *PAIR_COLUMNS)), lambda: _top(train)]

@@ -119,7 +119,7 @@ def recent_history_forecast(
 
 def event_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event with its reading and all 91 derived columns."""
-    events = panel.event_features(panel.active_readings(Inputs.read(spark, data_dir)))
+    events = panel.whole_events(panel.active_readings(Inputs.read(spark, data_dir)))
     return events.select(*panel.EVENT_ID, "split", *VALUE_COLUMNS, *panel.DERIVED_COLUMNS)
 
 

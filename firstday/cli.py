@@ -105,8 +105,7 @@ def _parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = _parser().parse_args(argv)
     if arguments.command == "list":
-        for name, job in jobs().items():
-            print(f"{name:30}{inspect.getdoc(job).splitlines()[0]}")
+        print("\n".join(f"{name:30}{inspect.getdoc(job).splitlines()[0]}" for name, job in jobs().items()))
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("firstday").setLevel(logging.INFO)

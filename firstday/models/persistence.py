@@ -1,9 +1,13 @@
 """Saving and loading models. A model and all its members make up one JSON document."""
 
+import json
 from abc import abstractmethod
 
 from pyspark.ml import Model
-from pyspark.ml.util import DefaultParamsReader, DefaultParamsWriter, MLReadable, MLReader, MLWritable, MLWriter
+from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
+
+from firstday.sources.files import child
+from firstday.sources.reports import report_table
 
 
 class StoredModel(Model, MLWritable, MLReadable):
@@ -45,7 +49,17 @@ class _Writer(MLWriter):
         self.model = model
 
     def saveImpl(self, path: str) -> None:
-        DefaultParamsWriter.saveMetadata(self.model, path, self.sparkSession, {"fitted": self.model.describe(path)})
+        """Write the metadata file that `pyspark.ml` expects of a stage, with the fitted state inside it."""
+        model, spark = self.model, self.sparkSession
+        metadata = {
+            "class": f"{type(model).__module__}.{type(model).__name__}",
+            "sparkVersion": spark.version,
+            "uid": model.uid,
+            "paramMap": {param.name: value for param, value in model.extractParamMap().items()},
+            "defaultParamMap": {},
+            "fitted": model.describe(path),
+        }
+        report_table(spark, [[json.dumps(metadata)]], "value string").write.text(child(path, "metadata"))
 
 
 class _Reader(MLReader):

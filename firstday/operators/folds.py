@@ -15,13 +15,10 @@ from firstday.operators.series import Series, with_position
 N_FOLDS = 5
 SHUFFLE_SEED = 156
 
-# The whole table is one series here, so it is cut early to keep every core busy.
-_SLICE_ROWS = 2_048
 
-
-def with_row_numbers(rows: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Add `row_no`, each row's place in a unique order over the whole table, counted from 0."""
-    return _numbered(_decked(rows, None), order).drop("_deck")
+def with_row_numbers(rows: DataFrame, order: Sequence[str], at_most: int | None = None) -> DataFrame:
+    """Add `row_no`, the place from 0 in a unique order over the whole table, which has `at_most` so many rows."""
+    return _numbered(_decked(rows, None), order, at_most).drop("_deck")
 
 
 def fold_starts(n_rows: int, n_folds: int = N_FOLDS) -> list[int]:
@@ -45,7 +42,7 @@ def with_contiguous_folds(
         return with_expressions(rows, {"fold": "0"})
     last_places = {deck: {start - 1 for start in fold_starts(size, n_folds)} for deck, size in sizes.items()}
     is_last = looked_up("_deck", {deck: is_one_of("row_no", places) for deck, places in last_places.items()})
-    last_keys = _numbered(keys, order).where(is_last)
+    last_keys = _numbered(keys, order, max(sizes.values())).where(is_last)
     (bounds,) = last_keys.selectExpr(spelled(f"collect_list(struct({listed(key)}))")).first()
     before = {deck: sum(len(places) for other, places in last_places.items() if other < deck) for deck in sizes}
     counted = count_bounds_below(decked, key, bounds, "fold")
@@ -65,5 +62,5 @@ def _decked(rows: DataFrame, within: str | None) -> DataFrame:
     return with_unpushable(rows, "_deck", quoted(within) if within else "0")
 
 
-def _numbered(decked: DataFrame, order: Sequence[str]) -> DataFrame:
-    return with_position(decked, Series("_deck", tuple(order)), "row_no", _SLICE_ROWS)
+def _numbered(decked: DataFrame, order: Sequence[str], longest: int | None) -> DataFrame:
+    return with_position(decked, Series("_deck", tuple(order)), "row_no", longest)

@@ -17,9 +17,9 @@ from firstday.operators.bounds import BELOW, count_bounds_below, search_bounds,
 from firstday.session import shuffle_partitions
 from firstday.sources.files import source_bytes
 
-# A session setting: series up to this many rows are not worth cutting.
+# A session setting: the fewest rows that are worth a slice of their own.
 MIN_SLICE_ROWS_SETTING = "spark.firstday.minSliceRows"
-MIN_SLICE_ROWS = 50_000
+MIN_SLICE_ROWS = 16_384
 
 # Unless that is set, sources up to this size are not searched for long series: one task can take them whole.
 SMALL_SOURCE_BYTES = 8 << 20
@@ -72,16 +72,19 @@ class Cuts:
         return count_bounds_below(rows, self.series.key, self.bounds, SLICE, only=self.is_cut)
 
 
-def find_cuts(rows: DataFrame, series: Series, *, overlap: int = 0, slice_rows: int | None = None) -> Cuts:
+def find_cuts(rows: DataFrame, series: Series, *, overlap: int = 0, longest: int | None = None) -> Cuts:
     """Cut every series that is longer than a task's fair share.
 
     With an `overlap`, each cut comes with a second bound that lies at least that many rows before it.
+    A caller who knows the length of the `longest` series may save the search by passing it.
     """
     spark = rows.sparkSession
-    slice_rows = slice_rows or int(spark.conf.get(MIN_SLICE_ROWS_SETTING, "0"))
-    if not slice_rows and source_bytes(rows) <= SMALL_SOURCE_BYTES:
+    chosen = spark.conf.get(MIN_SLICE_ROWS_SETTING, None)
+    slice_rows = int(chosen or MIN_SLICE_ROWS)
+    if longest is None and not chosen and source_bytes(rows) <= SMALL_SOURCE_BYTES:
+        return Cuts(series)
+    if longest is not None and longest <= 2 * slice_rows:
         return Cuts(series)
-    slice_rows = slice_rows or MIN_SLICE_ROWS
     most_slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)
     per_slice = max(min(MARKS_PER_SLICE, slice_rows), 2 * overlap)
 
@@ -89,10 +92,10 @@ def find_cuts(rows: DataFrame, series: Series, *, overlap: int = 0, slice_rows:
     marks = _marks(rows, series, spacing).persist()
     try:
         lengths = marks.groupBy(quoted(series.entity)).count()
-        total, longest = lengths.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+        total, most = lengths.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
         # The spacing grows with the table, which bounds the number of cuts and of marks to sort.
         stretch = max(1, math.ceil(total / (per_slice * most_slices)))
-        if longest <= 2 * per_slice * stretch:
+        if most <= 2 * per_slice * stretch:
             return Cuts(series)
         return _every_nth(_marks(marks, series, spacing * stretch), series, per_slice, overlap)
     finally:
@@ -149,9 +152,9 @@ def with_running_max(rows: DataFrame, series: Series, column: str, name: str) ->
     return _across_slices(rows, cuts, running, largest, "max", {name: f"greatest({quoted(name)}, _carry)"})
 
 
-def with_position(rows: DataFrame, series: Series, name: str, slice_rows: int | None = None) -> DataFrame:
+def with_position(rows: DataFrame, series: Series, name: str, longest: int | None = None) -> DataFrame:
     """Add each row's place in its series, counted from 0."""
-    cuts = find_cuts(rows, series, slice_rows=slice_rows)
+    cuts = find_cuts(rows, series, longest=longest)
     place = {name: f"CAST(row_number() {series.window(sliced=bool(cuts))} AS BIGINT) - 1"}
     return _across_slices(rows, cuts, place, "count(*)", "sum", {name: f"{quoted(name)} + coalesce(_carry, 0)"})
 

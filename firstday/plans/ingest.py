@@ -19,8 +19,8 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_lines(lines: DataFrame, output_dir: str) -> DataFrame:
     """Parse lines once, write the tables `readings` and `quarantine`, and return the former."""
-    judged = materialize(csv_files.parse_lines(lines))
-    tables = {"readings": csv_files.accepted_rows(judged), "quarantine": csv_files.rejected_lines(judged)}
+    checked = materialize(csv_files.parse_lines(lines))
+    tables = {"readings": csv_files.accepted_rows(checked), "quarantine": csv_files.rejected_lines(checked)}
     writes = [partial(write_table, rows, output_dir, name) for name, rows in tables.items()]
     return side_by_side(lines.sparkSession, writes)[0]
 
@@ -37,8 +37,8 @@ def ingest_folder(spark: SparkSession, csv_path: str, output_dir: str | None = N
 
 def csv_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store every uploaded line that cannot be loaded, with its place and the reason."""
-    judged = csv_files.parse_lines(csv_files.upload_lines(_uploads(spark, data_dir)))
-    return write_table(csv_files.rejected_lines(judged), output_folder(spark, output_dir), "quarantine")
+    checked = csv_files.parse_lines(csv_files.upload_lines(_uploads(spark, data_dir)))
+    return write_table(csv_files.rejected_lines(checked), output_folder(spark, output_dir), "quarantine")
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:

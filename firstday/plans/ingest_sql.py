@@ -4,7 +4,7 @@ from firstday.schema import CSV_NAMES, READING_TYPES
 
 _DECLARED = ", ".join(f"('{CSV_NAMES.get(name, name)}', '{kind}')" for name, kind in READING_TYPES.items())
 
-JUDGED_LINES = rf"""
+CHECKED_LINES = rf"""
 split_lines AS (
     SELECT upload_id, CAST(generate_subscripts(parts, 1) AS BIGINT) AS line_no, unnest(parts) AS raw_line
     FROM (SELECT *, regexp_split_to_array(regexp_replace(content, '^' || chr(65279), ''), '\r?\n') AS parts
@@ -34,7 +34,7 @@ failures AS (
     WHERE is_first AND v IS NOT NULL AND CASE kind WHEN 'date' THEN as_date IS NULL WHEN 'int' THEN as_int IS NULL
         WHEN 'bigint' THEN as_bigint IS NULL ELSE as_double IS NULL END
     GROUP BY ALL),
-judged AS (
+checked AS (
     SELECT upload_id, line_no,
         CASE WHEN len(fields) != len(header) THEN 'field_count'
              WHEN bad_column IS NOT NULL THEN 'bad_value' END AS reason,
@@ -48,14 +48,14 @@ _PIVOTED = ", ".join(
 )
 
 CSV_INGEST = f"""
-WITH {JUDGED_LINES}
+WITH {CHECKED_LINES}
 SELECT upload_id, {_PIVOTED} FROM cells ANTI JOIN failures USING (upload_id, line_no) GROUP BY upload_id, line_no
 """
 
-CSV_QUARANTINE = f"WITH {JUDGED_LINES} SELECT * FROM judged WHERE reason IS NOT NULL"
+CSV_QUARANTINE = f"WITH {CHECKED_LINES} SELECT * FROM checked WHERE reason IS NOT NULL"
 
 CSV_SCHEMA_INFERENCE = f"""
-WITH {JUDGED_LINES},
+WITH {CHECKED_LINES},
 named AS (SELECT upload_id, generate_subscripts(header, 1) AS field_no, unnest(header) AS column_name FROM headers)
 SELECT upload_id, CAST(field_no AS INT) AS field_no, column_name,
     CASE WHEN count(v) = 0 THEN 'empty' WHEN column_name = 'Date' AND count(as_date) = count(v) THEN 'date'

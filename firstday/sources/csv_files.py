@@ -9,13 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from firstday.functions.csv_fields import field_value, is_plain, narrowest_type, parsed, split_fields
 from firstday.functions.expressions import named, text, with_expressions, with_long_projection, with_unpushable
 from firstday.operators.combine import union_all
+from firstday.operators.folds import with_row_numbers
 from firstday.schema import CSV_NAMES, DAY, READING_COLUMNS, READING_TYPES
 from firstday.sources.tables import SchemaError
-from firstday.sources.workspace import as_lookup, materialize
+from firstday.sources.workspace import broadcast_if_small, materialize
 
 # Uploads are dealt to the tasks in runs of this many lines.
 RUN_LINES = 2_000
 
+# The line numbers of one part of a file start this far above those of the part before.
+LINES_PER_PART = 10**12
+
 HEADER_NAMES = tuple(CSV_NAMES.get(name, name) for name in READING_COLUMNS)
 
 _NAME_ARRAY = f"array({', '.join(map(text, HEADER_NAMES))})"
@@ -57,11 +61,11 @@ def upload_lines(uploads: DataFrame) -> DataFrame:
     )
 
 
-def folder_lines(spark: SparkSession, path: str) -> DataFrame:
+def folder_lines(spark: SparkSession, path: str, *, all_columns: bool = False) -> DataFrame:
     """The data lines of one file or a folder of them, which Spark reads in splits.
 
-    `upload_id` is a hash of `file_name`. Adding `lines_before` to `line_no` numbers the lines of all
-    files consecutively, in the order of their names.
+    `upload_id` numbers the files from 0 in the order of their `file_name`. With `all_columns`, every
+    header must name all 29 columns.
     """
     read = spark.read.text(str(path), lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name",
@@ -71,33 +75,37 @@ def folder_lines(spark: SparkSession, path: str) -> DataFrame:
     )
     # Splits and serial numbers may differ between two scans, so both steps below work from one.
     lines = materialize(read)
+    splits = materialize(_described_splits(lines))
+    if all_columns:
+        lacking = splits.selectExpr(*(f"bool_or(layout.places[{i}] < 0)" for i in range(len(HEADER_NAMES)))).first()
+        if faults := [f"{name} is missing" for name, lacks in zip(HEADER_NAMES, lacking) if lacks]:
+            raise SchemaError(path, faults)
+    data = lines.join(broadcast_if_small(splits), ["file_name", "split_start"])
+    return data.where("raw_line != '' AND NOT serial <=> header_serial").selectExpr(
+        "upload_id", "serial + serial_to_line AS line_no", "raw_line", "layout", "file_name"
+    )
+
+
+def _described_splits(lines: DataFrame) -> DataFrame:
+    """Per split: its file's number and layout, how its serial numbers map to lines, and the header if it has it."""
     figures = {
         "first_serial": "min(serial)",
         "n": "count(*)",
         "opening": "min_by(raw_line, serial) FILTER (WHERE raw_line != '')",
         "opening_serial": "min(serial) FILTER (WHERE raw_line != '')",
     }
-    splits = lines.groupBy("file_name", "split_start").agg(*named(figures))
-    # These windows run over one row per split, a list that Spark itself holds whole to plan the scan.
+    splits = materialize(lines.groupBy("file_name", "split_start").agg(*named(figures)))
+    files = with_row_numbers(splits.select("file_name").distinct(), ["file_name"], splits.count())
     in_file = "PARTITION BY file_name ORDER BY split_start"
-    placed = splits.selectExpr(
+    placed = splits.join(files, "file_name").selectExpr(
         "file_name",
         "split_start",
+        "row_no AS upload_id",
         f"sum(n) OVER ({in_file}) - n - first_serial + 1 AS serial_to_line",
-        f"sum(n) OVER (ORDER BY file_name, split_start) - sum(n) OVER ({in_file}) AS lines_before",
         f"first(opening, true) OVER ({in_file}) AS header_line",
         f"IF(count(opening) OVER ({in_file}) = 1, opening_serial, NULL) AS header_serial",
     )
-    laid_out = with_expressions(placed, {"layout": _layout(_header("header_line"))}).drop("header_line")
-    data = lines.join(as_lookup(laid_out), ["file_name", "split_start"])
-    return data.where("raw_line != '' AND NOT serial <=> header_serial").selectExpr(
-        "xxhash64(file_name) AS upload_id",
-        "serial + serial_to_line AS line_no",
-        "raw_line",
-        "layout",
-        "file_name",
-        "lines_before",
-    )
+    return with_expressions(placed, {"layout": _layout(_header("header_line"))}).drop("header_line")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -115,36 +123,28 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     whole = "size(fields) = layout.n_fields"
     typed = with_long_projection(with_long_projection(fields, texts), values)
     leftmost = f"CAST(array_position(layout.places, least({', '.join(failures)})) - 1 AS INT)"
-    judged = with_expressions(typed, {"bad_column": f"IF({whole}, get({_NAME_ARRAY}, {leftmost}), NULL)"})
+    checked = with_expressions(typed, {"bad_column": f"IF({whole}, get({_NAME_ARRAY}, {leftmost}), NULL)"})
     reason = f"CASE WHEN NOT {whole} THEN 'field_count' WHEN bad_column IS NOT NULL THEN 'bad_value' END"
-    verdicts = with_unpushable(judged, "reason", reason).drop("fields", "is_plain", "layout", *texts)
+    verdicts = with_unpushable(checked, "reason", reason).drop("fields", "is_plain", "layout", *texts)
     return with_expressions(verdicts, {"raw_line": "IF(reason IS NULL, NULL, raw_line)"})
 
 
-def accepted_rows(judged: DataFrame) -> DataFrame:
+def accepted_rows(checked: DataFrame) -> DataFrame:
     """The readings among parsed lines."""
-    return judged.where("reason IS NULL").select("upload_id", *READING_COLUMNS)
+    return checked.where("reason IS NULL").select("upload_id", *READING_COLUMNS)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
+def rejected_lines(checked: DataFrame) -> DataFrame:
     """The parsed lines that cannot be loaded, with their place, the reason and their text."""
-    origin = [name for name in ("upload_id", "file_name") if name in judged.columns]
-    return judged.where("reason IS NOT NULL").select(*origin, "line_no", "reason", "bad_column", "raw_line")
+    origin = [name for name in ("upload_id", "file_name") if name in checked.columns]
+    return checked.where("reason IS NOT NULL").select(*origin, "line_no", "reason", "bad_column", "raw_line")
 
 
 def read_csv_readings(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """A training or test file, as readings with a unique `line_no`, and its rejected lines.
-
-    Every header must name all 29 columns, in any order.
-    """
-    lines = folder_lines(spark, path)
-    lacking = lines.selectExpr(*(f"bool_or(layout.places[{i}] < 0)" for i in range(len(HEADER_NAMES)))).first()
-    if any(lacking):
-        missing = "; ".join(f"{name} is missing" for name, lacks in zip(HEADER_NAMES, lacking) if lacks)
-        raise SchemaError(f"{path} does not match its schema: {missing}")
-    judged = materialize(parse_lines(lines))
-    readings = judged.where("reason IS NULL").selectExpr("lines_before + line_no AS line_no", *READING_COLUMNS)
-    return readings, rejected_lines(judged)
+    """A training or test file as readings, and its rejected lines. If it has parts, `line_no` rises across them."""
+    checked = materialize(parse_lines(folder_lines(spark, path, all_columns=True)))
+    line_no = f"upload_id * {LINES_PER_PART} + line_no AS line_no"
+    return checked.where("reason IS NULL").selectExpr(line_no, *READING_COLUMNS), rejected_lines(checked)
 
 
 def infer_types(uploads: DataFrame) -> DataFrame:

@@ -14,6 +14,9 @@ from firstday.sources.files import child
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in another type."""
 
+    def __init__(self, source: str, faults: list[str]):
+        super().__init__(f"{source} does not match its schema: {'; '.join(faults)}")
+
 
 def require_columns(rows: DataFrame, types: Mapping[str, str], source: str) -> DataFrame:
     """Return the rows if they have all declared columns; otherwise name every one that is wrong."""
@@ -24,7 +27,7 @@ def require_columns(rows: DataFrame, types: Mapping[str, str], source: str) -> D
         if found.get(name) != kind
     ]
     if faults:
-        raise SchemaError(f"{source} does not match its schema: {'; '.join(faults)}")
+        raise SchemaError(source, faults)
     return rows
 
 

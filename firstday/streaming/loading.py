@@ -53,8 +53,8 @@ class UploadTables:
 
     def load(self, version: int, uploads: DataFrame) -> None:
         """Load a batch of files. The log is written last, so whatever it lists has been loaded."""
-        judged = materialize(csv_files.parse_lines(csv_files.upload_lines(uploads)))
-        parts = {self.readings: csv_files.accepted_rows(judged), self.quarantine: csv_files.rejected_lines(judged)}
+        checked = materialize(csv_files.parse_lines(csv_files.upload_lines(uploads)))
+        parts = {self.readings: csv_files.accepted_rows(checked), self.quarantine: csv_files.rejected_lines(checked)}
         side_by_side(uploads.sparkSession, [partial(table.append, version, rows) for table, rows in parts.items()])
         figures = {
             "n_accepted": "count_if(reason IS NULL)",
@@ -62,7 +62,7 @@ class UploadTables:
             "first_date": f"min({DAY}) FILTER (WHERE reason IS NULL)",
             "last_date": f"max({DAY}) FILTER (WHERE reason IS NULL)",
         }
-        entries = uploads.drop("content").join(judged.groupBy("upload_id").agg(*named(figures)), "upload_id", "left")
+        entries = uploads.drop("content").join(checked.groupBy("upload_id").agg(*named(figures)), "upload_id", "left")
         self.load_log.append(version, entries.fillna(0, ["n_accepted", "n_rejected"]))
 
 

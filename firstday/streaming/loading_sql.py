@@ -1,13 +1,13 @@
 """The final state of the loading streams, as plain DuckDB SQL over everything that arrived."""
 
-from firstday.plans.ingest_sql import JUDGED_LINES
+from firstday.plans.ingest_sql import CHECKED_LINES
 from firstday.plans.preparation_sql import FEED_READINGS, IS_KEYED
 
 STREAM_CSV_INGEST = f"""
-WITH {JUDGED_LINES}
+WITH {CHECKED_LINES}
 SELECT upload_id, file_name, count(line_no) - count(reason) AS n_accepted, count(reason) AS n_rejected,
     min(as_date) FILTER (reason IS NULL) AS first_date, max(as_date) FILTER (reason IS NULL) AS last_date
-FROM csv_uploads LEFT JOIN judged USING (upload_id)
+FROM csv_uploads LEFT JOIN checked USING (upload_id)
 LEFT JOIN (FROM cells WHERE name = 'Date' AND is_first) USING (upload_id, line_no)
 GROUP BY upload_id, file_name
 """

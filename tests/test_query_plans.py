@@ -6,6 +6,7 @@ import re
 
 import pytest
 
+from firstday import panel
 from firstday.operators.combine import from_earliest_on
 from firstday.operators.repair import relocate_flags
 from firstday.plans import features, preparation, quality, validation
@@ -19,7 +20,11 @@ def plan_of(rows) -> str:
     return printed.getvalue()
 
 
-@pytest.mark.parametrize("job", [features.lag_cascade, features.lag_statistics, features.event_feature_table])
+def model_events(spark, data_dir):
+    return panel.event_features(preparation.active_panel(spark, data_dir))
+
+
+@pytest.mark.parametrize("job", [features.lag_cascade, features.lag_statistics, model_events])
 def test_features_take_one_shuffle_of_the_readings_even_with_cuts(spark, dirty_dir, short_slices, job):
     plan = plan_of(job(spark, dirty_dir))
     assert len(re.findall(r"hashpartitioning\(asset_id#\d+L, _slice", plan)) == 1
@@ -28,6 +33,15 @@ def test_features_take_one_shuffle_of_the_readings_even_with_cuts(spark, dirty_d
     assert not re.search("Python|SinglePartition|NestedLoop|Cartesian", plan)
 
 
+def test_the_wide_event_table_sends_only_narrow_rows_through_its_window(spark, dirty_dir, short_slices):
+    plan = plan_of(features.event_feature_table(spark, dirty_dir))
+    [shuffled] = re.findall(r"Input .*\nArguments: hashpartitioning\(asset_id#\d+L, _slice", plan)
+    assert set(re.findall(r"var\d+", shuffled)) == {"var1", "var16", "var27"}
+    assert len(re.findall(r"^\(\d+\) Window$", plan, re.MULTILINE)) == 1
+    assert plan.count("readings_train.parquet") == 2
+    assert not re.search("Python|SinglePartition|NestedLoop|Cartesian", plan)
+
+
 def test_only_the_needed_columns_are_read(spark, dirty_dir):
     plan = plan_of(preparation.select_events(spark, dirty_dir))
     assert set(re.findall(r"(var\d+):", plan)) == {"var16", "var27"}

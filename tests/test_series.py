@@ -96,7 +96,7 @@ def test_the_first_folds_take_the_leftover_rows(spark, n_rows, sizes):
     assert sorted(row.fold for row in with_shuffled_folds(spark.range(n_rows), ["id"]).collect()) == folds
 
 
-def test_shuffled_folds_depend_on_keys_and_seed_alone(spark):
+def test_shuffled_folds_depend_on_keys_and_seed_alone(spark, short_slices):
     def folds(rows, seed=156):
         return with_shuffled_folds(rows, ["id"], seed=seed).toPandas().set_index("id").fold.sort_index()
 

@@ -14,7 +14,7 @@ from firstday.operators.columns import nullify_non_finite
 from firstday.plans import exploration, ingest, ingest_sql, quality, refresh, refresh_sql, stacking
 from firstday.schema import CSV_NAMES
 from firstday.sources import versioned
-from firstday.sources.csv_files import read_csv_readings
+from firstday.sources.csv_files import LINES_PER_PART, read_csv_readings
 from firstday.sources.tables import SchemaError, read_train
 from firstday.sources.versioned import KeyedTable
 from tests.brute_force import matrix_of
@@ -40,7 +40,7 @@ def write_csv(table, path):
     return str(path)
 
 
-def test_a_folder_is_judged_like_the_same_files_uploaded(spark, dirty_dir, short_splits, tmp_path):
+def test_a_folder_loads_like_the_same_files_uploaded(spark, dirty_dir, short_splits, tmp_path):
     (tmp_path / "csv").mkdir()
     for upload in pq.read_table(Path(dirty_dir) / "csv_uploads.parquet").to_pylist():
         (tmp_path / "csv" / f"{upload['upload_id']}.csv").write_bytes((upload["content"] or "").encode())
@@ -57,7 +57,8 @@ def test_readings_keep_their_values_and_order_through_csv_parts(spark, dirty_dir
     write_csv(table.slice(0, 1000), tmp_path / "part-0.csv")
     write_csv(table.slice(1000), tmp_path / "part-1.csv")
     readings, rejected = read_csv_readings(spark, str(tmp_path))
-    without_headers = readings.selectExpr("line_no - IF(line_no > 1001, 2, 1) AS line_no", *readings.columns[1:])
+    renumbered = f"line_no - 1 - IF(line_no > {LINES_PER_PART}, {LINES_PER_PART} - 1000, 0) AS line_no"
+    without_headers = readings.selectExpr(renumbered, *readings.columns[1:])
     assert rejected.isEmpty()
     assert_same_rows(without_headers, nullify_non_finite(read_train(spark, dirty_dir)), tolerance=0)
 

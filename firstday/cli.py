@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from firstday.plans import (
     stacking,
     validation,
 )
+from firstday.schema import CUTOFF, FORECAST_JOB_TYPE
 from firstday.session import build_session
 from firstday.sources.sinks import write_table
 from firstday.streaming import events, loading, refitting
@@ -48,7 +50,9 @@ def _parameters(function: Callable) -> list[str]:
 
 def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
     inputs = ingest.load_inputs(spark, arguments.train, arguments.test, arguments.corrections, arguments.output)
-    run = stacking.run_forecast(inputs, arguments.output, compare=arguments.compare)
+    run = stacking.run_forecast(
+        inputs, arguments.output, compare=arguments.compare, job_type=arguments.job_type, cutoff=arguments.cutoff
+    )
     if run.comparison is not None:
         run.comparison.orderBy("mape").show(truncate=False)
     print(f"train events: {run.n_train}")
@@ -82,6 +86,8 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--corrections", help="flags to move in the training readings, in either format")
     forecast.add_argument("--output", required=True, help="folder for the forecasts, the model and the side tables")
     forecast.add_argument("--compare", action="store_true", help="also cross-validate all seven models")
+    forecast.add_argument("--job-type", type=int, default=FORECAST_JOB_TYPE, help="maintenance type to forecast")
+    forecast.add_argument("--cutoff", type=date.fromisoformat, default=CUTOFF, help="first day to forecast")
     forecast.set_defaults(action=_forecast)
 
     load = commands.add_parser("ingest", help="load CSV files into a typed table and a quarantine")

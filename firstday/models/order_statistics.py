@@ -10,7 +10,7 @@ import math
 import numpy as np
 
 from firstday.models.training import TrainingSets
-from firstday.operators.partials import Arrays, Keyed
+from firstday.operators.partials import FAN_IN, Arrays, Keyed
 
 PROBES_PER_FEATURE = 768
 
@@ -95,4 +95,6 @@ def _probe(training: TrainingSets, bounds: dict[int, tuple[np.ndarray, np.ndarra
     def merge(left: Arrays, right: Arrays) -> Arrays:
         return left[0] + right[0], np.maximum(left[1], right[1]), np.minimum(left[2], right[2])
 
-    return training.blocks.aggregate(answer, merge)
+    # Every task answers for nearly every set, so the answers of many sets are merged on the executors.
+    on_executors = dict.fromkeys(bounds, tuple) if len(bounds) > FAN_IN else None
+    return training.blocks.aggregate(answer, merge, on_executors)

@@ -20,7 +20,7 @@ from firstday.session import side_by_side
 from firstday.sources.reports import report_table
 from firstday.sources.sinks import write_table
 from firstday.sources.tables import Inputs, read_train
-from firstday.sources.workspace import materialize, output_folder
+from firstday.sources.workspace import materialize, materialize_columns, output_folder
 
 NUMERIC_COLUMNS = (ASSET, *VALUE_COLUMNS, *panel.DERIVED_COLUMNS)
 TOP_COLUMNS = 20
@@ -65,7 +65,7 @@ def top_correlated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def correlation_dense(spark: SparkSession, data_dir: str) -> DataFrame:
     """The correlations among those 20 columns over one common set of rows, the events that models fit on."""
-    train = materialize(_train_events(spark, data_dir))
+    train = materialize_columns(_train_events(spark, data_dir))
     return _dense(train, _top(train))
 
 
@@ -127,7 +127,7 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
     folder = output_folder(spark, output_dir)
     inputs = Inputs.read(spark, data_dir)
     active = panel.active_readings(inputs)
-    events = materialize(panel.whole_events(active))
+    events = materialize_columns(panel.whole_events(active))
     train = events.where("split = 'train'")
     plotted, top = side_by_side(
         spark, [lambda: materialize(train.select(*DISTRIBUTION_COLUMNS, *PAIR_COLUMNS)), lambda: _top(train)]

@@ -7,13 +7,13 @@ from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from firstday import panel
-from firstday.functions.expressions import looked_up, named, with_expressions
+from firstday.functions.expressions import looked_up, named
 from firstday.models import presets
 from firstday.models.base import RegressionModel
-from firstday.models.ensembles import mean_of
+from firstday.models.ensembles import Averaging
 from firstday.models.predictors import Scaling
 from firstday.models.scaling import robust_scalings
-from firstday.models.scoring import with_chosen_values, with_values
+from firstday.models.scoring import with_chosen_values
 from firstday.models.training import TrainingSets
 from firstday.models.validation import on_original_scale
 from firstday.operators.combine import align, union_all
@@ -59,9 +59,10 @@ def boosted_trees_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def average_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five base forecasts and their average, which is taken on the log scale."""
     matrix = ModelMatrix.read(spark, data_dir).if_fittable()
-    models = matrix.fit(presets.base_models())
-    values = with_expressions(with_values(matrix.rows, models), {"prediction": mean_of(list(models))})
-    names = [*models, "prediction"]
+    ensemble = Averaging(presets.base_models())
+    average = matrix.fit_forecaster(ensemble).inner
+    values = average.score_with_members(matrix.rows, "features", "prediction", list(ensemble.members))
+    names = [*ensemble.members, "prediction"]
     return on_original_scale(values, names).select(*ROW_KEY, "split", *names)
 
 

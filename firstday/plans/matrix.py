@@ -15,7 +15,7 @@ from firstday.operators.folds import N_FOLDS, with_contiguous_folds
 from firstday.schema import ROW_KEY
 from firstday.sources.files import child
 from firstday.sources.tables import Inputs
-from firstday.sources.workspace import materialize
+from firstday.sources.workspace import materialize_columns
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +34,7 @@ class ModelMatrix:
         """Store what models need of an event table, setting aside events that lack a feature or label."""
         columns = dict.fromkeys([*panel.EVENT_ID, "split", "target", "label", *panel.FEATURES, *extra_columns])
         counts = {"n_train": "count_if(is_complete AND split = 'train')", "n_incomplete": "count_if(NOT is_complete)"}
-        stored = materialize(panel.with_label(events).select(*columns, "is_complete"))
+        stored = materialize_columns(panel.with_label(events).select(*columns, "is_complete"))
         n_train, n_incomplete = stored.select(*named(counts)).first()
         log.info("%d train events; %d events set aside for a missing feature or label", n_train, n_incomplete)
         complete = panel.with_feature_vector(stored.where("is_complete").drop("is_complete"))

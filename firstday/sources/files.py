@@ -31,6 +31,12 @@ def complete_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or [])
 
 
+def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
+    """Have a folder that this application made for itself removed when it ends."""
+    file_system, location = _locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+
+
 def source_bytes(rows: DataFrame) -> int:
     """The size of everything that a DataFrame reads, as far as Spark knows it without running a job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -6,10 +6,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstday.sources.files import child, source_bytes
+from firstday.sources.files import child, remove_at_exit, source_bytes
+from firstday.sources.sinks import write_table
 
 MAX_BROADCAST_ROWS = 1_000_000
 TINY_SOURCE_BYTES = 256 << 10
+COLUMNAR_SOURCE_BYTES = 64 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,7 +29,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None) -> str:
     """The folder that the caller chose for a job's outputs, or else a new one in the shared folder."""
-    return str(chosen) if chosen else child(shared_folder(spark), f"firstday-{uuid.uuid4().hex}")
+    return str(chosen) if chosen else _new_folder(spark)
+
+
+def _new_folder(spark: SparkSession) -> str:
+    return child(shared_folder(spark), f"firstday-{uuid.uuid4().hex}")
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -36,6 +42,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_columns(rows: DataFrame) -> DataFrame:
+    """The same for a wide table that is read many times, often for a few columns only.
+
+    Unless its sources are small it is kept as Parquet, in a new folder that goes when the application ends.
+    """
+    if source_bytes(rows) <= COLUMNAR_SOURCE_BYTES:
+        return materialize(rows)
+    folder = _new_folder(rows.sparkSession)
+    stored = write_table(rows, folder, "rows")
+    remove_at_exit(rows.sparkSession, folder)
+    return stored
+
+
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
     """Mark a stored table of narrow rows for broadcast, but only if a count shows that it is small."""
     return F.broadcast(stored) if stored.count() <= MAX_BROADCAST_ROWS else stored

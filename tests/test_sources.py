@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from types import SimpleNamespace
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -11,9 +12,9 @@ from firstday import cli
 from firstday.event_store import EventStore
 from firstday.models import presets
 from firstday.operators.columns import nullify_non_finite
-from firstday.plans import exploration, ingest, ingest_sql, quality, refresh, refresh_sql, stacking
+from firstday.plans import exploration, features, ingest, ingest_sql, quality, refresh, refresh_sql, stacking
 from firstday.schema import CSV_NAMES
-from firstday.sources import versioned
+from firstday.sources import versioned, workspace
 from firstday.sources.csv_files import LINES_PER_PART, read_csv_readings
 from firstday.sources.tables import SchemaError, read_train
 from firstday.sources.versioned import KeyedTable
@@ -73,6 +74,20 @@ def test_missing_and_mistyped_columns_are_named(spark, dirty_dir, tmp_path):
         quality.panel_validation(spark, str(tmp_path))
 
 
+def test_a_large_matrix_is_kept_as_parquet_in_the_shared_folder(spark, dirty_dir, monkeypatch):
+    monkeypatch.setattr(workspace, "COLUMNAR_SOURCE_BYTES", 0)
+    monkeypatch.setattr(workspace, "TINY_SOURCE_BYTES", 0)
+    matrix = features.model_matrix(spark, dirty_dir)
+    assert matrix.inputFiles() and all(workspace.shared_folder(spark) in path for path in matrix.inputFiles())
+    assert_same_rows(matrix, run_sql(STATED[features.model_matrix], dirty_dir))
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        workspace.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
 def test_a_keyed_table_ignores_unfinished_and_repeated_merges(spark, tmp_path, monkeypatch):
     def rows(*pairs):
         return spark.createDataFrame(pairs, "id int, value string")

@@ -72,7 +72,8 @@ class EventStore:
 
     def _readings_around(self, version: int) -> DataFrame:
         """For assets with readings in this version: those `since` the earliest, and enough before for the lags."""
-        counts = union_all([self._months.read(before=version).drop("first_day"), self._months.added_by(version)])
+        fresh = self._months.added_by(version)
+        counts = union_all([fresh, self._months.read(before=version).join(fresh, ASSET, "left_semi").drop("first_day")])
         later = f"PARTITION BY {ASSET} ORDER BY month DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
         needed = materialize(
             counts.groupBy(ASSET, "month")

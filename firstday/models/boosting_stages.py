@@ -16,6 +16,7 @@ from firstday.operators.partials import Arrays
 N_LOTS = 10
 HELD_OUT = N_LOTS
 
+# What a random draw is for; each purpose has a stream of its own.
 _BAGS, _FEATURES, _ROOTS, _TIPS = range(4)
 
 
@@ -57,6 +58,7 @@ class Stage:
 
     @classmethod
     def after(cls, trees: Trees, settings: Settings, n_features: int) -> "Stage":
+        """The stage that follows these trees. Its draws depend only on the seed and on how many there are."""
         first = len(trees.side)
         bag_numbers = np.arange(first, min(first + settings.stage_rounds, settings.n_rounds)) // settings.bag_rounds
         dealer = np.random.default_rng([settings.seed, _BAGS, bag_numbers[0]])
@@ -163,6 +165,7 @@ class Stage:
         held-out rows at the start, and how each round changed these two.
         """
         shared, sums, squares = overlaps
+        # Proposal p is tip p on its branch. Column p of `regions` numbers all rows, that branch and that tip.
         roots = branches[tips[:, 0]]
         regions = np.stack([np.zeros(len(tips), int), 1 + tips[:, 0], 1 + len(branches) + np.arange(len(tips))])
         has_root, has_tip = ((self.subsets[..., None] == used).any(axis=1) for used in (roots[:, 0], tips[:, 1]))
@@ -170,17 +173,23 @@ class Stage:
         for bag, allowed in zip(self.bags, has_root & has_tip):
             options = np.flatnonzero(allowed)
             count, total = (lots[bag].sum(axis=0)[regions[:, options]].astype(float) for lots in (shared[:, 0], sums))
-            gains = self.settings.gain(count[1:], total[1:], count[:2] - count[1:], total[:2] - total[1:])
-            gains *= gains[0] > 0
-            best = gains.sum(axis=0).argmax()
-            steps = self._steps(count[:, best], total[:, best], np.count_nonzero(gains[:, best]))
+            best, gains = self._best_option(count, total)
+            steps = self._steps(count[:, best], total[:, best], np.count_nonzero(gains))
             root, tip, own = roots[options[best]], tips[options[best]], regions[:, options[best]]
+            table.append((root[0], tip[1], root[1], tip[2], root[2], *steps, *gains))
+            # Every region's residual sum falls by each step times the rows it shares with that step's region.
             removed = np.einsum("r,lrm->lm", steps, shared[:, own])
             changes.append((removed[:, own] - 2.0 * sums[:, own]) @ steps)
             sums = sums - removed
-            table.append((root[0], tip[1], root[1], tip[2], root[2], *steps, *gains[:, best]))
         return np.array(table), _fitted_and_held_out(squares), _fitted_and_held_out(np.array(changes))
 
+    def _best_option(self, count: np.ndarray, total: np.ndarray) -> tuple[int, np.ndarray]:
+        """The column of nested regions whose two splits gain most, and these gains. A second split needs a first."""
+        gains = self.settings.gain(count[1:], total[1:], count[:2] - count[1:], total[:2] - total[1:])
+        gains *= gains[0] > 0
+        best = gains.sum(axis=0).argmax()
+        return best, gains[:, best]
+
     def _steps(self, count: np.ndarray, total: np.ndarray, n_splits: int) -> np.ndarray:
         """What a tree adds to all rows, its branch and its tip, given the rows and residual sums of these."""
         steps = np.zeros(3, np.int64)

@@ -40,12 +40,14 @@ def minimise_with_l1(quadratic: np.ndarray, linear: np.ndarray, penalty: float)
     """
     weights, signs = np.zeros(len(linear)), np.zeros(len(linear))
     for _ in range(100 * len(linear) + 1):
+        # Activate the unused weight that pulls hardest against the penalty, if any does.
         pull = linear - quadratic @ weights
         noise = _TOLERANCE * (np.abs(linear) + np.abs(quadratic) @ np.abs(weights))
         excess = np.where((signs == 0) & (np.diag(quadratic) > 0), np.abs(pull) - penalty - noise, 0)
         if not (excess > 0).any():
             return weights
         signs[excess.argmax()] = np.sign(pull[excess.argmax()])
+        # Walk towards the optimum for these signs, dropping each weight that would change sign on the way.
         while signs.any():
             active = np.flatnonzero(signs)
             goal = np.linalg.solve(quadratic[np.ix_(active, active)], linear[active] - penalty * signs[active])

@@ -37,13 +37,14 @@ def with_contiguous_folds(
     decked = _decked(rows, within)
     key = ("_deck", *order)
     keys = decked.select(*map(quoted, key))
-    sizes = dict(sorted(keys.groupBy("_deck").count().collect()))
+    sizes = dict(keys.groupBy("_deck").count().collect())
     if not sizes:
         return with_expressions(rows, {"fold": "0"})
     last_places = {deck: {start - 1 for start in fold_starts(size, n_folds)} for deck, size in sizes.items()}
     is_last = looked_up("_deck", {deck: is_one_of("row_no", places) for deck, places in last_places.items()})
     last_keys = _numbered(keys, order, max(sizes.values())).where(is_last)
     (bounds,) = last_keys.selectExpr(spelled(f"collect_list(struct({listed(key)}))")).first()
+    # A row's fold is the number of folds that end before it, less those of the earlier decks.
     before = {deck: sum(len(places) for other, places in last_places.items() if other < deck) for deck in sizes}
     counted = count_bounds_below(decked, key, bounds, "fold")
     return with_expressions(counted, {"fold": f"fold - {looked_up('_deck', before)}"}).drop("_deck")

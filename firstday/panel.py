@@ -32,7 +32,7 @@ from firstday.schema import (
     FORECAST_JOB_TYPE,
     IS_FLAGGED,
     JOB_TYPE,
-    READING_COLUMNS,
+    READING_TYPES,
     ROW_KEY,
     TEST_FILE,
     TRAIN_FILE,
@@ -88,9 +88,11 @@ FEATURE_SOURCES = (*EVENT_ID, "var1", "var2", "var3", "var20", EVENT_FLAG, JOB_T
 
 
 def combined_files(train: DataFrame, test: DataFrame) -> DataFrame:
-    """Both files as one table, with null for whatever is not finite."""
+    """Both files as one table, with null for whatever is absent or not finite."""
     both = union_files({TRAIN_FILE: train, TEST_FILE: test})
-    return nullify_non_finite(both.select(*ROW_KEY, *READING_COLUMNS))
+    present = set(both.columns)
+    columns = [name if name in present else f"CAST(NULL AS {kind}) AS {name}" for name, kind in READING_TYPES.items()]
+    return nullify_non_finite(both.selectExpr(*ROW_KEY, *columns))
 
 
 def drop_downtime(readings: DataFrame) -> DataFrame:
@@ -110,17 +112,13 @@ def with_history(readings: DataFrame, series: Series = ASSET_SERIES) -> DataFram
 
 
 def with_derived_columns(lagged: DataFrame) -> DataFrame:
-    """Add what follows from a row and its lags alone: statistics, changes, logs and month indicators."""
+    """Add what follows from a row and its lags alone: statistics, changes, months, and logs of the columns it has."""
     rows = with_expressions(with_row_statistics(lagged, SUMMARISED_LAGS), CHANGES)
     present = set(lagged.columns)
     return with_month_indicators(with_logs(rows, [column for column in OTHER_LOGS if column in present]), DAY)
 
 
-def _is_event(job_types: Sequence[int]) -> str:
-    return f"({EVENT_FLAG} = 1 AND {is_one_of(JOB_TYPE, job_types)})"
-
-
-def _with_history_and_split(flagged: DataFrame, cutoff: date) -> DataFrame:
+def _as_events(flagged: DataFrame, cutoff: date) -> DataFrame:
     """Keep the flagged readings that have a previous target, and `split` them by date."""
     events = flagged.where("target_1 IS NOT NULL")
     return with_expressions(events, {"split": f"IF({DAY} < DATE '{cutoff}', 'train', 'test')"})
@@ -136,7 +134,7 @@ def events_with_previous(active: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     """The events with only the date and target of the reading before, which is cheaper than all features."""
     previous = {"previous_date": (DAY, 1), "target_1": ("target", 1)}
     lagged = with_previous(_lightened(active, IS_FLAGGED), ASSET_SERIES, previous)
-    return _with_history_and_split(lagged.where(IS_FLAGGED), cutoff)
+    return _as_events(lagged.where(IS_FLAGGED), cutoff)
 
 
 def features_where(active: DataFrame, is_wanted: str) -> DataFrame:
@@ -152,7 +150,8 @@ def event_features(
     active: DataFrame, job_types: Sequence[int] = (FORECAST_JOB_TYPE,), cutoff: date = CUTOFF
 ) -> DataFrame:
     """The first days after maintenance that have history, with every derived column."""
-    return _with_history_and_split(features_where(active, _is_event(job_types)), cutoff)
+    is_flagged = f"({EVENT_FLAG} = 1 AND {is_one_of(JOB_TYPE, job_types)})"
+    return _as_events(features_where(active, is_flagged), cutoff)
 
 
 def whole_events(active: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from firstday.schema import (
     TEST_FILE,
     VALUE_COLUMNS,
 )
-from firstday.sources.tables import Inputs, read_corrections, read_table, read_test, read_train
+from firstday.sources.tables import Inputs, read_corrections, read_table, read_train
 
 
 def relocate_event_flags(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,8 +35,12 @@ def keyed_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def union_panels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both files as one table, so that the lags of test readings can reach into the training history."""
-    return panel.combined_files(read_train(spark, data_dir), read_test(spark, data_dir))
+    """Both files as one table, so that the lags of test readings can reach into the training history.
+
+    Columns are matched by name, and one that a file lacks is null in its rows.
+    """
+    files = (read_table(spark, data_dir, name, {"line_no": "bigint"}) for name in ("readings_train", "readings_test"))
+    return panel.combined_files(*files)
 
 
 def active_panel(spark: SparkSession, data_dir: str) -> DataFrame:

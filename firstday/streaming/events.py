@@ -8,6 +8,7 @@ from firstday.functions.expressions import named, with_expressions
 from firstday.functions.metrics import error_summary, mape
 from firstday.models import presets
 from firstday.models.base import RegressionModel
+from firstday.operators.combine import from_earliest_on
 from firstday.plans.matrix import ModelMatrix, save_model
 from firstday.schema import ASSET_DAY, DAY
 from firstday.session import side_by_side
@@ -88,11 +89,9 @@ def stream_error_monitor(
     def recount(version: int, messages: DataFrame) -> None:
         forecasts.advance(version, messages)
         touched = forecasts.table.changed_by(version).select(*named(month)).distinct()
-        (earliest,) = touched.selectExpr("min(month_start)").first()
-        if earliest:
-            recent = with_expressions(forecasts.table.read().where(f"{DAY} >= DATE '{earliest}'"), month)
-            figures = touched.join(recent.groupBy("month_start").agg(*named(errors)), "month_start", "left")
-            monthly.merge(version, figures, delete_where="n_scored IS NULL")
+        recent = from_earliest_on(forecasts.table.read(), touched.withColumnRenamed("month_start", DAY), DAY)
+        figures = touched.join(recent.groupBy(*named(month)).agg(*named(errors)), "month_start", "left")
+        monthly.merge(version, figures, delete_where="n_scored IS NULL")
 
     run_batches(stream_feed(spark, data_dir, pace), recount, folder, pace)
     return monthly.read()

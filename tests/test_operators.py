@@ -4,11 +4,11 @@ from datetime import date
 
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import SparkRuntimeException
 
-from firstday import panel
 from firstday.functions.expressions import named
 from firstday.functions.metrics import error_summary
 from firstday.operators.columns import with_one_hot
@@ -41,9 +41,12 @@ def test_a_moved_flag_makes_the_event_and_downtime_is_skipped(spark, tmp_path):
     assert preparation.select_events(spark, data_dir).collect() == [(1, 4, 1, day(4), "train", 70, day(1), 50)]
 
 
-def test_files_are_combined_by_column_name(spark):
-    rows = spark.createDataFrame(fleet.as_table("readings_train", fleet.numbered([fleet.reading(1, day(1), 5.0)])))
-    first, second = sorted(panel.combined_files(rows, rows.select(*reversed(rows.columns)).drop("var7")).collect())
+def test_files_are_combined_by_column_name(spark, tmp_path):
+    train = fleet.as_table("readings_train", fleet.numbered([fleet.reading(1, day(1), 5.0)])).drop_columns("var8")
+    pq.write_table(train, tmp_path / "readings_train.parquet")
+    pq.write_table(train.select(train.column_names[::-1]).drop_columns("var7"), tmp_path / "readings_test.parquet")
+    first, second = sorted(preparation.union_panels(spark, str(tmp_path)).collect())
+    assert (first.var7, first.var8) == (1.5, None)
     assert second.asDict() == first.asDict() | {"file_no": 2, "var7": None}
 
 

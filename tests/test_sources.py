@@ -1,6 +1,7 @@
 """Reading CSV folders, versioned tables, reruns, and the command line."""
 
 import shutil
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -14,7 +15,7 @@ from firstday.models import presets
 from firstday.operators.columns import nullify_non_finite
 from firstday.plans import exploration, features, ingest, ingest_sql, quality, refresh, refresh_sql, stacking
 from firstday.schema import CSV_NAMES
-from firstday.sources import versioned, workspace
+from firstday.sources import csv_files, versioned, workspace
 from firstday.sources.csv_files import LINES_PER_PART, read_csv_readings
 from firstday.sources.tables import SchemaError, read_train
 from firstday.sources.versioned import KeyedTable
@@ -41,6 +42,41 @@ def write_csv(table, path):
     return str(path)
 
 
+def test_csv_lines_are_typed_or_rejected_with_their_reason(spark):
+    # A file made up for the test, with one quirk or fault per line.
+    lines = [
+        '\ufefftarget, "ID" ,note,Date,var0,target',
+        '1e2,48000000001,"a, ""b""",2016-02-29,+7.0,ignored',
+        "",
+        ' .5 ,"-0",,NA,-inf,',
+        "1,2,,2015-02-29,x,",
+        "1e999,2,,,,",
+        "1,2,,,2147483648,",
+        "1,2,,,7.5,",
+        "1,2,,,",
+        " ",
+    ]
+    uploads = spark.createDataFrame([(1, "\r\n".join(lines))], "upload_id bigint, content string")
+    checked = csv_files.parse_lines(csv_files.upload_lines(uploads))
+    accepted = csv_files.accepted_rows(checked).select("target", "asset_id", "reading_date", "var0", "var1")
+    assert sorted(accepted.collect()) == [(0.5, 0, None, None, None), (100, 48000000001, date(2016, 2, 29), 7, None)]
+    assert sorted(csv_files.rejected_lines(checked).drop("upload_id").collect()) == [
+        (5, "bad_value", "Date", lines[4]),
+        (6, "bad_value", "target", lines[5]),
+        (7, "bad_value", "var0", lines[6]),
+        (8, "bad_value", "var0", lines[7]),
+        (9, "field_count", None, lines[8]),
+        (10, "field_count", None, lines[9]),
+    ]
+
+
+def test_a_long_upload_keeps_its_line_numbers_across_runs(spark):
+    n_lines = 2 * csv_files.RUN_LINES
+    content = "\n".join(["", "ID", *map(str, range(3, n_lines + 3))])
+    uploads = spark.createDataFrame([(1, content)], "upload_id bigint, content string")
+    assert csv_files.parse_lines(csv_files.upload_lines(uploads)).where("asset_id = line_no").count() == n_lines
+
+
 def test_a_folder_loads_like_the_same_files_uploaded(spark, dirty_dir, short_splits, tmp_path):
     (tmp_path / "csv").mkdir()
     for upload in pq.read_table(Path(dirty_dir) / "csv_uploads.parquet").to_pylist():

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.ml.param import TypeConverters
 
 from firstday.models.base import FunctionModel, RegressionModel, Regressor, param
+from firstday.models.linear import solve_balanced
 from firstday.models.predictors import Quadratic, Scaling
 from firstday.models.scaling import robust_scalings
 from firstday.models.training import TrainingSets
@@ -64,9 +65,7 @@ class Gram:
         n_features = len(self.scaling.center)
         lengths = monomial_lengths(n_features, coef0)
         system = self.matrix[:-1, :-1] * np.outer(lengths, lengths) + alpha * np.eye(len(lengths))
-        # Monomials of unscaled features differ by many orders of magnitude; a unit diagonal evens that out.
-        even = 1 / np.sqrt(np.diag(system))
-        weights = even * np.linalg.solve(system * np.outer(even, even), even * lengths * self.matrix[:-1, -1])
+        weights = solve_balanced(system, lengths * self.matrix[:-1, -1])
         form = np.zeros((n_features + 1, n_features + 1))
         form[_monomials(n_features)] = lengths * weights
         return Quadratic(self.scaling, form)

@@ -32,6 +32,17 @@ def scaled_moments(training: TrainingSets) -> list[tuple[np.ndarray, np.ndarray]
     return moments
 
 
+def solve_balanced(matrix: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Solve a positive definite system whose rows may differ by many orders of magnitude."""
+    even = 1 / np.sqrt(np.diag(matrix))
+    balanced = matrix * np.outer(even, even)
+    try:
+        return even * np.linalg.solve(balanced, even * right)
+    except np.linalg.LinAlgError:
+        # One absurd reading can swamp the penalty in rounding and leave two lags of it indistinguishable.
+        return even * np.linalg.lstsq(balanced, even * right)[0]
+
+
 def minimise_with_l1(quadratic: np.ndarray, linear: np.ndarray, penalty: float) -> np.ndarray:
     """The w that minimises w'Qw / 2 - linear'w + penalty * |w|, with unused weights exactly 0.
 

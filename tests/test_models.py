@@ -104,6 +104,17 @@ def test_the_l1_solver_is_optimal_also_for_collinear_features(seed, n_rows, pena
     assert (np.abs(pull) < penalty + 1e-7).all()
 
 
+def test_huber_reaches_its_optimum_despite_wild_features(spark, caplog):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(800, 12))
+    y = x @ rng.normal(0, 0.2, 12) + rng.normal(0, 0.1, 800)
+    x = np.where(rng.random(x.shape) < 0.004, rng.choice([-1e5, 1e5, 3e5], x.shape), x)
+    line = Huber(alpha=0.05, maxIter=60).fit(table(spark, x, y)).predictor
+    scaled, clipped = line.scaling(x.T), (line(x.T) - y).clip(-0.1, 0.1)
+    assert "still improving" not in caplog.text and abs(clipped.mean()) < 1e-7
+    assert (np.abs(scaled @ clipped / len(y) + 0.05 * line.weights) < 1e-7 * scaled.std(axis=1)).all()
+
+
 def test_one_tree_per_stage_is_the_greedy_algorithm(sample):
     rows, x, y = sample
     *_, expected = brute_force.greedy_boosting(x, y, n_trees=6, rate=0.5, min_rows=10)

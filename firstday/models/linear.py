@@ -13,7 +13,8 @@ from firstday.operators.partials import Arrays
 # relative to each feature's variance picks one of them without moving the fit.
 _TIE_BREAK = 1e-12
 
-_TOLERANCE = 1e-11
+# An unused weight stays unused unless its pull beats the penalty by more than this share of the terms involved.
+_TOLERANCE = 1e-13
 
 
 def scaled_moments(training: TrainingSets) -> list[tuple[np.ndarray, np.ndarray]]:
@@ -94,9 +95,12 @@ class ElasticNet(Regressor):
         alpha, l1_ratio = self.getOrDefault("alpha"), self.getOrDefault("l1Ratio")
         weights = np.zeros(len(means) - 1)
         used = self.getOrDefault("featureIndices") if self.isSet("featureIndices") else list(range(len(weights)))
-        quadratic = covariance[np.ix_(used, used)]
-        quadratic = quadratic + np.diag(alpha * (1 - l1_ratio) + _TIE_BREAK * np.diag(quadratic))
-        weights[used] = minimise_with_l1(quadratic, covariance[used, -1], alpha * l1_ratio)
+        tie_break = _TIE_BREAK * covariance[used, used]
+        quadratic = covariance[np.ix_(used, used)] + np.diag(alpha * (1 - l1_ratio) + tie_break)
+        # The second solve centres the tie-breaking ridge on the first one's result, which cancels its pull.
+        for _ in range(2):
+            linear = covariance[used, -1] + tie_break * weights[used]
+            weights[used] = minimise_with_l1(quadratic, linear, alpha * l1_ratio)
         return Linear(scaling, float(means[-1] - weights @ means[:-1]), weights)
 
 

@@ -104,6 +104,7 @@ class Regressor(Estimator, HasFeatures, HasLabelCol):
         return [next(fitted) if size else self._undefined() for size in training.sizes]
 
     def _undefined(self) -> RegressionModel:
+        """The model of an empty set. An ensemble's has the same members as a fitted one."""
         return FunctionModel(Undefined())
 
     def parts(self) -> list[Estimator]:

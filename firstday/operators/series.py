@@ -15,15 +15,11 @@ from pyspark.sql import functions as F
 from firstday.functions.expressions import listed, quoted, with_expressions
 from firstday.operators.bounds import BELOW, count_bounds_below, search_bounds, spelled
 from firstday.session import shuffle_partitions
-from firstday.sources.files import source_bytes
 
 # A session setting: the fewest rows that are worth a slice of their own.
 MIN_SLICE_ROWS_SETTING = "spark.firstday.minSliceRows"
 MIN_SLICE_ROWS = 16_384
 
-# Unless that is set, sources up to this size are not searched for long series: one task can take them whole.
-SMALL_SOURCE_BYTES = 8 << 20
-
 # Slices per shuffle partition, and the most cuts that are ever shipped to the tasks.
 SLICES_PER_PARTITION = 4
 MAX_SLICES = 65_536
@@ -79,10 +75,7 @@ def find_cuts(rows: DataFrame, series: Series, *, overlap: int = 0, longest: int
     A caller who knows the length of the `longest` series may save the search by passing it.
     """
     spark = rows.sparkSession
-    chosen = spark.conf.get(MIN_SLICE_ROWS_SETTING, None)
-    slice_rows = int(chosen or MIN_SLICE_ROWS)
-    if longest is None and not chosen and source_bytes(rows) <= SMALL_SOURCE_BYTES:
-        return Cuts(series)
+    slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(MIN_SLICE_ROWS)))
     if longest is not None and longest <= 2 * slice_rows:
         return Cuts(series)
     most_slices = min(SLICES_PER_PARTITION * shuffle_partitions(spark), MAX_SLICES)

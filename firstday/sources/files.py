@@ -10,13 +10,13 @@ def child(folder: str, *names: str) -> str:
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether the path is an existing folder."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location) and file_system.getFileStatus(location).isDirectory()
 
 
@@ -27,22 +27,17 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def complete_children(spark: SparkSession, folder: str) -> list[str]:
     """The names of the subfolders whose Spark write ran to its end."""
-    file_system, pattern = _locate(spark, child(folder, "*", "_SUCCESS"))
+    file_system, pattern = locate(spark, child(folder, "*", "_SUCCESS"))
     return sorted(status.getPath().getParent().getName() for status in file_system.globStatus(pattern) or [])
 
 
-def remove_at_exit(spark: SparkSession, own_folder: str) -> None:
-    """Have a folder that this application made for itself removed when it ends."""
-    file_system, location = _locate(spark, own_folder)
-    file_system.deleteOnExit(location)
-
-
 def source_bytes(rows: DataFrame) -> int:
     """The size of everything that a DataFrame reads, as far as Spark knows it without running a job."""
     leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
     return sum(int(str(leaves.apply(place).computeStats().sizeInBytes())) for place in range(leaves.size()))
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system of a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

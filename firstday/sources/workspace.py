@@ -6,12 +6,9 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstday.sources.files import child, remove_at_exit, source_bytes
-from firstday.sources.sinks import write_table
+from firstday.sources.files import child, locate
 
 MAX_BROADCAST_ROWS = 1_000_000
-TINY_SOURCE_BYTES = 256 << 10
-COLUMNAR_SOURCE_BYTES = 64 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -19,9 +16,11 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="firstday-")
+        file_system, own = locate(spark, folder)
+        file_system.deleteOnExit(own)
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(folder)
     return folder
@@ -36,6 +35,40 @@ def _new_folder(spark: SparkSession) -> str:
     return child(shared_folder(spark), f"firstday-{uuid.uuid4().hex}")
 
 
+class Scratch:
+    """A new folder in the shared one, for intermediate Parquet tables.
+
+    It is removed at the end of a `with` block, or else when the application ends.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._folder = _new_folder(spark)
+        self._file_system, self._own = locate(spark, self._folder)
+        self._file_system.mkdirs(self._own)
+        self._file_system.deleteOnExit(self._own)
+
+    def new_path(self) -> str:
+        """A path in the folder that nothing uses yet."""
+        return child(self._folder, uuid.uuid4().hex)
+
+    def store(self, rows: DataFrame, **options: str) -> DataFrame:
+        """Compute the rows once and return them as a table in the folder."""
+        return write_new(rows, self.new_path(), **options)
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *failure) -> None:
+        self._file_system.delete(self._own, True)
+        self._file_system.cancelDeleteOnExit(self._own)
+
+
+def write_new(rows: DataFrame, path: str, **options: str) -> DataFrame:
+    """Write a Parquet table to a path that must not exist, and return that table."""
+    rows.write.options(**options).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them in the shared folder, cutting their lineage."""
     shared_folder(rows.sparkSession)
@@ -43,16 +76,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_columns(rows: DataFrame) -> DataFrame:
-    """The same for a wide table that is read many times, often for a few columns only.
-
-    Unless its sources are small it is kept as Parquet, in a new folder that goes when the application ends.
-    """
-    if source_bytes(rows) <= COLUMNAR_SOURCE_BYTES:
-        return materialize(rows)
-    folder = _new_folder(rows.sparkSession)
-    stored = write_table(rows, folder, "rows")
-    remove_at_exit(rows.sparkSession, folder)
-    return stored
+    """The same, as Parquet, for a wide table that is read many times and often for a few columns only."""
+    return Scratch(rows.sparkSession).store(rows)
 
 
 def broadcast_if_small(stored: DataFrame) -> DataFrame:
@@ -65,6 +90,5 @@ def as_lookup(rows: DataFrame) -> DataFrame:
 
     If it is too large to broadcast, both sides are shuffled and Spark splits the other side's hot keys.
     Spark cannot do that next to an aggregate, which is why this side is stored first.
-    A side with tiny sources is left to Spark's own size check.
     """
-    return rows if source_bytes(rows) <= TINY_SOURCE_BYTES else broadcast_if_small(materialize(rows))
+    return broadcast_if_small(materialize(rows))

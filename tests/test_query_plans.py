@@ -61,7 +61,6 @@ def test_lists_that_grow_with_the_data_are_never_forced_into_a_broadcast(spark,
 
 
 def test_a_hot_day_is_split_when_the_corrections_are_too_many_to_broadcast(spark, monkeypatch):
-    monkeypatch.setattr(workspace, "TINY_SOURCE_BYTES", 0)
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -111,8 +111,6 @@ def test_missing_and_mistyped_columns_are_named(spark, dirty_dir, tmp_path):
 
 
 def test_a_large_matrix_is_kept_as_parquet_in_the_shared_folder(spark, dirty_dir, monkeypatch):
-    monkeypatch.setattr(workspace, "COLUMNAR_SOURCE_BYTES", 0)
-    monkeypatch.setattr(workspace, "TINY_SOURCE_BYTES", 0)
     matrix = features.model_matrix(spark, dirty_dir)
     assert matrix.inputFiles() and all(workspace.shared_folder(spark) in path for path in matrix.inputFiles())
     assert_same_rows(matrix, run_sql(STATED[features.model_matrix], dirty_dir))

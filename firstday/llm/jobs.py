@@ -4,16 +4,28 @@ The folder holds `documents` (doc_id, text, lang), `labels` (doc_id, quality) an
 Each job reports on every document in flat columns, with digests that let two runs be compared cheaply.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from firstday.llm.corpus import in_fold
 from firstday.llm.decontamination import contamination
 from firstday.llm.exact_duplicates import exact_duplicates
+from firstday.llm.language import LanguageModel
 from firstday.llm.licenses import scan_licenses
+from firstday.llm.near_duplicates import near_duplicates
 from firstday.llm.packing import pack_documents
+from firstday.llm.personal_data import find_personal_data
 from firstday.llm.phrase_index import PhraseIndex
+from firstday.llm.quality import rate_quality
+from firstday.llm.secret_scan import CREDENTIAL, FIXED_KINDS, scan_secrets
 from firstday.sources.tables import read_table
 from firstday.sources.workspace import Scratch
 
+# The fold, and the number of folds, that each classifier never learns from, so that its accuracy can be measured.
+LANGUAGE_HOLDOUT = (2, 4)
+QUALITY_HOLDOUT = (1, 3)
+
 
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the licenses of each document. `score` is its best template containment, or 0 without a match."""
@@ -29,23 +41,55 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1,024 tokens, and list each piece with a checksum of its ids."""
-    return piece_checksums(pack_documents(read_table(spark, data_dir, "documents")))
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict the language of each document, having learned from those outside the held-out fold."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_HOLDOUT)
+    predicted = LanguageModel.fit(docs.where(~held_out)).identify(docs)
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "family")
 
 
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with the CRC-32 of their ids in place of the ids."""
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of 1,024 tokens, and list each piece with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"))
     checksum = "crc32(ids) AS ids_crc32"
     return pieces.selectExpr("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each document its class of near duplicates: five-word shingles and a similarity of 0.8 or more."""
+    return near_duplicates(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "class_size", "kept")
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each document which copy of its text stays."""
     groups = exact_duplicates(read_table(spark, data_dir, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
+def secret_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the secrets of each document, and count those that the fixed patterns find."""
+    found = scan_secrets(read_table(spark, data_dir, "documents"))
+    return _span_report(found, FIXED_KINDS, f"span.kind != '{CREDENTIAL}'")
+
+
+def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data of each document, and count the spans that are certain by their pattern."""
+    found = find_personal_data(read_table(spark, data_dir, "documents"))
+    return _span_report(found, ("email", "ip", "card", "phone"), "span.certain")
+
+
+def _span_report(found: DataFrame, base_kinds: Iterable[str], is_base: str) -> DataFrame:
+    def spelled(spans: str) -> str:
+        return f"array_join(transform({spans}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
+
+    return found.selectExpr("*", f"filter(spans, span -> {is_base}) AS base").selectExpr(
+        "doc_id",
+        *(f"CAST(size(filter(base, span -> span.kind = '{kind}')) AS BIGINT) AS n_{kind}" for kind in base_kinds),
+        f"sha2({spelled('base')}, 256) AS base_sha256",
+        f"{spelled('spans')} AS spans",
+    )
+
+
 def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each document's words that lie in ten-word quotes of the benchmark."""
     index = PhraseIndex.build(read_table(spark, data_dir, "documents"), Scratch(spark).new_path())
@@ -57,3 +101,16 @@ def contamination_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "sha2(array_join(item_ids, ','), 256) AS items_sha256",
         "contaminated",
     )
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of each document, having learned from the labels outside the held-out fold."""
+    labels = training_labels(read_table(spark, data_dir, "labels"))
+    rated = rate_quality(read_table(spark, data_dir, "documents"), labels)
+    held_out = in_fold(*QUALITY_HOLDOUT).alias("held_out")
+    return rated.select("doc_id", held_out, "score", rated["kept"].cast("int").alias("predicted"))
+
+
+def training_labels(labels: DataFrame) -> DataFrame:
+    """The quality labels outside the held-out fold."""
+    return labels.where(~in_fold(*QUALITY_HOLDOUT))

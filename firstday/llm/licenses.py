@@ -107,7 +107,7 @@ def _mentions(phrases: Mapping[str, str]) -> str:
     spelled = [(words, label) for phrase, label in phrases.items() if (words := split_phrase(phrase))]
     if not spelled:
         return "CAST(array() AS ARRAY<STRUCT<word: BIGINT, label: STRING>>)"
-    table = ", ".join(f"struct(array({_listed(words)}) AS words, {literal(label)} AS label)" for words, label in spelled)
+    table = ", ".join(f"(array({_listed(words)}) AS words, {literal(label)} AS label)" for words, label in spelled)
     opens = f"word IN ({_listed(words[0] for words, _ in spelled)})"
     starts = f"array_compact(transform(words, (word, place) -> IF({opens}, place, NULL)))"
     there = f"filter(array({table}), phrase -> slice(words, start + 1, size(phrase.words)) = phrase.words)"

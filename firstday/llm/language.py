@@ -147,7 +147,7 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def gram_features(run: pa.Array) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed 1- to 4-byte grams. The rows have length 1."""
     lead = _LONGEST_GRAM - 1
-    data, offsets = raw_bytes(pc.binary_join_element_wise(" " * lead, pc.utf8_lower(run).cast(pa.string()), " ", ""))
+    data, offsets = raw_bytes(pc.binary_join_element_wise(pc.utf8_lower(run).cast(pa.string()), " " * lead, ""))
     letters = np.frombuffer((b" " * lead + data.tobytes()).translate(_BLANKED), np.uint8).astype(np.uint32) ^ 32
     rows = np.repeat(np.arange(len(run)) << _FEATURE_BITS, np.diff(offsets))
     counts, grams = np.zeros(len(run) << _FEATURE_BITS, np.int64), np.zeros(len(data), np.uint32)

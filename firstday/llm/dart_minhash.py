@@ -28,7 +28,7 @@ _HALF, _LOW_HALF = np.uint64(32), np.uint64(0xFFFFFFFF)
 def signatures(sets: np.ndarray, elements: np.ndarray, weights: np.ndarray, n_sets: int, size: int) -> np.ndarray:
     """One row of `size` darts per set, from triples of a set's number, a 64-bit element and its positive weight.
 
-    The row of an empty set means nothing.
+    The row of an empty set means nothing. Weights far below 1 waste most darts, so scale such weights up first.
     """
     totals = np.bincount(sets, weights, n_sets)
     earliest = np.full((n_sets, size), _NO_HIT, np.uint64)

@@ -13,6 +13,9 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
 
+# Python refuses to read a number of thousands of digits, and no character has one.
+_HUGE_REFERENCE = re.compile("&#[0-9]{100,};?")
+
 # Elements that stand on lines of their own.
 _BLOCKS = frozenset(
     """address article aside blockquote body br caption dd div dl dt fieldset figcaption figure footer form
@@ -61,8 +64,13 @@ def read_page(html: str) -> Page:
 
 
 def _plain(pieces: list[str]) -> str:
-    return " ".join(unescape("".join(pieces)).split())
+    return " ".join(_unescaped(pieces).split())
+
+
+def _unescaped(pieces: list[str]) -> str:
+    source = "".join(pieces)
+    return unescape(_HUGE_REFERENCE.sub("\ufffd", source)) if "&" in source else source
 
 
 def _attributes(source: str) -> dict[str, str]:
-    return {name.lower(): unescape("".join(value)) for name, *value in _ATTRIBUTE.findall(source)}
+    return {name.lower(): _unescaped(value) for name, *value in _ATTRIBUTE.findall(source)}

@@ -1,13 +1,13 @@
 """Training rows cached as blocks of NumPy arrays, so that repeated passes skip the conversion."""
 
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import RDD, StorageLevel, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +21,7 @@ from firstday.operators.partials import (
     aggregate_arrays,
     decode,
     encode,
+    unpacked,
 )
 
 BLOCK_ROWS = 32_768
@@ -70,32 +71,18 @@ class Blocks:
             for key, first, length in zip(found.tolist(), firsts, lengths):
                 yield key, to_arrays(batch.slice(first, length))
 
-        placed = rows.repartitionById(n_partitions, part).sortWithinPartitions("key", "row_hash")
-        return cls._cached(placed, n_partitions, runs)
-
-    def rekey(self, convert: Callable[[int, Arrays], Keyed], sizes: Sequence[int]) -> "Blocks":
-        """New blocks made from these, with keys from 0; `sizes` counts the rows per new key."""
-        n_partitions = partitions_for(self.encoded.sparkSession, sum(sizes))
-        n_origins, n_keys = self.n_partitions, len(sizes)
-
-        def convert_and_address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            origin = TaskContext.get().partitionId()
-            for key, arrays in (new for batch in batches for old in decode(batch) for new in convert(*old)):
-                yield encode(key, arrays, origin, (key * n_origins + origin) * n_partitions // (n_keys * n_origins))
-
-        addressed = self.encoded.mapInArrow(convert_and_address, ENCODED_SCHEMA)
-        placed = addressed.repartitionById(n_partitions, "part").sortWithinPartitions("key", "origin")
-        return self._cached(placed, n_partitions, decode)
-
-    @classmethod
-    def _cached(cls, placed: DataFrame, n_partitions: int, pieces: Callable[[pa.RecordBatch], Keyed]) -> "Blocks":
         def fill_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            part = TaskContext.get().partitionId()
-            for key, arrays in _full_blocks(piece for batch in batches for piece in pieces(batch)):
-                yield encode(key, arrays, part, part)
+            own = TaskContext.get().partitionId()
+            for key, arrays in full_blocks(piece for batch in batches for piece in runs(batch)):
+                yield encode(key, arrays, own, own)
 
+        placed = rows.repartitionById(n_partitions, part).sortWithinPartitions("key", "row_hash")
         return cls(placed.mapInArrow(fill_blocks, ENCODED_SCHEMA).persist(StorageLevel.MEMORY_AND_DISK), n_partitions)
 
+    def decoded(self) -> RDD:
+        """The `(key, arrays)` blocks, in their partitions."""
+        return self.encoded.rdd.map(lambda block: (block.key, unpacked(block.arrays)))
+
     def aggregate(
         self, summarise: Callable[[int, Arrays], Keyed], merge: Merge = add, finish: Steps | None = None
     ) -> dict[int, Arrays]:
@@ -106,31 +93,20 @@ class Blocks:
 
         return aggregate_arrays(self.encoded, summarise_batch, merge, finish, self.n_partitions)
 
-    def sum_per_key(self, summarise: Steps, finish: Steps | None = None) -> dict[int, Arrays]:
-        """One pass that adds up, for each key that has a step, what the step makes of that key's blocks."""
-
-        def summarise_own(key: int, block: Arrays) -> Keyed:
-            return [(key, summarise[key](block))] if key in summarise else []
-
-        return self.aggregate(summarise_own, add, finish)
-
     def release(self) -> None:
         self.encoded.unpersist()
 
 
-def _full_blocks(pieces: Keyed) -> Keyed:
-    """Join and split consecutive pieces of one key into blocks of BLOCK_ROWS rows at most."""
-    held, held_key, held_rows = [], None, 0
+def full_blocks(pieces: Keyed) -> Keyed:
+    """Join and split the pieces of each key into blocks of BLOCK_ROWS rows at most."""
+    held: dict[int, list[Arrays]] = {}
     for key, arrays in pieces:
         for start in range(0, arrays[0].shape[-1], BLOCK_ROWS):
             piece = tuple(array[..., start : start + BLOCK_ROWS] for array in arrays)
-            if held and (key != held_key or held_rows + piece[0].shape[-1] > BLOCK_ROWS):
-                yield held_key, _joined(held)
-                held, held_rows = [], 0
-            held.append(piece)
-            held_key, held_rows = key, held_rows + piece[0].shape[-1]
-    if held:
-        yield held_key, _joined(held)
+            if sum(own[0].shape[-1] for own in [*held.get(key, ()), piece]) > BLOCK_ROWS:
+                yield key, _joined(held.pop(key))
+            held.setdefault(key, []).append(piece)
+    yield from ((key, _joined(rest)) for key, rest in held.items())
 
 
 def _joined(pieces: list[Arrays]) -> Arrays:

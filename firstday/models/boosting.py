@@ -1,40 +1,34 @@
-"""Gradient boosting of three-leaf trees on squared loss, many trees per pass over the rows.
+"""Gradient boosting of three-leaf trees on squared loss (Friedman 2001), from distributed histograms.
 
-Growing trees one by one takes two Spark jobs each, thousands for a fit. With a small learning rate
-the residuals change slowly, so a stage handles about 1 / learningRate boosting rounds in three passes:
-
-1. Histograms of the residuals propose a first split for each round.
-2. Histograms below those splits propose second splits.
-3. The overlaps of all proposed leaves are counted.
-
-Under squared loss, the overlaps tell exactly how one tree changes the residual sum of every other
-leaf. The rounds are then played in order: each takes the best proposal within its features, with
-the leaf values, gains and losses that the rows of its bag really give. Only the proposals date from
-the start of the stage. With `roundsPerStage=1` this is the usual greedy algorithm (Friedman 2001).
+Both splits of every tree are the best ones on that round's residuals, bag and features. The second split needs
+histograms on either side of the first, which would take two passes per tree. So a pass splits its histograms
+where the first split is expected to fall, judging by the residuals one tree earlier. If the histograms confirm
+that place the tree is complete; if not, the pass is repeated with the right one. All sets share the passes.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import cache
 
 import numpy as np
 from pyspark.ml.param import TypeConverters
 
 from firstday.models.base import FunctionModel, RegressionModel, Regressor, param
-from firstday.models.blocks import Blocks
-from firstday.models.boosting_stages import N_LOTS, Settings, Stage
+from firstday.models.blocks import full_blocks
+from firstday.models.boosting_rows import BIN_SLOTS, BinnedRows, Draw, Request
 from firstday.models.order_statistics import values_at_ranks
 from firstday.models.predictors import Trees
 from firstday.models.training import TrainingSets
 from firstday.operators.partials import Arrays, Keyed
-
-# The overlaps grow with the square of a stage's rounds.
-MAX_STAGE_ROUNDS = 100
+from firstday.sources.workspace import shared_folder
 
 # Residuals get this many binary digits, or fewer if their sum over all rows could overflow.
 _RESIDUAL_BITS = 34
 
+# No row lies above this split.
+_NO_SPLIT = (0, BIN_SLOTS - 1)
+
 
 @dataclass(frozen=True)
 class BoostingFit:
@@ -56,10 +50,9 @@ class BoostedTrees(Regressor):
     learningRate = param("learningRate", "share of a leaf's mean residual that its tree takes")
     minLeafRows = param("minLeafRows", "fewest rows of the bag in a leaf", TypeConverters.toInt)
     maxBins = param("maxBins", "most bins per feature, 2 to 256", TypeConverters.toInt)
-    rowShare = param("rowShare", "share of the rows in a bag, in tenths")
+    rowShare = param("rowShare", "chance of a row to be in a bag")
     bagRounds = param("bagRounds", "trees after which the bag is redrawn", TypeConverters.toInt)
     featureShare = param("featureShare", "share of the features that a tree may use")
-    roundsPerStage = param("roundsPerStage", "trees per three passes; 1 / learningRate if unset", TypeConverters.toInt)
     seed = param("seed", "seed of all random draws", TypeConverters.toInt)
 
     def __init__(self, **params):
@@ -78,6 +71,15 @@ class BoostedTrees(Regressor):
     def _fit_sets(self, training: TrainingSets) -> list[RegressionModel]:
         return [FunctionModel(fit.trees) for fit in self.boost(training)]
 
+    def draw(self, round_no: int, n_features: int) -> Draw:
+        """The features and the bag of a round, counted from 0. They depend only on the seed."""
+        get = self.getOrDefault
+        shuffled = np.random.default_rng([get("seed"), 0, round_no]).permutation(n_features)
+        features = np.sort(shuffled[: max(1, round(get("featureShare") * n_features))])
+        dealer = np.random.default_rng([get("seed"), 1, round_no // get("bagRounds")])
+        odd_multiplier = dealer.integers(1 << 63, dtype=np.uint64) * 2 + 1
+        return Draw(features, odd_multiplier, np.uint64(math.ceil(get("rowShare") * 2**64) - 1))
+
     def boost(
         self, training: TrainingSets, held_out: Sequence[set[int]] | None = None, patience: int | None = None
     ) -> list[BoostingFit]:
@@ -85,44 +87,31 @@ class BoostedTrees(Regressor):
 
         With `patience`, a set stops once that many trees in a row have not lowered that error.
         """
-        settings = self._settings()
+        self._check_settings()
         watched = training.with_sets(held_out or [()] * len(training.sets))
-        encodings = _encodings(training, watched, settings.n_bins)
-        runs = [_Run(settings.n_rounds, patience) for _ in encodings]
-        blocks = _encoded_blocks(training, watched, encodings)
-        try:
-            while stages := {
-                set_no: Stage.after(Trees.from_table(run.table), settings, len(encodings[set_no].edges))
+        encodings = _encodings(training, watched, self.getOrDefault("maxBins"))
+        settings = [self.getOrDefault(name) for name in ("numRounds", "learningRate", "minLeafRows")]
+        runs = [_Run(*settings, patience) for _ in encodings]
+        draw = cache(lambda round_no: self.draw(round_no, len(encodings[0].edges)))
+        with _binned_rows(training, watched, encodings) as rows:
+            while requests := {
+                set_no: Request(draw(len(run.table)), run.expected_root, draw(len(run.table) + 1))
                 for set_no, run in enumerate(runs)
                 if not run.is_done
             }:
-                for set_no, played in _run_stages(blocks, stages).items():
-                    runs[set_no].extend(*played)
-        finally:
-            blocks.release()
+                for set_no, answer in rows.histograms(requests).items():
+                    if tree := runs[set_no].advance(requests[set_no], *answer):
+                        rows.add_tree(set_no, tree)
         return [run.result(*per_set) for run, *per_set in zip(runs, encodings, training.sizes, watched.sizes)]
 
-    def _settings(self) -> Settings:
+    def _check_settings(self) -> None:
         get = self.getOrDefault
-        bag_lots = round(get("rowShare") * N_LOTS)
-        if not (1 <= bag_lots <= N_LOTS and math.isclose(bag_lots, get("rowShare") * N_LOTS)):
-            raise ValueError("rowShare must be one of 0.1, 0.2, ..., 1")
-        if not 2 <= get("maxBins") <= 256:
-            raise ValueError("maxBins must lie between 2 and 256")
-        if min(get("numRounds"), get("minLeafRows"), get("bagRounds")) < 1 or not 0 < get("learningRate") <= 1:
-            raise ValueError("numRounds, minLeafRows and bagRounds must be positive, and learningRate in (0, 1]")
-        by_rate = min(round(1 / get("learningRate")), MAX_STAGE_ROUNDS)
-        return Settings(
-            n_rounds=get("numRounds"),
-            stage_rounds=max(1, get("roundsPerStage") if self.isSet("roundsPerStage") else by_rate),
-            rate=get("learningRate"),
-            min_rows=get("minLeafRows"),
-            n_bins=get("maxBins"),
-            bag_lots=bag_lots,
-            bag_rounds=get("bagRounds"),
-            feature_share=get("featureShare"),
-            seed=get("seed"),
-        )
+        if not 2 <= get("maxBins") <= BIN_SLOTS:
+            raise ValueError(f"maxBins must lie between 2 and {BIN_SLOTS}")
+        if min(get("numRounds"), get("minLeafRows"), get("bagRounds")) < 1:
+            raise ValueError("numRounds, minLeafRows and bagRounds must be positive")
+        if not all(0 < get(name) <= 1 for name in ("learningRate", "rowShare", "featureShare")):
+            raise ValueError("learningRate, rowShare and featureShare must lie in (0, 1]")
 
 
 @dataclass(frozen=True, eq=False)
@@ -139,7 +128,8 @@ class _Encoding:
 
     def decoded(self, trees: Trees) -> Trees:
         """Trees over bins and units as trees over feature and label values."""
-        edges = np.pad(self.edges, ((0, 0), (0, 1)), constant_values=np.finfo(np.float64).max)
+        beyond = ((0, 0), (0, BIN_SLOTS - self.edges.shape[1]))
+        edges = np.pad(self.edges, beyond, constant_values=np.finfo(np.float64).max)
         threshold, unit = edges[trees.feature, trees.threshold], self.unit
         return replace(trees, base=self.base, threshold=threshold, steps=trees.steps * unit, gain=trees.gain * unit**2)
 
@@ -147,33 +137,62 @@ class _Encoding:
 class _Run:
     """The trees of one set so far, with the summed squared errors of its fitted and its held-out rows."""
 
-    def __init__(self, n_rounds: int, patience: int | None):
-        self.n_rounds, self.patience = n_rounds, patience
-        self.table: list[np.ndarray] = []
+    def __init__(self, n_rounds: int, rate: float, min_rows: int, patience: int | None):
+        self.n_rounds, self.rate, self.min_rows, self.patience = n_rounds, rate, min_rows, patience
+        self.table: list[list] = []
         self.losses: list[np.ndarray] = []
-        self.best_round = 0
+        self.best_round, self.expected_root = 0, _NO_SPLIT
 
     @property
     def is_done(self) -> bool:
-        waited = len(self.table) - self.best_round
-        return len(self.table) == self.n_rounds or bool(self.patience and waited >= self.patience)
+        waited = len(self.losses) - self.best_round
+        return len(self.losses) == self.n_rounds or bool(self.patience and waited >= self.patience)
 
-    def extend(self, table: np.ndarray, initial_loss: np.ndarray, changes: np.ndarray) -> None:
-        """Take over the rounds of a stage, as far as the stopping rule lets them run."""
-        for tree, change in zip(table, changes):
-            loss = (self.losses[-1] if self.losses else initial_loss) + change
+    def advance(self, request: Request, loss: np.ndarray, counts: np.ndarray, sums: np.ndarray) -> list | None:
+        """Take in the answer to a request, and return the round's tree if that completes it."""
+        if len(self.losses) < len(self.table):
             if not (self.patience and self.losses) or loss[1] < self.losses[self.best_round - 1][1]:
-                self.best_round = len(self.table) + 1
-            self.table.append(tree)
+                self.best_round = len(self.table)
             self.losses.append(loss)
-            if self.is_done:
-                return
+        if self.is_done:
+            return None
+        # Per part, feature and bin: the number of rows up to that bin, and the sum of their residuals.
+        lower, upper, upcoming = np.stack([counts, sums], axis=1).cumsum(axis=-1)
+        parts = np.stack([lower, upper, lower + upper, upcoming]).astype(np.float64)
+        gains, places, bins = _best_splits(parts[:, 0], parts[:, 1], self.min_rows)
+        drawn = [request.draw.features] * 3 + [request.next_draw.features]
+        *seconds, root, next_root = (
+            (int(features[place]), bin_no) if gain else _NO_SPLIT
+            for features, gain, place, bin_no in zip(drawn, gains, places, bins)
+        )
+        if root != request.split:
+            self.expected_root = root
+            return None
+
+        side = int(gains[1] >= gains[0])
+        other, branch = parts[1 - side, :, 0, -1], parts[side, :, 0, -1]
+        stem = parts[side, :, places[side], seconds[side][1]]
+        values = [round(self.rate * total / max(count, 1)) for count, total in (other, stem, branch - stem)]
+        steps = np.diff(values, prepend=0.0).tolist()
+        features, thresholds = zip(root, seconds[side])
+        self.table.append([*features, *thresholds, side, *steps, gains[2], gains[side]])
+        self.expected_root = next_root
+        return self.table[-1]
 
     def result(self, encoding: _Encoding, n_fitted: int, n_held_out: int) -> BoostingFit:
-        errors = np.maximum(self.losses, 0) * encoding.unit**2 / np.maximum([n_fitted, n_held_out], 1)
+        errors = np.array(self.losses, np.float64) * encoding.unit**2 / np.maximum([n_fitted, n_held_out], 1)
         return BoostingFit(encoding.decoded(Trees.from_table(self.table[: self.best_round])), *errors.T)
 
 
+def _best_splits(counts: np.ndarray, sums: np.ndarray, min_rows: int) -> tuple[list[float], list[int], list[int]]:
+    """For each part of cumulative histograms, the largest fall in squared error, with its feature's place and bin."""
+    n_rows, total = counts[:, :1, -1:], sums[:, :1, -1:]
+    contrast, allowed = sums * n_rows - total * counts, np.minimum(counts, n_rows - counts) >= min_rows
+    gains = np.divide(contrast**2, counts * (n_rows - counts) * n_rows, out=np.zeros(counts.shape), where=allowed)
+    gains = gains.reshape(len(gains), -1)
+    return gains.max(axis=1).tolist(), *(index.tolist() for index in np.divmod(gains.argmax(axis=1), BIN_SLOTS))
+
+
 def _encodings(training: TrainingSets, watched: TrainingSets, n_bins: int) -> list[_Encoding]:
     """Bins of about equal counts from each set's own rows, and the finest unit its label sums can bear."""
     ranks = np.outer(training.sizes, np.arange(n_bins - 1)) // (n_bins - 1)
@@ -187,26 +206,15 @@ def _encodings(training: TrainingSets, watched: TrainingSets, n_bins: int) -> li
     return encodings
 
 
-def _encoded_blocks(training: TrainingSets, watched: TrainingSets, encodings: list[_Encoding]) -> Blocks:
-    """Every set's own copy of its rows, at one byte per feature."""
-    recipes = list(zip(training.sets, watched.sets, encodings))
-
-    def convert(cell: int, block: Arrays) -> Keyed:
-        features, labels, row_hashes = block
-        for set_no, (fitted, held_out, encoding) in enumerate(recipes):
-            if cell in fitted | held_out:
-                yield set_no, (*encoding(features, labels), np.full(len(labels), cell in held_out), row_hashes)
-
-    return training.blocks.rekey(convert, np.add(training.sizes, watched.sizes).tolist())
-
-
-def _run_stages(blocks: Blocks, stages: dict[int, Stage]) -> dict[int, Arrays]:
-    """The three passes, which the stages of all unfinished sets share."""
+def _binned_rows(training: TrainingSets, watched: TrainingSets, encodings: list[_Encoding]) -> BinnedRows:
+    """Every set's rows at one byte per feature, binned in the partitions where they already lie."""
+    recipes = list(enumerate(zip(training.sets, watched.sets, encodings)))
 
-    def bound(step: Callable, arguments: dict[int, Arrays]) -> dict[int, Callable[[Arrays], Arrays]]:
-        return {set_no: partial(step, stage, *arguments.get(set_no, ())) for set_no, stage in stages.items()}
+    def convert(blocks: Iterable[tuple[int, Arrays]]) -> Keyed:
+        for cell, (features, labels, row_hashes) in blocks:
+            for set_no, (fitted, held_out, encoding) in recipes:
+                if cell in fitted | held_out:
+                    yield set_no, (*encoding(features, labels), np.full(len(labels), cell in held_out), row_hashes)
 
-    histograms = blocks.sum_per_key(bound(Stage.root_histograms, {}))
-    roots = {set_no: (stage.propose_roots(histograms[set_no]),) for set_no, stage in stages.items()}
-    proposals = blocks.sum_per_key(bound(Stage.child_histograms, roots), bound(Stage.propose_tips, roots))
-    return blocks.sum_per_key(bound(Stage.overlaps, proposals), bound(Stage.play, proposals))
+    shared_folder(training.rows.sparkSession)
+    return BinnedRows(training.blocks.decoded().mapPartitions(lambda blocks: full_blocks(convert(blocks))))

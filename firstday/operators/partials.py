@@ -103,8 +103,12 @@ def encode(key: int, arrays: Arrays, origin: int, part: int) -> pa.RecordBatch:
 def decode(encoded: pa.RecordBatch | pa.Table, order: Iterable[int] | None = None) -> Keyed:
     """The keys and arrays in rows of ENCODED_SCHEMA."""
     for row in range(encoded.num_rows) if order is None else order:
-        narrowed = pickle.loads(encoded["arrays"][row].as_buffer())
-        yield encoded["key"][row].as_py(), tuple(array.astype(kind, copy=False) for kind, array in narrowed)
+        yield encoded["key"][row].as_py(), unpacked(encoded["arrays"][row].as_buffer())
+
+
+def unpacked(payload: bytes | pa.Buffer) -> Arrays:
+    """The arrays in one value of the column `arrays`."""
+    return tuple(array.astype(kind, copy=False) for kind, array in pickle.loads(payload))
 
 
 def _narrowed(array: np.ndarray) -> np.ndarray:

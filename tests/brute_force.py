@@ -61,6 +61,22 @@ def kernel_ridge(x, y, alpha=60.0, coef0=2.5):
     return lambda rows: kernel(rows) @ dual
 
 
+def precise_kernel_ridge(x, y, alpha=60.0, coef0=2.5):
+    """By one orthogonal factorisation of the whole feature map, heaviest rows and columns first, for wild features."""
+
+    def mapped(rows):
+        extended = np.column_stack([np.full(len(rows), np.sqrt(coef0)), rows / np.sqrt(rows.shape[1])])
+        i, j = np.triu_indices(extended.shape[1])
+        return extended[:, i] * extended[:, j] * np.where(i == j, 1, np.sqrt(2))
+
+    columns = np.argsort(-np.linalg.norm(mapped(x), axis=0))
+    system = np.vstack([mapped(x)[:, columns], np.sqrt(alpha) * np.eye(len(columns))])
+    order = np.argsort(-np.linalg.norm(system, axis=1))
+    q, r = np.linalg.qr(system[order])
+    weights = np.linalg.solve(r, q.T @ np.append(y, np.zeros(len(columns)))[order])
+    return lambda rows: mapped(rows)[:, columns] @ weights
+
+
 def scaled_kernel_ridge(x, y, alpha=50000.0, coef0=30000.0):
     scale = scaler(x)
     model = kernel_ridge(scale(x), y, alpha, coef0)
@@ -70,27 +86,29 @@ def scaled_kernel_ridge(x, y, alpha=50000.0, coef0=30000.0):
 TREE_FREE = {"lasso": lasso, "elastic_net": elastic_net, "kernel_ridge": kernel_ridge, "huber": huber}
 
 
-def greedy_boosting(x, y, n_trees, rate, min_rows):
-    """The fitted values after each three-leaf tree, trying every threshold on the rows themselves."""
+def greedy_boosting(x, y, draws, rate, min_rows):
+    """The fitted values after a three-leaf tree per `(columns, bag)`, trying every threshold on the rows themselves."""
 
-    def best_split(rows, residuals):
+    def best_split(rows, residuals, columns, bag):
         options = [(0.0, None)]
-        for column in x.T:
+        for column in x.T[columns]:
             for threshold in np.unique(column):
                 parts = [rows & (column <= threshold), rows & (column > threshold)]
-                if min(part.sum() for part in parts) >= min_rows:
-                    spread = sum(part.sum() * (residuals[part].mean() - residuals[rows].mean()) ** 2 for part in parts)
+                drawn = [residuals[part & bag] for part in parts]
+                if min(map(len, drawn)) >= min_rows:
+                    spread = sum(len(own) * (own.mean() - residuals[rows & bag].mean()) ** 2 for own in drawn)
                     options.append((spread, parts))
         return max(options, key=lambda option: option[0])
 
     fitted = np.full(len(y), y.mean())
-    for _ in range(n_trees):
+    for columns, bag in draws:
         residuals = y - fitted
-        _, (left, right) = best_split(np.ones(len(y), bool), residuals)
-        (left_gain, left_parts), (right_gain, right_parts) = best_split(left, residuals), best_split(right, residuals)
+        _, (left, right) = best_split(np.ones(len(y), bool), residuals, columns, bag)
+        left_gain, left_parts = best_split(left, residuals, columns, bag)
+        right_gain, right_parts = best_split(right, residuals, columns, bag)
         leaves = [*left_parts, right] if left_gain > right_gain else [left, *(right_parts or [right])]
-        fitted = fitted + sum(leaf * rate * residuals[leaf].mean() for leaf in leaves)
-        yield fitted
+        fitted = fitted + sum(leaf * rate * residuals[leaf & bag].mean() for leaf in leaves)
+    return fitted
 
 
 def contiguous_folds(n_rows, n_folds=5):

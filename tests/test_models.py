@@ -25,6 +25,7 @@ from firstday.models import (
     RobustScaler,
     Stacking,
     blocks,
+    boosting_rows,
 )
 from firstday.models.linear import minimise_with_l1
 from firstday.models.order_statistics import quantiles
@@ -104,32 +105,35 @@ def test_the_l1_solver_is_optimal_also_for_collinear_features(seed, n_rows, pena
     assert (np.abs(pull) < penalty + 1e-7).all()
 
 
-def test_huber_reaches_its_optimum_despite_wild_features(spark, caplog):
+def test_huber_reaches_its_optimum_despite_wild_features(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(800, 12))
     y = x @ rng.normal(0, 0.2, 12) + rng.normal(0, 0.1, 800)
     x = np.where(rng.random(x.shape) < 0.004, rng.choice([-1e5, 1e5, 3e5], x.shape), x)
     line = Huber(alpha=0.05, maxIter=60).fit(table(spark, x, y)).predictor
     scaled, clipped = line.scaling(x.T), (line(x.T) - y).clip(-0.1, 0.1)
-    assert "still improving" not in caplog.text and abs(clipped.mean()) < 1e-7
+    assert abs(clipped.mean()) < 1e-7
     assert (np.abs(scaled @ clipped / len(y) + 0.05 * line.weights) < 1e-7 * scaled.std(axis=1)).all()
 
 
-def test_one_tree_per_stage_is_the_greedy_algorithm(sample):
-    rows, x, y = sample
-    *_, expected = brute_force.greedy_boosting(x, y, n_trees=6, rate=0.5, min_rows=10)
-    model = BoostedTrees(numRounds=6, learningRate=0.5, minLeafRows=10, roundsPerStage=1).fit(rows)
-    assert_allclose(predictions(model, rows), expected, atol=1e-7)
+def test_huber_refuses_to_stop_short_of_its_optimum(sample):
+    with pytest.raises(ArithmeticError, match="maxIter"):
+        Huber(maxIter=1).fit(sample[0])
 
 
-def test_long_stages_fit_about_as_well_as_the_greedy_algorithm(sample):
+def test_every_tree_is_the_greedy_one_for_its_residuals_bag_and_features(sample, monkeypatch):
     rows, x, y = sample
-    *_, greedy = brute_force.greedy_boosting(x, y, n_trees=200, rate=0.02, min_rows=10)
-    staged = predictions(BoostedTrees(numRounds=200, learningRate=0.02, minLeafRows=10).fit(rows), rows)
-    assert np.mean((staged - y) ** 2) - np.mean((greedy - y) ** 2) < 0.02 * y.var()
+    monkeypatch.setattr(boosting_rows, "CHECKPOINT_PASSES", 20)
+    sampling = {"rowShare": 0.8, "bagRounds": 5, "featureShare": 0.5}
+    trees = BoostedTrees(numRounds=40, learningRate=0.1, minLeafRows=6, keyCols=["id"], **sampling)
+    hashes = rows.selectExpr("id", "xxhash64(id) AS hash").toPandas().sort_values("id").hash.to_numpy().view(np.uint64)
+    draws = [(draw.features, hashes * draw.multiplier <= draw.limit) for draw in (trees.draw(n, 4) for n in range(40))]
+    assert len({bag.tobytes() for _, bag in draws}) == 8 and all(0.74 < bag.mean() < 0.86 for _, bag in draws)
+    assert {len(columns) for columns, _ in draws} == {2} and len({tuple(columns) for columns, _ in draws}) == 6
+    assert_allclose(predictions(trees.fit(rows), rows), brute_force.greedy_boosting(x, y, draws, 0.1, 6), atol=1e-7)
 
 
-def test_within_a_stage_leaf_values_gains_and_losses_are_exact(sample):
+def test_leaf_values_gains_and_losses_are_exact(sample):
     rows, x, y = sample
     fitted = np.arange(len(y)) % 3 != 0
     with TrainingSets.leaving_out(rows, ["id"], 3) as folds:
@@ -157,17 +161,21 @@ def test_trees_do_not_depend_on_partitioning(sample, monkeypatch):
 
 
 def test_a_fit_is_unchanged_if_the_cache_is_lost_before_every_pass(spark, sample, monkeypatch):
-    rows, aggregate = sample[0], blocks.Blocks.aggregate
-    estimators = [Huber(alpha=0.05), BoostedTrees(numRounds=20, rowShare=0.8)]
+    rows, estimators = sample[0], [Huber(alpha=0.05), BoostedTrees(numRounds=16, rowShare=0.8)]
     expected = [predictions(estimator.fit(rows), rows) for estimator in estimators]
 
-    def lose_cache_then_aggregate(*arguments):
-        block_master = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
-        for cached in spark._jsc.getPersistentRDDs():
-            block_master.removeRdd(cached, True)
-        return aggregate(*arguments)
+    def after_losing_the_cache(one_pass):
+        def run(*arguments):
+            block_master = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().master()
+            for cached in spark._jsc.getPersistentRDDs():
+                block_master.removeRdd(cached, True)
+            return one_pass(*arguments)
+
+        return run
 
-    monkeypatch.setattr(blocks.Blocks, "aggregate", lose_cache_then_aggregate)
+    monkeypatch.setattr(boosting_rows, "CHECKPOINT_PASSES", 10)
+    for owner, name in ((blocks.Blocks, "aggregate"), (boosting_rows.BinnedRows, "histograms")):
+        monkeypatch.setattr(owner, name, after_losing_the_cache(getattr(owner, name)))
     assert_array_equal([predictions(estimator.fit(rows), rows) for estimator in estimators], expected)
 
 

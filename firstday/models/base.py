@@ -1,10 +1,11 @@
 """What all regressors and their models share, and the bridge to other `pyspark.ml` estimators."""
 
+import json
 from abc import abstractmethod
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.ml import Estimator, PipelineModel, Transformer
+from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param import Param, Params, TypeConverters
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from firstday.functions.expressions import as_doubles, quoted, with_expressions, with_long_projection
 from firstday.functions.scalars import from_log_scale, to_log_scale
-from firstday.models.persistence import StoredModel
+from firstday.models.persistence import Stored, StoredModel
 from firstday.models.predictors import Linear, Predictor, Undefined, from_plain, to_plain
 from firstday.models.scoring import apply_predictors
 from firstday.models.training import TrainingSets
@@ -83,13 +84,18 @@ class FunctionModel(RegressionModel):
         return cls(from_plain(state))
 
 
-class Regressor(Estimator, HasFeatures, HasLabelCol):
-    """An estimator that can also fit several training sets in the same passes."""
+class Regressor(Estimator, Stored, HasFeatures, HasLabelCol):
+    """An estimator that can also fit several training sets in the same passes.
+
+    `members` are the estimators that it is made of, by name. Parameter maps reach them, and they are saved with it.
+    Without `keyCols` a row is identified by its place in the table, so random draws then depend on the partitioning.
+    """
 
     keyCols = param("keyCols", "columns that identify a row and seed its random draws", TypeConverters.toListString)
 
     def __init__(self, defaults: Mapping[str, object] | None = None, **params):
         super().__init__()
+        self.members: dict[str, Estimator] = {}
         self._setDefault(keyCols=[], **(defaults or {}))
         self._set(**params)
 
@@ -98,32 +104,72 @@ class Regressor(Estimator, HasFeatures, HasLabelCol):
         """One model per set; every set has rows."""
 
     def fit_sets(self, training: TrainingSets) -> list[RegressionModel]:
-        """One model per set. That of an empty set gives null for every row."""
-        filled = [cells for cells, size in zip(training.sets, training.sizes) if size]
-        fitted = iter(self._fit_sets(training.with_sets(filled)) if filled else ())
+        """One model per set. That of an empty set gives null for every row.
+
+        Estimators with equal settings share one fit, so a grid over an ensemble fits each distinct member once.
+        """
+        filled = training.with_sets(cells for cells, size in zip(training.sets, training.sizes) if size)
+        fitted = iter(filled.shared(self._fit_sets, spelled_settings(self)) if filled.sets else ())
         return [next(fitted) if size else self._undefined() for size in training.sizes]
 
     def _undefined(self) -> RegressionModel:
         """The model of an empty set. An ensemble's has the same members as a fitted one."""
         return FunctionModel(Undefined())
 
-    def parts(self) -> list[Estimator]:
-        """The estimators that this one is made of."""
-        return []
+    def copy(self, extra: Mapping[Param, object] | None = None) -> "Regressor":
+        other = super().copy(extra)
+        other.members = {name: member.copy(extra) for name, member in self.members.items()}
+        return other
+
+    def setting(self, path: str) -> Param:
+        """A parameter of this estimator or of a member at any depth, such as "huber.alpha"."""
+        *names, last = path.split(".")
+        owner = self
+        for name in names:
+            if (owner := getattr(owner, "members", {}).get(name)) is None:
+                break
+        if owner is None or not owner.hasParam(last):
+            raise ValueError(f"{type(self).__name__} has no setting {path}")
+        return owner.getParam(last)
 
     def _carried_columns(self) -> list[str]:
         """The columns that a fit needs beside features and label."""
-        of_parts = (name for part in self.parts() if isinstance(part, Regressor) for name in part._carried_columns())
-        return list(dict.fromkeys([*self.getOrDefault("keyCols"), *of_parts]))
+        of_members = (name for member in self.members.values() for name in as_regressor(member)._carried_columns())
+        return list(dict.fromkeys([*self.getOrDefault("keyCols"), *of_members]))
 
     def _fit(self, dataset: DataFrame) -> RegressionModel:
         label = F.expr(f"CAST({quoted(self.getLabelCol())} AS DOUBLE) AS label")
         rows = dataset.select(*map(quoted, self._carried_columns()), self._features(dataset).alias("features"), label)
-        with TrainingSets(materialize(rows), self.getOrDefault("keyCols") or ["features"]) as training:
+        numbered = materialize(rows.withColumn("_place", F.monotonically_increasing_id()))
+        with TrainingSets(numbered, self.getOrDefault("keyCols") or ["_place"]) as training:
             if not training.sizes[0]:
                 raise ValueError("cannot fit on an empty table")
             return self._copyValues(self.fit_sets(training)[0])
 
+    def _state(self, path: str) -> dict:
+        if self.members:
+            Pipeline(stages=list(self.members.values())).save(child(path, "members"))
+        return {"members": list(self.members)}
+
+    @classmethod
+    def _from_state(cls, state: dict, path: str) -> "Regressor":
+        stages = Pipeline.load(child(path, "members")).getStages() if state["members"] else ()
+        return cls._made_of(dict(zip(state["members"], stages)))
+
+    @classmethod
+    def _made_of(cls, members: dict[str, Estimator]) -> "Regressor":
+        return cls(**members)
+
+
+def spelled_settings(value: object) -> str:
+    """An estimator's class and parameters, and those of all its members, as text that is equal for equal settings."""
+    if isinstance(value, Params):
+        params = {param.name: spelled_settings(setting) for param, setting in value.extractParamMap().items()}
+        members = [[name, spelled_settings(member)] for name, member in getattr(value, "members", {}).items()]
+        # Default output columns carry the stage's random id, which says nothing about the fit.
+        return json.dumps([type(value).__name__, params, members], sort_keys=True).replace(value.uid, "")
+    return json.dumps([spelled_settings(item) for item in value]) if isinstance(value, list | tuple) else repr(value)
+
 
 def fit_all(estimators: Mapping[str, Estimator], training: TrainingSets) -> dict[str, list[RegressionModel]]:
     """Fit every estimator on every set. The estimators run side by side and share common statistics."""
@@ -144,16 +190,17 @@ def _column_of(stage: Params, role: str) -> str:
 class _ExternalRegressor(Regressor):
     def __init__(self, estimator: Estimator):
         super().__init__()
-        self.estimator = estimator
+        self.members = {"estimator": estimator}
 
-    def parts(self) -> list[Estimator]:
-        return [self.estimator]
+    def _carried_columns(self) -> list[str]:
+        return []
 
     def _fit_sets(self, training: TrainingSets) -> list[RegressionModel]:
-        features = array_to_vector(F.col("features")).alias(_column_of(self.estimator, "features"))
-        label = F.col("label").alias(_column_of(self.estimator, "label"))
+        estimator = self.members["estimator"]
+        features = array_to_vector(F.col("features")).alias(_column_of(estimator, "features"))
+        label = F.col("label").alias(_column_of(estimator, "label"))
         tables = (training.rows_of(set_no).select(features, label) for set_no in range(len(training.sets)))
-        return [ExternalModel(self.estimator.copy().fit(rows)) for rows in tables]
+        return [ExternalModel(estimator.copy().fit(rows)) for rows in tables]
 
 
 class ExternalModel(RegressionModel):
@@ -183,15 +230,16 @@ class LogTarget(Regressor):
 
     def __init__(self, estimator: Estimator, **params):
         super().__init__(**params)
-        self.estimator = as_regressor(estimator)
-
-    def parts(self) -> list[Estimator]:
-        return [self.estimator]
+        self.members = {"estimator": estimator}
 
     def _fit_sets(self, training: TrainingSets) -> list[RegressionModel]:
-        logged = with_expressions(training.rows, {"label": to_log_scale("label")})
-        with TrainingSets(logged, training.keys, "cell", training.sets) as on_log_scale:
-            return [LogTargetModel(model) for model in self.estimator.fit_sets(on_log_scale)]
+        fitted = as_regressor(self.members["estimator"]).fit_sets(training.shared(_on_log_scale))
+        return [LogTargetModel(model) for model in fitted]
+
+
+def _on_log_scale(training: TrainingSets) -> TrainingSets:
+    logged = with_expressions(training.rows, {"label": to_log_scale("label")})
+    return TrainingSets(logged, training.keys, "cell", training.sets)
 
 
 class LogTargetModel(RegressionModel):

@@ -1,18 +1,19 @@
 """Kernel ridge regression with the kernel (<x, z> / d + coef0)^2, without the n-by-n kernel matrix.
 
 That kernel is a weighted dot product of the monomials of degree two or less. Ridge regression on
-those monomials therefore gives exactly the same function, and needs only their Gram matrix: a sum
-over rows, of a fixed size (946 monomials for 42 features).
+those monomials therefore gives exactly the same function, and needs only their Gram matrix, of a fixed
+size (946 monomials for 42 features). It is kept as a factor from QR decompositions, because forming
+the matrix itself would let one wild reading wipe out the digits of all other rows.
 """
 
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.ml.param import TypeConverters
 
 from firstday.models.base import FunctionModel, RegressionModel, Regressor, param
-from firstday.models.linear import solve_balanced
 from firstday.models.predictors import Quadratic, Scaling
 from firstday.models.scaling import robust_scalings
 from firstday.models.training import TrainingSets
@@ -21,33 +22,55 @@ from firstday.operators.partials import Arrays, Keyed
 # The Gram matrix grows with the fourth power of the width; at this one it takes about 90 MB.
 MAX_FEATURES = 80
 
-_EXPANDED_ROWS = 2_048
+_EXPANDED_ROWS = 4_096
+
+
+def condensed(*parts: np.ndarray) -> np.ndarray:
+    """At most as many rows as there are columns, with the same Gram matrix as the rows of all the parts.
+
+    With the largest rows and columns first, Householder's method keeps the digits of the small ones (Cox and
+    Higham 1998).
+    """
+    rows = np.vstack(parts)
+    ordered, columns = _largest_first(rows)
+    return np.linalg.qr(ordered, mode="r")[:, np.argsort(columns)]
+
+
+def merge_factors(left: Arrays, right: Arrays) -> Arrays:
+    """Merge partial results that each hold one factor."""
+    return (condensed(*left, *right),)
+
+
+def _largest_first(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The matrix with its rows and all but its last column in falling order of size, and that order of columns."""
+    sizes = np.abs(rows[:, :-1])
+    columns = np.append(np.argsort(-sizes.max(axis=0, initial=0), kind="stable"), sizes.shape[1])
+    return rows[np.argsort(-sizes.max(axis=1), kind="stable")].take(columns, axis=1), columns
 
 
 @dataclass(frozen=True, eq=False)
 class Gram:
     """Summed products of the label and the monomials u_i * u_j, i <= j, where u is 1 and the scaled features.
 
-    The constant comes first, then the linear terms, then the quadratic ones, and the label last.
+    They are those of the rows of `factor`. The constant comes first, then the linear terms, then the quadratic
+    ones, and the label last.
     """
 
     scaling: Scaling
-    matrix: np.ndarray
+    factor: np.ndarray
 
     @classmethod
-    def from_triangle(cls, scaling: Scaling, triangle: np.ndarray | float) -> "Gram":
-        size = len(_monomials(len(scaling.center))[0]) + 1
-        matrix, upper = np.zeros((size, size)), _upper(size)
-        matrix[upper] = matrix.T[upper] = triangle
-        return cls(scaling, matrix)
+    def of(cls, scaling: Scaling, factors: Iterable[np.ndarray]) -> "Gram":
+        """The sum of any number of parts."""
+        return cls(scaling, np.vstack([np.zeros((0, len(_monomials(len(scaling.center))[0]) + 1)), *factors]))
 
-    @property
-    def triangle(self) -> np.ndarray:
-        return self.matrix[_upper(len(self.matrix))]
+    @cached_property
+    def matrix(self) -> np.ndarray:
+        return self.factor.T @ self.factor
 
     @property
     def n_rows(self) -> int:
-        return round(self.matrix[0, 0])
+        return round(self.factor[:, 0] @ self.factor[:, 0])
 
     def rescaled(self, scaling: Scaling) -> "Gram":
         """The same rows under another scaling. Each new monomial is a linear combination of old ones."""
@@ -56,16 +79,18 @@ class Gram:
         affine = np.diag(np.append(1.0, self.scaling.divisor / scaling.divisor))
         affine[1:, 0] = (self.scaling.center - scaling.center) / scaling.divisor
         i, j = _monomials(len(scaling.center))
-        change = np.eye(len(self.matrix))
+        change = np.eye(self.factor.shape[1])
         change[:-1, :-1] = affine[i][:, i] * affine[j][:, j] + (i != j) * affine[i][:, j] * affine[j][:, i]
-        return Gram(scaling, change @ self.matrix @ change.T)
+        return Gram(scaling, self.factor @ change.T)
 
     def solve(self, alpha: float, coef0: float) -> Quadratic:
         """The kernel ridge fit to these rows."""
         n_features = len(self.scaling.center)
         lengths = monomial_lengths(n_features, coef0)
-        system = self.matrix[:-1, :-1] * np.outer(lengths, lengths) + alpha * np.eye(len(lengths))
-        weights = solve_balanced(system, lengths * self.matrix[:-1, -1])
+        penalty = np.sqrt(alpha) * np.eye(len(lengths), len(lengths) + 1)
+        ordered, columns = _largest_first(np.vstack([self.factor * np.append(lengths, 1), penalty]))
+        triangle = np.linalg.qr(ordered, mode="r")[: len(lengths)]
+        weights = np.linalg.solve(triangle[:, :-1], triangle[:, -1])[np.argsort(columns[:-1])]
         form = np.zeros((n_features + 1, n_features + 1))
         form[_monomials(n_features)] = lengths * weights
         return Quadratic(self.scaling, form)
@@ -82,16 +107,12 @@ def _monomials(n_features: int) -> tuple[np.ndarray, np.ndarray]:
     return np.triu_indices(n_features + 1)
 
 
-def _upper(size: int) -> np.ndarray:
-    return np.triu(np.ones((size, size), bool))
-
-
 @dataclass(frozen=True, eq=False)
 class CellGrams:
-    """The upper triangle of each cell's Gram matrix under one scaling. Any set's is a sum of these."""
+    """A factor of each cell's Gram matrix under one scaling. Any set's is made of these."""
 
     scaling: Scaling
-    triangles: Mapping[int, np.ndarray]
+    factors: Mapping[int, np.ndarray]
 
     @classmethod
     def compute(cls, training: TrainingSets, scaling: Scaling) -> "CellGrams":
@@ -99,23 +120,31 @@ class CellGrams:
         if len(scaling.center) > MAX_FEATURES:
             raise ValueError(f"kernel ridge takes {MAX_FEATURES} features at most, not {len(scaling.center)}")
 
-        def products(cell: int, block: Arrays) -> Keyed:
-            yield cell, (_triangle(scaling.with_ones(block[0]), block[1]),)
+        def factorise(cell: int, block: Arrays) -> Keyed:
+            yield cell, (_factor(scaling.with_ones(block[0]), block[1]),)
 
-        totals = training.blocks.aggregate(products) if training.cell_sizes else {}
-        return cls(scaling, {cell: triangle for cell, (triangle,) in totals.items()})
+        totals = training.blocks.aggregate(factorise, merge_factors) if training.cell_sizes else {}
+        return cls(scaling, {cell: factor for cell, (factor,) in totals.items()})
 
     def of(self, cells: Iterable[int]) -> Gram:
-        return Gram.from_triangle(self.scaling, sum(self.triangles.get(cell, 0.0) for cell in sorted(cells)))
+        return Gram.of(self.scaling, (self.factors[cell] for cell in sorted(cells) if cell in self.factors))
 
 
-def _triangle(extended: np.ndarray, labels: np.ndarray) -> np.ndarray:
-    total = 0.0
+def _factor(extended: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    factor = ()
     for start in range(0, len(labels), _EXPANDED_ROWS):
         some = slice(start, start + _EXPANDED_ROWS)
         terms = np.vstack([*(extended[i, some] * extended[i:, some] for i in range(len(extended))), labels[some]])
-        total += terms @ terms.T
-    return total[_upper(len(total))]
+        factor = (condensed(*factor, terms.T),)
+    return factor[0]
+
+
+def _unscaled_grams(training: TrainingSets) -> CellGrams:
+    return CellGrams.compute(training, Scaling.identity(len(training.extent(training.cells).low)))
+
+
+def _scaled_grams(training: TrainingSets) -> CellGrams:
+    return CellGrams.compute(training, training.shared(robust_scalings)[0])
 
 
 class KernelRidge(Regressor):
@@ -129,11 +158,9 @@ class KernelRidge(Regressor):
         super().__init__({"alpha": 1.0, "coef0": 1.0, "scaled": False}, **params)
 
     def _fit_sets(self, training: TrainingSets) -> list[RegressionModel]:
-        if self.getOrDefault("scaled"):
-            scalings = training.shared(robust_scalings)
-        else:
-            scalings = [Scaling.identity(len(training.extent(training.cells).low))] * len(training.sets)
-        grams = CellGrams.compute(training, scalings[0])
+        is_scaled = self.getOrDefault("scaled")
+        grams = training.shared(_scaled_grams if is_scaled else _unscaled_grams)
+        scalings = training.shared(robust_scalings) if is_scaled else [grams.scaling] * len(training.sets)
         return [self.fit_gram(grams.of(cells).rescaled(scaling)) for cells, scaling in zip(training.sets, scalings)]
 
     def fit_gram(self, gram: Gram) -> RegressionModel:

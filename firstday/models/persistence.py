@@ -1,39 +1,40 @@
-"""Saving and loading models. A model and all its members make up one JSON document."""
+"""Saving and loading estimators and models. A model and all its members make up one JSON document."""
 
 import json
 from abc import abstractmethod
 
 from pyspark.ml import Model
+from pyspark.ml.param import Params
 from pyspark.ml.util import DefaultParamsReader, MLReadable, MLReader, MLWritable, MLWriter
 
 from firstday.sources.files import child
 from firstday.sources.reports import report_table
 
 
-class StoredModel(Model, MLWritable, MLReadable):
-    """A model with the usual `save` and `load`, which also work when it is a stage of a pipeline."""
+class Stored(Params, MLWritable, MLReadable):
+    """A stage with the usual `save` and `load`, which also work when it is part of a pipeline."""
 
-    _kinds: dict[str, type["StoredModel"]] = {}
+    _kinds: dict[str, type["Stored"]] = {}
 
     def __init_subclass__(cls) -> None:
         super().__init_subclass__()
-        StoredModel._kinds[cls.__name__] = cls
+        Stored._kinds[cls.__name__] = cls
 
     @abstractmethod
     def _state(self, path: str) -> dict:
-        """What was fitted, ready for JSON. Anything else may be written below `path`."""
+        """What it holds beside its parameters, ready for JSON. More may be written below `path`."""
 
     @classmethod
     @abstractmethod
-    def _from_state(cls, state: dict, path: str) -> "StoredModel":
+    def _from_state(cls, state: dict, path: str) -> "Stored":
         """Undo `_state`."""
 
     def describe(self, path: str) -> dict:
         return {"kind": type(self).__name__, "state": self._state(path)}
 
     @staticmethod
-    def restore(description: dict, path: str) -> "StoredModel":
-        return StoredModel._kinds[description["kind"]]._from_state(description["state"], path)
+    def restore(description: dict, path: str) -> "Stored":
+        return Stored._kinds[description["kind"]]._from_state(description["state"], path)
 
     def write(self) -> MLWriter:
         return _Writer(self)
@@ -43,28 +44,32 @@ class StoredModel(Model, MLWritable, MLReadable):
         return _Reader()
 
 
+class StoredModel(Model, Stored):
+    """A fitted stage that can be saved."""
+
+
 class _Writer(MLWriter):
-    def __init__(self, model: StoredModel):
+    def __init__(self, stage: Stored):
         super().__init__()
-        self.model = model
+        self.stage = stage
 
     def saveImpl(self, path: str) -> None:
-        """Write the metadata file that `pyspark.ml` expects of a stage, with the fitted state inside it."""
-        model, spark = self.model, self.sparkSession
+        """Write the metadata file that `pyspark.ml` expects of a stage, with the stage's state inside it."""
+        stage, spark = self.stage, self.sparkSession
         metadata = {
-            "class": f"{type(model).__module__}.{type(model).__name__}",
+            "class": f"{type(stage).__module__}.{type(stage).__name__}",
             "sparkVersion": spark.version,
-            "uid": model.uid,
-            "paramMap": {param.name: value for param, value in model.extractParamMap().items()},
+            "uid": stage.uid,
+            "paramMap": {param.name: value for param, value in stage.extractParamMap().items()},
             "defaultParamMap": {},
-            "fitted": model.describe(path),
+            "fitted": stage.describe(path),
         }
         report_table(spark, [[json.dumps(metadata)]], "value string").write.text(child(path, "metadata"))
 
 
 class _Reader(MLReader):
-    def load(self, path: str) -> StoredModel:
+    def load(self, path: str) -> Stored:
         metadata = DefaultParamsReader.loadMetadata(path, self.sparkSession)
-        model = StoredModel.restore(metadata["fitted"], path)
-        DefaultParamsReader.getAndSetParams(model, metadata)
-        return model
+        stage = Stored.restore(metadata["fitted"], path)._resetUid(metadata["uid"])
+        DefaultParamsReader.getAndSetParams(stage, metadata)
+        return stage

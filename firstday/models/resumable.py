@@ -7,11 +7,10 @@ from functools import partial
 from itertools import groupby, product
 
 from pyspark.ml import Estimator
-from pyspark.ml.param import Params
 from pyspark.sql import DataFrame
 
 from firstday.functions.expressions import text
-from firstday.models.base import RegressionModel, Regressor, as_regressor
+from firstday.models.base import RegressionModel, as_regressor, spelled_settings
 from firstday.models.training import TrainingSets
 from firstday.operators.folds import N_FOLDS
 from firstday.session import side_by_side
@@ -37,7 +36,7 @@ class ResumableValidation:
         self.folded, self.estimators, self.keys, self.folder, self.n_folds = folded, estimators, keys, folder, n_folds
         checksum = folded.selectExpr("count(*)", "CAST(sum(CAST(xxhash64(*) AS DECIMAL(20))) AS STRING)").first()
         self._fingerprints = {
-            name: _digest([*checksum, folded.dtypes, keys, n_folds, _settings(estimator)])
+            name: _digest([*checksum, folded.dtypes, keys, n_folds, spelled_settings(estimator)])
             for name, estimator in estimators.items()
         }
 
@@ -74,15 +73,3 @@ class ResumableValidation:
 
 def _digest(plain) -> str:
     return hashlib.sha256(json.dumps(plain, sort_keys=True).encode()).hexdigest()[:20]
-
-
-def _settings(value):
-    """An estimator's class and parameters, and those of all its members, as plain data."""
-    if isinstance(value, Params):
-        params = {param.name: _settings(setting) for param, setting in value.extractParamMap().items()}
-        # Default output columns carry the stage's random id, which says nothing about the fit.
-        spelled = json.dumps(params, sort_keys=True).replace(value.uid, "")
-        return [type(value).__name__, spelled, _settings(value.parts() if isinstance(value, Regressor) else [])]
-    if isinstance(value, list | tuple):
-        return [_settings(item) for item in value]
-    return repr(value)

@@ -9,6 +9,7 @@ from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import VectorUDT
 from pyspark.ml.param.shared import HasInputCol, HasOutputCol
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +28,7 @@ def robust_scalings(training: TrainingSets) -> list[Scaling]:
     return [Scaling(center, np.where(spread == 0, 1.0, spread)) for center, spread in zip(median, q3 - q1)]
 
 
-class RobustScaler(Estimator, HasInputCol, HasOutputCol):
+class RobustScaler(Estimator, HasInputCol, HasOutputCol, DefaultParamsReadable, DefaultParamsWritable):
     """The scaling as a pipeline stage of its own, for a column of vectors or arrays."""
 
     def __init__(self, *, inputCol: str = "features", outputCol: str = "scaled"):

@@ -6,7 +6,7 @@ cells and five sets of four cells; a backtest has a cell per period and a set pe
 
 import copy
 import threading
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Hashable, Iterable, Sequence
 from functools import reduce
 from typing import NamedTuple, TypeVar
 
@@ -61,8 +61,13 @@ class TrainingSets:
         return self
 
     def __exit__(self, *_) -> None:
-        if "blocks" in self._results:
-            self._results.pop("blocks").release()
+        self.release()
+
+    def release(self) -> None:
+        """Free the cached rows, and those of the training sets that were derived from these."""
+        for key, cached in list(self._results.items()):
+            if isinstance(cached, Blocks | TrainingSets):
+                self._results.pop(key).release()
 
     def _once(self, key, compute: Callable[[], T]) -> T:
         with self._locks.setdefault(key, threading.Lock()):
@@ -70,9 +75,9 @@ class TrainingSets:
                 self._results[key] = compute()
             return self._results[key]
 
-    def shared(self, statistic: Callable[["TrainingSets"], T]) -> T:
-        """A statistic of these sets, computed once however many estimators and threads ask for it."""
-        return self._once((statistic, self.sets), lambda: statistic(self))
+    def shared(self, statistic: Callable[["TrainingSets"], T], name: Hashable = None) -> T:
+        """A statistic of these sets, computed once however many estimators and threads ask for it or for its name."""
+        return self._once((name or statistic, self.sets), lambda: statistic(self))
 
     @property
     def cells(self) -> frozenset[int]:

@@ -122,6 +122,15 @@ def held_out(fit, x, y, folds):
     return values
 
 
+def stack(x, y, bases, meta_alpha=0.1):
+    """On five contiguous folds."""
+    folds = contiguous_folds(len(y))
+    fold_models = [[fit(x[folds != fold], y[folds != fold]) for fold in range(5)] for fit in bases]
+    unseen = [np.concatenate([model(x[folds == fold]) for fold, model in enumerate(own)]) for own in fold_models]
+    meta = kernel_ridge(np.column_stack(unseen), y, meta_alpha)
+    return lambda rows: meta(np.column_stack([np.mean([model(rows) for model in own], axis=0) for own in fold_models]))
+
+
 def mape(target, prediction):
     target, prediction = np.asarray(target), np.asarray(prediction)
     return 100 * np.abs(1 - prediction[target != 0] / target[target != 0]).mean()

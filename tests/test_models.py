@@ -27,6 +27,7 @@ from firstday.models import (
     blocks,
     boosting_rows,
 )
+from firstday.models.base import spelled_settings
 from firstday.models.linear import minimise_with_l1
 from firstday.models.order_statistics import quantiles
 from firstday.models.resumable import ResumableValidation
@@ -116,6 +117,16 @@ def test_huber_reaches_its_optimum_despite_wild_features(spark):
     assert (np.abs(scaled @ clipped / len(y) + 0.05 * line.weights) < 1e-7 * scaled.std(axis=1)).all()
 
 
+def test_kernel_ridge_keeps_its_digits_beside_a_wild_reading(spark, small_dir, monkeypatch):
+    matrix = brute_force.matrix_of(small_dir)
+    x, unseen = matrix.x.copy(), brute_force.features_of(matrix.test)
+    x[5, [0, 39, 40]] *= 999_999 / x[5, 0]
+    x[700, 1:6] = x[900, 3] = 999_999
+    monkeypatch.setattr(blocks, "MAX_PARTITION_ROWS", 400)
+    fitted = KernelRidge(alpha=60, coef0=2.5).fit(table(spark, x, matrix.y)).predictor
+    assert_allclose(fitted(unseen.T), brute_force.precise_kernel_ridge(x, matrix.y)(unseen), atol=1e-6)
+
+
 def test_huber_refuses_to_stop_short_of_its_optimum(sample):
     with pytest.raises(ArithmeticError, match="maxIter"):
         Huber(maxIter=1).fit(sample[0])
@@ -214,6 +225,37 @@ def test_estimators_work_in_pipelines_and_grid_searches(sample, tmp_path):
     assert_allclose(predictions(PipelineModel.load(str(tmp_path / "model")), rows), expected, atol=1e-7)
 
 
+WRAPPERS = {
+    "log_target": LogTarget,
+    "averaging": lambda member: Averaging({"tuned": member, "other": Lasso(alpha=10)}),
+    "stacking": lambda member: Stacking({"tuned": LogTarget(member)}, KernelRidge(), numFolds=2),
+}
+
+
+@pytest.mark.parametrize("wrap", WRAPPERS.values(), ids=WRAPPERS)
+def test_a_grid_reaches_the_members_of_an_estimator(sample, wrap):
+    kernel = KernelRidge()
+    grid = ParamGridBuilder().addGrid(kernel.alpha, [1e9, 0.1]).build()
+    validator = CrossValidator(
+        estimator=wrap(kernel), estimatorParamMaps=grid, evaluator=RegressionEvaluator(), numFolds=2, parallelism=2
+    )
+    too_strong, fitting = validator.fit(sample[0]).avgMetrics
+    assert fitting < too_strong / 2 and not kernel.isSet("alpha")
+
+
+def test_an_unfitted_pipeline_survives_saving_and_still_takes_its_parameter_maps(sample, tmp_path):
+    rows, line = sample[0], LinearRegression(regParam=1e6)
+    bases = {"line": line, "mix": Averaging({"lasso": Lasso(alpha=5), "huber": Huber(alpha=1e6)})}
+    estimator = LogTarget(Stacking(bases, KernelRidge(alpha=0.01), numFolds=2, shuffle=False), keyCols=["id"])
+    Pipeline(stages=[RobustScaler(), estimator]).save(str(tmp_path / "pipeline"))
+    loaded = Pipeline.load(str(tmp_path / "pipeline"))
+    assert spelled_settings(loaded.getStages()[1]) == spelled_settings(estimator)
+    fitted = loaded.fit(rows, {estimator.setting("estimator.line.regParam"): 0.0})
+    assert np.mean((predictions(fitted, rows) - sample[2]) ** 2) < 0.3 * sample[2].var()
+    with pytest.raises(ValueError, match="no setting"):
+        estimator.setting("estimator.curve.alpha")
+
+
 def test_missing_values_stop_a_fit_but_only_blank_a_prediction(sample):
     rows = sample[0].selectExpr("id", "label", "array(IF(id = 0, NULL, features[0])) AS features")
     with pytest.raises(PythonException, match="null or non-finite"):

@@ -14,7 +14,7 @@ CLASHING_NAMES = """
     size spans start steps text_hash value words judged_id
 """.split()
 
-# Nulls, empty texts, texts without words, repeated rows, one id for two texts, and characters that are easy to get wrong.
+# Nulls, empty texts, texts without words, repeated rows, one id for two texts, and awkward characters.
 ODD_ROWS = [
     (9001, None),
     (9002, ""),

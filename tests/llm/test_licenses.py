@@ -42,7 +42,7 @@ def test_the_filters_lose_no_match(spark, threshold):
 
 
 def test_notices_are_found_anywhere_in_odd_and_long_texts(spark):
-    rewrapped = "# Permission is hereby\n# granted, FREE of charge, to any legal person obtaining a copy of the software"
+    rewrapped = "Permission is hereby\n# granted, FREE of charge, to any legal person obtaining a copy of the software"
     long_text = f"{prose(1, 60_000)} {rewrapped} {prose(2, 500)} CC-BY cc by; Apache\nLicense"
     rows = [*ODD_ROWS, (1, long_text), (2, "mit licensed, submit license, mit license"), (3, "GNU General Public")]
     found = scanned(documents(spark, rows))

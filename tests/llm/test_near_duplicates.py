@@ -18,7 +18,8 @@ from tests.llm.corpora import ODD_ROWS, documents, in_any_order, prose, words
 
 def verdicts(rows):
     """`(doc_id, class_id, class_size, kept)` by the definition."""
-    bags = [Counter(tuple(own[n : n + 5]) for n in range(max(len(own) - 4, bool(own)))) for own in (words(t) for _, t in rows)]
+    split = [words(text) for _, text in rows]
+    bags = [Counter(tuple(own[n : n + 5]) for n in range(max(len(own) - 4, bool(own)))) for own in split]
     classes = [{n} for n in range(len(rows))]
     for a, b in combinations(range(len(rows)), 2):
         shared = sum(min(bags[a][run], bags[b][run]) for run in bags[a].keys() & bags[b].keys())

@@ -61,8 +61,9 @@ def test_least_squares_reaches_the_optimum(histogram):
 @settings(max_examples=150, deadline=None, database=None)
 def test_a_plan_gives_every_token_a_place_of_its_own(histogram, max_padding):
     window, runs = len(histogram) - 1, plan_runs(histogram, max_padding)
-    pieces = [(run.length, run.first_rank + n, run.position + n * run.stride) for run in runs for n in range(run.n_pieces)]
-    assert sorted(piece[:2] for piece in pieces) == [(n, rank) for n, count in enumerate(histogram) for rank in range(count)]
+    pieces = [(length, rank + n, at + n * stride) for length, rank, count, at, stride in runs for n in range(count)]
+    ranks = [(length, rank) for length, count in enumerate(histogram) for rank in range(count)]
+    assert sorted(piece[:2] for piece in pieces) == ranks
     places = sorted(position + n for length, _, position in pieces for n in range(length))
     sizes = np.bincount(np.array(places, int) // window)
     assert places == [sequence * window + n for sequence, size in enumerate(sizes) for n in range(size)]
@@ -72,7 +73,7 @@ def test_a_plan_gives_every_token_a_place_of_its_own(histogram, max_padding):
 
 def test_least_squares_finds_the_perfect_packing_that_best_fit_misses():
     histogram = np.zeros(101, int)
-    histogram[[51, 27, 26, 23]] = 6_000_000, 0, 6_000_000, 6_000_000
+    histogram[[51, 26, 23]] = 6_000_000
     histogram[[45, 28, 27]] = 3_000_000
     runs = plan_runs(histogram, max_padding=100)
     assert max(run.position + (run.n_pieces - 1) * run.stride + run.length for run in runs) == 9_000_000 * 100

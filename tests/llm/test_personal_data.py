@@ -32,13 +32,18 @@ PLAIN_RULES = {
 
 
 def certain_spans(text):
-    rules = PLAIN_RULES.items()
-    return [(kind, *m.span()) for kind, (pattern, holds) in rules for m in re.finditer(pattern, text or "") if holds(m[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, holds) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text or "")
+        if holds(match[0])
+    ]
 
 
 def test_certain_spans_are_those_of_the_plain_patterns(spark):
     rng = random.Random(0)
-    parts = [*"0123456789....  --+@()aé\x01\n\U0001f600", "4111111111111111", "+1 (555) ", "b.c", "x@y.z", "1.2.3", "256"]
+    parts = ["4111111111111111", "+1 (555) ", "b.c", "x@y.z", "1.2.3", "256"]
+    parts += "0123456789....  --+@()aé\x01\n\U0001f600"
     rows = [*ODD_ROWS, *((n, "".join(rng.choices(parts, k=60))) for n in range(400))]
     found = find_personal_data(documents(spark, rows)).collect()
     certain = [(row.doc_id, [span[:3] for span in row.spans if span.certain]) for row in found]

@@ -10,7 +10,8 @@ from tests.llm.corpora import ODD_ROWS, documents, prose
 def write_side_tables(folder, labels, items):
     for name, rows, value in (("labels", labels, ("quality", pa.int32())), ("benchmark", items, ("text", pa.string()))):
         schema = pa.schema([("doc_id" if name == "labels" else "item_id", pa.int64()), value])
-        pq.write_table(pa.table([[row[n] for row in rows] for n in range(2)], schema=schema), folder / f"{name}.parquet")
+        table = pa.table([[row[n] for row in rows] for n in range(2)], schema=schema)
+        pq.write_table(table, folder / f"{name}.parquet")
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):

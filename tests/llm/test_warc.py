@@ -60,7 +60,8 @@ def test_both_records_link_to_their_response_and_keep_its_headers(spark):
     envelope = json.loads(block)["Envelope"]
     payload = envelope["Payload-Metadata"]
     http = payload["HTTP-Response-Metadata"]
-    assert len(envelope["WARC-Header-Metadata"]) == 7 and payload["Block-Digest-Holds"] and payload["Payload-Digest-Holds"]
+    assert len(envelope["WARC-Header-Metadata"]) == 7
+    assert payload["Block-Digest-Holds"] and payload["Payload-Digest-Holds"]
     assert http["Headers"] == {"Content-Type": "text/html", "Set-Cookie": ["a", "b"], "X-Long": "one two"}
     assert http["HTML-Metadata"] == {
         "Head": {"Title": "Café news", "Metas": [{"name": "robots", "content": "no, x"}]},

@@ -1,7 +1,8 @@
 """Exact quantiles per group, for groups of any size.
 
-Spark's `percentile` gathers all of a group's distinct values in one task. Here a sketch first brackets
-each quantile. Values outside the bracket are merely counted, and only the sliver inside gets sorted.
+Spark's `percentile` gathers all of a group's distinct values in one task. Here sketches bracket each
+quantile ever more tightly, until a bracket holds a bounded number of distinct values. Only those get sorted;
+the values outside are merely counted.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,39 +12,66 @@ from pyspark.sql import DataFrame
 from firstday.functions.expressions import all_present, listed, named, quoted
 from firstday.sources.workspace import broadcast_if_small, materialize
 
-# The sketch is off by 1 / _ACCURACY of the rows at most, and a bracket reaches twice as far each way.
-_ACCURACY = 10_000
-_MARGIN = 2 / _ACCURACY
+# The most distinct values inside a bracket that one task may have to sort.
+MAX_SORTED_VALUES = 100_000
+
+# A sketch cuts a bracket into this many steps, each right to within a tenth of a step. The next bracket takes
+# fewer than _STEPS_KEPT of them.
+_STEPS = 1_000
+_STEPS_KEPT = 5
+
+_TOTALS = {"n_values": "count(*)", "min_value": "min(_value)", "max_value": "max(_value)"}
 
 
 def exact_quantiles(rows: DataFrame, keys: Sequence[str], column: str, wanted: Mapping[str, float]) -> DataFrame:
     """Per group: `n_values`, `min_value`, `max_value` and each `name: probability`, linearly interpolated.
 
-    Rows with a null key or value are skipped, and values must be finite. The rows are read twice.
+    Rows with a null key or value are skipped, and values must be finite. The rows are read twice for groups
+    of up to 20 million values, and once more for every further factor of 200.
     """
     groups = [*map(quoted, keys)]
-    values = rows.where(all_present([*keys, column])).selectExpr(*groups, f"CAST({quoted(column)} AS DOUBLE) AS _value")
-    ends = ", ".join(f"{max(p - _MARGIN, 0)}D, {min(p + _MARGIN, 1)}D" for p in wanted.values())
-    totals = {"n_values": "count(*)", "min_value": "min(_value)", "max_value": "max(_value)"}
-    sketch = {"_ends": f"percentile_approx(_value, array({ends}), {_ACCURACY})"}
-    # A sketch depends on the order of its merges, so it is stored: a retried task must see the same brackets.
-    brackets = broadcast_if_small(materialize(values.groupBy(*groups).agg(*named(totals | sketch))))
+    tallied = bracketed_counts(rows, keys, column, sorted(set(wanted.values())))
+    running = tallied.selectExpr("*", f"sum(_count) OVER (PARTITION BY {listed(keys)}, _p ORDER BY _spot) AS _up_to")
+    return running.groupBy(*groups, *_TOTALS).agg(*named({name: _interpolated(p) for name, p in wanted.items()}))
 
-    spots = ", ".join(
-        f"{p}D, CASE WHEN _value < _ends[{2 * i}] THEN double('-inf') "
-        f"WHEN _value > _ends[{2 * i + 1}] THEN double('inf') ELSE _value END"
-        for i, p in enumerate(wanted.values())
+
+def bracketed_counts(rows: DataFrame, keys: Sequence[str], column: str, probabilities: Sequence[float]) -> DataFrame:
+    """Per group and probability `_p`, the `_count` of each value in the bracket, and one for each side of it."""
+    groups = [*map(quoted, keys)]
+    values = rows.where(all_present([*keys, column])).selectExpr(
+        *groups,
+        f"CAST({quoted(column)} AS DOUBLE) AS _value",
+        f"explode(array({', '.join(f'{p}D' for p in probabilities)})) AS _p",
     )
+    brackets = _narrowed(values.selectExpr("*", "double('-inf') AS _low", "double('inf') AS _high"), groups)
+    most_inside = (brackets.selectExpr("max(n_values)").first()[0] or 0) * _STEPS_KEPT / _STEPS
+    while most_inside > MAX_SORTED_VALUES:
+        brackets = _narrowed(values.join(brackets, [*keys, "_p"]), groups)
+        most_inside *= _STEPS_KEPT / _STEPS
+
+    spot = "CASE WHEN _value < _low THEN double('-inf') WHEN _value > _high THEN double('inf') ELSE _value END"
     # Of the values on either side of a bracket, the nearest may still be needed for interpolation.
     tally = {"_count": "count(*)", "_nearest": "IF(_spot = double('inf'), min(_value), max(_value))"}
-    tallied = (
-        values.join(brackets, list(keys))
-        .selectExpr(*groups, *totals, "_value", f"stack({len(wanted)}, {spots}) AS (_p, _spot)")
-        .groupBy(*groups, *totals, "_p", "_spot")
-        .agg(*named(tally))
-        .selectExpr("*", f"sum(_count) OVER (PARTITION BY {listed(keys)}, _p ORDER BY _spot) AS _up_to")
-    )
-    return tallied.groupBy(*groups, *totals).agg(*named({name: _interpolated(p) for name, p in wanted.items()}))
+    placed = values.join(brackets, [*keys, "_p"]).selectExpr("*", f"{spot} AS _spot")
+    return placed.groupBy(*groups, *_TOTALS, "_p", "_spot").agg(*named(tally))
+
+
+def _narrowed(bracketed: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """Tighter brackets, from a sketch of the values strictly inside the present ones."""
+    inside = "IF(_value > _low AND _value < _high, _value, NULL)"
+    shares = ", ".join(f"{step / _STEPS}D" for step in range(_STEPS + 1))
+    sketch = {
+        "_steps": f"percentile_approx({inside}, array({shares}), {10 * _STEPS})",
+        "_share": f"try_divide(_p * (count(*) - 1) - count_if(_value <= _low), count({inside}))",
+    }
+    step = f"floor(least(greatest(_share, -1), 2) * {_STEPS})"
+    ends = {
+        "_low": f"coalesce(get(_steps, CAST(least({step} - 1, {_STEPS}) AS INT)), _low)",
+        "_high": f"coalesce(get(_steps, CAST(greatest({step} + 2, 0) AS INT)), _high)",
+    }
+    sketched = bracketed.groupBy(*groups, "_p", "_low", "_high").agg(*named(_TOTALS | sketch))
+    # A sketch depends on the order of its merges, so it is stored: a retried task must see the same brackets.
+    return broadcast_if_small(materialize(sketched.select(*groups, "_p", *_TOTALS, *named(ends))))
 
 
 def _interpolated(p: float) -> str:

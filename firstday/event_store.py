@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from firstday import panel
 from firstday.functions.expressions import named, with_expressions
 from firstday.operators.columns import MONTH_COLUMNS, nullify_non_finite
-from firstday.operators.combine import from_earliest_on, union_all
+from firstday.operators.combine import union_all
 from firstday.schema import ASSET, DAY, FEED_FILE, FILE_TYPES, IS_FLAGGED
 from firstday.session import side_by_side
 from firstday.sources.files import child
-from firstday.sources.versioned import AppendTable, KeyedTable
+from firstday.sources.versioned import AppendTable, KeyedTable, Layout
 from firstday.sources.workspace import broadcast_if_small, materialize
 
 HISTORY_TYPES = {name: ({"file_no": "int"} | FILE_TYPES)[name] for name in panel.FEATURE_SOURCES}
@@ -19,24 +19,25 @@ EVENT_ID_TYPES = {name: HISTORY_TYPES[name] for name in panel.EVENT_ID}
 EVENT_VALUES = ("target", "target_1", *panel.FEATURES)
 EVENT_TYPES = EVENT_ID_TYPES | {name: "int" if name in MONTH_COLUMNS else "double" for name in EVENT_VALUES}
 
+BY_MONTH_AND_ASSET = Layout(DAY, ASSET)
+
 _MONTH_TYPES = {ASSET: "bigint", "month": "date", "n_rows": "bigint", "first_day": "date"}
 _MONTH = {"month": f"trunc({DAY}, 'month')"}
-_DEPTH = max(panel.LAG_DEPTHS.values())
 
 
 class EventStore:
     """The tables `history`, of active readings, and `events`, of the features that follow from them.
 
     The history is a table and not streaming state, so a reading can be any amount late and a busy asset
-    is no single task's burden. A third table counts it by asset and month, which tells a refresh how far
-    back to read. With `feed_only`, only events that came by the feed are kept.
+    is no single task's burden. A third table counts it by asset and month, which tells a refresh which
+    months to read. With `feed_only`, only events that came by the feed are kept.
     """
 
     def __init__(self, spark: SparkSession, folder: str, *, feed_only: bool = False):
         self.spark, self.feed_only = spark, feed_only
-        self.history = AppendTable(spark, child(folder, "history"), HISTORY_TYPES)
-        self.events = KeyedTable(spark, child(folder, "events"), EVENT_TYPES, panel.EVENT_ID)
-        self._months = AppendTable(spark, child(folder, "history_months"), _MONTH_TYPES)
+        self.history = AppendTable(spark, child(folder, "history"), HISTORY_TYPES, BY_MONTH_AND_ASSET)
+        self.events = KeyedTable(spark, child(folder, "events"), EVENT_TYPES, panel.EVENT_ID, Layout(DAY))
+        self._months = AppendTable(spark, child(folder, "history_months"), _MONTH_TYPES, Layout(cluster=ASSET))
 
     def start_from(self, active: DataFrame) -> None:
         """Store the files' active readings and their events as version 0, unless that has been done."""
@@ -53,14 +54,14 @@ class EventStore:
         self.absorb(latest + 1, messages)
 
     def absorb(self, version: int, messages: DataFrame) -> None:
-        """Add feed messages as readings, and revise the events from each asset's earliest new reading on.
+        """Add feed messages as readings, and revise the events whose lags can reach one of them.
 
         A late reading can change an event's lags, give it its first history, or take that away by
         putting a null target before it. Messages that are already stored change nothing.
         """
         if self.events.has(version):
             return
-        self._extend_history(version, _unseen(messages, self.history.read(before=version)))
+        self._extend_history(version, self._unseen(messages, version))
         affected = f"{IS_FLAGGED} AND {DAY} >= since" + (f" AND file_no = {FEED_FILE}" if self.feed_only else "")
         revised = panel.features_where(self._readings_around(version), affected)
         self.events.merge(version, revised, delete_where="target_1 IS NULL")
@@ -70,26 +71,32 @@ class EventStore:
         by_month = self.history.added_by(version).groupBy(ASSET, *named(_MONTH))
         self._months.append(version, by_month.agg(*named({"n_rows": "count(*)", "first_day": f"min({DAY})"})))
 
+    def _unseen(self, messages: DataFrame, version: int) -> DataFrame:
+        """The active readings among the messages, once each, that the earlier versions do not hold."""
+        numbered = with_expressions(messages, {"file_no": str(FEED_FILE), "line_no": "message_no"})
+        readings = panel.drop_downtime(nullify_non_finite(numbered.select(*panel.FEATURE_SOURCES)))
+        delivered = self.history.read(before=version, near=readings).where(f"file_no = {FEED_FILE}")
+        return readings.dropDuplicates(["line_no"]).join(delivered, "line_no", "left_anti")
+
     def _readings_around(self, version: int) -> DataFrame:
-        """For assets with readings in this version: those `since` the earliest, and enough before for the lags."""
+        """The months of each asset that this version can affect, and enough before them for the lags.
+
+        `since` is the asset's earliest new day in the former, and null in the latter.
+        """
         fresh = self._months.added_by(version)
-        counts = union_all([fresh, self._months.read(before=version).join(fresh, ASSET, "left_semi").drop("first_day")])
-        later = f"PARTITION BY {ASSET} ORDER BY month DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+        earlier = self._months.read(before=version, near=fresh).join(fresh, ASSET, "left_semi").drop("first_day")
+        up_to, from_on = (f"OVER (PARTITION BY {ASSET} ORDER BY month {way})" for way in ("ASC", "DESC"))
+        # `passed` counts the asset's rows up to a month's end, so its differences count the rows between months.
+        is_affected = f"passed - n_rows - max(nvl2(first_day, passed, NULL)) {up_to} < {panel.MAX_LAG}"
         needed = materialize(
-            counts.groupBy(ASSET, "month")
+            union_all([fresh, earlier])
+            .groupBy(ASSET, "month")
             .agg(*named({"n_rows": "sum(n_rows)", "first_day": "min(first_day)"}))
-            .selectExpr("*", f"min(first_day) OVER (PARTITION BY {ASSET}) AS since")
-            .selectExpr("*", f"sum(IF(month < trunc(since, 'month'), n_rows, 0)) OVER ({later}) AS rows_between")
-            .where(f"since IS NOT NULL AND coalesce(rows_between, 0) < {_DEPTH}")
+            .selectExpr("*", f"sum(n_rows) {up_to} AS passed")
+            .selectExpr("*", f"IF({is_affected}, min(first_day) {up_to}, NULL) AS since")
+            .selectExpr("*", f"min(nvl2(since, passed - n_rows, NULL)) {from_on} - passed AS rows_to_affected")
+            .where(f"rows_to_affected < {panel.MAX_LAG}")
             .select(ASSET, "month", "since")
         )
-        recent = from_earliest_on(self.history.read(before=version + 1), needed.selectExpr(f"month AS {DAY}"), DAY)
+        recent = self.history.read(before=version + 1, near=needed.withColumnRenamed("month", DAY))
         return with_expressions(recent, _MONTH).join(broadcast_if_small(needed), [ASSET, "month"]).drop("month")
-
-
-def _unseen(messages: DataFrame, known: DataFrame) -> DataFrame:
-    """The active readings among the messages, once each, that the history does not hold yet."""
-    numbered = with_expressions(messages, {"file_no": str(FEED_FILE), "line_no": "message_no"})
-    readings = panel.drop_downtime(nullify_non_finite(numbered.select(*panel.FEATURE_SOURCES)))
-    delivered = from_earliest_on(known.where(f"file_no = {FEED_FILE}"), readings, DAY)
-    return readings.dropDuplicates(["line_no"]).join(delivered, "line_no", "left_anti")

@@ -38,14 +38,6 @@ def repeated(rows: DataFrame, times: str, run: int = 65_536) -> DataFrame:
     return copies.drop(times, "_done", "_copy")
 
 
-def from_earliest_on(rows: DataFrame, others: DataFrame, column: str) -> DataFrame:
-    """The rows whose column is at least its smallest value in another table, and none if that is empty.
-
-    The bound reaches the file scan, so a table that grew in time order is only read from there on.
-    """
-    return rows.where(F.col(quoted(column)) >= others.selectExpr(f"min({quoted(column)})").scalar())
-
-
 def align(tables: Mapping[str, DataFrame], keys: Sequence[str]) -> DataFrame:
     """Put the columns of several tables side by side for the keys that all of them hold, in one shuffle.
 

@@ -7,7 +7,7 @@ slice must know about its predecessors is handed to it. Where the cuts fall neve
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -36,6 +36,11 @@ class Series:
 
     entity: str
     order: tuple[str, ...]
+    lag_cuts: "Cuts | None" = None
+
+    def cut_for_lags(self, rows: DataFrame, depth: int) -> "Series":
+        """The same series with its cuts found once, for several uses of lags up to that depth on the same rows."""
+        return replace(self, lag_cuts=replace(find_cuts(rows, self, overlap=depth), overlap=depth))
 
     @property
     def key(self) -> tuple[str, ...]:
@@ -55,6 +60,7 @@ class Cuts:
     series: Series
     entities: Sequence = ()
     bounds: Sequence[str] = ()
+    overlap: int = 0
 
     def __bool__(self) -> bool:
         return bool(self.entities)
@@ -116,7 +122,9 @@ def with_previous(rows: DataFrame, series: Series, lags: Mapping[str, tuple[str,
 
     This takes one shuffle. The last rows of a slice are also sent to the next one, as its history.
     """
-    cuts = find_cuts(rows, series, overlap=max(k for _, k in lags.values()))
+    cuts, depth = series.lag_cuts, max(k for _, k in lags.values())
+    if cuts is None or cuts.overlap < depth:
+        cuts = find_cuts(rows, series, overlap=depth)
     window = series.window(sliced=bool(cuts))
     expressions = {name: f"lag({quoted(column)}, {k}) {window}" for name, (column, k) in lags.items()}
     if not cuts:

@@ -4,6 +4,7 @@ The order matters. Downtime is dropped before the lags are taken, so that lag 1
 last productive reading before the maintenance; events are picked only after the lags.
 """
 
+from collections import Counter
 from collections.abc import Sequence
 from datetime import date
 
@@ -36,6 +37,7 @@ from firstday.schema import (
     ROW_KEY,
     TEST_FILE,
     TRAIN_FILE,
+    VALUE_COLUMNS,
 )
 from firstday.sources.tables import Inputs
 
@@ -43,6 +45,7 @@ ASSET_SERIES = Series(ASSET, (DAY, *ROW_KEY))
 EVENT_ID = (*ROW_KEY, *ASSET_DAY)
 
 LAG_DEPTHS = {"var1": 10, "log_var1": 10, "target": 5, "log_target": 15}
+MAX_LAG = max(LAG_DEPTHS.values())
 LAG_COLUMNS = tuple(name for column, depth in LAG_DEPTHS.items() for name in lag_names(column, depth))
 
 # Statistics cover ten lags, also where there are more.
@@ -137,21 +140,24 @@ def events_with_previous(active: DataFrame, cutoff: date = CUTOFF) -> DataFrame:
     return _as_events(lagged.where(IS_FLAGGED), cutoff)
 
 
-def features_where(active: DataFrame, is_wanted: str) -> DataFrame:
+def features_where(active: DataFrame, is_wanted: str, series: Series = ASSET_SERIES) -> DataFrame:
     """Every derived column for a few of the active readings. Logs and padding are computed for those alone."""
     depths = {name: max(LAG_DEPTHS[name], LAG_DEPTHS[f"log_{name}"]) for name in LAGGED_LOGS}
-    wanted = with_plain_lags(_lightened(active, is_wanted), ASSET_SERIES, depths).where(is_wanted)
+    wanted = with_plain_lags(_lightened(active, is_wanted), series, depths).where(is_wanted)
     plain = [lag for name, depth in depths.items() for lag in lag_names(name, depth)]
     logged = with_logs(wanted, [*depths, *plain]).drop(*(lag for lag in plain if lag not in LAG_COLUMNS))
     return with_derived_columns(padded(logged, LAG_DEPTHS))
 
 
 def event_features(
-    active: DataFrame, job_types: Sequence[int] = (FORECAST_JOB_TYPE,), cutoff: date = CUTOFF
+    active: DataFrame,
+    job_types: Sequence[int] = (FORECAST_JOB_TYPE,),
+    cutoff: date = CUTOFF,
+    series: Series = ASSET_SERIES,
 ) -> DataFrame:
     """The first days after maintenance that have history, with every derived column."""
     is_flagged = f"({EVENT_FLAG} = 1 AND {is_one_of(JOB_TYPE, job_types)})"
-    return _as_events(features_where(active, is_flagged), cutoff)
+    return _as_events(features_where(active, is_flagged, series), cutoff)
 
 
 def whole_events(active: DataFrame) -> DataFrame:
@@ -161,16 +167,26 @@ def whole_events(active: DataFrame) -> DataFrame:
     return with_logs(lagged.join(others, list(ROW_KEY)), OTHER_LOGS)
 
 
-def with_label(events: DataFrame) -> DataFrame:
+def checked_features(features: Sequence[str]) -> tuple[str, ...]:
+    """A caller's ordered list of reading or derived columns, if a model can take them as its inputs."""
+    faults = [f"{name} is unknown" for name in features if name not in (*VALUE_COLUMNS, *DERIVED_COLUMNS)]
+    faults += [f"{name} is what gets forecast" for name in features if name in ("target", "log_target")]
+    faults += [f"{name} is repeated" for name, count in Counter(features).items() if count > 1]
+    if faults or not features:
+        raise ValueError(f"cannot use these features: {'; '.join(faults) or 'there are none'}")
+    return tuple(features)
+
+
+def with_label(events: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Add `label`, the log target of train events, and `is_complete`: whether a model can use the event."""
-    complete = f"{all_present(FEATURES)} AND (split = 'test' OR log_target IS NOT NULL)"
+    complete = f"{all_present(features)} AND (split = 'test' OR log_target IS NOT NULL)"
     labelled = with_expressions(events, {"label": "IF(split = 'train', log_target, NULL)"})
     return with_unpushable(labelled, "is_complete", complete)
 
 
-def missing_inputs(labelled: DataFrame) -> DataFrame:
+def missing_inputs(labelled: DataFrame, features: Sequence[str] = FEATURES) -> DataFrame:
     """Name, in `missing`, each event's null features and the label if a train event lacks it."""
-    gaps = [f"IF({name} IS NULL, '{name}', NULL)" for name in FEATURES]
+    gaps = [f"IF({name} IS NULL, '{name}', NULL)" for name in features]
     gaps.append("IF(split = 'train' AND label IS NULL, 'label', NULL)")
     return labelled.selectExpr(*EVENT_ID, "split", f"concat_ws(',', {', '.join(gaps)}) AS missing")
 

@@ -17,6 +17,7 @@ from firstday.models.scoring import with_chosen_values
 from firstday.models.training import TrainingSets
 from firstday.models.validation import on_original_scale
 from firstday.operators.combine import align, union_all
+from firstday.operators.series import Series
 from firstday.plans.matrix import ModelMatrix, forecaster, save_model
 from firstday.schema import JOB_TYPE, JOB_TYPES, ROW_KEY
 from firstday.session import side_by_side
@@ -99,9 +100,9 @@ def lasso_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return report_table(spark, terms, "term string, center double, divisor double, weight double")
 
 
-def score_readings(active: DataFrame, model: RegressionModel) -> DataFrame:
+def score_readings(active: DataFrame, model: RegressionModel, series: Series = panel.ASSET_SERIES) -> DataFrame:
     """What each active reading's output would be if it followed a type-6 job; null if it lacks a feature."""
-    readings = panel.with_derived_columns(panel.with_history(active.select(*panel.FEATURE_SOURCES)))
+    readings = panel.with_derived_columns(panel.with_history(active.select(*panel.FEATURE_SOURCES), series))
     return model.transform(readings).select(*panel.EVENT_ID, "prediction")
 
 
@@ -109,9 +110,10 @@ def saved_model_scoring(spark: SparkSession, data_dir: str, output_dir: str | No
     """Fit and save the lasso, then score the whole active panel with the loaded copy and store the scores."""
     folder = output_folder(spark, output_dir)
     active = panel.active_readings(Inputs.read(spark, data_dir))
-    model = ModelMatrix.of(panel.event_features(active)).fit_forecaster(presets.lasso())
+    series = panel.ASSET_SERIES.cut_for_lags(active, panel.MAX_LAG)
+    model = ModelMatrix.of(panel.event_features(active, series=series)).fit_forecaster(presets.lasso())
     loaded = RegressionModel.load(save_model(model, folder))
-    return write_table(score_readings(active, loaded), folder, "scored_readings")
+    return write_table(score_readings(active, loaded, series), folder, "scored_readings")
 
 
 def forecast_by_maintenance_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,14 @@
 """Loading CSV files of readings, and accounting for every line that cannot be loaded."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
+from firstday.functions.expressions import with_expressions
 from firstday.schema import CORRECTION_TYPES, FILE_TYPES, UPLOAD_TYPES, ddl
-from firstday.session import side_by_side
 from firstday.sources import csv_files
 from firstday.sources.reports import report_table
 from firstday.sources.sinks import write_table
 from firstday.sources.tables import Inputs, read_table, require_columns
-from firstday.sources.workspace import materialize, output_folder
+from firstday.sources.workspace import output_folder
 
 
 def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,11 +16,13 @@ def _uploads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_lines(lines: DataFrame, output_dir: str) -> DataFrame:
-    """Parse lines once, write the tables `readings` and `quarantine`, and return the former."""
-    checked = materialize(csv_files.parse_lines(lines))
-    tables = {"readings": csv_files.accepted_rows(checked), "quarantine": csv_files.rejected_lines(checked)}
-    writes = [partial(write_table, rows, output_dir, name) for name, rows in tables.items()]
-    return side_by_side(lines.sparkSession, writes)[0]
+    """Parse the lines, write them once as the typed table `lines`, and return the readings among them.
+
+    The partition `verdict=accepted` holds those, and `verdict=quarantined` the others with their text and reason.
+    """
+    verdict = {"verdict": "IF(reason IS NULL, 'accepted', 'quarantined')"}
+    stored = write_table(with_expressions(csv_files.parse_lines(lines), verdict), output_dir, "lines", *verdict)
+    return csv_files.accepted_rows(stored.where("verdict = 'accepted'"))
 
 
 def csv_ingest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

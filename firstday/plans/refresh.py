@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from firstday import panel
-from firstday.event_store import EVENT_VALUES, EventStore
+from firstday.event_store import BY_MONTH_AND_ASSET, EVENT_VALUES, EventStore
 from firstday.functions.expressions import all_present, with_expressions
 from firstday.operators.columns import nullify_non_finite
 from firstday.operators.combine import newest_per_key, union_all
@@ -19,13 +19,14 @@ from firstday.sources.workspace import output_folder
 def daily_panel(spark: SparkSession, folder: str) -> KeyedTable:
     """The stored table of one reading per asset and day, with where it came from."""
     types = READING_TYPES | {"origin": "string", "message_no": "bigint"}
-    return KeyedTable(spark, child(folder, "panel"), types, ASSET_DAY)
+    return KeyedTable(spark, child(folder, "panel"), types, ASSET_DAY, BY_MONTH_AND_ASSET)
 
 
 def merge_messages(table: KeyedTable, messages: DataFrame) -> None:
     """Let each day's newest message replace the stored reading, unless that came from a message as new."""
-    newest = newest_per_key(messages.where(all_present(ASSET_DAY)), ASSET_DAY, ["message_no"])
-    stored = table.read().selectExpr(*ASSET_DAY, "origin", "message_no AS stored_no")
+    keyed = messages.where(all_present(ASSET_DAY))
+    newest = newest_per_key(keyed, ASSET_DAY, ["message_no"])
+    stored = table.read(near=keyed).selectExpr(*ASSET_DAY, "origin", "message_no AS stored_no")
     changes = newest.join(stored, list(ASSET_DAY), "left").where("stored_no IS NULL OR message_no > stored_no")
     origin = "IF(origin IN ('kept', 'updated'), 'updated', 'inserted')"
     table.merge(table.latest_version() + 1, with_expressions(changes, {"origin": origin}))

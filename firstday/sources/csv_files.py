@@ -4,7 +4,8 @@ Both sources become a table of lines: `upload_id`, `line_no`, `raw_line`, and th
 A file of any size is spread over many tasks before its lines are parsed.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from firstday.functions.csv_fields import field_value, is_plain, narrowest_type, parsed, split_fields
 from firstday.functions.expressions import named, text, with_expressions, with_long_projection, with_unpushable
@@ -12,7 +13,7 @@ from firstday.operators.combine import union_all
 from firstday.operators.folds import with_row_numbers
 from firstday.schema import CSV_NAMES, DAY, READING_COLUMNS, READING_TYPES
 from firstday.sources.tables import SchemaError
-from firstday.sources.workspace import broadcast_if_small, materialize
+from firstday.sources.workspace import broadcast_if_small, materialize, materialize_columns
 
 # Uploads are dealt to the tasks in runs of this many lines.
 RUN_LINES = 2_000
@@ -67,19 +68,30 @@ def folder_lines(spark: SparkSession, path: str, *, all_columns: bool = False) -
     `upload_id` numbers the files from 0 in the order of their `file_name`. With `all_columns`, every
     header must name all 29 columns.
     """
-    read = spark.read.text(str(path), lineSep="\n").selectExpr(
+    return headed_lines(stored_text(split_text(spark.read, path)), must_be_complete=path if all_columns else None)
+
+
+def split_text(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
+    """Every `raw_line` of the files at a path, with its `file_name` and the `split_start` that it was read from."""
+    return reader.text(str(path), lineSep="\n").selectExpr(
         "_metadata.file_path AS file_name",
         "_metadata.file_block_start AS split_start",
-        "monotonically_increasing_id() AS serial",
         r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS raw_line",
     )
-    # Splits and serial numbers may differ between two scans, so both steps below work from one.
-    lines = materialize(read)
+
+
+def stored_text(text_lines: DataFrame) -> DataFrame:
+    """Those lines with a rising `serial`. Splits and serials may differ between two scans, so they are stored."""
+    return materialize_columns(with_expressions(text_lines, {"serial": "monotonically_increasing_id()"}))
+
+
+def headed_lines(lines: DataFrame, must_be_complete: str | None = None) -> DataFrame:
+    """The data lines among stored text. `must_be_complete` names the source if its headers need all columns."""
     splits = materialize(_described_splits(lines))
-    if all_columns:
+    if must_be_complete:
         lacking = splits.selectExpr(*(f"bool_or(layout.places[{i}] < 0)" for i in range(len(HEADER_NAMES)))).first()
         if faults := [f"{name} is missing" for name, lacks in zip(HEADER_NAMES, lacking) if lacks]:
-            raise SchemaError(path, faults)
+            raise SchemaError(must_be_complete, faults)
     data = lines.join(broadcast_if_small(splits), ["file_name", "split_start"])
     return data.where("raw_line != '' AND NOT serial <=> header_serial").selectExpr(
         "upload_id", "serial + serial_to_line AS line_no", "raw_line", "layout", "file_name"
@@ -142,7 +154,7 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
 
 def read_csv_readings(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """A training or test file as readings, and its rejected lines. If it has parts, `line_no` rises across them."""
-    checked = materialize(parse_lines(folder_lines(spark, path, all_columns=True)))
+    checked = materialize_columns(parse_lines(folder_lines(spark, path, all_columns=True)))
     line_no = f"upload_id * {LINES_PER_PART} + line_no AS line_no"
     return checked.where("reason IS NULL").selectExpr(line_no, *READING_COLUMNS), rejected_lines(checked)
 

@@ -5,10 +5,10 @@ from pyspark.sql import DataFrame
 from firstday.sources.files import child
 
 
-def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(rows: DataFrame, folder: str, name: str, *partition_columns: str) -> DataFrame:
     """Write the rows as the Parquet table `folder/name` and return that table."""
     path = child(folder, name)
-    rows.write.mode("overwrite").parquet(path)
+    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_columns))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -1,4 +1,4 @@
-"""Parquet tables that grow in numbered steps, so that a step can be repeated safely.
+"""Parquet tables that grow in consecutively numbered steps, so that a step can be repeated safely.
 
 Each version is one Spark write to a folder of its own, and only finished writes are read. A step that
 was cut off is therefore invisible until it is redone, and one that finished is never applied twice.
@@ -6,133 +6,179 @@ Nothing that a reader may be using is rewritten. A table has one writer at a tim
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from firstday.functions.expressions import with_expressions
+from firstday.functions.expressions import named, with_expressions
 from firstday.operators.combine import newest_per_key, union_all
 from firstday.schema import ddl
-from firstday.sources.files import child, complete_children, is_complete, source_bytes
+from firstday.sources.files import child, is_complete
 from firstday.sources.reports import report_table
 
 DELETED = "_deleted"
 
-# A keyed table writes a fresh snapshot once it has this many sets of changes and they make up this share
-# of the last snapshot's size. That keeps reading cheap, at a cost in proportion to what was merged.
-SNAPSHOT_AFTER_MERGES = 16
-SNAPSHOT_AFTER_SHARE = 0.1
+# Every this many versions are compacted into one folder, and so are every this many such folders, and so on.
+# The folders that a read opens thus grow with the logarithm of the number of versions, and so does the rewriting.
+COMPACTION_FAN_IN = 8
 
 
-class _Versions:
-    """The folders `path/<kind>-<version>`, which all hold the given columns."""
+@dataclass(frozen=True)
+class Layout:
+    """Files are partitioned by the month of the column `day`, if there is one, and sorted by the column `cluster`."""
 
-    def __init__(self, spark: SparkSession, path: str, kind: str, types: dict[str, str]):
-        self.spark, self.path, self.kind, self.types = spark, path, kind, types
+    day: str | None = None
+    cluster: str | None = None
+
+    @property
+    def partitioning(self) -> dict[str, str]:
+        return {"_month": f"trunc({self.day}, 'month')"} if self.day else {}
+
+    def near(self, rows: DataFrame | None) -> str:
+        """A filter for the scan that keeps the months of some other rows, and in each their range of `cluster`."""
+        if rows is None:
+            return "true"
+        columns = [*filter(None, dict.fromkeys([self.day, self.cluster]))]
+        ends = {f"{end}_{name}": f"CAST({end}({name}) AS STRING)" for name in columns for end in ("min", "max")}
+        options = []
+        for span in rows.groupBy(*named(self.partitioning)).agg(*named(ends)).dropna().collect():
+            limits = {name: f"'{span[f'min_{name}']}' AND '{span[f'max_{name}']}'" for name in columns}
+            if self.day:
+                month = f"trunc('{span[f'min_{self.day}']}', 'month')"
+                whole = ["_month"] if self.day == self.cluster else ["_month", self.day]
+                limits |= dict.fromkeys(whole, f"{month} AND last_day({month})")
+            options.append(" AND ".join(f"{name} BETWEEN {limit}" for name, limit in limits.items()))
+        return " OR ".join(options) or "false"
 
-    def _folder(self, version: int) -> str:
-        return child(self.path, f"{self.kind}-{version:010d}")
 
-    def numbers(self, before: int | None = None) -> list[int]:
-        names = (name.rpartition("-") for name in complete_children(self.spark, self.path))
-        found = [int(number) for kind, _, number in names if kind == self.kind]
-        return [version for version in found if before is None or version < before]
+class _Folders:
+    """The folders `path/<kind>=<version>`, which all hold the given columns."""
+
+    def __init__(self, spark: SparkSession, path: str, kind: str, types: dict[str, str], layout: Layout):
+        self.spark, self.path, self.kind, self.types, self.layout = spark, path, kind, types, layout
+
+    def _folder(self, version: int) -> str:
+        return child(self.path, f"{self.kind}={version}")
 
     def has(self, version: int) -> bool:
         return is_complete(self.spark, self._folder(version))
 
     def write(self, version: int, rows: DataFrame) -> None:
-        if not self.has(version):
-            typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
-            typed.write.mode("overwrite").parquet(self._folder(version))
-
-    def read(self, versions: Sequence[int]) -> DataFrame:
+        if self.has(version):
+            return
+        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
+        if partitioning := self.layout.partitioning:
+            typed = with_expressions(typed, partitioning).hint("rebalance", *partitioning)
+        if self.layout.cluster:
+            typed = typed.sortWithinPartitions(*partitioning, self.layout.cluster)
+        typed.write.parquet(self._folder(version), mode="overwrite", partitionBy=list(partitioning))
+
+    def read(self, versions: Sequence[int], wanted: str = "true") -> DataFrame:
         if not versions:
             return report_table(self.spark, [], ddl(self.types))
-        return self.spark.read.schema(ddl(self.types)).parquet(*map(self._folder, versions))
+        reader = self.spark.read.schema(ddl(self.types | dict.fromkeys(self.layout.partitioning, "date")))
+        stored = reader.option("basePath", self.path).parquet(*map(self._folder, versions))
+        return stored.where(wanted).select(*self.types)
 
 
 class AppendTable:
-    """A table that only gains rows."""
-
-    def __init__(self, spark: SparkSession, path: str, types: dict[str, str]):
-        self._parts = _Versions(spark, path, "rows", types)
+    """A table that only gains rows. Its versions start at 0 or at 1."""
 
-    def latest_version(self) -> int | None:
-        return max(self._parts.numbers(), default=None)
+    def __init__(self, spark: SparkSession, path: str, types: dict[str, str], layout: Layout = Layout()):
+        self.layout = layout
+        self._added, self._compacted = (_Folders(spark, path, kind, types, layout) for kind in ("added", "compacted"))
 
     def has(self, version: int) -> bool:
-        return self._parts.has(version)
+        return self._added.has(version)
+
+    def latest_version(self) -> int | None:
+        """Found by doubling steps, so the folder is never listed."""
+        latest, step = 0, 1
+        while step:
+            latest, step = (latest + step, 2 * step) if self.has(latest + step) else (latest, step // 2)
+        return latest if latest or self.has(0) else None
 
     def append(self, version: int, rows: DataFrame) -> None:
         """Add rows, unless this version is already there."""
-        self._parts.write(version, rows)
+        self._added.write(version, rows)
+        if (span := _span(version)) > 1:
+            self._compacted.write(version, self._reduced(self._between(version - span, version)))
 
     def added_by(self, version: int) -> DataFrame:
-        return self._parts.read([version])
+        return self._added.read([version])
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a version."""
-        return self._parts.read(self._parts.numbers(before))
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        """The table now, or as it was before a version. With `near`, only what `Layout.near` keeps is read."""
+        return self._between(-1, self._last(before), self.layout.near(near))
 
+    def _last(self, before: int | None) -> int:
+        return (self.latest_version() or 0) if before is None else before - 1
 
-class KeyedTable:
-    """A table with one row per key: a snapshot and the changes since, merged when read.
+    def _reduced(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+    def _between(self, after: int, version: int, wanted: str = "true") -> DataFrame:
+        """The rows of the versions after one and up to another, from as few folders as possible."""
+        added, compacted = [], []
+        while version > after:
+            if _span(version) > 1 and self._compacted.has(version):
+                compacted.append(version)
+                version -= _span(version)
+            else:
+                added += [version] if version or self.has(0) else []
+                version -= 1
+        rows = self._added.read(added, wanted)
+        return rows.union(self._compacted.read(compacted, wanted)) if compacted else rows
+
+
+def _span(version: int) -> int:
+    """How many versions are compacted after this one."""
+    span = 1
+    while version and version % (span * COMPACTION_FAN_IN) == 0:
+        span *= COMPACTION_FAN_IN
+    return span
+
+
+class KeyedTable(AppendTable):
+    """A table with one row per key, stored as a log of changes that is merged when read.
 
     Merging costs what the changes cost, not what the table costs. The row of the latest version wins,
-    or with `newest_by` the row with the highest value there, whenever it came.
+    or with `newest_by` the row with the highest value there, whenever it came. A layout must use key columns.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, types: dict[str, str], keys: Sequence[str], newest_by: str | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        types: dict[str, str],
+        keys: Sequence[str],
+        layout: Layout = Layout(),
+        newest_by: str | None = None,
     ):
-        self.keys, self.newest_by = list(keys), newest_by
-        self._snapshots = _Versions(spark, path, "snapshot", types)
-        self._changes = _Versions(spark, path, "changes", types | {DELETED: "boolean", "_version": "bigint"})
-
-    def latest_version(self) -> int | None:
-        return max(self._snapshots.numbers() + self._changes.numbers(), default=None)
-
-    def has(self, version: int) -> bool:
-        return self._changes.has(version) or self._snapshots.has(version)
+        super().__init__(spark, path, types | {DELETED: "boolean", "_version": "bigint"}, layout)
+        self.columns, self.keys, self.newest_by = list(types), list(keys), newest_by
 
     def create(self, rows: DataFrame) -> None:
         """Store rows with unique keys as version 0, unless the table already has one."""
-        self._snapshots.write(0, rows)
+        self.merge(0, rows)
 
     def merge(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert, replace or delete one row per key, unless this version is already there."""
-        self._changes.write(version, with_expressions(rows, {DELETED: delete_where, "_version": str(version)}))
-        base, later = self._current(before=version + 1)
-        if len(later) >= SNAPSHOT_AFTER_MERGES:
-            merged, kept = source_bytes(self._changes.read(later)), source_bytes(self._snapshots.read(base))
-            if merged >= SNAPSHOT_AFTER_SHARE * kept:
-                self._snapshots.write(version, self.read(before=version + 1))
+        self.append(version, with_expressions(rows, {DELETED: delete_where, "_version": str(version)}))
 
     def changed_by(self, version: int) -> DataFrame:
         """The rows of one merge, with DELETED true on those that it removed."""
-        return self._changes.read([version]).drop("_version")
-
-    def read(self, before: int | None = None) -> DataFrame:
-        """The table now, or as it was before a version. Filters on key columns reach the files."""
-        base, later = self._current(before)
-        if not later:
-            return self._snapshots.read(base)
-        changes = self._changes.read(later)
-        if base and self.newest_by:
-            return self._live(self._newest(union_all([changes, self._snapshots.read(base)])))
-        changed = self._live(self._newest(changes) if len(later) > 1 else changes)
-        return changed.union(self._unchanged(base, changes)) if base else changed
-
-    def _current(self, before: int | None) -> tuple[list[int], list[int]]:
-        """The version of the last snapshot, if there is one, and those of the changes after it."""
-        base = self._snapshots.numbers(before)[-1:]
-        return base, [version for version in self._changes.numbers(before) if not base or version > base[0]]
-
-    def _newest(self, rows: DataFrame) -> DataFrame:
+        return self.added_by(version).drop("_version")
+
+    def read(self, before: int | None = None, near: DataFrame | None = None) -> DataFrame:
+        last, wanted = self._last(before), self.layout.near(near)
+        original, changes = self._between(-1, min(last, 0), wanted), self._between(0, last, wanted)
+        if self.newest_by:
+            current = self._reduced(original.union(changes))
+        else:
+            unchanged = original.join(changes, self.keys, "left_anti")
+            current = union_all([self._reduced(changes) if last > 1 else changes, unchanged])
+        return current.where(f"{DELETED} IS NOT TRUE").select(*self.columns)
+
+    def _reduced(self, rows: DataFrame) -> DataFrame:
         return newest_per_key(rows, self.keys, [self.newest_by, "_version"] if self.newest_by else ["_version"])
-
-    def _live(self, rows: DataFrame) -> DataFrame:
-        return rows.where(f"{DELETED} IS NOT TRUE").select(*self._snapshots.types)
-
-    def _unchanged(self, base: list[int], changes: DataFrame) -> DataFrame:
-        return self._snapshots.read(base).join(changes, self.keys, "left_anti").select(*self._snapshots.types)

@@ -8,13 +8,12 @@ from firstday.functions.expressions import named
 from firstday.functions.metrics import error_summary, mape
 from firstday.models import presets
 from firstday.models.base import RegressionModel
-from firstday.operators.combine import from_earliest_on
 from firstday.plans.matrix import ModelMatrix, save_model
 from firstday.schema import ASSET_DAY, DAY
 from firstday.session import side_by_side
 from firstday.sources.files import child, is_complete
 from firstday.sources.tables import Inputs
-from firstday.sources.versioned import DELETED, KeyedTable
+from firstday.sources.versioned import DELETED, KeyedTable, Layout
 from firstday.sources.workspace import output_folder
 from firstday.streaming.runner import CATCH_UP, Pace, run_batches, stream_feed
 
@@ -49,7 +48,7 @@ class LiveForecasts:
 
     def __init__(self, spark: SparkSession, data_dir: str, folder: str):
         self.store = EventStore(spark, folder, feed_only=True)
-        self.table = KeyedTable(spark, child(folder, "forecasts"), _FORECAST_TYPES, panel.EVENT_ID)
+        self.table = KeyedTable(spark, child(folder, "forecasts"), _FORECAST_TYPES, panel.EVENT_ID, Layout(DAY))
         active = panel.active_readings(Inputs.read(spark, data_dir))
 
         def deploy() -> RegressionModel:
@@ -88,8 +87,8 @@ def stream_error_monitor(
 
     def recount(version: int, messages: DataFrame) -> None:
         forecasts.advance(version, messages)
-        touched = forecasts.table.changed_by(version).select(*named(month)).distinct()
-        recent = from_earliest_on(forecasts.table.read(), touched.withColumnRenamed("month_start", DAY), DAY)
+        changed = forecasts.table.changed_by(version)
+        touched, recent = changed.select(*named(month)).distinct(), forecasts.table.read(near=changed)
         figures = touched.join(recent.groupBy(*named(month)).agg(*named(errors)), "month_start", "left")
         monthly.merge(version, figures, delete_where="n_scored IS NULL")
 

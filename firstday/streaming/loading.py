@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from firstday.functions.expressions import all_present, named, with_expressions
 from firstday.functions.scalars import finite
 from firstday.operators.columns import nullify_non_finite
-from firstday.operators.combine import from_earliest_on, newest_per_key
+from firstday.operators.combine import newest_per_key
 from firstday.schema import ASSET_DAY, DAY, FEED_TYPES, IS_FLAGGED, READING_TYPES, UPLOAD_TYPES
 from firstday.session import side_by_side
 from firstday.sources import csv_files
 from firstday.sources.files import child
-from firstday.sources.versioned import AppendTable, KeyedTable
+from firstday.sources.versioned import AppendTable, KeyedTable, Layout
 from firstday.sources.workspace import materialize, output_folder
 from firstday.streaming.runner import CATCH_UP, Pace, file_stream, run_batches, stream_feed, stream_table
 
@@ -52,8 +52,12 @@ class UploadTables:
         self.load_log = AppendTable(spark, child(folder, "load_log"), _LOAD_LOG_TYPES)
 
     def load(self, version: int, uploads: DataFrame) -> None:
-        """Load a batch of files. The log is written last, so whatever it lists has been loaded."""
-        checked = materialize(csv_files.parse_lines(csv_files.upload_lines(uploads)))
+        """Load a batch of files that are held whole in the `content` of a table."""
+        self.load_lines(version, uploads.drop("content"), csv_files.upload_lines(uploads))
+
+    def load_lines(self, version: int, uploads: DataFrame, lines: DataFrame) -> None:
+        """Load the lines of a batch of files. The log is written last, so whatever it lists has been loaded."""
+        checked = materialize(csv_files.parse_lines(lines))
         parts = {self.readings: csv_files.accepted_rows(checked), self.quarantine: csv_files.rejected_lines(checked)}
         side_by_side(uploads.sparkSession, [partial(table.append, version, rows) for table, rows in parts.items()])
         figures = {
@@ -62,7 +66,7 @@ class UploadTables:
             "first_date": f"min({DAY}) FILTER (WHERE reason IS NULL)",
             "last_date": f"max({DAY}) FILTER (WHERE reason IS NULL)",
         }
-        entries = uploads.drop("content").join(checked.groupBy("upload_id").agg(*named(figures)), "upload_id", "left")
+        entries = uploads.join(checked.groupBy("upload_id").agg(*named(figures)), "upload_id", "left")
         self.load_log.append(version, entries.fillna(0, ["n_accepted", "n_rejected"]))
 
 
@@ -77,13 +81,15 @@ def stream_csv_ingest(
 
 
 def watch_csv_folder(spark: SparkSession, csv_dir: str, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """The same for files that land in a folder. Each is read whole and identified by a hash of its path."""
-    files = file_stream(spark, pace).text(csv_dir, wholetext=True)
-    uploads = files.selectExpr(
-        "xxhash64(_metadata.file_path) AS upload_id", "_metadata.file_path AS file_name", "value AS content"
-    )
-    tables = UploadTables(spark, output_dir)
-    run_batches(uploads, tables.load, output_dir, pace)
+    """The same for files that land in a folder. Each is read in splits and identified by a hash of its path."""
+    tables, upload_id = UploadTables(spark, output_dir), {"upload_id": "xxhash64(file_name)"}
+
+    def load(version: int, batch: DataFrame) -> None:
+        stored = csv_files.stored_text(batch)
+        uploads, lines = stored.select("file_name").distinct(), csv_files.headed_lines(stored)
+        tables.load_lines(version, with_expressions(uploads, upload_id), with_expressions(lines, upload_id))
+
+    run_batches(csv_files.split_text(file_stream(spark, pace), csv_dir), load, output_dir, pace)
     return tables.load_log.read()
 
 
@@ -115,18 +121,19 @@ def stream_feed_quality(
     """Count unusable, late and mislabelled messages per day of arrival, each message once.
 
     A message may be delivered again at any time, so no streaming state could ever forget one. The
-    checked messages are kept in a table instead, and a batch recounts only from its earliest day on.
+    checked messages are kept in a table instead, and a batch recounts only the days that it brings.
     """
     folder = output_folder(spark, output_dir)
     day = {"received_date": "date"}
     verdict_types = day | {"message_no": "bigint"} | dict.fromkeys(_FEED_CHECKS, "boolean")
-    verdicts = AppendTable(spark, child(folder, "checked_messages"), verdict_types)
+    verdicts = AppendTable(spark, child(folder, "checked_messages"), verdict_types, Layout(*day, *day))
     daily = KeyedTable(spark, child(folder, "daily_counts"), day | dict.fromkeys(_FEED_CHECKS, "bigint"), list(day))
 
     def recount(version: int, messages: DataFrame) -> None:
         checked = with_expressions(messages, {"received_date": "CAST(received_at AS DATE)"} | _FEED_CHECKS)
         verdicts.append(version, checked)
-        recent = from_earliest_on(verdicts.read(), verdicts.added_by(version), "received_date")
+        touched = verdicts.added_by(version).select(*day).distinct()
+        recent = verdicts.read(near=touched).join(touched, list(day), "left_semi")
         counts = {name: f"count_if({name})" for name in _FEED_CHECKS}
         daily.merge(version, recent.distinct().groupBy(*day).agg(*named(counts)))
 

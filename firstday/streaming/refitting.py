@@ -1,10 +1,12 @@
-"""Keeping the kernel ridge model current without going back to the events it already knows.
+"""Keeping the kernel ridge model current without going back to all the events it already knows.
 
-The model follows from a Gram matrix, which is a sum over events. A batch adds its new and revised
-events to that sum and subtracts the earlier form of each revised one.
+The model follows from a Gram matrix, which is a sum over events. One factor of it is stored per month. A batch
+rebuilds the factors of the months that it touches from their stored events, and Spark then merges all factors.
+Nothing is ever subtracted, so an event that was later revised leaves no trace, not even a rounding error.
 """
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from firstday import panel
@@ -13,77 +15,86 @@ from firstday.functions.expressions import all_present, with_expressions
 from firstday.functions.scalars import to_log_scale
 from firstday.models import presets
 from firstday.models.base import RegressionModel
-from firstday.models.kernel_ridge import CellGrams, Gram
+from firstday.models.blocks import feature_matrix
+from firstday.models.kernel_ridge import CellGrams, Gram, condensed, merge_factors
 from firstday.models.predictors import Scaling
 from firstday.models.training import TrainingSets
-from firstday.operators.combine import from_earliest_on, union_all
+from firstday.operators.partials import Keyed, aggregate_arrays
 from firstday.plans.matrix import ModelMatrix, forecaster, save_model
-from firstday.schema import DAY, ROW_KEY, ddl
+from firstday.schema import DAY, ROW_KEY
 from firstday.sources.files import child
 from firstday.sources.reports import report_table
-from firstday.sources.versioned import DELETED, AppendTable
+from firstday.sources.versioned import AppendTable, KeyedTable
 from firstday.sources.workspace import materialize, output_folder
 from firstday.streaming.runner import CATCH_UP, Pace, run_batches, stream_feed
 
 _UNSCALED = Scaling.identity(len(panel.FEATURES))
-_GRAM_TYPES = {"triangle": "binary"}
-_ADDED, _WITHDRAWN = 0, 1
+
+# A bucket is a month of the feed, or all the train events of the files.
+_MONTH_BUCKET = f"12 * year({DAY}) + month({DAY})"
+_FILES_BUCKET = 0
+
+_FACTOR_TYPES = {"bucket": "int", "row_no": "int", "terms": "array<double>"}
 
 
 class LiveKernelRidge:
-    """Per version, the Gram matrix of all events so far and the model that follows from it."""
+    """The rows of each bucket's factor, and per version the model that follows from them all."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark, self.folder = spark, folder
         self.store = EventStore(spark, folder)
-        self._grams = AppendTable(spark, child(folder, "grams"), _GRAM_TYPES)
+        self._factors = KeyedTable(spark, child(folder, "factors"), _FACTOR_TYPES, ["bucket", "row_no"])
+        self._fits = AppendTable(spark, child(folder, "fits"), {"n_fit": "bigint"})
 
     def start_from(self, train: DataFrame) -> None:
         """Fit version 0 on rows with `features` and `label`, unless that has been done."""
-        if not self._grams.has(0):
-            with TrainingSets(train, ROW_KEY) as training:
-                self._save(0, CellGrams.compute(training, _UNSCALED).of(training.cells))
+        if not self._fits.has(0):
+            self._refit(0, train, str(_FILES_BUCKET), [_FILES_BUCKET])
 
     def advance(self, version: int, messages: DataFrame) -> None:
         """Bring the events and the model up to date with a batch."""
-        if self._grams.has(version):
+        if self._fits.has(version):
             return
         self.store.absorb(version, messages)
-        with TrainingSets(self._revisions(version), ROW_KEY, "role", [{_ADDED, _WITHDRAWN}]) as training:
-            parts = CellGrams.compute(training, _UNSCALED)
-        matrix = self._gram(version - 1).matrix + parts.of([_ADDED]).matrix - parts.of([_WITHDRAWN]).matrix
-        self._save(version, Gram(_UNSCALED, matrix))
-
-    def latest(self) -> tuple[RegressionModel, int]:
-        """The newest saved model, and the number of events it was fitted on."""
-        version = self._grams.latest_version()
-        return RegressionModel.load(child(self._model_folder(version), "model")), self._gram(version).n_rows
-
-    def _revisions(self, version: int) -> DataFrame:
-        """The labelled events that a version brought, and the earlier forms that it replaced or deleted."""
         changed = self.store.events.changed_by(version)
-        earlier = from_earliest_on(self.store.events.read(before=version), changed, DAY)
-        forms = {
-            _ADDED: changed.where(f"NOT {DELETED}").drop(DELETED),
-            _WITHDRAWN: earlier.join(changed, list(panel.EVENT_ID), "left_semi"),
-        }
-        events = union_all(with_expressions(rows, {"role": str(role)}) for role, rows in forms.items())
+        touched = [bucket for (bucket,) in changed.selectExpr(_MONTH_BUCKET).distinct().collect()]
+        events = self.store.events.read(before=version + 1, near=changed)
         labelled = with_expressions(events, {"label": to_log_scale("target")})
         usable = panel.with_feature_vector(labelled.where(all_present(["label", *panel.FEATURES])))
-        return materialize(usable.select(*ROW_KEY, "role", "features", "label"))
+        self._refit(version, materialize(usable.select(*ROW_KEY, DAY, "features", "label")), _MONTH_BUCKET, touched)
+
+    def latest(self) -> tuple[RegressionModel, int]:
+        """The newest saved model, and the number of events it was fitted on."""
+        version = self._fits.latest_version()
+        (n_fit,) = self._fits.added_by(version).first()
+        return RegressionModel.load(child(self._model_folder(version), "model")), n_fit
 
     def _model_folder(self, version: int) -> str:
         return child(self.folder, "models", f"version-{version:010d}")
 
-    def _save(self, version: int, gram: Gram) -> None:
-        """The Gram matrix is written last, so a version that has one also has its model."""
+    def _refit(self, version: int, events: DataFrame, bucket: str, touched: list[int]) -> None:
+        """Replace the touched buckets by these events. The fit is logged last, so a logged version has its model."""
+        grams = CellGrams(_UNSCALED, {})
+        if touched:
+            with TrainingSets(events, ROW_KEY, bucket, [touched]) as training:
+                grams = CellGrams.compute(training, _UNSCALED)
+        self._factors.merge(version, self._as_rows(grams, touched), delete_where="terms IS NULL")
+        merged = aggregate_arrays(self._factors.read(before=version + 1).select("terms"), _condense, merge_factors)
+        gram = Gram.of(_UNSCALED, merged.get(0, ()))
         save_model(forecaster(presets.kernel_ridge().fit_gram(gram)), self._model_folder(version))
-        triangle = gram.triangle.astype("<f8").tobytes()
-        self._grams.append(version, report_table(self.spark, [[triangle]], ddl(_GRAM_TYPES)))
+        self._fits.append(version, report_table(self.spark, [[gram.n_rows]], "n_fit bigint"))
+
+    def _as_rows(self, grams: CellGrams, buckets: list[int]) -> DataFrame:
+        """Every row that a bucket's factor could have, with null `terms` where it has none now."""
+        factors = {bucket: grams.of([bucket]).factor for bucket in buckets}
+        places = [(bucket, row_no) for bucket, factor in factors.items() for row_no in range(factor.shape[1])]
+        terms = [factors[bucket][row_no] if row_no < len(factors[bucket]) else None for bucket, row_no in places]
+        columns = [*np.array(places, np.int32).reshape(-1, 2).T, pa.array(terms, pa.list_(pa.float64()))]
+        return self.spark.createDataFrame(pa.table(columns, list(_FACTOR_TYPES)))
+
 
-    def _gram(self, version: int) -> Gram:
-        stored = self._grams.added_by(version).toArrow()["triangle"][0]
-        return Gram.from_triangle(_UNSCALED, np.frombuffer(stored.as_buffer(), "<f8"))
+def _condense(batch: pa.RecordBatch) -> Keyed:
+    yield 0, (condensed(feature_matrix(batch["terms"]).T),)
 
 
 def stream_model_refresh(

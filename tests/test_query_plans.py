@@ -7,11 +7,12 @@ import re
 import pytest
 
 from firstday import panel
-from firstday.operators.combine import from_earliest_on
+from firstday.operators import series
+from firstday.operators.lags import with_lag_cascade
 from firstday.operators.repair import relocate_flags
-from firstday.plans import features, preparation, quality, validation
+from firstday.operators.series import Series
+from firstday.plans import features, forecasts, preparation, quality, validation
 from firstday.sources import workspace
-from firstday.sources.tables import read_test, read_train
 
 
 def plan_of(rows) -> str:
@@ -52,7 +53,8 @@ def test_only_the_needed_columns_are_read(spark, dirty_dir):
 @pytest.mark.parametrize(
     "job", [preparation.active_panel, preparation.keyed_update, quality.correction_audit, quality.mislabelled_events]
 )
-def test_lists_that_grow_with_the_data_are_never_forced_into_a_broadcast(spark, dirty_dir, job):
+def test_lists_beyond_the_checked_size_are_never_forced_into_a_broadcast(spark, dirty_dir, monkeypatch, job):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         assert "Broadcast" not in plan_of(job(spark, dirty_dir))
@@ -81,6 +83,14 @@ def test_a_hot_day_is_split_when_the_corrections_are_too_many_to_broadcast(spark
     assert "skew=true" in plan_of(repaired)
 
 
-def test_a_lower_bound_from_another_table_reaches_the_scan(spark, dirty_dir):
-    recent = from_earliest_on(read_train(spark, dirty_dir), read_test(spark, dirty_dir), "reading_date")
-    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(reading_date", plan_of(recent))
+def test_a_long_series_is_cut_under_the_default_settings(spark):
+    rows = spark.range(150_000).selectExpr("IF(id % 3 = 0, id, -1) AS asset", "id AS day", "double(id) AS value")
+    lagged = with_lag_cascade(rows, Series("asset", ("day",)), {"value": 3})
+    assert re.search(r"hashpartitioning\(asset#\d+L, _slice", plan_of(lagged))
+
+
+def test_scoring_the_panel_finds_its_cuts_once(spark, dirty_dir, monkeypatch):
+    searches, find_cuts = [], series.find_cuts
+    monkeypatch.setattr(series, "find_cuts", lambda *given, **more: searches.append(1) or find_cuts(*given, **more))
+    forecasts.saved_model_scoring(spark, dirty_dir)
+    assert len(searches) == 1

@@ -9,11 +9,13 @@ from pathlib import Path
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from numpy.testing import assert_allclose
 from pyspark.errors import StreamingQueryException
 
+from firstday.event_store import EventStore
 from firstday.plans import ingest_sql, refresh_sql
 from firstday.sources import versioned
 from firstday.streaming import events, events_sql, loading, loading_sql, refitting
@@ -48,9 +50,9 @@ def run_interrupted(spark, dirty_dir, tmp_path, monkeypatch):
         job(spark, str(data), output, FILE_BY_FILE)
         arrive(1)
         arrive(2)
-        write, writes = versioned._Versions.write, count(1)
+        write, writes = versioned._Folders.write, count(1)
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(versioned._Versions, "write", write_then_crash)
+            patch.setattr(versioned._Folders, "write", write_then_crash)
             job(spark, str(data), output, FILE_BY_FILE)
         return job(spark, str(data), output, FILE_BY_FILE)
 
@@ -86,7 +88,7 @@ def test_a_watched_folder_loads_each_file_once_however_old_it_is(spark, tmp_path
     ids=["panel", "quality", "features"],
 )
 def test_final_table_equals_a_rebuild(run_interrupted, dirty_dir, monkeypatch, job, sql):
-    monkeypatch.setattr(versioned, "SNAPSHOT_AFTER_MERGES", 2)
+    monkeypatch.setattr(versioned, "COMPACTION_FAN_IN", 2)
     assert_same_rows(run_interrupted(job), run_sql(sql, dirty_dir))
 
 
@@ -123,6 +125,59 @@ def test_the_refreshed_model_equals_one_fit_on_the_final_events(run_interrupted,
     assert_allclose(np.log1p(found.prediction), expected, atol=1e-6)
 
 
+def as_messages(readings, first_no):
+    received = {"received_at": datetime(2018, 1, 1)}
+    rows = [row | received | {"message_no": number} for number, row in enumerate(readings, first_no)]
+    return fleet.as_table("reading_feed", rows)
+
+
+def test_a_spike_that_late_readings_push_out_leaves_no_trace_in_the_model(spark, small_dir, tmp_path):
+    for name in fleet.TABLE_TYPES.keys() - {"reading_feed"}:
+        shutil.copy(Path(small_dir) / f"{name}.parquet", tmp_path)
+    feed = tmp_path / "reading_feed.parquet"
+    feed.mkdir()
+    shutil.copy(Path(small_dir) / "reading_feed.parquet", feed / "0.parquet")
+    spike, event = fleet.reading(-1, date(2017, 8, 1), 20.0, var1=999_999.0), fleet.reading(-1, date(2017, 8, 20), 25.0)
+    pq.write_table(as_messages([spike, event | {"var16": 1, "var27": 6}], 10**9), feed / "1.parquet")
+    refitting.stream_model_refresh(spark, str(tmp_path), str(tmp_path / "in_steps"))
+    between = [fleet.reading(-1, date(2017, 8, day), 20.0) for day in range(2, 14)]
+    pq.write_table(as_messages(between, 10**9 + 2), feed / "2.parquet")
+
+    matrix, final = matrix_of(small_dir), run_sql(events_sql.STREAM_EVENT_FEATURES, str(tmp_path)).to_pandas()
+    fitted = pd.concat([matrix.train, final.dropna().query("target > -1")])
+    expected = brute_force.kernel_ridge(features_of(fitted), np.log1p(fitted.target))(features_of(matrix.test))
+    for output in ("in_steps", "at_once"):
+        found = by_key(refitting.stream_model_refresh(spark, str(tmp_path), str(tmp_path / output)))
+        assert_allclose(np.log1p(found.prediction), expected, atol=1e-6)
+
+
+def test_a_very_late_message_reads_only_the_months_around_it(spark, tmp_path):
+    def month_of_readings(n):
+        days = [date(2015 + n // 12, 1 + n % 12, day) for day in range(2, 12)]
+        return [fleet.reading(asset, day, 1.0 + n + day.day, event=day.day == 4) for asset in (1, 2) for day in days]
+
+    batches = [as_messages(month_of_readings(n), 100 * n) for n in range(20)]
+    batches.append(as_messages([fleet.reading(1, date(2015, 5, 20), 500.0)], 5_000))
+    store = EventStore(spark, str(tmp_path / "store"))
+    for version, batch in enumerate(batches[:-1], 1):
+        store.absorb(version, spark.createDataFrame(batch))
+
+    # Every file of the other months is corrupted on purpose, so reading one would fail.
+    parts = (tmp_path / "store" / "history").glob("*/*/*.parquet")
+    untouched = {part: part.read_bytes() for part in parts if not "2015-03" < part.parent.name[-10:] < "2015-08"}
+    for part in untouched:
+        part.write_bytes(b"not parquet")
+    store.absorb(21, spark.createDataFrame(batches[-1]))
+    for part, content in untouched.items():
+        part.write_bytes(content)
+
+    data_dir = fleet.write_tables(tmp_path / "data", {"reading_feed": pa.concat_tables(batches).to_pylist()})
+    found = store.events.read().selectExpr("line_no AS message_no", "* EXCEPT (file_no, line_no)")
+    assert_same_rows(found, run_sql(events_sql.STREAM_EVENT_FEATURES, data_dir))
+    folders = {path.split("/")[-3] for path in store.history.read().inputFiles()}
+    assert folders == {"compacted=8", "compacted=16", *(f"added={version}" for version in range(17, 22))}
+
+
 def test_a_month_whose_only_event_lapses_leaves_the_monitor(spark, tmp_path):
     for name in ("readings_train", "readings_test", "flag_corrections"):
         pq.write_table(fleet.as_table(name, []), tmp_path / f"{name}.parquet")

@@ -8,6 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from firstday import panel
 from firstday.plans import (
     boosting_reports,
     exploration,
@@ -16,7 +17,9 @@ from firstday.plans import (
     ingest,
     preparation,
     quality,
+    recursion,
     refresh,
+    selection,
     stacking,
     validation,
 )
@@ -28,7 +31,7 @@ from firstday.streaming.runner import Pace
 
 _JOB_MODULES = (
     *(ingest, quality, preparation, features, refresh, exploration),
-    *(forecasts, boosting_reports, validation, stacking),
+    *(forecasts, boosting_reports, validation, stacking, selection, recursion),
     *(loading, events, refitting),
 )
 
@@ -48,11 +51,15 @@ def _parameters(function: Callable) -> list[str]:
     return list(inspect.signature(function).parameters)
 
 
+def _names(listed: str) -> list[str]:
+    return [name.strip() for name in listed.split(",")]
+
+
 def _forecast(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    chosen = panel.checked_features([*arguments.features, *arguments.add_features])
     inputs = ingest.load_inputs(spark, arguments.train, arguments.test, arguments.corrections, arguments.output)
-    run = stacking.run_forecast(
-        inputs, arguments.output, compare=arguments.compare, job_type=arguments.job_type, cutoff=arguments.cutoff
-    )
+    options = {name: getattr(arguments, name) for name in ("compare", "job_type", "cutoff")}
+    run = stacking.run_forecast(inputs, arguments.output, features=chosen, **options)
     if run.comparison is not None:
         run.comparison.orderBy("mape").show(truncate=False)
     print(f"train events: {run.n_train}")
@@ -71,6 +78,7 @@ def _ingest(spark: SparkSession, arguments: argparse.Namespace) -> None:
 def _run(spark: SparkSession, arguments: argparse.Namespace) -> None:
     job = jobs()[arguments.job]
     options = {"output_dir": arguments.output, "model_path": arguments.model, "pace": Pace(interval=arguments.every)}
+    options |= {"columns": arguments.columns} if arguments.columns else {}
     result = job(spark, arguments.data, **{name: value for name, value in options.items() if name in _parameters(job)})
     (write_table(result, arguments.output, "result") if arguments.output else result).show()
 
@@ -85,6 +93,8 @@ def _parser() -> argparse.ArgumentParser:
     forecast.add_argument("--test", required=True, help="test readings: a *.parquet table, or else CSV")
     forecast.add_argument("--corrections", help="flags to move in the training readings, in either format")
     forecast.add_argument("--output", required=True, help="folder for the forecasts, the model and the side tables")
+    forecast.add_argument("--features", type=_names, default=panel.FEATURES, help="the models' inputs, in order")
+    forecast.add_argument("--add-features", type=_names, default=(), help="columns to use after those")
     forecast.add_argument("--compare", action="store_true", help="also cross-validate all seven models")
     forecast.add_argument("--job-type", type=int, default=FORECAST_JOB_TYPE, help="maintenance type to forecast")
     forecast.add_argument("--cutoff", type=date.fromisoformat, default=CUTOFF, help="first day to forecast")
@@ -92,7 +102,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("ingest", help="load CSV files into a typed table and a quarantine")
     load.add_argument("--csv", required=True, help="a CSV file or a folder of them")
-    load.add_argument("--output", required=True, help="folder for the two tables")
+    load.add_argument("--output", required=True, help="folder for the accepted and the quarantined lines")
     load.add_argument("--every", metavar="INTERVAL", help="keep watching the folder, every '1 minute', say")
     load.set_defaults(action=_ingest)
 
@@ -101,6 +111,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--data", required=True, help="folder with readings_train.parquet and the other tables")
     run.add_argument("--output", help="folder for the job's tables and its `result`")
     run.add_argument("--model", help="a saved model, for jobs that can score with one")
+    run.add_argument("--columns", type=_names, help="comma-separated columns, for column_plot_report")
     run.add_argument("--every", metavar="INTERVAL", help="keep a stream running, with a batch every '1 minute', say")
     run.set_defaults(action=_run)
 

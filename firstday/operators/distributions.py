@@ -10,7 +10,16 @@ from itertools import product
 
 from pyspark.sql import DataFrame
 
-from firstday.functions.expressions import all_present, looked_up, named, quoted, stacked, text, with_expressions
+from firstday.functions.expressions import (
+    all_present,
+    looked_up,
+    named,
+    quoted,
+    stacked,
+    text,
+    with_expressions,
+    with_long_projection,
+)
 from firstday.functions.scalars import double, normal_density
 from firstday.operators.quantiles import exact_quantiles
 from firstday.sources.reports import report_table
@@ -64,9 +73,9 @@ def freedman_diaconis_bins(rows: DataFrame, columns: Sequence[str]) -> dict[str,
     return found
 
 
-def histogram(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """The density histogram of each column that has values, empty bins included."""
-    found = freedman_diaconis_bins(rows, columns)
+def histogram(rows: DataFrame, columns: Sequence[str], found: dict[str, tuple[Bins, int]] | None = None) -> DataFrame:
+    """The density histogram of each column that has values, empty bins included. Pass the bins if they are `found`."""
+    found = found or freedman_diaconis_bins(rows, columns)
     every_bin = [(column, number, n) for column, (bins, n) in found.items() if n for number in range(bins.count)]
     numbers = _per_column({column: bins.number("value") for column, (bins, _) in found.items()})
     counts = _long_form(rows, columns).groupBy("column_name", *named({"bin_no": numbers})).count()
@@ -89,25 +98,48 @@ def histogram(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def cell_counts(rows: DataFrame, panels: Mapping[tuple[str, str], tuple[Bins, Bins]]) -> DataFrame:
+    """For each pair of columns, its complete rows counted in the non-empty cells of a grid, all in one pass.
+
+    Returns `x_column`, `y_column`, `x_bin`, `y_bin`, the cell's lower edges `x_low` and `y_low`, and `n_rows`.
+    """
+    axes = list(dict.fromkeys(axis for names, grid in panels.items() for axis in zip(names, grid)))
+    numbers = ", ".join(f"nvl2({quoted(name)}, {bins.number(quoted(name))}, NULL)" for name, bins in axes)
+    pairs = ", ".join("({} AS x, {} AS y)".format(*map(axes.index, zip(*panel))) for panel in panels.items())
+    cells = (
+        with_long_projection(rows, {"_bins": f"array({numbers})"})
+        .selectExpr("_bins", f"inline(CAST(array({pairs}) AS ARRAY<STRUCT<x: INT, y: INT>>))")
+        .groupBy("x", "y", *named({"x_bin": "_bins[x]", "y_bin": "_bins[y]"}))
+        .count()
+    )
+    shapes = ", ".join(f"({text(name)}, {double(bins.low)}, {double(bins.high)}, {bins.count})" for name, bins in axes)
+    shapes = f"CAST(array({shapes}) AS ARRAY<STRUCT<name: STRING, low: DOUBLE, high: DOUBLE, n: INT>>)"
+    return with_expressions(cells.dropna(), {side: f"{shapes}[{side}]" for side in "xy"}).selectExpr(
+        *(f"{side}.name AS {side}_column" for side in "xy"),
+        *(f"{side}_bin" for side in "xy"),
+        *(f"{side}.low + {side}_bin * ({side}.high - {side}.low) / {side}.n AS {side}_low" for side in "xy"),
+        "count AS n_rows",
+    )
+
+
 def pair_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """A pair plot over the complete rows: counts per cell for every ordered pair of columns."""
     complete = rows.where(all_present(columns))
-    numbers = {name: bins.number(quoted(name)) for name, (bins, _) in freedman_diaconis_bins(complete, columns).items()}
-    panels = [f"{text(x)}, {text(y)}, {quoted(x)}, {quoted(y)}" for x, y in product(columns, columns)]
-    cells = complete.select(*named(numbers)).selectExpr(
-        f"stack({len(panels)}, {', '.join(panels)}) AS (x_column, y_column, x_bin, y_bin)"
+    found = freedman_diaconis_bins(complete, columns)
+    panels = {(x, y): (found[x][0], found[y][0]) for x, y in product(columns, columns)}
+    return cell_counts(complete, panels).drop("x_low", "y_low")
+
+
+def grid_counts(rows: DataFrame, pairs: Sequence[tuple[str, str]], n_bins: int = MAX_BINS) -> DataFrame:
+    """Scatter plots of any number of points, as the `cell_counts` of grids that span each pair's complete rows."""
+    ends = (
+        f"coalesce({end}({quoted(name)}) FILTER (WHERE {all_present(pair)}), 0D)"
+        for pair in pairs
+        for name in pair
+        for end in ("min", "max")
     )
-    return cells.groupBy(*cells.columns).agg(*named({"n_rows": "count(*)"}))
-
-
-def grid_counts(rows: DataFrame, x: str, y: str, n_bins: int = MAX_BINS) -> DataFrame:
-    """A scatter plot of any number of points, as counts in the non-empty cells of a grid."""
-    points = rows.where(all_present([x, y])).selectExpr(f"{quoted(x)} AS x", f"{quoted(y)} AS y")
-    ends = points.selectExpr(*(f"coalesce({end}({axis}), 0)" for axis in "xy" for end in ("min", "max"))).first()
-    across, up = Bins(*ends[:2], n_bins), Bins(*ends[2:], n_bins)
-    cells = points.groupBy(*named({"x_bin": across.number("x"), "y_bin": up.number("y")})).count()
-    edges = {"x_low": across.lower_edge("x_bin"), "y_low": up.lower_edge("y_bin"), "n_rows": "count"}
-    return cells.select("x_bin", "y_bin", *named(edges))
+    found = iter(rows.selectExpr("count(*)", *ends).first()[1:])
+    return cell_counts(rows, {pair: tuple(Bins(next(found), next(found), n_bins) for _ in pair) for pair in pairs})
 
 
 def density_curves(rows: DataFrame, columns: Sequence[str], *, exact: bool = True) -> DataFrame:

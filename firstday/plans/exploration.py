@@ -1,7 +1,8 @@
 """Exploring the events before modelling them: the tables behind the usual plots."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
+from itertools import permutations
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,13 +10,21 @@ from firstday import panel
 from firstday.functions.expressions import named
 from firstday.functions.scalars import is_finite
 from firstday.operators.columns import with_logs
+from firstday.operators.combine import union_all
 from firstday.operators.correlation import correlation_matrix, most_correlated
-from firstday.operators.distributions import density_curves, grid_counts, histogram, pair_counts
+from firstday.operators.distributions import (
+    cell_counts,
+    density_curves,
+    freedman_diaconis_bins,
+    grid_counts,
+    histogram,
+    pair_counts,
+)
 from firstday.operators.profiles import sketched_quartiles
 from firstday.operators.quantiles import exact_quantiles
 from firstday.operators.series import with_previous
 from firstday.plans.preparation import awaiting_forecast
-from firstday.schema import ASSET, CUTOFF, DAY, EVENT_FLAG, JOB_TYPE, VALUE_COLUMNS
+from firstday.schema import ASSET, CUTOFF, DAY, EVENT_FLAG, JOB_TYPE, READING_TYPES, VALUE_COLUMNS
 from firstday.session import side_by_side
 from firstday.sources.reports import report_table
 from firstday.sources.sinks import write_table
@@ -29,6 +38,7 @@ TOP_COLUMNS = 20
 DISTRIBUTION_COLUMNS = ("var22", "log_var22")
 SCATTER_COLUMNS = ("var7", "target")
 PAIR_COLUMNS = ("target", "target_1")
+REAL_COLUMNS = tuple(name for name, kind in READING_TYPES.items() if kind == "double")
 
 
 def _active(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +54,10 @@ def _plotted_events(spark: SparkSession, data_dir: str, columns: tuple[str, ...]
     return materialize(events.where("split = 'train'").select(*columns))
 
 
+def _scatter(active: DataFrame) -> DataFrame:
+    return grid_counts(active, [SCATTER_COLUMNS]).drop("x_column", "y_column")
+
+
 def _top(train: DataFrame) -> DataFrame:
     return most_correlated(train, NUMERIC_COLUMNS, "target", TOP_COLUMNS)
 
@@ -86,7 +100,7 @@ def pair_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_grid(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scatter plot of var7 against the target over all active readings, as counts on a grid."""
-    return grid_counts(_active(spark, data_dir), *SCATTER_COLUMNS)
+    return _scatter(_active(spark, data_dir))
 
 
 def approx_density_curve(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +150,7 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
         "unlabelled_events": lambda: awaiting_forecast(inputs.test, events),
         "value_histogram": lambda: histogram(plotted, DISTRIBUTION_COLUMNS),
         "density_curve": lambda: density_curves(plotted, DISTRIBUTION_COLUMNS),
-        "scatter_grid": lambda: grid_counts(active, *SCATTER_COLUMNS),
+        "scatter_grid": lambda: _scatter(active),
         "correlation_pairwise": lambda: correlation_matrix(train, NUMERIC_COLUMNS),
         "top_correlated": lambda: top,
         "correlation_dense": lambda: _dense(train, top),
@@ -148,3 +162,43 @@ def exploration_report(spark: SparkSession, data_dir: str, output_dir: str | Non
 
     counts = side_by_side(spark, [partial(write, *report) for report in reports.items()])
     return report_table(spark, counts, "report string, n_rows bigint")
+
+
+def column_plot_report(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, columns: Sequence[str] = REAL_COLUMNS
+) -> DataFrame:
+    """Write a table for each kind of plot of some reading or derived columns, and return all four together.
+
+    `histogram` and `density` show each column over the train events, raw and logged. `pair` counts those events
+    for every two columns, in the bins of their histograms. `scatter` counts all active readings by each column
+    and the target. Nulls are skipped per column or pair.
+    """
+    columns = list(dict.fromkeys(columns))
+    if not columns or not set(columns) <= set(NUMERIC_COLUMNS):
+        others = [name for name in columns if name not in NUMERIC_COLUMNS]
+        raise ValueError(f"plots need one or more numeric reading or derived columns, and these are none: {others}")
+    folder, active = output_folder(spark, output_dir), _active(spark, data_dir)
+    series = panel.ASSET_SERIES.cut_for_lags(active, panel.MAX_LAG)
+    values = named({name: f"CAST({name} AS DOUBLE)" for name in dict.fromkeys([*columns, "target"])})
+    readings = panel.with_derived_columns(panel.with_history(active, series)).select(*values)
+    events = materialize(panel.event_features(active, series=series).where("split = 'train'").select(*values))
+    logged = [name for name in columns if f"log_{name}" not in columns]
+    events, drawn = with_logs(events, logged), [*columns, *(f"log_{name}" for name in logged)]
+    found = freedman_diaconis_bins(events, drawn)
+
+    def curve(rows: DataFrame, number: str, x: str) -> DataFrame:
+        return rows.selectExpr("column_name", "''", number, "0", x, "CAST(NULL AS DOUBLE)", "density")
+
+    plots = {
+        "histogram": lambda: curve(histogram(events, drawn, found), "bin_no", "bin_low"),
+        "density": lambda: curve(density_curves(events, drawn), "point_no", "x"),
+        "scatter": lambda: grid_counts(readings, [(name, "target") for name in columns if name != "target"]),
+        "pair": lambda: cell_counts(events, {(x, y): (found[x][0], found[y][0]) for x, y in permutations(columns, 2)}),
+    }
+
+    def write(plot: str) -> DataFrame:
+        names = ("x_column", "y_column", "x_no", "y_no", "x", "y")
+        table = plots[plot]().toDF(*names, "value").selectExpr(*names, "CAST(value AS DOUBLE) AS value")
+        return write_table(table, folder, plot).selectExpr(f"'{plot}' AS plot", "*")
+
+    return union_all(side_by_side(spark, [partial(write, plot) for plot in plots]))

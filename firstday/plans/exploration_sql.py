@@ -61,10 +61,8 @@ binned AS (
     FROM cells JOIN shapes USING (name))
 """
 
-_VAR22_CELLS = f"cells AS MATERIALIZED (FROM ({_cells(_TRAIN_EVENTS, ('var22', 'log_var22'))}) WHERE v IS NOT NULL)"
-
-VALUE_HISTOGRAM = f"""
-WITH {_VAR22_CELLS}, {_BINNED},
+_HISTOGRAM = f"""
+WITH {_BINNED},
 counts AS (SELECT name, bin_no, count(*) AS found FROM binned GROUP BY name, bin_no)
 SELECT name AS column_name, bin_no, lo + bin_no * (hi - lo) / b AS bin_low,
     lo + (bin_no + 1) * (hi - lo) / b AS bin_high, coalesce(found, 0) AS n_rows,
@@ -72,8 +70,8 @@ SELECT name AS column_name, bin_no, lo + bin_no * (hi - lo) / b AS bin_low,
 FROM (SELECT *, CAST(unnest(range(b)) AS INT) AS bin_no FROM shapes) LEFT JOIN counts USING (name, bin_no)
 """
 
-DENSITY_CURVE = f"""
-WITH {_VAR22_CELLS},
+_DENSITY = """
+WITH
 shapes AS (SELECT name, min(v) AS lo, max(v) AS hi, stddev_samp(v) * pow(count(*), -0.2) AS h
            FROM cells GROUP BY name HAVING lo < hi),
 points AS (SELECT *, lo - 3 * h + point_no * (hi - lo + 6 * h) / 99 AS x
@@ -83,6 +81,10 @@ SELECT name AS column_name, point_no, x, h AS bandwidth,
 FROM points JOIN cells USING (name) GROUP BY name, point_no, x, h
 """
 
+_VAR22_CELLS = f"cells AS MATERIALIZED (FROM ({_cells(_TRAIN_EVENTS, ('var22', 'log_var22'))}) WHERE v IS NOT NULL)"
+VALUE_HISTOGRAM = f"WITH {_VAR22_CELLS} FROM ({_HISTOGRAM})"
+DENSITY_CURVE = f"WITH {_VAR22_CELLS} FROM ({_DENSITY})"
+
 _LABELLED_EVENTS = f"FROM ({SELECT_EVENTS}) WHERE split = 'train' AND target IS NOT NULL"
 
 PAIR_DISTRIBUTION = f"""
@@ -91,11 +93,13 @@ SELECT x.name AS x_column, y.name AS y_column, x.bin_no AS x_bin, y.bin_no AS y_
 FROM binned x JOIN binned y USING (file_no, line_no) GROUP BY ALL
 """
 
-SCATTER_GRID = f"""
+
+def _scatter(column: str) -> str:
+    return f"""
 WITH points AS (
-    SELECT var7 AS x, target AS y, min(var7) OVER () AS x_lo, max(var7) OVER () - min(var7) OVER () AS x_span,
+    SELECT {column} AS x, target AS y, min(x) OVER () AS x_lo, max(x) OVER () - min(x) OVER () AS x_span,
         min(target) OVER () AS y_lo, max(target) OVER () - min(target) OVER () AS y_span
-    FROM ({ACTIVE_PANEL}) WHERE var7 IS NOT NULL AND target IS NOT NULL),
+    FROM plotted WHERE {column} IS NOT NULL AND target IS NOT NULL),
 binned AS (
     SELECT *, CAST(CASE WHEN x_span = 0 THEN 0 ELSE least(floor(50 * (x - x_lo) / x_span), 49) END AS INT) AS x_bin,
         CAST(CASE WHEN y_span = 0 THEN 0 ELSE least(floor(50 * (y - y_lo) / y_span), 49) END AS INT) AS y_bin
@@ -104,6 +108,26 @@ SELECT x_bin, y_bin, x_lo + x_bin * x_span / 50 AS x_low, y_lo + y_bin * y_span
 FROM binned GROUP BY ALL
 """
 
+
+SCATTER_GRID = f"WITH plotted AS ({ACTIVE_PANEL}) FROM ({_scatter('var7')})"
+
+_REAL = (*(f"var{number}" for number in (1, 2, 3, 4, 5, 6, 7, 8, 9, 15, 22, 23)), "target")
+_SCATTERS = " UNION ALL ".join(f"SELECT 'scatter', '{x}', 'target', * FROM ({_scatter(x)})" for x in _REAL[:-1])
+
+COLUMN_PLOT_REPORT = f"""
+WITH plotted AS MATERIALIZED ({ACTIVE_PANEL}),
+cells AS MATERIALIZED (
+    FROM ({_cells(_TRAIN_EVENTS, (*_REAL, *(f"log_{name}" for name in _REAL)))}) WHERE v IS NOT NULL),
+edges AS (WITH {_BINNED} SELECT *, lo + bin_no * (hi - lo) / b AS edge FROM binned WHERE name IN {_REAL})
+SELECT 'histogram' AS plot, column_name AS x_column, '' AS y_column, bin_no AS x_no, 0 AS y_no, bin_low AS x,
+    CAST(NULL AS DOUBLE) AS y, density AS value
+FROM ({_HISTOGRAM})
+UNION ALL SELECT 'density', column_name, '', point_no, 0, x, NULL, density FROM ({_DENSITY})
+UNION ALL {_SCATTERS}
+UNION ALL SELECT 'pair', x.name, y.name, x.bin_no, y.bin_no, x.edge, y.edge, count(*)
+FROM edges x JOIN edges y USING (file_no, line_no) WHERE x.name != y.name GROUP BY ALL
+"""
+
 MAINTENANCE_UPLIFT = f"""
 SELECT var27, count(*) AS n_events, count(DISTINCT asset_id) AS n_assets, avg(before) AS mean_before,
     avg(target) AS mean_after, median(target / before) AS median_ratio

@@ -5,15 +5,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.ml import Estimator
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from firstday import panel
-from firstday.functions.expressions import named
+from firstday.functions.expressions import named, text
+from firstday.functions.metrics import error_summary
 from firstday.models.base import LogTargetModel, RegressionModel, fit_all
 from firstday.models.training import TrainingSets
 from firstday.operators.folds import N_FOLDS, with_contiguous_folds
 from firstday.schema import ROW_KEY
 from firstday.sources.files import child
+from firstday.sources.sinks import write_table
 from firstday.sources.tables import Inputs
 from firstday.sources.workspace import materialize_columns
 
@@ -28,17 +30,21 @@ class ModelMatrix:
     incomplete: DataFrame
     n_train: int
     n_incomplete: int
+    features: tuple[str, ...]
 
     @classmethod
-    def of(cls, events: DataFrame, extra_columns: Sequence[str] = ()) -> "ModelMatrix":
+    def of(
+        cls, events: DataFrame, extra_columns: Sequence[str] = (), features: Sequence[str] = panel.FEATURES
+    ) -> "ModelMatrix":
         """Store what models need of an event table, setting aside events that lack a feature or label."""
-        columns = dict.fromkeys([*panel.EVENT_ID, "split", "target", "label", *panel.FEATURES, *extra_columns])
+        columns = dict.fromkeys([*panel.EVENT_ID, "split", "target", "label", *features, *extra_columns])
         counts = {"n_train": "count_if(is_complete AND split = 'train')", "n_incomplete": "count_if(NOT is_complete)"}
-        stored = materialize_columns(panel.with_label(events).select(*columns, "is_complete"))
+        stored = materialize_columns(panel.with_label(events, features).select(*columns, "is_complete"))
         n_train, n_incomplete = stored.select(*named(counts)).first()
         log.info("%d train events; %d events set aside for a missing feature or label", n_train, n_incomplete)
-        complete = panel.with_feature_vector(stored.where("is_complete").drop("is_complete"))
-        return cls(complete, stored.where("NOT is_complete").drop("is_complete"), n_train, n_incomplete)
+        complete = panel.with_feature_vector(stored.where("is_complete").drop("is_complete"), features)
+        incomplete = stored.where("NOT is_complete").drop("is_complete")
+        return cls(complete, incomplete, n_train, n_incomplete, tuple(features))
 
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str, extra_columns: Sequence[str] = ()) -> "ModelMatrix":
@@ -71,12 +77,17 @@ class ModelMatrix:
 
     def fit_forecaster(self, estimator: Estimator) -> LogTargetModel:
         """Fit one estimator, as a model that turns the named feature columns into a `prediction` of the target."""
-        return forecaster(self.fit({"model": estimator})["model"])
+        return forecaster(self.fit({"model": estimator})["model"], self.features)
 
+    def write_metrics(self, scored: DataFrame, kind: str, folder: str) -> Row:
+        """Write the one-row table `metrics`: this matrix's counts, and the error of some `prediction`s."""
+        counts = {"kind": text(kind), "n_train": f"{self.n_train}L", "n_incomplete": f"{self.n_incomplete}L"}
+        return write_table(scored.select(*named(counts | error_summary())), folder, "metrics").first()
 
-def forecaster(model: RegressionModel) -> LogTargetModel:
+
+def forecaster(model: RegressionModel, features: Sequence[str] = panel.FEATURES) -> LogTargetModel:
     """Wrap a model of the log label so that it knows its feature order and predicts on the original scale."""
-    return LogTargetModel(model).setParams(featureCols=list(panel.FEATURES))
+    return LogTargetModel(model).setParams(featureCols=list(features))
 
 
 def save_model(model: RegressionModel, folder: str) -> str:

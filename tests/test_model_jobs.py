@@ -1,15 +1,18 @@
 """The jobs that fit models, against in-memory fits on the matrix that DuckDB builds."""
 
+from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from firstday.models import RegressionModel
+from firstday.models import RegressionModel, Regressor, presets
 from firstday.panel import FEATURES
-from firstday.plans import boosting_reports, forecasts, stacking, validation
+from firstday.plans import boosting_reports, forecasts, recursion, selection, stacking, validation
 from firstday.plans.features_sql import EVENT_FEATURE_TABLE, IS_COMPLETE, derived_from
 from firstday.plans.preparation_sql import ACTIVE_PANEL
 from tests import brute_force
@@ -18,6 +21,43 @@ from tests.comparing import run_sql
 
 pytestmark = pytest.mark.usefixtures("matrices_built_once")
 
+COEF0S = [10, 100, 150, 200, 300, 400, 500, *range(600, 2001, 200), 2500, 3000, 3500, 4000, 5000, 10000, 20000, 30000]
+ALPHAS = [10, 100, 200, 300, 1000, 1500, 2000, 2500, *range(3000, 10000, 1000), *range(10000, 30001, 5000), 4e4, 5e4]
+QUARTERS = [date(2016, 1, 1), date(2016, 4, 1), date(2016, 7, 1), date(2016, 10, 1), date(2017, 1, 1)]
+FEATURE_SETS = {
+    "base": [],
+    "long_lags": ["var1_6", "var1_7", "var1_8", "var1_9", "var1_10"],
+    "var1_stats": ["var1_median", "var1_var", "var1_std", "var1_mean"],
+    "target_stats": ["log_target_var", "log_target_std", "log_target_mean"],
+    "raw_targets": ["target_1", "target_2", "target_3", "target_4", "target_5"],
+    "sensors": ["var6", "var7", "var8", "var9", "var10", "var11", "var12", "var13"],
+}
+
+
+@pytest.fixture(scope="module")
+def boosted(spark, small_dir, tmp_path_factory, matrices_built_once):
+    """The result and the output folder of each job that grows a thousand trees, which mostly waits for Spark."""
+    storing = (
+        boosting_reports.early_stopping_study,
+        selection.selected_feature_forecast,
+        stacking.stacked_forecast,
+        stacking.stack_training,
+        stacking.out_of_fold_matrix,
+    )
+    others = (
+        validation.model_comparison,
+        forecasts.average_ensemble,
+        forecasts.boosted_trees_forecast,
+        boosting_reports.feature_importance,
+    )
+    folders = {job: tmp_path_factory.mktemp(job.__name__) for job in storing}
+
+    def run(job):
+        return job(spark, small_dir, *([str(folders[job])] if job in folders else [])).toArrow().to_pandas()
+
+    with ThreadPoolExecutor(len(storing + others)) as pool:
+        return {job: (rows, folders.get(job)) for job, rows in zip(storing + others, pool.map(run, storing + others))}
+
 
 @pytest.fixture(params=["small_dir", "dirty_dir"])
 def data_dir(request):
@@ -64,18 +104,19 @@ def test_cross_val_predictions_never_see_their_fold(spark, data_dir):
         assert_allclose(np.log1p(found[name]), held_out(fit, matrix.x, matrix.y, matrix.folds), atol=1e-6, err_msg=name)
 
 
-def test_scaled_kernel_ridge_cv(spark, data_dir):
+def test_scaled_kernel_ridge_cv(spark, data_dir, tmp_path):
     matrix = matrix_of(data_dir)
     expected = held_out(brute_force.scaled_kernel_ridge, matrix.x, matrix.y, matrix.folds)
-    found = by_key(validation.scaled_kernel_ridge_cv(spark, data_dir))
+    found = by_key(validation.scaled_kernel_ridge_cv(spark, data_dir, str(tmp_path)))
     assert_allclose(np.log1p(found.prediction), expected, atol=1e-6)
+    assert_allclose(pd.read_parquet(tmp_path / "metrics").mape, [mape(found.target, found.prediction)])
 
 
 def test_grid_search_scores_and_refits(spark, data_dir, tmp_path):
     matrix = matrix_of(data_dir)
     grid = validation.kernel_ridge_grid_search(spark, data_dir, str(tmp_path)).toPandas()
     [best] = grid[grid.is_best].itertuples()
-    assert len(grid) == 506 and best.mean_r2 == grid.mean_r2.max()
+    assert sorted(zip(grid.coef0, grid.alpha)) == list(product(COEF0S, ALPHAS)) and best.mean_r2 == grid.mean_r2.max()
     for row in [best, *grid.iloc[[0, 22, 140, 483, 505]].itertuples()]:
         fit = partial(brute_force.scaled_kernel_ridge, alpha=row.alpha, coef0=row.coef0)
         squares = (held_out(fit, matrix.x, matrix.y, matrix.folds) - matrix.y) ** 2
@@ -122,7 +163,7 @@ def test_rolling_backtest_fits_only_on_the_past(spark, small_dir):
     train = matrix_of(small_dir).train
     found = validation.rolling_backtest(spark, small_dir).toPandas()
     assert len(found) == 16
-    period_ends = dict(zip(validation.BACKTEST_BOUNDS, validation.BACKTEST_BOUNDS[1:]))
+    period_ends = dict(zip(QUARTERS, QUARTERS[1:]))
     for row in found.itertuples():
         past = train[train.reading_date < row.cutoff]
         ahead = train[train.reading_date.between(row.cutoff, period_ends[row.cutoff], "left")]
@@ -134,10 +175,10 @@ def test_rolling_backtest_fits_only_on_the_past(spark, small_dir):
 
 
 def test_feature_sets_are_compared_on_the_same_rows(spark, small_dir):
-    added = [name for names in validation.FEATURE_ADDITIONS.values() for name in names]
+    added = [name for names in FEATURE_SETS.values() for name in names]
     events = train_events(small_dir).assign(fold=matrix_of(small_dir).folds).dropna(subset=added)
     found = validation.feature_set_comparison(spark, small_dir).toPandas().set_index("feature_set")
-    for name, extra in validation.FEATURE_ADDITIONS.items():
+    for name, extra in FEATURE_SETS.items():
         x, y = features_of(events, extra), events.log_target.to_numpy()
         values = held_out(brute_force.elastic_net, x, y, events.fold)
         counts = [42 + len(extra), (events.target != 0).sum(), (events.target == 0).sum()]
@@ -172,30 +213,36 @@ def test_aligned_forecasts_keep_their_events(spark, dirty_dir):
         assert_allclose(np.log1p(found[name]), TREE_FREE[name](matrix.x, matrix.y)(features_of(matrix.test)), atol=1e-6)
 
 
-def test_boosted_trees_beat_the_last_value_and_enter_the_average(spark, small_dir):
+def test_the_boosted_trees_have_their_tuned_settings():
+    expected = {"numRounds": 1000, "learningRate": 0.01, "minLeafRows": 6, "maxBins": 255, "seed": 0}
+    expected |= {"rowShare": 0.8, "bagRounds": 5, "featureShare": 0.2319}
+    assert {name: presets.boosted_trees().getOrDefault(name) for name in expected} == expected
+
+
+def test_boosted_trees_beat_the_last_value_and_enter_the_average(boosted, small_dir):
     matrix = matrix_of(small_dir)
-    alone = by_key(forecasts.boosted_trees_forecast(spark, small_dir))
+    alone = by_key(boosted[forecasts.boosted_trees_forecast][0])
     assert mape(matrix.train.target, alone.prediction[alone.split == "train"]) < 0.4 * last_value_mape(matrix)
-    average = by_key(forecasts.average_ensemble(spark, small_dir))
+    average = by_key(boosted[forecasts.average_ensemble][0])
     assert_array_equal(average.boosted_trees, alone.prediction)
     assert_allclose(np.log1p(average.prediction), np.log1p(average[[*TREE_FREE, "boosted_trees"]]).mean(axis=1))
     assert (average.boosted_trees / average.lasso - 1)[average.split == "test"].abs().median() < 0.1
 
 
-def test_feature_importance_ranks_by_splits(spark, small_dir):
-    found = boosting_reports.feature_importance(spark, small_dir).toPandas()
+def test_feature_importance_ranks_by_splits(boosted):
+    found = boosted[boosting_reports.feature_importance][0]
     assert sorted(found.feature) == sorted(FEATURES) and 1000 <= found.split_count.sum() <= 2000
     assert list(found.sort_values(["split_count", "feature"], ascending=[False, True]).rank_no) == list(range(1, 43))
     assert found.gain_pct.sum() == pytest.approx(100) and not found.gain_pct[found.split_count == 0].any()
     assert found.gain_pct[found.feature.str.startswith("log_target")].sum() > 50
 
 
-def test_early_stopping_agrees_with_its_learning_curves(spark, small_dir, tmp_path):
+def test_early_stopping_agrees_with_its_learning_curves(boosted, small_dir):
     matrix = matrix_of(small_dir)
-    study = boosting_reports.early_stopping_study(spark, small_dir, str(tmp_path)).toPandas()
-    curves = pd.read_parquet(tmp_path / "learning_curve").set_index(["fold", "round_no"]).sort_index()
+    study, folder = boosted[boosting_reports.early_stopping_study]
+    curves = pd.read_parquet(folder / "learning_curve").set_index(["fold", "round_no"]).sort_index()
     assert_array_equal(study.n_valid, np.bincount(matrix.folds))
-    assert len(pd.read_parquet(tmp_path / "feature_importance")) == 5 * 42
+    assert len(pd.read_parquet(folder / "feature_importance")) == 5 * 42
     for row in study.itertuples():
         curve = curves.loc[row.fold]
         assert list(curve.index) == list(range(1, min(row.best_round + 100, 2000) + 1)) and len(curve) == row.rounds_run
@@ -205,13 +252,13 @@ def test_early_stopping_agrees_with_its_learning_curves(spark, small_dir, tmp_pa
         assert max(row.valid_mape, row.all_mape) < 0.6 * last_value_mape(matrix)
 
 
-def test_the_stack_is_the_meta_model_of_its_held_out_values(spark, small_dir, tmp_path):
+def test_the_stack_is_the_meta_model_of_its_held_out_values(spark, boosted, small_dir):
     matrix, names = matrix_of(small_dir), ["lasso", "elastic_net", "kernel_ridge", "boosted_trees", "huber"]
-    unseen = by_key(stacking.out_of_fold_matrix(spark, small_dir))
+    unseen = by_key(boosted[stacking.out_of_fold_matrix][0])
     assert_array_equal(unseen.fold, by_key(validation.folds_shuffled(spark, small_dir)).fold)
     assert ((unseen.boosted_trees - matrix.y) ** 2).mean() < matrix.y.var() / 4
-    trained = by_key(stacking.stack_training(spark, small_dir, str(tmp_path)))
-    scored = by_key(stacking.stack_scoring(spark, small_dir, str(tmp_path / "model")))
+    trained, folder = by_key(boosted[stacking.stack_training][0]), boosted[stacking.stack_training][1]
+    scored = by_key(stacking.stack_scoring(spark, small_dir, str(folder / "model")))
     for name, fit in TREE_FREE.items():
         assert_allclose(unseen[name], held_out(fit, matrix.x, matrix.y, unseen.fold), atol=1e-6)
         fold_models = [fit(matrix.x[unseen.fold != fold], matrix.y[unseen.fold != fold]) for fold in range(5)]
@@ -220,27 +267,89 @@ def test_the_stack_is_the_meta_model_of_its_held_out_values(spark, small_dir, tm
     assert_allclose(np.log1p(scored.prediction), meta(scored[names].to_numpy()), atol=1e-6)
     lasso = brute_force.lasso(matrix.x, matrix.y)
     assert mape(trained.target, trained.prediction) < 1.2 * mape(trained.target, np.expm1(lasso(matrix.x)))
+    by_lasso = lasso(features_of(matrix.test))
+    gaps = scored[names].assign(stack=np.log1p(scored.prediction)).sub(by_lasso, axis=0)
+    assert (gaps.abs().median() < 0.15).all()
 
-    whole_run = by_key(stacking.stacked_forecast(spark, small_dir, str(tmp_path)))
+    whole_run, run_folder = by_key(boosted[stacking.stacked_forecast][0]), boosted[stacking.stacked_forecast][1]
     assert_allclose(whole_run.target, scored.prediction, rtol=1e-12)
-    written = pd.concat(pd.read_csv(part, float_precision="round_trip") for part in tmp_path.glob("submission/*.csv"))
+    assert (whole_run.target / np.expm1(by_lasso) - 1).abs().median() < 0.05
+    assert submission_in(run_folder) == sorted(zip(whole_run.id, whole_run.target))
+    for metrics in (pd.read_parquet(own / "metrics") for own in (folder, run_folder)):
+        assert_allclose(metrics[["n_train", "mape"]], [[len(matrix.y), mape(trained.target, trained.prediction)]])
+
+
+def submission_in(folder):
+    written = pd.concat(pd.read_csv(part, float_precision="round_trip") for part in folder.glob("submission/*.csv"))
     assert list(written.columns) == ["Id", "target"]
-    assert sorted(zip(written.Id, written.target)) == sorted(zip(whole_run.id, whole_run.target))
+    return sorted(zip(written.Id, written.target))
+
+
+def test_the_best_feature_set_is_used_for_the_whole_run(spark, boosted, small_dir):
+    found, folder = boosted[selection.selected_feature_forecast]
+    found, scores = by_key(found), validation.feature_set_comparison(spark, small_dir).toPandas()
+    best = scores.feature_set[scores.mape.idxmin()]
+    events = by_key(run_sql(f"FROM ({EVENT_FEATURE_TABLE}) WHERE {IS_COMPLETE}", small_dir).to_pandas())
+    train, test = (events[events.split == split].dropna(subset=FEATURE_SETS[best]) for split in ("train", "test"))
+    line = brute_force.elastic_net(features_of(train, FEATURE_SETS[best]), train.log_target.to_numpy())
+    assert_allclose(np.log1p(found.elastic_net), line(features_of(test, FEATURE_SETS[best])), atol=1e-6)
+    [described] = set(zip(found.feature_set, found.n_features, found.n_fit))
+    assert described == (best, 42 + len(FEATURE_SETS[best]), len(train))
+    assert (found.target / found.elastic_net - 1).abs().median() < 0.07
+    assert RegressionModel.load(str(folder / "model")).getOrDefault("featureCols") == [*FEATURES, *FEATURE_SETS[best]]
+    assert submission_in(folder) == sorted(zip(found.id, found.target))
+    assert list(pd.read_parquet(folder / "feature_sets").dropna().feature_set) == [best]
+
+
+def test_tuning_scores_each_candidate_with_its_own_settings(spark, dirty_dir, tmp_path):
+    matrix = matrix_of(dirty_dir)
+    found = selection.ensemble_tuning(spark, dirty_dir, str(tmp_path)).toPandas().sort_values("candidate_no")
+    tried = found[["kernel_alpha", "huber_alpha", "meta_alpha"]]
+    assert_array_equal(tried, list(product([10, 60, 1000], [0.005, 0.05, 0.5], [0.1, 10])))
+    for row in found.iloc[[1, 16]].itertuples():
+        kernel = partial(brute_force.kernel_ridge, alpha=row.kernel_alpha)
+        bases = [brute_force.lasso, brute_force.elastic_net, kernel, partial(brute_force.huber, alpha=row.huber_alpha)]
+        stack = partial(brute_force.stack, bases=bases, meta_alpha=row.meta_alpha)
+        *singles, stacked = (held_out(fit, matrix.x, matrix.y, matrix.folds) for fit in (*bases, stack))
+        expected = [mape(matrix.train.target, np.expm1(own)) for own in (singles[2], np.mean(singles, axis=0), stacked)]
+        assert_allclose([row.kernel_ridge_mape, row.average_mape, row.stack_mape], expected, rtol=1e-5)
+    [best] = found[found.is_best].itertuples()
+    saved = Regressor.load(str(tmp_path / "settings")).members
+    assert best.stack_mape == found.stack_mape.min() and RegressionModel.load(str(tmp_path / "model"))
+    assert [saved[name].getOrDefault("alpha") for name in ("kernel_ridge", "huber", "meta")] == list(best[2:5])
+
+
+def test_recursive_forecasts_build_on_earlier_ones(spark, data_dir, short_slices, tmp_path):
+    matrix, readings = matrix_of(data_dir), run_sql(ACTIVE_PANEL, data_dir).to_pandas()
+    line, test = brute_force.elastic_net(matrix.x, matrix.y), matrix.test.set_index(KEY)
+    expected = {}
+    for _, own in readings.sort_values(["reading_date", *KEY]).groupby("asset_id"):
+        logs, is_filled = list(np.log1p(own.target.where(own.target > -1))), [False] * len(own)
+        for place, key in enumerate(zip(own.file_no, own.line_no)):
+            if key in test.index:
+                lags = pd.Series(logs[:place][::-1]).reindex(range(15)).ffill()
+                derived = {f"log_target_{k + 1}": lag for k, lag in lags.items()}
+                derived |= {"log_target_min": lags[:10].min(), "log_target_median": lags[:10].median()}
+                event = test.loc[[key]].assign(**derived)
+                expected[key] = sum(is_filled[:place][-15:]), line(features_of(event))[0]
+                if event.target.item() == 0:
+                    logs[place], is_filled[place] = expected[key][1], True
+    found = by_key(recursion.recursive_forecast(spark, data_dir, str(tmp_path)))
+    assert_allclose(np.c_[found.n_filled, np.log1p(found.prediction)], [expected[key] for key in test.index], atol=1e-6)
+    assert_allclose(np.log1p(found.plain_prediction), line(features_of(test)), atol=1e-6)
+    assert found.n_filled.any() and (found.prediction == found.plain_prediction)[found.n_filled == 0].all()
+    assert submission_in(tmp_path) == sorted(zip(found.asset_id, found.prediction))
 
 
 def test_stack_without_trees(spark, data_dir):
     matrix = matrix_of(data_dir)
-    x, y, folds, everything = matrix.x, matrix.y, matrix.folds, features_of(matrix.rows)
-    meta = brute_force.kernel_ridge(np.column_stack([held_out(fit, x, y, folds) for fit in TREE_FREE.values()]), y, 0.1)
-    fold_models = [[fit(x[folds != fold], y[folds != fold]) for fold in range(5)] for fit in TREE_FREE.values()]
-    means = [np.mean([model(everything) for model in models], axis=0) for models in fold_models]
-    found = by_key(stacking.stack_without_trees(spark, data_dir))
-    assert_allclose(np.log1p(found.prediction), meta(np.column_stack(means)), atol=1e-5)
+    expected = brute_force.stack(matrix.x, matrix.y, TREE_FREE.values())(features_of(matrix.rows))
+    assert_allclose(np.log1p(by_key(stacking.stack_without_trees(spark, data_dir)).prediction), expected, atol=1e-5)
 
 
-def test_model_comparison(spark, small_dir):
+def test_model_comparison(boosted, small_dir):
     matrix = matrix_of(small_dir)
-    found = validation.model_comparison(spark, small_dir).toPandas().set_index("model")
+    found = boosted[validation.model_comparison][0].set_index("model")
     assert len(found) == 7 and set(found.n_scored + found.n_undefined) == {len(matrix.y)}
     for name, fit in TREE_FREE.items():
         expected = mape(matrix.train.target, np.expm1(held_out(fit, matrix.x, matrix.y, matrix.folds)))

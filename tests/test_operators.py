@@ -11,6 +11,7 @@ from pyspark.errors import SparkRuntimeException
 
 from firstday.functions.expressions import named
 from firstday.functions.metrics import error_summary
+from firstday.operators import quantiles
 from firstday.operators.columns import with_one_hot
 from firstday.operators.combine import align, repeated
 from firstday.operators.correlation import correlation_matrix, most_correlated
@@ -84,7 +85,9 @@ def test_partials_are_merged_and_finished_at_any_depth(spark, n_partitions):
     assert aggregate_arrays(rows, sums_by_parity, finish=negated) == {0: (-249_500,), 1: (-250_000,)}
 
 
-def test_quantiles_are_exact_for_groups_of_every_size(spark):
+@pytest.mark.parametrize("max_sorted", [100_000, 1])
+def test_quantiles_are_exact_for_groups_of_every_size(spark, monkeypatch, max_sorted):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", max_sorted)
     rng = np.random.default_rng(0)
     groups = [rng.normal(size=size) for size in (*range(1, 12), 4999, 5000, 60_001)]
     groups.append(rng.integers(3, size=30_000) * 1.0)
@@ -95,6 +98,14 @@ def test_quantiles_are_exact_for_groups_of_every_size(spark):
     assert_allclose(found[list(wanted)], [np.quantile(group, list(wanted.values())) for group in groups], rtol=1e-12)
 
 
+@pytest.mark.parametrize("n_rows", [3_001, 1_000_001])
+def test_the_values_that_one_task_sorts_stay_bounded(spark, monkeypatch, n_rows):
+    monkeypatch.setattr(quantiles, "MAX_SORTED_VALUES", 50)
+    rows = spark.range(n_rows).selectExpr("0 AS g", f"double(id * 7919 % {n_rows}) AS v")
+    assert quantiles.bracketed_counts(rows, ["g"], "v", [0.5]).count() <= 50
+    assert exact_quantiles(rows, ["g"], "v", {"median": 0.5}).first().median == n_rows // 2
+
+
 def test_correlations_survive_offsets_nulls_and_constant_stretches(spark):
     rng = np.random.default_rng(1)
     base = rng.normal(size=900)
@@ -131,7 +142,7 @@ def test_columns_without_spread(spark):
         ("spike", 2, 3, 4, 1, 0.1),
     ]
     assert {row.column_name for row in density_curves(rows, rows.columns).collect()} == {"spike"}
-    cells = grid_counts(rows, "flat", "spike").select("x_bin", "y_bin", "n_rows")
+    cells = grid_counts(rows, [("flat", "spike")]).select("x_bin", "y_bin", "n_rows")
     assert sorted(cells.collect()) == [(0, 0, 9), (0, 49, 1)]
 
 

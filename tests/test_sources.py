@@ -11,7 +11,7 @@ import pytest
 
 from firstday import cli
 from firstday.event_store import EventStore
-from firstday.models import presets
+from firstday.models import RegressionModel, presets
 from firstday.operators.columns import nullify_non_finite
 from firstday.plans import exploration, features, ingest, ingest_sql, quality, refresh, refresh_sql, stacking
 from firstday.schema import CSV_NAMES
@@ -83,7 +83,7 @@ def test_a_folder_loads_like_the_same_files_uploaded(spark, dirty_dir, short_spl
         (tmp_path / "csv" / f"{upload['upload_id']}.csv").write_bytes((upload["content"] or "").encode())
     readings = ingest.ingest_folder(spark, str(tmp_path / "csv"), str(tmp_path / "output"))
     assert_same_rows(readings.drop("upload_id"), run_sql(ingest_sql.CSV_INGEST, dirty_dir).drop_columns("upload_id"))
-    quarantine = spark.read.parquet(str(tmp_path / "output" / "quarantine"))
+    quarantine = csv_files.rejected_lines(spark.read.parquet(str(tmp_path / "output/lines/verdict=quarantined")))
     number_in_name = "bigint(regexp_extract(file_name, '([0-9]+).csv$')) AS upload_id"
     by_name = quarantine.selectExpr(number_in_name, *quarantine.columns[2:])
     assert_same_rows(by_name, run_sql(ingest_sql.CSV_QUARANTINE, dirty_dir))
@@ -110,7 +110,7 @@ def test_missing_and_mistyped_columns_are_named(spark, dirty_dir, tmp_path):
         quality.panel_validation(spark, str(tmp_path))
 
 
-def test_a_large_matrix_is_kept_as_parquet_in_the_shared_folder(spark, dirty_dir, monkeypatch):
+def test_the_matrix_is_kept_as_parquet_in_the_shared_folder(spark, dirty_dir):
     matrix = features.model_matrix(spark, dirty_dir)
     assert matrix.inputFiles() and all(workspace.shared_folder(spark) in path for path in matrix.inputFiles())
     assert_same_rows(matrix, run_sql(STATED[features.model_matrix], dirty_dir))
@@ -126,12 +126,12 @@ def test_a_keyed_table_ignores_unfinished_and_repeated_merges(spark, tmp_path, m
     def rows(*pairs):
         return spark.createDataFrame(pairs, "id int, value string")
 
-    monkeypatch.setattr(versioned, "SNAPSHOT_AFTER_MERGES", 2)
+    monkeypatch.setattr(versioned, "COMPACTION_FAN_IN", 2)
     table = KeyedTable(spark, str(tmp_path), {"id": "int", "value": "string"}, ["id"])
     assert table.read().collect() == [] and table.latest_version() is None
     table.create(rows((1, "a"), (2, "b")))
     table.merge(1, rows((1, "cut off")))
-    next(tmp_path.glob("changes-*/_SUCCESS")).unlink()
+    (tmp_path / "added=1" / "_SUCCESS").unlink()
     assert dict(table.read().collect()) == {1: "a", 2: "b"}
     table.merge(1, rows((2, None), (3, "c")), delete_where="value IS NULL")
     table.merge(1, rows((3, "repeated")))
@@ -164,7 +164,7 @@ def test_merging_more_and_then_the_same_feed_again(spark, growing_feed, tmp_path
 def test_a_refresh_that_stopped_midway_is_finished_by_the_next(spark, growing_feed, tmp_path):
     (data_dir, deliver_all), output = growing_feed, tmp_path / "output"
     refresh.incremental_feature_refresh(spark, data_dir, str(output))
-    next(output.glob("events/changes-*/_SUCCESS")).unlink()
+    (output / "events" / "added=1" / "_SUCCESS").unlink()
     deliver_all()
     for _ in range(2):
         refreshed = refresh.incremental_feature_refresh(spark, data_dir, str(output))
@@ -205,6 +205,28 @@ def test_the_command_line_forecasts_from_csv_files(spark, tiny_dir, tmp_path, ca
     assert f"train events: {len(matrix.train)}\n" in printed and "|stack" in printed
 
 
+def test_the_command_line_takes_a_feature_list_and_the_model_keeps_its_order(spark, tiny_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(presets, "base_models", lambda: {"lasso": presets.lasso(), "kernel": presets.kernel_ridge()})
+    command = ["forecast", "--output", str(tmp_path), "--train", f"{tiny_dir}/readings_train.parquet"]
+    command += ["--test", f"{tiny_dir}/readings_test.parquet", "--features", "var2,log_target_1"]
+    cli.main([*command, "--add-features", "var1_median, var1_var"])
+    saved = RegressionModel.load(str(tmp_path / "model"))
+    assert saved.getOrDefault("featureCols") == ["var2", "log_target_1", "var1_median", "var1_var"]
+    assert len(saved.inner.bases["lasso"].members[0].predictor.weights) == 4
+    with pytest.raises(ValueError, match="nope is unknown; log_target is what gets forecast; var2 is repeated"):
+        cli.main([*command, "--add-features", "var2,log_target,nope"])
+
+
+def test_plots_take_any_numeric_columns_and_replace_their_tables(spark, dirty_dir, tmp_path):
+    chosen = exploration.column_plot_report(spark, dirty_dir, str(tmp_path), ["var1_mean", "var25"]).toPandas()
+    assert set(chosen.x_column) == {"var1_mean", "var25", "log_var1_mean", "log_var25"}
+    assert set(chosen["plot"]) == {"histogram", "density", "scatter", "pair"}
+    alone = exploration.column_plot_report(spark, dirty_dir, str(tmp_path), ["target"]).toPandas()
+    assert set(alone["plot"]) == {"histogram", "density"} and pq.read_table(tmp_path / "pair").num_rows == 0
+    with pytest.raises(ValueError, match="reading_date"):
+        exploration.column_plot_report(spark, dirty_dir, columns=["var1", "reading_date"])
+
+
 def test_the_command_line_lists_and_runs_jobs(spark, tiny_dir, tmp_path, capsys):
     cli.main(["list"])
     assert {job.__name__ for job in STATED} < {line.split()[0] for line in capsys.readouterr().out.splitlines()}

@@ -6,12 +6,13 @@ size (946 monomials for 42 features). It is kept as a factor from QR decompositi
 the matrix itself would let one wild reading wipe out the digits of all other rows.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
 from pyspark.ml.param import TypeConverters
+from pyspark.sql import SparkSession
 
 from firstday.models.base import FunctionModel, RegressionModel, Regressor, param
 from firstday.models.predictors import Quadratic, Scaling
@@ -59,11 +60,6 @@ class Gram:
     scaling: Scaling
     factor: np.ndarray
 
-    @classmethod
-    def of(cls, scaling: Scaling, factors: Iterable[np.ndarray]) -> "Gram":
-        """The sum of any number of parts."""
-        return cls(scaling, np.vstack([np.zeros((0, len(_monomials(len(scaling.center))[0]) + 1)), *factors]))
-
     @cached_property
     def matrix(self) -> np.ndarray:
         return self.factor.T @ self.factor
@@ -127,7 +123,25 @@ class CellGrams:
         return cls(scaling, {cell: factor for cell, (factor,) in totals.items()})
 
     def of(self, cells: Iterable[int]) -> Gram:
-        return Gram.of(self.scaling, (self.factors[cell] for cell in sorted(cells) if cell in self.factors))
+        no_rows = np.zeros((0, len(_monomials(len(self.scaling.center))[0]) + 1))
+        return Gram(self.scaling, np.vstack([no_rows, *(self.factors.get(cell, no_rows) for cell in sorted(cells))]))
+
+    def solve(
+        self, spark: SparkSession, sets: Sequence[tuple[Iterable[int], Scaling]], alpha: float, coef0: float
+    ) -> list[Quadratic]:
+        """The fit to each set of cells under its own scaling, each in a task of its own.
+
+        The factors are broadcast. MAX_FEATURES bounds each, and there is a handful of cells.
+        """
+        factors, scaling = spark.sparkContext.broadcast(dict(self.factors)), self.scaling
+
+        def solve_set(set_no: int) -> np.ndarray:
+            cells, own_scaling = sets[set_no]
+            return CellGrams(scaling, factors.value).of(cells).rescaled(own_scaling).solve(alpha, coef0).form
+
+        forms = spark.sparkContext.range(len(sets), numSlices=len(sets)).map(solve_set).collect()
+        factors.destroy()
+        return [Quadratic(own_scaling, form) for (_, own_scaling), form in zip(sets, forms)]
 
 
 def _factor(extended: np.ndarray, labels: np.ndarray) -> np.ndarray:
@@ -161,8 +175,11 @@ class KernelRidge(Regressor):
         is_scaled = self.getOrDefault("scaled")
         grams = training.shared(_scaled_grams if is_scaled else _unscaled_grams)
         scalings = training.shared(robust_scalings) if is_scaled else [grams.scaling] * len(training.sets)
-        return [self.fit_gram(grams.of(cells).rescaled(scaling)) for cells, scaling in zip(training.sets, scalings)]
-
-    def fit_gram(self, gram: Gram) -> RegressionModel:
-        """The model of the rows that a Gram matrix sums up."""
-        return FunctionModel(gram.solve(self.getOrDefault("alpha"), self.getOrDefault("coef0")))
+        return self.fit_grams(training.rows.sparkSession, grams, list(zip(training.sets, scalings)))
+
+    def fit_grams(
+        self, spark: SparkSession, grams: CellGrams, sets: Sequence[tuple[Iterable[int], Scaling]] | None = None
+    ) -> list[RegressionModel]:
+        """One model for each set of cells and its scaling, or else a single one of all the cells."""
+        sets = sets or [(list(grams.factors), grams.scaling)]
+        return [FunctionModel(fit) for fit in grams.solve(spark, sets, *map(self.getOrDefault, ("alpha", "coef0")))]

@@ -42,7 +42,8 @@ def search_kernel_ridge(folds: TrainingSets, coef0s: Sequence[float], alphas: Se
             per_fold.append(_r_squared(grams.of(folds.cells - cells).rescaled(scaling), coefficients))
         scores = dict(zip(pairs, np.mean(per_fold, axis=0).tolist()))
         best = max(pairs, key=scores.get)
-    return GridResult(scores, best, KernelRidge(coef0=best[0], alpha=best[1]).fit_gram(grams.of(folds.cells)))
+    [refitted] = KernelRidge(coef0=best[0], alpha=best[1]).fit_grams(folds.rows.sparkSession, grams)
+    return GridResult(scores, best, refitted)
 
 
 def _fit_grid(gram: Gram, coef0s: Sequence[float], alphas: Sequence[float]) -> np.ndarray:

@@ -16,7 +16,7 @@ from firstday.functions.scalars import to_log_scale
 from firstday.models import presets
 from firstday.models.base import RegressionModel
 from firstday.models.blocks import feature_matrix
-from firstday.models.kernel_ridge import CellGrams, Gram, condensed, merge_factors
+from firstday.models.kernel_ridge import CellGrams, condensed, merge_factors
 from firstday.models.predictors import Scaling
 from firstday.models.training import TrainingSets
 from firstday.operators.partials import Keyed, aggregate_arrays
@@ -80,9 +80,10 @@ class LiveKernelRidge:
                 grams = CellGrams.compute(training, _UNSCALED)
         self._factors.merge(version, self._as_rows(grams, touched), delete_where="terms IS NULL")
         merged = aggregate_arrays(self._factors.read(before=version + 1).select("terms"), _condense, merge_factors)
-        gram = Gram.of(_UNSCALED, merged.get(0, ()))
-        save_model(forecaster(presets.kernel_ridge().fit_gram(gram)), self._model_folder(version))
-        self._fits.append(version, report_table(self.spark, [[gram.n_rows]], "n_fit bigint"))
+        total = CellGrams(_UNSCALED, {key: factor for key, (factor,) in merged.items()})
+        [model] = presets.kernel_ridge().fit_grams(self.spark, total)
+        save_model(forecaster(model), self._model_folder(version))
+        self._fits.append(version, report_table(self.spark, [[total.of(merged).n_rows]], "n_fit bigint"))
 
     def _as_rows(self, grams: CellGrams, buckets: list[int]) -> DataFrame:
         """Every row that a bucket's factor could have, with null `terms` where it has none now."""

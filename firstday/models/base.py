@@ -106,10 +106,10 @@ class Regressor(Estimator, Stored, HasFeatures, HasLabelCol):
     def fit_sets(self, training: TrainingSets) -> list[RegressionModel]:
         """One model per set. That of an empty set gives null for every row.
 
-        Estimators with equal settings share one fit, so a grid over an ensemble fits each distinct member once.
+        Copies with equal settings share one fit, so a grid over an ensemble fits each distinct member once.
         """
         filled = training.with_sets(cells for cells, size in zip(training.sets, training.sizes) if size)
-        fitted = iter(filled.shared(self._fit_sets, spelled_settings(self)) if filled.sets else ())
+        fitted = iter(filled.shared(self._fit_sets, (self.uid, spelled_settings(self))) if filled.sets else ())
         return [next(fitted) if size else self._undefined() for size in training.sizes]
 
     def _undefined(self) -> RegressionModel:

@@ -166,11 +166,14 @@ def _classes(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _around_hubs(buckets: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which each node meets its hub, the node in its buckets that shares the most bands with others."""
+    """Tiles in which each node meets its hub, the node in its buckets that shares the most bands with others.
+
+    Only the hub is copied to each of its tiles, so these can be much smaller than a block.
+    """
     hubs = materialize(buckets.groupBy("key").agg(F.expr("max(struct(reach, node)) AS hub")))
     own_hub = buckets.join(hubs, "key").groupBy("node", "size").agg(F.expr("max(hub).node AS hub"))
     spokes = materialize(own_hub.where("node != hub"))
-    stars = materialize(spokes.groupBy("hub").agg(F.expr(f"ceil(sum(size) / {block_bytes}) AS n_blocks")))
+    stars = materialize(spokes.groupBy("hub").agg(F.expr(f"ceil(8 * sum(size) / {block_bytes}) AS n_blocks")))
     outer = spokes.join(stars, "hub").selectExpr("hub", "node", "pmod(xxhash64(node), n_blocks) AS block")
     centres = stars.selectExpr("hub", "hub AS node", "explode(sequence(0, n_blocks - 1)) AS block")
     return outer.unionByName(centres).selectExpr("xxhash64(hub, block) AS tile", "node", "node AS component")

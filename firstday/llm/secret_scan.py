@@ -7,6 +7,7 @@ corpus, so it knows the words of every language there.
 
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,7 @@ from firstday.llm.arrays import text_runs
 from firstday.llm.corpus import texts
 from firstday.llm.guess_cost import MAX_WORD, MIN_WORD, cheapest_segmentation
 from firstday.llm.words import Words
+from firstday.sources.workspace import materialize
 
 # For each fixed kind, its pattern and the fewest characters that the pattern's last group must have.
 FIXED_KINDS = {
@@ -52,8 +54,9 @@ _RUN_BYTES = 8 << 20
 
 
 def frequent_words(docs: DataFrame, n_words: int = 30_000, min_count: int = 3) -> list[str]:
-    """The commonest words of letters in the whole corpus, the commonest first and ties in alphabetical order.
+    """Up to `n_words` words of letters, the commonest in the whole corpus first and ties in alphabetical order.
 
+    Equally common words are all in or all out, so no task sends more than its share of the list.
     Values in a credential's place are not counted, so a secret does not become a word by being copied often.
     """
 
@@ -64,8 +67,11 @@ def frequent_words(docs: DataFrame, n_words: int = 30_000, min_count: int = 3) -
 
     counts = texts(docs).select("text").mapInArrow(count_partition, "word string, count bigint")
     usable = counts.where(F.col("word").rlike(rf"^\p{{L}}{{{MIN_WORD},{MAX_WORD}}}\z"))
-    totals = usable.groupBy("word").agg(F.sum("count").alias("count")).where(F.col("count") >= min_count)
-    return [row.word for row in totals.orderBy(F.desc("count"), "word").limit(n_words).collect()]
+    totals = materialize(usable.groupBy("word").agg(F.sum("count").alias("uses")).where(F.col("uses") >= min_count))
+    levels = totals.groupBy("uses").count().orderBy(F.desc("uses")).limit(n_words + 1).collect()
+    overflowing = (level.uses for level, n in zip(levels, accumulate(row["count"] for row in levels)) if n > n_words)
+    listed = totals.where(F.col("uses") > next(overflowing, 0)).collect()
+    return [row.word for row in sorted(listed, key=lambda row: (-row.uses, row.word))]
 
 
 def scan_secrets(docs: DataFrame, *, min_log10_guesses: float = 7.0, words: Sequence[str] | None = None) -> DataFrame:

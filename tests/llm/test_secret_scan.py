@@ -80,6 +80,7 @@ def test_hard_values_are_flagged_and_stand_ins_are_not(spark):
 def test_the_dictionary_counts_all_documents(spark):
     rows = [(n, "Zebra apple 1234 ab pwd=copied" + " mango" * (n % 2) * 3) for n in range(6)] + [(7, "rare")]
     assert frequent_words(documents(spark, rows)) == ["mango", "apple", "zebra"]
+    assert frequent_words(documents(spark, rows), n_words=2) == ["mango"]
 
 
 def test_fixed_kinds_on_odd_and_long_texts(spark):

@@ -6,8 +6,8 @@ reaches a threshold. A class is a connected component of the links. No step list
 1. Copies become one node, and each node gets a signature whose bands are its buckets.
 2. A node is settled if it is alone in all its buckets, or has so many darts of its own that no other node can
    be similar. This clears the crowds that merely share a passage. Only the other nodes' texts are shuffled.
-3. Each of them is compared with the best-connected node of its buckets. That merges a group of near copies,
-   however large, in linear time.
+3. Each of them is compared with one hub, the best-connected node in most of its buckets. That merges a group
+   of near copies, however large, in linear time. Classes with enough darts of their own are then settled too.
 4. Buckets that still hold several classes are compared in full, except within their largest class.
 
 Comparisons run in tiles of bounded size, each of which returns a spanning forest of the links that it finds.
@@ -127,10 +127,10 @@ def _signed(rows: DataFrame, similarity: Similarity) -> DataFrame:
 
 
 def _keys(n_keys: int, darts_each: int) -> str:
-    """A generator of one `key` for each stretch of that many darts in `signature`."""
+    """A generator of the `place` and the `key` of each stretch of that many darts in `signature`."""
     size = darts_each * DART_TYPE.itemsize
     key = f"xxhash64(n, substring(signature, n * {size} + 1, {size}))"
-    return f"explode(transform(sequence(0, {n_keys - 1}), n -> {key})) AS key"
+    return f"posexplode(transform(sequence(0, {n_keys - 1}), n -> {key})) AS (place, key)"
 
 
 def _unsettled(nodes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -155,24 +155,36 @@ def _with_texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
 def _classes(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """`(node, component)` for the stored suspects."""
     buckets = suspects.selectExpr("node", "size", _keys(similarity.n_bands, similarity.band_darts))
-    crowds = materialize(buckets.groupBy("key").count().where("count > 1"))
-    buckets = materialize(buckets.join(crowds, "key").selectExpr("*", "sum(count) OVER (PARTITION BY node) AS reach"))
-    classes = suspects.selectExpr("node", "node AS component")
-    for tiles_of in (_around_hubs, _across_classes):
-        tiles = tiles_of(buckets.join(classes, "node"), similarity.block_bytes)
+    crowded = buckets.drop("place").join(materialize(buckets.groupBy("key").count().where("count > 1")), "key")
+    buckets = materialize(crowded.selectExpr("key", "node", "size", "sum(count) OVER (PARTITION BY node) AS reach"))
+
+    def merged(classes: DataFrame, tiles: DataFrame) -> DataFrame:
         links = _links(tiles.join(suspects.select("node", "text"), "node"), similarity)
-        classes = materialize(renamed(classes, "component", connected_components(links)))
-    return classes
+        return materialize(renamed(classes, "component", connected_components(links)))
+
+    classes = merged(suspects.selectExpr("node", "node AS component"), _around_hubs(buckets, similarity.block_bytes))
+    still_open = classes.join(_settled_classes(suspects, classes, similarity), "component", "left_anti")
+    return merged(classes, _across_classes(buckets.join(materialize(still_open), "node"), similarity.block_bytes))
+
+
+def _settled_classes(suspects: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
+    """The components that share darts with other components in too few places of the signature for any link."""
+    darts = suspects.join(classes, "node").selectExpr("component", _keys(similarity.n_darts, 1))
+    holders = {"n_nodes": "count(*)", "component": "min(component)", "last": "max(component)"}
+    own = darts.groupBy("place", "key").agg(*named(holders)).where("component = last")
+    per_place = own.groupBy("component", "place").agg(F.sum("n_nodes").alias("count"))
+    closed = per_place.join(classes.groupBy("component").count(), ["component", "count"]).groupBy("component").count()
+    return materialize(closed.where(f"count > {similarity.n_darts - similarity.min_shared_darts}"))
 
 
 def _around_hubs(buckets: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which each node meets its hub, the node in its buckets that shares the most bands with others.
+    """Tiles in which each node meets the hub of most of its buckets. A hub shares the most bands with others.
 
     Only the hub is copied to each of its tiles, so these can be much smaller than a block.
     """
     hubs = materialize(buckets.groupBy("key").agg(F.expr("max(struct(reach, node)) AS hub")))
-    own_hub = buckets.join(hubs, "key").groupBy("node", "size").agg(F.expr("max(hub).node AS hub"))
-    spokes = materialize(own_hub.where("node != hub"))
+    meetings = buckets.join(hubs, "key").where("node != hub.node").groupBy("node", "size", "hub").count()
+    spokes = materialize(meetings.groupBy("node", "size").agg(F.expr("max(struct(count, hub)).hub.node AS hub")))
     stars = materialize(spokes.groupBy("hub").agg(F.expr(f"ceil(8 * sum(size) / {block_bytes}) AS n_blocks")))
     outer = spokes.join(stars, "hub").selectExpr("hub", "node", "pmod(xxhash64(node), n_blocks) AS block")
     centres = stars.selectExpr("hub", "hub AS node", "explode(sequence(0, n_blocks - 1)) AS block")

@@ -57,7 +57,29 @@ def test_components_of_a_chain_and_a_star(spark):
     assert groups == [list(range(41)), list(range(100, 400)), [500]]
 
 
-def test_classes_are_the_components_of_all_similar_pairs_and_tiles_stay_small(spark, monkeypatch):
+@pytest.fixture
+def tile_sizes(monkeypatch):
+    """For each of the two rounds of comparisons, the number of rows in each tile."""
+    sizes, links = [], module._links
+
+    def measured(tiles, similarity):
+        sizes.append([row["count"] for row in tiles.groupBy("tile").count().collect()])
+        return links(tiles, similarity)
+
+    monkeypatch.setattr(module, "_links", measured)
+    return sizes
+
+
+def test_a_huge_group_and_a_crowd_around_a_passage_take_linear_work(spark, tile_sizes):
+    crowd = [f"{prose(4, 100)} {prose(100 + n // 2, 160)} end{n}" for n in range(300)]
+    bodies = [*crowd, prose(2, 200), *(edited(prose(2, 200), n, 3) for n in range(300))]
+    found = near_duplicates(documents(spark, list(enumerate(bodies)))).collect()
+    assert all(row.class_id == min(row.doc_id // 2 * 2, 300) for row in found)
+    around_hubs, across_classes = tile_sizes
+    assert sum(around_hubs) < 2 * len(bodies) and max(around_hubs) < 100 and not across_classes
+
+
+def test_classes_are_the_components_of_all_similar_pairs_and_tiles_stay_small(spark, tile_sizes):
     chain = [prose(1, 200)]
     for step in range(8):
         chain.append(edited(chain[-1], step, 3))
@@ -71,16 +93,10 @@ def test_classes_are_the_components_of_all_similar_pairs_and_tiles_stay_small(sp
         *("spam " * 50, "spam " * 55, "spam " * 500, "Two words", "two, WORDS!", "two"),
         *(prose(5, 40_000), edited(prose(5, 40_000), 0, 500), prose(5, 20_000)),
     ]
-    rows, tile_sizes, links = [*enumerate(bodies), *ODD_ROWS], [], module._links
-
-    def measured(tiles, similarity):
-        tile_sizes.extend(row["count"] for row in tiles.groupBy("tile").count().collect())
-        return links(tiles, similarity)
-
-    monkeypatch.setattr(module, "_links", measured)
+    rows = [*enumerate(bodies), *ODD_ROWS]
     found = near_duplicates(documents(spark, rows), Similarity(block_bytes=100_000)).drop("text_hash")
     assert in_any_order(found) == in_any_order(verdicts(rows))
-    assert max(tile_sizes) < 45
+    assert all(0 < max(sizes) < 45 for sizes in tile_sizes)
 
 
 def test_no_documents_and_bad_settings(spark):

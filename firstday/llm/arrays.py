@@ -1,9 +1,14 @@
 """NumPy and Arrow helpers for tasks that work through texts in pieces of bounded size."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+BATCH_BYTES = 6 << 20
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
@@ -54,9 +59,26 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
-def text_runs(texts: pa.Array, max_bytes: int, row_bytes: int = 16) -> Iterator[slice]:
-    """Runs of whole texts of about `max_bytes` at most, where every text also counts `row_bytes`."""
-    return bounded_runs(np.diff(raw_bytes(texts)[1]) + row_bytes, max_bytes)
+def map_runs(
+    rows: DataFrame,
+    function: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: StructType | str,
+    run_bytes: int = 2 * BATCH_BYTES,
+    row_bytes: int = 16,
+    column: str = "text",
+) -> DataFrame:
+    """`mapInArrow` over runs of whole rows with about `run_bytes` at most, of which each row also counts `row_bytes`.
+
+    Unless the session has its own limit on the bytes of an Arrow batch, this sets one. Batches are buffered several
+    times over outside the executor's heap, and Spark's default suits narrow rows, not texts.
+    """
+    if rows.sparkSession.conf.get(_BATCH_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+    def runs_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        return (batch[part] for part in bounded_runs(np.diff(raw_bytes(batch[column])[1]) + row_bytes, run_bytes))
+
+    return rows.mapInArrow(lambda batches: function(run for batch in batches for run in runs_of(batch)), schema)
 
 
 def binary_array(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:

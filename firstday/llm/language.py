@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from firstday.llm.arrays import packed_rows, raw_bytes, text_runs, unpacked_rows
+from firstday.llm.arrays import map_runs, packed_rows, raw_bytes, unpacked_rows
 from firstday.llm.corpus import texts
 from firstday.llm.learning import balanced_sample, fit_svm, sigmoid
 
@@ -41,7 +41,7 @@ MAX_TRAINING_ROWS = 6_000
 _FEATURE_BITS = 12
 _N_FEATURES = 1 << _FEATURE_BITS
 _LONGEST_GRAM = 4
-_RUN_BYTES = 1 << 18
+_RUN_SIZE = {"run_bytes": 1 << 18, "row_bytes": _N_FEATURES // 4}
 
 # ASCII characters other than letters read as spaces.
 _BLANKED = bytes(byte if byte > 127 or chr(byte) in string.ascii_letters else 32 for byte in range(256))
@@ -96,14 +96,14 @@ class LanguageModel:
         """
         labelled = texts(docs, "CAST(lang AS STRING) AS lang").where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
 
-        def describe_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in _runs(batches):
+        def describe_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in runs:
                 features = packed_rows(gram_features(run["text"]).astype(np.float16))
                 yield run.select(["lang", "text_hash"]).append_column("features", features)
 
         sample = balanced_sample(labelled.drop("doc_id"), "lang", "text_hash", max_training_rows)
-        sample = sample.mapInArrow(describe_partition, "lang string, text_hash bigint, features binary").toArrow()
-        sample = sample.sort_by([("text_hash", "ascending"), ("lang", "ascending")])
+        sample = map_runs(sample, describe_partition, "lang string, text_hash bigint, features binary", **_RUN_SIZE)
+        sample = sample.toArrow().sort_by([("text_hash", "ascending"), ("lang", "ascending")])
         features, langs = unpacked_rows(sample["features"], np.float16, _N_FEATURES), sample["lang"].to_numpy()
         family_of = {lang: family for family, members in families.items() for lang in members}
         kin = np.array([family_of.get(lang, lang) for lang in langs], object)
@@ -118,12 +118,12 @@ class LanguageModel:
         its own, whether its id is null or repeated. No documents give no rows.
         """
 
-        def identify_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for run in _runs(batches):
+        def identify_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for run in runs:
                 yield pa.record_batch({"doc_id": run["doc_id"], **self._classify(run["text"])})
 
         schema = "doc_id bigint, family string, lang_pred string, score double"
-        return texts(docs).select("doc_id", "text").mapInArrow(identify_partition, schema)
+        return map_runs(texts(docs).select("doc_id", "text"), identify_partition, schema, **_RUN_SIZE)
 
     def _classify(self, run: pa.Array) -> dict[str, pa.Array]:
         names, scores = np.full((2, len(run)), UNDETERMINED, object), np.zeros(len(run))
@@ -140,10 +140,6 @@ class LanguageModel:
         return {"family": family, "lang_pred": lang, "score": pa.array(scores.round(9))}
 
 
-def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (batch[part] for batch in batches for part in text_runs(batch["text"], _RUN_BYTES, _N_FEATURES // 4))
-
-
 def gram_features(run: pa.Array) -> np.ndarray:
     """For each text, the square roots of the shares of its hashed 1- to 4-byte grams. The rows have length 1."""
     lead = _LONGEST_GRAM - 1

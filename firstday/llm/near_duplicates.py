@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from firstday.functions.expressions import named
-from firstday.llm.arrays import bounded_runs, derive, expand, mix, packed_rows, text_runs
+from firstday.llm.arrays import bounded_runs, derive, expand, map_runs, mix, packed_rows
 from firstday.llm.components import connected_components, renamed
 from firstday.llm.corpus import surviving, texts
 from firstday.llm.dart_minhash import DART_TYPE, signatures
@@ -116,14 +116,15 @@ def _signed(rows: DataFrame, similarity: Similarity) -> DataFrame:
     """The rows with a `signature` in place of their text. It is null if the text has no words."""
     width, n_darts = similarity.shingle_words, similarity.n_darts
 
-    def sign_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in (batch[part] for batch in batches for part in text_runs(batch["text"], _RUN_BYTES, n_darts)):
+    def sign_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs:
             text, elements, counts = _shingle_counts(run["text"], width)
             packed = packed_rows(signatures(text, elements, counts, len(run), n_darts))
             has_words = np.bincount(text, minlength=len(run)) > 0
             yield run.drop_columns("text").append_column("signature", pc.if_else(has_words, packed, None))
 
-    return rows.mapInArrow(sign_partition, "doc_id bigint, text_hash bigint, digest binary, signature binary")
+    schema = "doc_id bigint, text_hash bigint, digest binary, signature binary"
+    return map_runs(rows, sign_partition, schema, _RUN_BYTES, row_bytes=n_darts)
 
 
 def _keys(n_keys: int, darts_each: int) -> str:

@@ -14,7 +14,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstday.llm.arrays import binary_array, expand, offsets_of, text_runs
+from firstday.llm.arrays import binary_array, expand, map_runs, offsets_of
 from firstday.llm.corpus import texts
 from firstday.llm.packing_plan import Run, plan_runs
 from firstday.llm.tokenizing import shared_encoder
@@ -75,9 +75,9 @@ def pack_documents(
 def _cut(rows: DataFrame, encode: Callable[[str], np.ndarray], window: int, end_id: int) -> DataFrame:
     """The pieces of all documents, each with its rank among its task's pieces of that length."""
 
-    def cut_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def cut_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, seen, end = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64), np.array([end_id], ID_TYPE)
-        for run in (batch[part] for batch in batches for part in text_runs(batch["text"], _RUN_BYTES)):
+        for run in runs:
             encoded = [encode(text) for text in run["text"].to_pylist()]
             ids = np.concatenate([part for own in encoded for part in (own, end)], dtype=ID_TYPE)
             totals = np.array([len(own) + 1 for own in encoded])
@@ -91,7 +91,7 @@ def _cut(rows: DataFrame, encode: Callable[[str], np.ndarray], window: int, end_
             yield pa.record_batch([*columns, binary_array(ids, offsets_of(lengths))], [*_PIECE_COLUMNS, "ids"])
 
     schema = ", ".join(f"{name} bigint" for name in _PIECE_COLUMNS) + ", ids binary"
-    return rows.select("doc_id", "text").mapInArrow(cut_partition, schema)
+    return map_runs(rows.select("doc_id", "text"), cut_partition, schema, _RUN_BYTES)
 
 
 def _split_at_borders(placed: DataFrame, window: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from firstday.llm.arrays import binary_array, bounded_runs, expand, offsets_of, raw_bytes, text_runs
+from firstday.llm.arrays import binary_array, bounded_runs, expand, map_runs, offsets_of, raw_bytes
 from firstday.llm.corpus import TEXT, texts
 from firstday.llm.words import Words
 from firstday.sources.workspace import materialize, write_new
@@ -86,8 +86,7 @@ class PhraseIndex:
 def _inverted(rows: DataFrame, segment_bytes: int) -> DataFrame:
     """The postings of `(member, text)` rows. Positions count the words of a whole segment."""
 
-    def invert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        runs = (batch[part] for batch in batches for part in text_runs(batch["text"], segment_bytes, row_bytes=64))
+    def invert_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for segment, run in enumerate(runs, TaskContext.get().partitionId() << 32):
             words = Words.split(run["text"])
             encoded = words.strings().dictionary_encode()
@@ -110,7 +109,7 @@ def _inverted(rows: DataFrame, segment_bytes: int) -> DataFrame:
 
     fields = ", ".join(field.simpleString() for field in rows.schema["member"].dataType)
     schema = f"segment bigint, term string, positions binary, members array<struct<{fields}, n_words: bigint>>"
-    return rows.mapInArrow(invert_partition, schema)
+    return map_runs(rows, invert_partition, schema, segment_bytes, row_bytes=64)
 
 
 class _Postings:

@@ -6,15 +6,16 @@ Pairs say nothing about where good ends and bad begins, so the cut is a quantile
 corpus: either a stated one, or the one that agrees best with all the labels.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, DataType, IntegerType
 
-from firstday.llm.arrays import offsets_of, packed_rows, text_runs, unpacked_rows
+from firstday.llm.arrays import map_runs, offsets_of, packed_rows, unpacked_rows
 from firstday.llm.corpus import surviving, texts
 from firstday.llm.learning import balanced_sample, fit_logistic
 from firstday.llm.quality_features import N_FEATURES, describe
@@ -64,12 +65,7 @@ class Ranker:
         named = F.broadcast(pairs.selectExpr("explode(array(better_id, worse_id)) AS doc_id"))
         rated = texts(docs).join(named, "doc_id", "left_semi")
         rated = rated.groupBy("doc_id").agg(F.min_by("text", "text_hash").alias("text"))
-
-        def describe_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, features in _described(batches):
-                yield ids.append_column("features", packed_rows(features))
-
-        described = rated.mapInArrow(describe_partition, "doc_id bigint, features binary").toArrow()
+        described = _from_features(rated, packed_rows, "features", BinaryType()).toArrow()
         features = unpacked_rows(described["features"], np.float64, N_FEATURES)
         row_of = {doc_id: row for row, doc_id in enumerate(described["doc_id"].to_pylist())}
         known = [(row_of[a], row_of[b]) for a, b in sorted(pairs.collect()) if a in row_of and b in row_of]
@@ -79,17 +75,20 @@ class Ranker:
     def strengths(self, docs: DataFrame) -> DataFrame:
         """`doc_id`, `text_hash` and `steps`, the strength on the grid, for every row."""
 
-        def rate_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for ids, features in _described(batches):
-                steps = np.rint(features @ self.weights * _STEPS_PER_UNIT).clip(-_MAX_STEPS, _MAX_STEPS)
-                yield ids.append_column("steps", pa.array(steps.astype(np.int32)))
+        def steps_of(features: np.ndarray) -> pa.Array:
+            steps = np.rint(features @ self.weights * _STEPS_PER_UNIT)
+            return pa.array(steps.clip(-_MAX_STEPS, _MAX_STEPS).astype(np.int32))
+
+        return _from_features(texts(docs), steps_of, "steps", IntegerType())
+
 
-        return texts(docs).mapInArrow(rate_partition, "doc_id bigint, text_hash bigint, steps int")
+def _from_features(rows: DataFrame, compute: Callable[[np.ndarray], pa.Array], name: str, kind: DataType) -> DataFrame:
+    """Replace `text` by a column that is computed from its features."""
 
+    def describe_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (run.drop_columns("text").append_column(name, compute(describe(run["text"]))) for run in runs)
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
-    for run in (batch[part] for batch in batches for part in text_runs(batch["text"], _RUN_BYTES, N_FEATURES)):
-        yield run.drop_columns("text"), describe(run["text"])
+    return map_runs(rows, describe_partition, rows.drop("text").schema.add(name, kind), _RUN_BYTES, N_FEATURES)
 
 
 def rate_quality(

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstday.llm.arrays import text_runs
+from firstday.llm.arrays import map_runs
 from firstday.llm.corpus import texts
 from firstday.llm.guess_cost import MAX_WORD, MIN_WORD, cheapest_segmentation
 from firstday.llm.words import Words
@@ -50,8 +50,6 @@ COMMON_PASSWORDS = """
 
 SPAN_TYPE = "struct<kind: string, start: bigint, end: bigint, log10_guesses: double, pattern: string>"
 
-_RUN_BYTES = 8 << 20
-
 
 def frequent_words(docs: DataFrame, n_words: int = 30_000, min_count: int = 3) -> list[str]:
     """Up to `n_words` words of letters, the commonest in the whole corpus first and ties in alphabetical order.
@@ -60,12 +58,12 @@ def frequent_words(docs: DataFrame, n_words: int = 30_000, min_count: int = 3) -
     Values in a credential's place are not counted, so a secret does not become a word by being copied often.
     """
 
-    def count_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in (batch["text"][part] for batch in batches for part in text_runs(batch["text"], _RUN_BYTES)):
-            counted = Words.split(pc.replace_substring_regex(run, _CONTEXT, " ")).strings().value_counts()
+    def count_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs:
+            counted = Words.split(pc.replace_substring_regex(run["text"], _CONTEXT, " ")).strings().value_counts()
             yield pa.record_batch(counted.flatten(), ["word", "count"])
 
-    counts = texts(docs).select("text").mapInArrow(count_partition, "word string, count bigint")
+    counts = map_runs(texts(docs).select("text"), count_partition, "word string, count bigint")
     usable = counts.where(F.col("word").rlike(rf"^\p{{L}}{{{MIN_WORD},{MAX_WORD}}}\z"))
     totals = materialize(usable.groupBy("word").agg(F.sum("count").alias("uses")).where(F.col("uses") >= min_count))
     levels = totals.groupBy("uses").count().orderBy(F.desc("uses")).limit(n_words + 1).collect()
@@ -99,7 +97,7 @@ def scan_secrets(docs: DataFrame, *, min_log10_guesses: float = 7.0, words: Sequ
                 spans[row] = sorted(found, key=lambda span: span[1])
             yield pa.record_batch({"doc_id": batch["doc_id"], "spans": pa.array(spans, span_list)})
 
-    return texts(docs).select("doc_id", "text").mapInArrow(scan_partition, f"doc_id bigint, spans array<{SPAN_TYPE}>")
+    return map_runs(texts(docs).select("doc_id", "text"), scan_partition, f"doc_id bigint, spans array<{SPAN_TYPE}>")
 
 
 def _spans(text: str, ranks: Mapping[str, int], min_cost: float) -> Iterator[tuple]:

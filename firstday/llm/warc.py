@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from firstday.llm.arrays import text_runs
+from firstday.llm.arrays import map_runs
 from firstday.llm.html_text import read_page
 from firstday.llm.warc_records import (
     RECORD_END,
@@ -50,11 +50,13 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     are ignored. No records give no rows.
     """
 
-    def convert_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for run in (batch["record"][part] for batch in batches for part in text_runs(batch["record"], _RUN_BYTES)):
-            yield pa.RecordBatch.from_pylist([row for data in run.to_pylist() for row in _derive(data or b"")], _SCHEMA)
+    def convert_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs:
+            derived = [row for data in run["record"].to_pylist() for row in _derive(data or b"")]
+            yield pa.RecordBatch.from_pylist(derived, _SCHEMA)
 
-    return records.select(F.col("record").cast("binary")).mapInArrow(convert_partition, from_arrow_schema(_SCHEMA))
+    raw = records.select(F.col("record").cast("binary"))
+    return map_runs(raw, convert_partition, from_arrow_schema(_SCHEMA), _RUN_BYTES, column="record")
 
 
 def _derive(data: bytes) -> list[dict]:
@@ -153,7 +155,7 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         yield pa.record_batch({"record": pa.array(held, pa.binary())})
 
     pieces = spark.read.text(path, lineSep=(RECORD_END + _RECORD_START).decode())
-    return pieces.select(F.col("value").cast("binary")).mapInArrow(rejoin_partition, "record binary")
+    return map_runs(pieces.select(F.col("value").cast("binary")), rejoin_partition, "record binary", column="value")
 
 
 def _missing_bytes(piece: bytes) -> int:

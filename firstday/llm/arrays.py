@@ -1,5 +1,7 @@
 """NumPy and Arrow helpers for tasks that work through texts in pieces of bounded size."""
 
+import ctypes
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -78,7 +80,18 @@ def map_runs(
     def runs_of(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         return (batch[part] for part in bounded_runs(np.diff(raw_bytes(batch[column])[1]) + row_bytes, run_bytes))
 
-    return rows.mapInArrow(lambda batches: function(run for batch in batches for run in runs_of(batch)), schema)
+    def map_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(run for batch in batches for run in runs_of(batch))
+        _return_freed_memory()
+
+    return rows.mapInArrow(map_partition, schema)
+
+
+def _return_freed_memory() -> None:
+    """Workers outlive their tasks, and their allocators would otherwise hold on to each task's peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 def binary_array(values: np.ndarray, offsets: np.ndarray, kind: pa.DataType = pa.binary()) -> pa.Array:

@@ -26,8 +26,9 @@ SEGMENT_BYTES = 8 << 20
 BLOCK_BYTES = 1 << 20
 MAX_BROADCAST_BYTES = 32 << 20
 
-# The most occurrences of rarest terms that a task follows up at once.
-_MAX_CANDIDATES = 1 << 19
+# How much text a task splits into words at once, and how many occurrences of rarest terms it follows up at once.
+_BYTES_AT_ONCE = 1 << 18
+_CANDIDATES_AT_ONCE = 1 << 16
 
 # The row of this term holds where each text of the segment starts, and which texts these are.
 _CONTENTS = ""
@@ -87,31 +88,50 @@ def _inverted(rows: DataFrame, segment_bytes: int) -> DataFrame:
     """The postings of `(member, text)` rows. Positions count the words of a whole segment."""
 
     def invert_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for segment, run in enumerate(runs, TaskContext.get().partitionId() << 32):
-            words = Words.split(run["text"])
-            encoded = words.strings().dictionary_encode()
-            term_nos = encoded.indices.to_numpy()
-            by_term = term_nos.astype(np.int64) << _POSITION_BITS | np.arange(len(term_nos))
-            by_term.sort()
-            positions = np.concatenate([words.bounds, by_term], dtype=_POSITION_TYPE, casting="unsafe")
-            sizes = np.concatenate([[len(words.bounds)], np.bincount(term_nos)])
-            names = [*(field.name for field in run["member"].type), "n_words"]
-            members = pa.StructArray.from_arrays([*run["member"].flatten(), words.counts], names)
-            only_first = np.minimum(np.arange(len(sizes) + 1), 1) * len(members)
-            yield pa.record_batch(
-                {
-                    "segment": np.full(len(sizes), segment),
-                    "term": pa.concat_arrays([pa.array([_CONTENTS]), encoded.dictionary]),
-                    "positions": binary_array(positions, offsets_of(sizes)),
-                    "members": pa.ListArray.from_arrays(only_first, members, mask=pa.array(only_first[:-1] > 0)),
-                }
-            )
+        return (_segment(number, run) for number, run in enumerate(runs, TaskContext.get().partitionId() << 32))
 
     fields = ", ".join(field.simpleString() for field in rows.schema["member"].dataType)
     schema = f"segment bigint, term string, positions binary, members array<struct<{fields}, n_words: bigint>>"
     return map_runs(rows, invert_partition, schema, segment_bytes, row_bytes=64)
 
 
+def _segment(number: int, run: pa.RecordBatch) -> pa.RecordBatch:
+    """The rows of one segment: its contents, and then a posting list per term."""
+    words, n_words = _numbered_words(run["text"])
+    term_nos = words.indices.to_numpy()
+    sizes = np.concatenate([[len(run) + 1], np.bincount(term_nos)])
+    by_term = _keys(term_nos, np.arange(len(term_nos), dtype=_POSITION_TYPE))
+    by_term.sort()
+    positions = np.concatenate([offsets_of(n_words), by_term], dtype=_POSITION_TYPE, casting="unsafe")
+    names = [*(field.name for field in run["member"].type), "n_words"]
+    members = pa.StructArray.from_arrays([*run["member"].flatten(), n_words], names)
+    only_first = np.minimum(np.arange(len(sizes) + 1), 1) * len(members)
+    return pa.record_batch(
+        {
+            "segment": np.full(len(sizes), number),
+            "term": pa.concat_arrays([pa.array([_CONTENTS]), words.dictionary]),
+            "positions": binary_array(positions, offsets_of(sizes)),
+            "members": pa.ListArray.from_arrays(only_first, members, mask=pa.array(only_first[:-1] > 0)),
+        }
+    )
+
+
+def _numbered_words(bodies: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """All words, and how many each text has. Splitting takes ten times a text's size, so it is done in parts."""
+    strings, counts = [], []
+    for part in bounded_runs(np.diff(raw_bytes(bodies)[1]), _BYTES_AT_ONCE):
+        words = Words.split(bodies[part])
+        strings.append(words.strings())
+        counts.append(words.counts)
+    return pa.concat_arrays(strings).dictionary_encode(), np.concatenate(counts)
+
+
+def _keys(term_nos: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    keys = np.left_shift(term_nos, _POSITION_BITS, dtype=np.int64)
+    keys |= positions
+    return keys
+
+
 class _Postings:
     """Posting lists as one sorted array of keys, each a term's number above a position."""
 
@@ -119,9 +139,9 @@ class _Postings:
         data, offsets = raw_bytes(lists.combine_chunks())
         self.firsts = offsets // _POSITION_TYPE.itemsize
         self.sizes = np.diff(self.firsts)
-        self.terms = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        self.positions = data.view(_POSITION_TYPE).astype(np.int64)
-        self._keys = np.append(self.terms << _POSITION_BITS | self.positions, np.iinfo(np.int64).max)
+        self.terms = np.repeat(np.arange(len(self.sizes), dtype=np.int32), self.sizes)
+        self.positions = data.view(_POSITION_TYPE)
+        self._keys = np.append(_keys(self.terms, self.positions), np.iinfo(np.int64).max)
 
     def distance(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """How far each term's next occurrence lies from the position on; beyond any text if there is none."""
@@ -132,7 +152,7 @@ class _Postings:
         """The phrase, start and end of the shortest match from each place, for a matrix of term numbers."""
         by_rarity = np.argsort(self.sizes[phrases], axis=1, kind="stable")
         rarest = phrases[np.arange(len(phrases)), by_rarity[:, 0]]
-        for part in bounded_runs(self.sizes[rarest] * (slop + 1), _MAX_CANDIDATES):
+        for part in bounded_runs(self.sizes[rarest] * (slop + 1), _CANDIDATES_AT_ONCE):
             phrase, nth = expand(self.sizes[rarest[part]])
             phrase += part.start
             start = self.positions[self.firsts[rarest[phrase]] + nth] - by_rarity[phrase, 0]
@@ -172,7 +192,7 @@ def _passages(lists: pa.Table, window: int | None, slop: int) -> pa.Table:
     """Search one segment for one block, given the rows of the terms that both have."""
     is_contents = pc.equal(lists["term"], _CONTENTS)
     contents, lists = lists.filter(is_contents), lists.filter(pc.invert(is_contents))
-    doc_bounds, item_bounds = _Postings(contents["positions"]).positions, _Postings(contents["places"]).positions
+    doc_bounds, item_bounds = (_Postings(contents[side]).positions.astype(np.int64) for side in ("positions", "places"))
     postings = _Postings(lists["positions"])
 
     # A match is an interval on an axis that gives each item two stretches, for its loose and its exact matches.

@@ -43,7 +43,7 @@ def repetitive(spark, tmp_path_factory):
 def test_passages_cover_exactly_the_matching_words(spark, repetitive, monkeypatch, window, slop):
     rows, items, index = repetitive
     monkeypatch.setattr(phrase_index, "MAX_BROADCAST_BYTES", 10**9 * slop)
-    monkeypatch.setattr(phrase_index, "_MAX_CANDIDATES", 200)
+    monkeypatch.setattr(phrase_index, "_CANDIDATES_AT_ONCE", 200)
     passages = index.search(items_of(spark, items), window=window, slop=slop, block_bytes=700).collect()
     found = [(p.doc_id, int(p.item_id), p.exact, word) for p in passages for word in range(p.start, p.end)]
     expected = {
@@ -56,6 +56,16 @@ def test_passages_cover_exactly_the_matching_words(spark, repetitive, monkeypatc
     assert sorted(found) == sorted(expected) and {row[2] for row in found} == {True, not slop}
 
 
+def test_quotes_are_found_all_through_a_segment_that_is_split_in_parts(spark, tmp_path):
+    quote = " ".join(f"quoted{n}" for n in range(12))
+    rows = [(n, f"{prose(n, 9_000)} {quote}" if n % 3 else None) for n in range(31)]
+    assert sum(len(text or "") for _, text in rows) > 2 * phrase_index._BYTES_AT_ONCE
+    index = PhraseIndex.build(documents(spark, rows).coalesce(1), str(tmp_path / "postings"))
+    found = index.search(items_of(spark, [(1, quote)]), window=10).select("doc_id", "start", "end")
+    ends = {doc_id: len(words(text)) for doc_id, text in rows if text}
+    assert in_any_order(found) == in_any_order([(doc_id, end - 12, end) for doc_id, end in ends.items()])
+
+
 def test_odd_rows_on_both_sides(spark, tmp_path):
     quote = prose(7, 30)
     items = [(10, quote), (9, quote.upper()), (9, quote), (None, "comes twice"), (3, None), (4, "?!"), (5, "same ID")]

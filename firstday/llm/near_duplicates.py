@@ -8,7 +8,9 @@ reaches a threshold. A class is a connected component of the links. No step list
    be similar. This clears the crowds that merely share a passage. Only the other nodes' texts are shuffled.
 3. Each of them is compared with one hub, the best-connected node in most of its buckets. That merges a group
    of near copies, however large, in linear time. Classes with enough darts of their own are then settled too.
-4. Buckets that still hold several classes are compared in full, except within their largest class.
+4. Buckets that hold at most a block of texts besides their largest class are compared in full, except within it.
+5. In the others, such as those of pages made from one template, an exact count of the shingles that only a node's
+   class holds rules out the nodes that fall short. The rest meet a hub again, and what remains is compared in full.
 
 Comparisons run in tiles of bounded size, each of which returns a spanning forest of the links that it finds.
 """
@@ -35,6 +37,9 @@ from firstday.sources.workspace import Scratch, as_lookup, materialize
 # The accepted chance that a node with a link has too many darts of its own.
 _SETTLING_RISK = 1e-6
 
+# Leeway for floating-point error, so that a bound never rules out a pair right at the threshold.
+_ROUNDING = 1e-9
+
 # A row counts this much on top of its text, which bounds the rows of a block as well as its bytes.
 _ROW_BYTES = 8 << 10
 
@@ -155,17 +160,29 @@ def _with_texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
 
 def _classes(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """`(node, component)` for the stored suspects."""
+    block_bytes = similarity.block_bytes
     buckets = suspects.selectExpr("node", "size", _keys(similarity.n_bands, similarity.band_darts))
-    crowded = buckets.drop("place").join(materialize(buckets.groupBy("key").count().where("count > 1")), "key")
-    buckets = materialize(crowded.selectExpr("key", "node", "size", "sum(count) OVER (PARTITION BY node) AS reach"))
+    shared = buckets.drop("place").join(materialize(buckets.groupBy("key").count().where("count > 1")), "key")
+    buckets = materialize(shared.selectExpr("key", "node", "size", "sum(count) OVER (PARTITION BY node) AS reach"))
 
     def merged(classes: DataFrame, tiles: DataFrame) -> DataFrame:
         links = _links(tiles.join(suspects.select("node", "text"), "node"), similarity)
         return materialize(renamed(classes, "component", connected_components(links)))
 
-    classes = merged(suspects.selectExpr("node", "node AS component"), _around_hubs(buckets, similarity.block_bytes))
+    classes = merged(suspects.selectExpr("node", "node AS component"), _around_hubs(buckets, block_bytes))
     still_open = classes.join(_settled_classes(suspects, classes, similarity), "component", "left_anti")
-    return merged(classes, _across_classes(buckets.join(materialize(still_open), "node"), similarity.block_bytes))
+    buckets = materialize(buckets.drop("reach").join(materialize(still_open), "node"))
+    mixed = _mixed(buckets, block_bytes)
+    classes = merged(classes, _across_classes(buckets, mixed.where("n_other = 1")))
+    if (crowded := mixed.where("n_other > 1")).isEmpty():
+        return classes
+
+    # Crowds come last, since near copies hide each other's own shingles until they are one class.
+    crowds = buckets.join(crowded, "key", "left_semi").drop("component").join(classes, "node")
+    linkable = _linkable(materialize(crowds), suspects, similarity)
+    classes = merged(classes, renamed(_around_hubs(linkable, block_bytes), "component", classes))
+    buckets = materialize(linkable.join(classes, "node"))
+    return merged(classes, _across_classes(buckets, _mixed(buckets, block_bytes)))
 
 
 def _settled_classes(suspects: DataFrame, classes: DataFrame, similarity: Similarity) -> DataFrame:
@@ -178,8 +195,36 @@ def _settled_classes(suspects: DataFrame, classes: DataFrame, similarity: Simila
     return materialize(closed.where(f"count > {similarity.n_darts - similarity.min_shared_darts}"))
 
 
+def _linkable(buckets: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:
+    """The `(key, node, size, reach)` of the nodes that could be linked to another class of that bucket.
+
+    What only one of two classes holds adds to the union of two texts and never to their intersection. At threshold
+    t, the own ratios of linked texts therefore sum to 1 / t - 1 at most. The lower its ratio, the more a node reaches.
+    """
+    nodes = suspects.select("node", "text").join(as_lookup(buckets.select("node", "component").distinct()), "node")
+    rated = materialize(buckets.join(_own_ratios(nodes, similarity.shingle_words), "node"))
+    least = as_lookup(rated.groupBy("key").agg(F.min("ratio").alias("least")))
+    is_close = F.col("ratio") + F.col("least") <= 1 / similarity.threshold - 1 + _ROUNDING
+    return materialize(rated.join(least, "key").where(is_close).selectExpr("key", "node", "size", "-ratio AS reach"))
+
+
+def _own_ratios(nodes: DataFrame, width: int) -> DataFrame:
+    """For each node, the weight of the shingles that only its class holds over that of its others, if it has any."""
+
+    def list_partition(runs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for run in runs:
+            text, elements, counts = _shingle_counts(run["text"], width)
+            holders = {name: run[name].take(text) for name in ("node", "component")}
+            yield pa.record_batch(holders | {"shingle": elements.view(np.int64), "weight": counts})
+
+    held = map_runs(nodes, list_partition, "node bigint, component bigint, shingle bigint, weight bigint", _RUN_BYTES)
+    common = held.groupBy("shingle").agg(F.expr("min(component) != max(component) AS is_common")).where("is_common")
+    ratio = "sum(weight) / sum(weight) FILTER (WHERE is_common) - 1 AS ratio"
+    return held.join(as_lookup(common), "shingle", "left").groupBy("node").agg(F.expr(ratio))
+
+
 def _around_hubs(buckets: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which each node meets the hub of most of its buckets. A hub shares the most bands with others.
+    """Tiles in which each node meets the hub of most of its buckets. A bucket's hub is its node of the most `reach`.
 
     Only the hub is copied to each of its tiles, so these can be much smaller than a block.
     """
@@ -192,10 +237,9 @@ def _around_hubs(buckets: DataFrame, block_bytes: int) -> DataFrame:
     return outer.unionByName(centres).selectExpr("xxhash64(hub, block) AS tile", "node", "node AS component")
 
 
-def _across_classes(buckets: DataFrame, block_bytes: int) -> DataFrame:
-    """Tiles in which any two nodes of a bucket meet, unless both are in its largest class."""
-    buckets = materialize(buckets.select("key", "node", "component", "size"))
-    mixed = (
+def _mixed(buckets: DataFrame, block_bytes: int) -> DataFrame:
+    """For each bucket of several classes, its largest class `main` and how many blocks that and the others fill."""
+    return materialize(
         buckets.groupBy("key", "component")
         .agg(*named({"size": "sum(size)", "roster": "bit_xor(xxhash64(node))"}))
         .groupBy("key")
@@ -210,10 +254,14 @@ def _across_classes(buckets: DataFrame, block_bytes: int) -> DataFrame:
             f"ceil((total - main.size) / {block_bytes}) AS n_other",
         )
     )
+
+
+def _across_classes(buckets: DataFrame, mixed: DataFrame) -> DataFrame:
+    """Tiles in which any two nodes of a mixed bucket meet, unless both are in its largest class."""
     block = "IF(component = main, n_other + pmod(xxhash64(node), n_main), pmod(xxhash64(node), n_other)) AS block"
     partner = "explode(sequence(0, n_other - 1 + IF(component = main, 0, n_main))) AS partner"
     return (
-        buckets.join(materialize(mixed), "key")
+        buckets.join(mixed, "key")
         .selectExpr("key", "node", "component", block, partner)
         .selectExpr("xxhash64(key, least(block, partner), greatest(block, partner)) AS tile", "node", "component")
     )

@@ -59,7 +59,7 @@ def test_components_of_a_chain_and_a_star(spark):
 
 @pytest.fixture
 def tile_sizes(monkeypatch):
-    """For each of the two rounds of comparisons, the number of rows in each tile."""
+    """For each round of comparisons, the number of rows in each tile."""
     sizes, links = [], module._links
 
     def measured(tiles, similarity):
@@ -79,6 +79,17 @@ def test_a_huge_group_and_a_crowd_around_a_passage_take_linear_work(spark, tile_
     assert sum(around_hubs) < 2 * len(bodies) and max(around_hubs) < 100 and not across_classes
 
 
+@pytest.mark.parametrize("fewest_own_words", [26, 20], ids=["all fall short", "some reach the threshold"])
+def test_pages_of_one_template_take_linear_work(spark, tile_sizes, fewest_own_words):
+    # The template has 200 shingles, so two pages are linked if they add 50 words or fewer between them.
+    template = " ".join(f"w{n}" for n in range(204))
+    pages = [" ".join([template, *(f"p{n}x{k}" for k in range(fewest_own_words + n % 17))]) for n in range(300)]
+    rows = list(enumerate([*pages, *(f"{page} more" for page in pages[::5])]))
+    found = near_duplicates(documents(spark, rows), Similarity(block_bytes=100_000)).drop("text_hash")
+    assert in_any_order(found) == in_any_order(verdicts(rows))
+    assert sum(map(sum, tile_sizes)) < 4 * len(rows)
+
+
 def test_classes_are_the_components_of_all_similar_pairs_and_tiles_stay_small(spark, tile_sizes):
     chain = [prose(1, 200)]
     for step in range(8):
@@ -89,6 +100,7 @@ def test_classes_are_the_components_of_all_similar_pairs_and_tiles_stay_small(sp
         *(edited(prose(2, 300), n, n % 2) for n in range(240)),
         *(edited(prose(3, 150), n, 1 + n % 4) for n in range(50)),
         *(f"{prose(4, 100)} {prose(100 + n, 5 + 2 * n)}" for n in range(60)),
+        *(f"{prose(6, 150)} {prose(a, 20)} {prose(b, 20)}" for a, b in combinations(range(200, 209), 2)),
         *(" ".join(distinct.split()[:n]) for n in (104, 84, 67)),
         *("spam " * 50, "spam " * 55, "spam " * 500, "Two words", "two, WORDS!", "two"),
         *(prose(5, 40_000), edited(prose(5, 40_000), 0, 500), prose(5, 20_000)),

@@ -3,26 +3,30 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from firstday.sources.workspace import materialize
+from firstday.sources.workspace import Scratch
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, scratch: Scratch | None = None) -> DataFrame:
     """A stored table of `(node, component)` for every node of the integer `(a, b)` links.
 
     A component is named by one of its nodes. In each round every node takes the name of the first among itself and
     its neighbours, and nodes of the same name merge. The order is a hash that changes every second round: a star
     then takes two rounds, and a chain a number that grows with the logarithm of its length. Neighbours are
     combined before the shuffle, so the centre of a star is no burden.
+
+    Rounds are stored as Parquet, whose size Spark takes from the files. A checkpoint would inherit its plan's size
+    estimate, a product over the joined tables whose digits triple every round until they fill the application's memory.
     """
-    links, renamings = materialize(links.select("a", "b")), []
+    store = (scratch or Scratch(links.sparkSession)).store
+    links, renamings = store(links.select("a", "b")), []
     while not links.isEmpty():
         ends = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, near)")
         first = F.min_by("near", F.xxhash64("near", F.lit(len(renamings) // 2)))
-        renamings.append(materialize(ends.groupBy("node").agg(first.alias("component"))))
-        links = materialize(renamed(renamed(links, "a", renamings[-1]), "b", renamings[-1]).where("a != b").distinct())
+        renamings.append(store(ends.groupBy("node").agg(first.alias("component"))))
+        links = store(renamed(renamed(links, "a", renamings[-1]), "b", renamings[-1]).where("a != b").distinct())
     names = renamings.pop() if renamings else links.toDF("node", "component")
     for earlier in reversed(renamings):
-        names = materialize(renamed(earlier, "component", names))
+        names = store(renamed(earlier, "component", names))
     return names
 
 

@@ -97,7 +97,7 @@ def near_duplicates(
 
     suspects = scratch.store(_with_texts(_unsettled(nodes, similarity), rows))
     placed = nodes.selectExpr("digest", "first", "n_rows", "node AS component")
-    placed = materialize(renamed(placed, "component", _classes(suspects, similarity)))
+    placed = materialize(renamed(placed, "component", _classes(suspects, similarity, scratch)))
     classes = placed.groupBy("component").agg(F.min("first").alias("keeper"), F.sum("n_rows").alias("size"))
     by_text = placed.join(materialize(classes), "component").selectExpr(
         "digest", "keeper.doc_id AS class_id", "size AS class_size", "keeper.row_no AS keep_row"
@@ -158,7 +158,7 @@ def _with_texts(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     return nodes.join(distinct, "digest").selectExpr("node", "signature", size, "text")
 
 
-def _classes(suspects: DataFrame, similarity: Similarity) -> DataFrame:
+def _classes(suspects: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
     """`(node, component)` for the stored suspects."""
     block_bytes = similarity.block_bytes
     buckets = suspects.selectExpr("node", "size", _keys(similarity.n_bands, similarity.band_darts))
@@ -167,7 +167,7 @@ def _classes(suspects: DataFrame, similarity: Similarity) -> DataFrame:
 
     def merged(classes: DataFrame, tiles: DataFrame) -> DataFrame:
         links = _links(tiles.join(suspects.select("node", "text"), "node"), similarity)
-        return materialize(renamed(classes, "component", connected_components(links)))
+        return scratch.store(renamed(classes, "component", connected_components(links, scratch)))
 
     classes = merged(suspects.selectExpr("node", "node AS component"), _around_hubs(buckets, block_bytes))
     still_open = classes.join(_settled_classes(suspects, classes, similarity), "component", "left_anti")

@@ -57,6 +57,11 @@ def test_components_of_a_chain_and_a_star(spark):
     assert groups == [list(range(41)), list(range(100, 400)), [500]]
 
 
+def test_the_size_estimate_of_components_does_not_compound(spark):
+    found = connected_components(spark.range(40).selectExpr("id AS a", "id + 1 AS b"))
+    assert found._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() < 1 << 20
+
+
 @pytest.fixture
 def tile_sizes(monkeypatch):
     """For each round of comparisons, the number of rows in each tile."""

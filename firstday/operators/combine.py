@@ -1,5 +1,6 @@
 """Putting tables below and beside each other."""
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
@@ -8,6 +9,13 @@ from pyspark.sql import functions as F
 
 from firstday.functions.expressions import listed, named, quoted, text
 from firstday.session import shuffle_partitions
+from firstday.sources.workspace import as_lookup
+
+# A task sorts this many wide rows in memory, and is not worth starting for less than a tenth of them.
+SORTED_ROWS = 400_000
+
+# A key with a task's worth of rows is expected this often in the draw that looks for such keys.
+_HOT_KEY_DRAWS = 40
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
@@ -30,6 +38,24 @@ def newest_per_key(rows: DataFrame, keys: Sequence[str], version: Sequence[str])
     return ranked.where("_age = 1").drop("_age")
 
 
+def newest_in_key_order(rows: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
+    """The rows of `newest_per_key`, sorted by key over all partitions, from one shuffle and one sort in memory.
+
+    The rows are read more than once. Keys that would crowd a task are reduced beforehand. A random draw finds
+    these, and has no effect on the result.
+    """
+    n_rows = rows.count()
+    drawn = rows.selectExpr(f"struct({listed(keys)}) AS _key").sample(min(1.0, _HOT_KEY_DRAWS / SORTED_ROWS), seed=0)
+    hot = drawn.groupBy("_key").count().where(f"count > {_HOT_KEY_DRAWS // 4}").select("_key")
+    if n_rows > SORTED_ROWS and not (hot := as_lookup(hot)).isEmpty():
+        is_hot = F.expr(f"struct({listed(keys)}) = _key")
+        thinned = newest_per_key(rows.join(hot, is_hot, "left_semi"), keys, version)
+        rows = rows.join(hot, is_hot, "left_anti").unionByName(thinned)
+    busy_cores = min(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(10 * n_rows / SORTED_ROWS))
+    n_partitions = max(1, busy_cores, math.ceil(n_rows / SORTED_ROWS))
+    return newest_per_key(rows.repartitionByRange(n_partitions, *map(quoted, keys)), keys, version)
+
+
 def repeated(rows: DataFrame, times: str, run: int = 65_536) -> DataFrame:
     """Each row as often as its column says, at least once. A row with very many copies is spread in runs."""
     runs = rows.selectExpr("*", f"explode(sequence(0, {quoted(times)} - 1, {run})) AS _done")

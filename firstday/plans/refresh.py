@@ -44,11 +44,11 @@ def panel_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = No
     messages = feed.selectExpr(f"{FEED_FILE} AS file_no", "message_no AS line_no", *READING_COLUMNS)
     everything = union_all([files, messages])
     keyed = all_present(ASSET_DAY)
-    last_per_day = newest_per_key(files.where(keyed), ASSET_DAY, ROW_KEY)
-    kept = with_expressions(last_per_day, {"origin": "'kept'", "message_no": "NULL"})
+    unkeyed = everything.where(f"NOT {keyed}")
+    kept = with_expressions(files.where(keyed), {"origin": "'kept'", "message_no": "NULL"})
     table = daily_panel(spark, folder)
     side_by_side(
-        spark, [lambda: table.create(kept), lambda: write_table(everything.where(f"NOT {keyed}"), folder, "quarantine")]
+        spark, [lambda: table.create_from_newest(kept, ROW_KEY), lambda: write_table(unkeyed, folder, "quarantine")]
     )
     merge_messages(table, feed)
     return table.read().drop("message_no")

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from firstday.functions.expressions import named, with_expressions
-from firstday.operators.combine import newest_per_key, union_all
+from firstday.operators.combine import newest_in_key_order, newest_per_key, union_all
 from firstday.schema import ddl
 from firstday.sources.files import child, is_complete
 from firstday.sources.reports import report_table
@@ -63,11 +63,14 @@ class _Folders:
     def has(self, version: int) -> bool:
         return is_complete(self.spark, self._folder(version))
 
-    def write(self, version: int, rows: DataFrame) -> None:
+    def write(self, version: int, rows: DataFrame, is_placed: bool = False) -> None:
+        """Rows that are already placed have the layout's partition columns, and are not shuffled again."""
         if self.has(version):
             return
-        typed = rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()))
-        if partitioning := self.layout.partitioning:
+        partitioning = self.layout.partitioning
+        casts = (f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items())
+        typed = rows.selectExpr(*casts, *(partitioning if is_placed else ()))
+        if partitioning and not is_placed:
             typed = with_expressions(typed, partitioning).hint("rebalance", *partitioning)
         if self.layout.cluster:
             typed = typed.sortWithinPartitions(*partitioning, self.layout.cluster)
@@ -162,6 +165,15 @@ class KeyedTable(AppendTable):
         """Store rows with unique keys as version 0, unless the table already has one."""
         self.merge(0, rows)
 
+    def create_from_newest(self, rows: DataFrame, newest_by: Sequence[str]) -> None:
+        """The same for the highest row of each key. One shuffle both picks the rows and lays them out."""
+        if self.has(0):
+            return
+        partitioning = self.layout.partitioning
+        marked = with_expressions(rows, partitioning | {DELETED: "false", "_version": "0"})
+        order = [*filter(None, dict.fromkeys([*partitioning, self.layout.cluster, *self.keys]))]
+        self._added.write(0, newest_in_key_order(marked, order, newest_by), is_placed=True)
+
     def merge(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert, replace or delete one row per key, unless this version is already there."""
         self.append(version, with_expressions(rows, {DELETED: delete_where, "_version": str(version)}))
@@ -176,8 +188,11 @@ class KeyedTable(AppendTable):
         if self.newest_by:
             current = self._reduced(original.union(changes))
         else:
-            unchanged = original.join(changes, self.keys, "left_anti")
-            current = union_all([self._reduced(changes) if last > 1 else changes, unchanged])
+            # Rows far from any change pass by the join, and so are not shuffled.
+            is_near = self.layout.near(changes if near is None and self.layout.day and self.has(0) else None)
+            unchanged = original.where(is_near).join(changes, self.keys, "left_anti")
+            far = original.where(f"({is_near}) IS NOT TRUE")
+            current = union_all([self._reduced(changes) if last > 1 else changes, unchanged, far])
         return current.where(f"{DELETED} IS NOT TRUE").select(*self.columns)
 
     def _reduced(self, rows: DataFrame) -> DataFrame:

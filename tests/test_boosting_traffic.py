@@ -52,3 +52,26 @@ def test_spread_sets_grow_the_same_trees_even_if_their_cache_is_lost(spark, fold
         for name in ("feature", "threshold", "side", "steps", "gain"):
             assert_array_equal(getattr(found.trees, name), getattr(wanted.trees, name))
         assert_allclose([found.train_l2, found.valid_l2], [wanted.train_l2, wanted.valid_l2], rtol=1e-12)
+
+
+@pytest.fixture
+def passes(spark, monkeypatch):
+    """The traffic of each boosting pass so far."""
+    found, one_pass = [], boosting_rows.BinnedRows.histograms
+
+    def measured(*arguments):
+        with traffic(spark) as moved:
+            found.append(moved)
+            return one_pass(*arguments)
+
+    monkeypatch.setattr(boosting_rows.BinnedRows, "histograms", measured)
+    return found
+
+
+def test_features_that_take_turns_at_the_root_need_one_pass_per_tree(spark, passes):
+    x = np.tile([[0, 0], [0, 1], [1, 0], [1, 1]], (50, 1))
+    with TrainingSets(table(spark, x, x @ [1, 0.96]), ["id"]) as training:
+        [fit] = BoostedTrees(numRounds=8, learningRate=0.2).boost(training)
+    assert fit.trees.feature[:, 0].tolist() == [0, 1] * 4
+    # One more pass finds the first root, and one the last loss.
+    assert len(passes) == 8 + 2

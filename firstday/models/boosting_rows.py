@@ -31,7 +31,10 @@ CHECKPOINT_PASSES = 200
 # Sets of up to this many rows are counted sooner than their histograms are shuffled, so they are not spread out.
 UNCUT_ROWS = BLOCK_ROWS
 
-# A task adds up the histograms of this many partitions at most for a set, one after the other.
+# Every task of every pass reports back, so binned rows, which are narrow, are kept in few and long partitions.
+BINNED_PARTITION_ROWS = 3_000_000
+
+# A task adds up about this many histograms, one after the other.
 MERGED_AT_ONCE = 64
 
 BIN_SLOTS = 256
@@ -119,9 +122,11 @@ class BinnedRows:
 def _placed(pieces: RDD, sizes: Sequence[int], is_spread: bool) -> RDD:
     """Full blocks, with the sets laid end to end over the partitions, so that a task meets few of them."""
     *starts, total = accumulate(sizes, initial=0)
-    n_partitions = pieces.getNumPartitions()
-    if not is_spread:
-        n_partitions = min(len(sizes), pieces.context.defaultParallelism, math.ceil(total / MIN_PARTITION_ROWS))
+    n_cores = pieces.context.defaultParallelism
+    if is_spread:
+        n_partitions = min(pieces.getNumPartitions(), n_cores * math.ceil(total / n_cores / BINNED_PARTITION_ROWS))
+    else:
+        n_partitions = min(len(sizes), n_cores, math.ceil(total / MIN_PARTITION_ROWS))
 
     def deal(own: Keyed) -> Iterator[tuple[tuple[int, int], Arrays]]:
         for set_no, arrays in own:
@@ -140,10 +145,11 @@ def _merged_per_set(partials: RDD, set_nos: list[int]) -> RDD:
     """One total per set, from a tree of shuffles in which the sets take turns over the tasks."""
     n_groups = partials.getNumPartitions()
     while n_groups > 1:
+        # Sets lie end to end, so there is one histogram per group and one more per border between sets.
+        n_tasks = math.ceil((n_groups + len(set_nos) - 1) / MERGED_AT_ONCE)
         n_groups = math.ceil(n_groups / MERGED_AT_ONCE)
         grouped = partials.map(lambda keyed: ((keyed[0][0], keyed[0][1] // MERGED_AT_ONCE), keyed[1]))
-        n_tasks = min(n_groups * len(set_nos), partials.getNumPartitions())
-        arrived = grouped.partitionBy(n_tasks, lambda key: key[1] * len(set_nos) + set_nos.index(key[0]))
+        arrived = grouped.partitionBy(n_tasks, lambda key: key[1] + set_nos.index(key[0]))
         partials = arrived.mapPartitions(_added_up)
     return partials
 

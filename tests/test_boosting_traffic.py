@@ -75,3 +75,11 @@ def test_features_that_take_turns_at_the_root_need_one_pass_per_tree(spark, pass
     assert fit.trees.feature[:, 0].tolist() == [0, 1] * 4
     # One more pass finds the first root, and one the last loss.
     assert len(passes) == 8 + 2
+
+
+def test_a_pass_reports_once_per_core_however_many_partitions_the_rows_came_in(spark, folds, passes, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(boosting_rows, "UNCUT_ROWS", 0)
+    boosted(folds)
+    assert folds.blocks.n_partitions == 3
+    assert {moved["tasks"] for moved in passes[1:]} == {2 + 1}

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """After the block, the bytes that its tasks returned and the rows that they shuffled."""
+    """After the block, the number of its tasks, the bytes that they returned and the rows that they shuffled."""
     context, group, totals = spark.sparkContext, uuid.uuid4().hex, Counter()
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -23,3 +23,4 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
         if tracker.getStageInfo(stage_id):
             stage = store.lastStageAttempt(stage_id)
             totals.update(returned_bytes=stage.resultSize(), shuffled_rows=stage.shuffleWriteRecords())
+            totals.update(tasks=stage.numCompleteTasks())

@@ -10,7 +10,7 @@ import math
 import numpy as np
 
 from firstday.models.training import TrainingSets
-from firstday.operators.partials import FAN_IN, Arrays, Keyed
+from firstday.operators.partials import Arrays, Keyed
 
 PROBES_PER_FEATURE = 768
 
@@ -34,9 +34,9 @@ def values_at_ranks(training: TrainingSets, ranks: np.ndarray, rank_error: float
         set_no: _Brackets(*training.extent(cells)[:2], ranks[set_no], size, rank_error * size)
         for set_no, (cells, size) in enumerate(zip(training.sets, training.sizes))
     }
-    while bounds := {set_no: (search.low, search.high) for set_no, search in searches.items() if search.is_open}:
-        for set_no, answers in _probe(training, bounds).items():
-            searches[set_no].narrow(*answers)
+    while unfinished := {set_no: search for set_no, search in searches.items() if search.is_open}:
+        for set_no, ends in _probe(training, unfinished).items():
+            searches[set_no].move_to(ends)
     return np.stack([search.low for search in searches.values()])
 
 
@@ -54,8 +54,12 @@ class _Brackets:
     def is_open(self) -> bool:
         return bool(((self.low < self.high) & (self.up_to - self.below > self.slack)).any())
 
-    def narrow(self, counts: np.ndarray, previous: np.ndarray, following: np.ndarray) -> None:
-        """Move both ends of each bracket to the values just inside the two probes that enclose its rank."""
+    def move_to(self, ends: Arrays) -> None:
+        self.low, self.high, self.below, self.up_to = ends
+
+    def narrowed(self, answers: Arrays) -> Arrays:
+        """Each bracket's new ends, with their counts: the values just inside the two probes that enclose its rank."""
+        counts, previous, following = answers
         first_above = np.stack([np.searchsorted(row, self.ranks, side="right") for row in counts])
 
         def at(answers: np.ndarray, offset: int, beyond) -> np.ndarray:
@@ -64,10 +68,9 @@ class _Brackets:
 
         low = np.maximum(self.low, at(following, -1, -np.inf))
         high = np.minimum(self.high, at(previous, 0, np.inf))
-        self.below = np.maximum(self.below, at(counts, -1, 0))
-        self.up_to = np.minimum(self.up_to, at(counts, 0, self.up_to.max()))
-        self.low = np.where(self.up_to == self.ranks + 1, high, low)
-        self.high = np.where(self.below == self.ranks, low, high)
+        below = np.maximum(self.below, at(counts, -1, 0))
+        up_to = np.minimum(self.up_to, at(counts, 0, self.up_to.max()))
+        return np.where(up_to == self.ranks + 1, high, low), np.where(below == self.ranks, low, high), below, up_to
 
 
 def _probes(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -80,9 +83,9 @@ def _probes(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.sort(inside.reshape(len(inside), -1))
 
 
-def _probe(training: TrainingSets, bounds: dict[int, tuple[np.ndarray, np.ndarray]]) -> dict[int, Arrays]:
-    """For each probe: the rows up to it, the largest value up to it and the smallest value above it."""
-    sets = training.sets
+def _probe(training: TrainingSets, searches: dict[int, _Brackets]) -> dict[int, Arrays]:
+    """The brackets narrowed by one pass, which finds the rows up to each probe and the values on either side of it."""
+    sets, bounds = training.sets, {set_no: (search.low, search.high) for set_no, search in searches.items()}
 
     def answer(cell: int, block: Arrays) -> Keyed:
         ordered = np.pad(np.sort(block[0]), ((0, 0), (1, 1)), constant_values=(-np.inf, np.inf))
@@ -95,6 +98,8 @@ def _probe(training: TrainingSets, bounds: dict[int, tuple[np.ndarray, np.ndarra
     def merge(left: Arrays, right: Arrays) -> Arrays:
         return left[0] + right[0], np.maximum(left[1], right[1]), np.minimum(left[2], right[2])
 
-    # Every task answers for nearly every set, so the answers of many sets are merged on the executors.
-    on_executors = dict.fromkeys(bounds, tuple) if len(bounds) * training.blocks.n_partitions > FAN_IN else None
-    return training.blocks.aggregate(answer, merge, on_executors)
+    # Answers are far larger than the brackets that they narrow, so those of several tasks stay on the executors.
+    steps = {set_no: search.narrowed for set_no, search in searches.items()}
+    if training.blocks.n_partitions > 1:
+        return training.blocks.aggregate(answer, merge, steps)
+    return {set_no: steps[set_no](answers) for set_no, answers in training.blocks.aggregate(answer, merge).items()}

@@ -44,9 +44,9 @@ def aggregate_arrays(
 ) -> dict[int, Arrays]:
     """Merge, per key, what `summarise` yields for the Arrow batches of a table.
 
-    With `finish`, each key's total goes through that key's step. Several keys take their steps side by
-    side on the executors, and their totals never reach the application. Passing the table's
-    `n_partitions`, where that is known, saves storing the partials in order to count them.
+    With `finish`, each key's total goes through that key's step. Unless there is just one key in one
+    partition, the steps run side by side on the executors, and only their results reach the application.
+    Passing the table's `n_partitions`, where that is known, saves storing the partials in order to count them.
     """
 
     def reduce_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -72,7 +72,7 @@ def aggregate_arrays(
     while n_partitions > FAN_IN:
         partials = partials.groupBy("key", "part").applyInArrow(reduce_group, ENCODED_SCHEMA)
         n_partitions = math.ceil(n_partitions / FAN_IN)
-    if finish and len(finish) > 1:
+    if finish and len(finish) * n_partitions > 1:
         own_task = F.expr(looked_up("key", {key: place for place, key in enumerate(finish)}))
         finished = partials.repartitionById(len(finish), own_task).mapInArrow(finish_key, ENCODED_SCHEMA)
         return dict(decode(finished.toArrow()))
